@@ -5,7 +5,6 @@ finishes it without counting anything twice.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from oddhours.sources.commits import CommitFolder
 from oddhours.sources.growing_tables import AppendTable, UpsertTable
 from oddhours.sources.scratch import materialize, scratch_scope
 
-_MONTH = "activity_month"
+_MONTH, _DAY = "month_no", "day_no"
 _SUMMED = (*SUMMED, "attachments")
 
 
@@ -71,12 +70,12 @@ class UserDayStore:
                 pass
 
     def _apply(self, events: DataFrame, load: str) -> None:
-        self.tallies.write(_by_month(tally(events, summed=_SUMMED).withColumn("last_load", F.lit(load))), load)
+        self.tallies.write(_by_day(tally(events, summed=_SUMMED).withColumn("last_load", F.lit(load))), load)
         added = self.tallies.read_commit(load)
         touched = added.select(*USER_DAY).distinct()
         tallies = self.tallies.read().where(_on_days_of(added)).join(touched, list(USER_DAY), "left_semi")
         extra = {"summed": _SUMMED, "greatest": ["last_load"]}
-        self.days.write(_by_month(round_hours(summarize_tallies(combine_tallies(tallies, **extra), **extra))), load)
+        self.days.write(_by_day(round_hours(summarize_tallies(combine_tallies(tallies, **extra), **extra))), load)
 
 
 class BaselineStore:
@@ -98,7 +97,7 @@ class BaselineStore:
         times = records.select(*USER_DAY).dropna().distinct()
         if self.times.has():
             times = times.join(self.times.read().where(_on_days_of(records)), list(USER_DAY), "left_anti")
-        self.times.write(_by_month(times), load)
+        self.times.write(_by_day(times), load)
 
         sums = records.groupBy("user_id").agg(*aliased(baseline_sums()), F.lit(0).alias("user_activity_days"))
         new_times = self.times.read_commit(load).select("user_id", F.lit(1).alias("user_activity_days"))
@@ -144,30 +143,26 @@ class DeltaStore:
 
 def monthly_loads(log: DataFrame, arrival: str = "received_at") -> dict[str, DataFrame]:
     """Split a log by month of arrival, oldest first. Each load is named after its month's first day."""
-    months = sorted(month for [month] in log.select(_month_of(arrival)).distinct().collect())
-    return {
-        month.isoformat(): log.where(_between(arrival, month, (month + timedelta(days=31)).replace(day=1)))
-        for month in months
-    }
+    month = F.trunc(F.col(arrival).cast("date"), "month")
+    spans = log.select(month.cast("string"), F.add_months(month, 1).cast("string")).distinct().collect()
+    return {start: log.where(f"{arrival} >= '{start}' AND {arrival} < '{stop}'") for start, stop in sorted(spans)}
 
 
-def _month_of(time: str) -> Column:
-    return F.trunc(F.col(time).cast("date"), "month")
+def _day_number() -> Column:
+    """The record's day, written as the number yyyymmdd."""
+    return F.expr("year(activity_date) * 10000 + month(activity_date) * 100 + day(activity_date)")
 
 
-def _between(time: str, start: date, stop: date) -> str:
-    return f"{time} >= '{start}' AND {time} < '{stop}'"
-
-
-def _by_month(rows: DataFrame) -> DataFrame:
+def _by_day(rows: DataFrame) -> DataFrame:
     """Lay rows out so that a filter on days skips the other months' folders and the other days' pages."""
-    return rows.withColumn(_MONTH, _month_of("activity_date")).sortWithinPartitions(_MONTH, "activity_date")
+    dated = rows.withColumn(_DAY, _day_number()).withColumn(_MONTH, (F.col(_DAY) / 100).cast("int"))
+    return dated.sortWithinPartitions(_MONTH, _DAY)
 
 
-def _on_days_of(rows: DataFrame) -> Column:
-    """A filter for stored rows: in each month of ``rows``, from its first to its last time there."""
-    time = F.col("activity_date")
-    spans = rows.where(time.isNotNull()).groupBy(_month_of("activity_date").cast("string"))
-    months = spans.agg(F.min(time).cast("string"), F.max(time).cast("string")).collect()
-    tests = [f"({_MONTH} = '{month}' AND activity_date BETWEEN '{first}' AND '{last}')" for month, first, last in months]
-    return F.expr(" OR ".join(tests) or "false")
+def _on_days_of(rows: DataFrame) -> str:
+    """A filter for the stored rows on the days that ``rows`` cover. The calendar limits their number."""
+    days = {day for [day] in rows.select(_day_number()).dropna().distinct().collect()}
+    if not days:
+        return "false"
+    months = {day // 100 for day in days}
+    return f"{_MONTH} IN ({', '.join(map(str, months))}) AND {_DAY} IN ({', '.join(map(str, days))})"
