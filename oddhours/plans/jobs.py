@@ -24,6 +24,20 @@ BRIEF_REPORTS = (*EXPORTS, "metrics")
 DASHBOARD_REPORTS = ("risk_insights", "scored_records", "overview_kpis", "metrics", *CHARTS)
 
 
+def detect_activity(
+    table: DataFrame,
+    output: str,
+    settings: Settings = Settings(),
+    *,
+    key: Sequence[str] = (),
+    log_format: LogFormat = LogFormat(),
+) -> Detection:
+    """Score every row of an activity table as it stands, and publish all reports under ``output``."""
+    detection = detect(table, key, settings, log_format=log_format)
+    detection.reports.publish(output, ACTIVITY_REPORTS)
+    return detection
+
+
 def detect_csv(
     spark: SparkSession,
     path: str,
@@ -35,14 +49,12 @@ def detect_csv(
     log_format: LogFormat = LogFormat(),
     multiline: bool = True,
 ) -> Detection:
-    """Score every row of activity CSV files as it stands, and publish all reports under ``output``.
+    """Run :func:`detect_activity` on headered CSV files, which are parsed only once.
 
     Columns outside the canonical schema pass through as text, unless ``types`` names their types.
     """
     table = materialize(read_csv(spark, path, types or {}, multiline=multiline))
-    detection = detect(table, key, settings, log_format=log_format)
-    detection.reports.publish(output, ACTIVITY_REPORTS)
-    return detection
+    return detect_activity(table, output, settings, key=key, log_format=log_format)
 
 
 def detect_log(
