@@ -1,9 +1,9 @@
 """The command line: ``python -m oddhours <job> ...``."""
 
-import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +12,30 @@ from oddhours.functions.draws import DEFAULT_SEED
 from oddhours.operators.benchmarks import SAMPLE_ROWS, sample_activity
 from oddhours.operators.forest import ForestSettings
 from oddhours.operators.importance import top_features
-from oddhours.operators.normalize import LogFormat
+from oddhours.operators.normalize import EPOCH_UNITS, LogFormat
 from oddhours.operators.risk import DEFAULT_CONTAMINATION
 from oddhours.operators.users import SUSPECT_COUNT
 from oddhours.plans import ingest, jobs, per_upload
-from oddhours.plans.detection import Settings, detect
+from oddhours.plans.detection import Settings
+from oddhours.plans.incremental import UserDayStore
+from oddhours.plans.model import Model
 from oddhours.schema import RISK_LEVELS
 from oddhours.session import build_session
 from oddhours.sources.commits import publish, read_published
 from oddhours.sources.csv_files import read_csv
+from oddhours.sources.scratch import materialize
 from oddhours.sources.uploads import read_upload_folder
+from oddhours.streaming import alerts, rollups
+from oddhours.streaming.running import FILES_PER_BATCH, arriving_files, arriving_uploads
+
+Job = Callable[[SparkSession, Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the process's exit code."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
     except (ValueError, FileNotFoundError, AnalysisException) as problem:
@@ -37,40 +45,42 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _demo(spark: SparkSession, args: argparse.Namespace) -> None:
+def _demo(spark: SparkSession, args: Namespace) -> None:
     """Detect on a drawn, labelled sample table."""
-    detection = detect(sample_activity(spark, args.rows, seed=args.seed), ["record_id"], _settings(args))
-    detection.reports.publish(args.output, jobs.ACTIVITY_REPORTS)
+    sample = sample_activity(spark, args.rows, seed=args.seed)
+    jobs.detect_activity(sample, args.output, _settings(args), key=["record_id"])
     _show_summary(spark, args.output)
 
 
-def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
+def _detect(spark: SparkSession, args: Namespace) -> None:
     """Score every activity record as it stands, and publish all reports."""
-    jobs.detect_activity(_records(spark, args), args.output, _settings(args), key=args.key, log_format=_format(args))
+    settings = _settings(args)
+    jobs.detect_activity(_records(spark, args), args.output, settings, key=args.key, log_format=_format(args))
     _show_summary(spark, args.output)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Roll an event log up to one record per user and day."""
     publish(ingest.roll_up_log(_log(spark, args), _format(args)), f"{args.output}/user_days")
 
 
-def _detect_log(spark: SparkSession, args: argparse.Namespace) -> None:
+def _detect_log(spark: SparkSession, args: Namespace) -> None:
     """Roll an event log up, score its user-days and publish all reports."""
     log = _log(spark, args)
     jobs.detect_log(log, args.output, _settings(args), log_format=_format(args), reports=jobs.ACTIVITY_REPORTS)
     _show_summary(spark, args.output)
 
 
-def _rank_users(spark: SparkSession, args: argparse.Namespace) -> None:
+def _rank_users(spark: SparkSession, args: Namespace) -> None:
     """List the users who behaved most anomalously."""
+    settings = _settings(args)
     table = _log(spark, args) if args.rollup else _records(spark, args)
     options = {"rollup": args.rollup, "key": args.key, "list_length": args.top, "log_format": _format(args)}
-    jobs.rank_users(table, args.output, _settings(args), **options)
+    jobs.rank_users(table, args.output, settings, **options)
     read_published(spark, f"{args.output}/top_suspicious_users").show(args.top, truncate=False)
 
 
-def _review(spark: SparkSession, args: argparse.Namespace) -> None:
+def _review(spark: SparkSession, args: Namespace) -> None:
     """Publish the figures, insights, chart data and user list of a review dashboard."""
     filters = {"tiers": args.tiers, "flagged_only": args.flagged_only, "high_only": args.high_only}
     listed = jobs.review_log(_log(spark, args), args.output, _settings(args), log_format=_format(args), **filters)
@@ -79,88 +89,148 @@ def _review(spark: SparkSession, args: argparse.Namespace) -> None:
     listed.orderBy("user_rank").show(truncate=False)
 
 
-def _detect_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
+def _detect_uploads(spark: SparkSession, args: Namespace) -> None:
     """Run a separate detection for each CSV file of a folder, whatever its header."""
+    settings = _settings(args)
     days = ingest.ingest_uploads(read_upload_folder(spark, args.input), args.output)
-    publish(per_upload.detect_each_upload(days, _settings(args)), f"{args.output}/scored_records")
+    publish(per_upload.detect_each_upload(days, settings), f"{args.output}/scored_records")
 
 
-def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model on past activity records and store it in the output folder."""
-    jobs.train(_records(spark, args), args.output, _settings(args), key=args.key, log_format=_format(args))
+    settings = _settings(args)
+    jobs.train(_records(spark, args), args.output, settings, key=args.key, log_format=_format(args))
 
 
-def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+def _score(spark: SparkSession, args: Namespace) -> None:
     """Score new activity records with a stored model."""
     jobs.score(_records(spark, args), args.model, args.output, log_format=_format(args))
 
 
-def _parser() -> argparse.ArgumentParser:
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("input", help="a file, folder or glob")
-    source.add_argument("--format", default="csv", help="csv (the default), parquet or any other that Spark reads")
-    source.add_argument("--single-line", action="store_true", help="no CSV cell holds a line break, so files can be split")
-    source.add_argument("--time-format", action="append", default=[], help="one more Spark datetime pattern to try")
-    source.add_argument("--epoch-unit", choices=["s", "ms", "us", "ns"], default="ns", help="the unit of numeric dates")
-    source.add_argument("--mail-log", action="store_true", help="count events as emails and attachments as files")
+def _watch_activity(spark: SparkSession, args: Namespace) -> None:
+    """Score activity records with a stored model as their files arrive."""
+    model = Model.load(spark, args.model)
+    alerts.score_arrivals(_arrivals(spark, args), model, args.output, _format(args), args.interval).awaitTermination()
+
+
+def _watch_log(spark: SparkSession, args: Namespace) -> None:
+    """Keep a user-day table current as the files of an event log arrive."""
+    rollups.maintain_user_days(_arrivals(spark, args), args.output, _format(args), args.interval).awaitTermination()
+
 
-    keyed = argparse.ArgumentParser(add_help=False)
-    keyed.add_argument("--key", nargs="+", default=[], help="the columns that tell records apart, if there are any")
+def _watch_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Merge arriving CSV files of any shape into one user-day table."""
+    uploads = arriving_uploads(spark, args.input, args.files_per_batch)
+    rollups.merge_uploads(uploads, args.output, args.interval).awaitTermination()
 
-    fitting = argparse.ArgumentParser(add_help=False)
-    fitting.add_argument("--contamination", type=float, default=DEFAULT_CONTAMINATION, help="expected share of anomalies")
-    fitting.add_argument("--ignore-labels", action="store_true", help="learn from all records, not only normal ones")
-    fitting.add_argument("--trees", type=int, default=ForestSettings.trees)
-    fitting.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    parser = argparse.ArgumentParser(prog="oddhours", description="Find unusual behaviour in user activity logs.")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the loads of a user-day table into one, while the job that keeps it current is stopped."""
+    UserDayStore(spark, args.output).compact()
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="oddhours", description="Find unusual behaviour in user activity logs.")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
-        added.add_argument("--output", required=True, help="the folder to publish to")
+    def command(name: str, run: Job, *option_sets: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.add_argument("--output", required=True, help="the folder that holds the results")
         added.set_defaults(run=run)
+        for add_options in option_sets:
+            add_options(added)
         return added
 
-    command("demo", _demo, fitting).add_argument("--rows", type=int, default=SAMPLE_ROWS)
-    command("detect", _detect, source, keyed, fitting)
-    command("ingest", _ingest, source)
-    command("detect-log", _detect_log, source, fitting)
-    command("detect-uploads", _detect_uploads, fitting).add_argument("input", help="a folder or glob")
-    command("train", _train, source, keyed, fitting)
-    command("score", _score, source).add_argument("--model", required=True, help="the output folder of train")
+    command("demo", _demo, _fit_options).add_argument("--rows", type=int, default=SAMPLE_ROWS)
+    command("detect", _detect, _table_options, _key_option, _fit_options)
+    command("ingest", _ingest, _table_options)
+    command("detect-log", _detect_log, _table_options, _fit_options)
+    command("detect-uploads", _detect_uploads, _input_option, _fit_options)
 
-    ranking = command("rank-users", _rank_users, source, keyed, fitting)
-    ranking.add_argument("--rollup", action=argparse.BooleanOptionalAction, default=True, help="the input is raw events")
+    ranking = command("rank-users", _rank_users, _table_options, _key_option, _fit_options)
+    ranking.add_argument("--rollup", action=BooleanOptionalAction, default=True, help="the input is raw events")
     ranking.add_argument("--top", type=int, default=SUSPECT_COUNT, help="the length of the list")
 
-    review = command("review", _review, source, fitting)
+    review = command("review", _review, _table_options, _fit_options)
     review.add_argument("--tiers", nargs="+", choices=RISK_LEVELS, default=RISK_LEVELS)
-    review.add_argument("--flagged-only", action=argparse.BooleanOptionalAction, default=True)
+    review.add_argument("--flagged-only", action=BooleanOptionalAction, default=True)
     review.add_argument("--high-only", action="store_true", help="keep only the High users of the list")
+
+    command("train", _train, _table_options, _key_option, _fit_options)
+    command("score", _score, _table_options, _model_option)
+    command("watch-activity", _watch_activity, _log_options, _schema_option, _stream_options, _model_option)
+    command("watch-log", _watch_log, _log_options, _schema_option, _stream_options)
+    command("watch-uploads", _watch_uploads, _input_option, _stream_options)
+    command("compact", _compact)
     return parser
 
 
-def _settings(args: argparse.Namespace) -> Settings:
+def _input_option(job: ArgumentParser) -> None:
+    job.add_argument("input", help="a file, folder or glob")
+
+
+def _log_options(job: ArgumentParser) -> None:
+    _input_option(job)
+    job.add_argument("--format", default="csv", help="csv (the default), parquet or any other that Spark reads")
+    job.add_argument("--time-format", action="append", default=[], help="one more Spark datetime pattern to try")
+    job.add_argument("--epoch-unit", choices=EPOCH_UNITS, help="the unit of dates that are given as numbers")
+    job.add_argument("--mail-log", action="store_true", help="count events as emails and attachments as files")
+
+
+def _table_options(job: ArgumentParser) -> None:
+    _log_options(job)
+    job.add_argument("--single-line", action="store_true", help="no CSV cell has a line break, so files can be split")
+
+
+def _key_option(job: ArgumentParser) -> None:
+    job.add_argument("--key", nargs="+", default=[], help="the columns that tell records apart, if there are any")
+
+
+def _fit_options(job: ArgumentParser) -> None:
+    job.add_argument("--contamination", type=float, default=DEFAULT_CONTAMINATION, help="expected share of anomalies")
+    job.add_argument("--ignore-labels", action="store_true", help="learn from all records, not only normal ones")
+    job.add_argument("--trees", type=int, default=ForestSettings.trees)
+    job.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+
+def _model_option(job: ArgumentParser) -> None:
+    job.add_argument("--model", required=True, help="the output folder of train")
+
+
+def _schema_option(job: ArgumentParser) -> None:
+    job.add_argument("--schema", required=True, help="the files' columns, such as 'user string, date string'")
+
+
+def _stream_options(job: ArgumentParser) -> None:
+    job.add_argument("--interval", help="how often to look for files, such as '1 minute'; without it, catch up and stop")
+    job.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+
+
+def _settings(args: Namespace) -> Settings:
     return Settings(args.contamination, not args.ignore_labels, ForestSettings(trees=args.trees, seed=args.seed))
 
 
-def _format(args: argparse.Namespace) -> LogFormat:
+def _format(args: Namespace) -> LogFormat:
     return LogFormat(time_formats=args.time_format, epoch_unit=args.epoch_unit, count_fallbacks=args.mail_log)
 
 
-def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Records are read several times, so CSV is parsed once and stored."""
     if args.format == "csv":
-        return read_csv(spark, args.input, types={}, multiline=not args.single_line)
+        return materialize(read_csv(spark, args.input, types={}, multiline=not args.single_line))
     return spark.read.format(args.format).load(args.input)
 
 
-def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _log(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "csv":
         return ingest.read_log(spark, args.input, multiline=not args.single_line)
     return spark.read.format(args.format).load(args.input)
 
 
+def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
+    return arriving_files(spark, args.input, args.schema, args.files_per_batch, args.format)
+
+
 def _show_summary(spark: SparkSession, output: str) -> None:
     for report in ("metrics", "key_findings"):
         read_published(spark, f"{output}/{report}").show(truncate=False, vertical=True)

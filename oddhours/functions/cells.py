@@ -58,7 +58,10 @@ def finite(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read a plain decimal such as ``08``, ``+4``, ``2.5`` or ``1e1`` as a double."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    # Most numbers are too short to overflow, which saves converting them a second time to find out.
+    is_finite = (F.octet_length(text) < len("2e308")) | (F.abs(number) < float("inf"))
+    return F.when(text.rlike(_NUMBER) & is_finite, number)
 
 
 def parse_integer(text: Column) -> Column:

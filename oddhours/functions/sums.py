@@ -33,23 +33,27 @@ def stable_mean(value: str) -> Column:
 
 
 def partial_sums(*names: str) -> dict[str, Column]:
-    """Aggregates that describe each named column in a form that is merged by plain addition."""
+    """Aggregates that give the sum of each named column, in a form that is merged by plain addition."""
     partials = {}
     for name in names:
         coarse, fine = _parts(name)
         partials[f"{name}_coarse"] = F.expr(f"sum({coarse})")
         partials[f"{name}_fine"] = F.expr(f"sum({fine})")
-        partials[f"{name}_values"] = F.expr(f"count({name})")
     return partials
 
 
+def partial_means(*names: str) -> dict[str, Column]:
+    """Like :func:`partial_sums`, with the counts that a mean needs as well."""
+    return partial_sums(*names) | {f"{name}_values": F.expr(f"count({name})") for name in names}
+
+
 def sum_from_partials(name: str) -> Column:
     """The sum that the :func:`partial_sums` columns of ``name`` stand for, 0 without values."""
     return F.expr(f"coalesce({name}_coarse + {name}_fine, 0D)")
 
 
 def mean_from_partials(name: str) -> Column:
-    """The mean that the :func:`partial_sums` columns of ``name`` stand for, null without values."""
+    """The mean that the :func:`partial_means` columns of ``name`` stand for, null without values."""
     return F.expr(f"try_divide({name}_coarse + {name}_fine, {name}_values)")
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from oddhours.functions.literals import constant_array
 from oddhours.functions.ranges import holds_one_value, slice_of
-from oddhours.functions.sums import aliased, mean_from_partials, partial_sums, stable_mean
+from oddhours.functions.sums import aliased, mean_from_partials, partial_means, stable_mean
 from oddhours.operators.joins import HOT_KEY_ROWS, hot_keys, look_up, salt
-from oddhours.schema import MIDDAY
+from oddhours.schema import BASELINE_FEATURES, MIDDAY
 from oddhours.sources.scratch import materialize
 
 # Each baseline mean, with the measure that it averages.
@@ -26,14 +26,31 @@ _SLICES_IN_ALL = 16_384
 
 
 def user_baselines(records: DataFrame) -> DataFrame:
-    """Per user, over all their records: mean files, emails and hour, and the number of distinct times."""
-    return _per_user(records, F.count_distinct("activity_date"))
+    """Per user, over all their records: mean files, emails and hour, and the number of distinct times.
+
+    Daily records share their time of day. So the times of a user are gathered as one bit per day, in a
+    row for every 64 days and time of day, which leaves far less to shuffle than a row for every time.
+    """
+    date = F.col("activity_date").cast("date")
+    time_of_day = F.col("activity_date").cast("timestamp_ntz") - date.cast("timestamp_ntz")
+    totals = baseline_sums() | {"user_activity_days": F.expr("bit_count(zeroifnull(bit_or(1L << (day & 63))))")}
+    spans = (
+        records.where(F.col("user_id").isNotNull())
+        .select("user_id", *AVERAGES.values(), F.unix_date(date).alias("day"), time_of_day.alias("time_of_day"))
+        .groupBy("user_id", F.shiftright("day", 6), "time_of_day")
+        .agg(*aliased(totals))
+    )
+    users = spans.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in totals])
+    return means_from_sums(users).select("user_id", *BASELINE_FEATURES)
 
 
 def approx_user_baselines(records: DataFrame) -> DataFrame:
     """Like :func:`user_baselines`, in one shuffle instead of two, by estimating the number of distinct times."""
     time = F.when(F.col("activity_date").isNotNull(), F.xxhash64("activity_date"))
-    return _per_user(records, F.hll_sketch_estimate(F.hll_sketch_agg(time, _DISTINCT_SKETCH_BITS)))
+    distinct_times = F.hll_sketch_estimate(F.hll_sketch_agg(time, _DISTINCT_SKETCH_BITS))
+    means = [stable_mean(measure).alias(average) for average, measure in AVERAGES.items()]
+    users = records.where(F.col("user_id").isNotNull()).groupBy("user_id")
+    return users.agg(*means, distinct_times.alias("user_activity_days"))
 
 
 def attach_baselines(records: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
@@ -58,7 +75,7 @@ def add_deltas(records: DataFrame) -> DataFrame:
 
 def baseline_sums() -> dict[str, Column]:
     """Aggregates of records that are merged by addition and give the baseline means."""
-    return partial_sums(*AVERAGES.values())
+    return partial_means(*AVERAGES.values())
 
 
 def means_from_sums(table: DataFrame) -> DataFrame:
@@ -99,12 +116,6 @@ def attach_past_baselines(records: DataFrame, busy_rows: int = HOT_KEY_ROWS) ->
     return means_from_sums(result).drop("_time", "_busy", "_slice", "_before")
 
 
-def _per_user(records: DataFrame, distinct_times: Column) -> DataFrame:
-    means = [stable_mean(measure).alias(average) for average, measure in AVERAGES.items()]
-    users = records.where(F.col("user_id").isNotNull()).groupBy("user_id")
-    return users.agg(*means, distinct_times.alias("user_activity_days"))
-
-
 def _microseconds(time: str) -> Column:
     elapsed = F.col(time).cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
     return (elapsed.cast("decimal(19, 6)") * 1_000_000).cast("bigint")

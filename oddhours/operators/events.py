@@ -4,16 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddhours.errors import NoUsableRowsError
-from oddhours.functions.cells import as_label
+from oddhours.functions.cells import as_label, unless_missing
 from oddhours.operators.joins import look_up
-from oddhours.operators.normalize import LogFormat, blank_missing, number_in, standardize
+from oddhours.operators.normalize import LogFormat, number_in, standardize
 from oddhours.schema import MEASURES, UNKNOWN_DEVICE
 from oddhours.sources.scratch import materialize
 
+# Where a missing-value token has to be told from other text. Elsewhere it is just not a number or a time.
+_BLANKED = ("user_id", "device_used", "file_access_count")
+
 
 def standardize_log(log: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
     """Standardize a log whose text cells may hold missing-value tokens."""
-    return standardize(blank_missing(log), log_format)
+    events = standardize(log, log_format)
+    texts = [name for name, data_type in events.dtypes if name in _BLANKED and data_type == "string"]
+    return events.withColumns({name: unless_missing(F.col(name)) for name in texts})
 
 
 def require_rows(table: DataFrame, problem: str) -> DataFrame:

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddhours.functions.cells import named
 from oddhours.operators.baselines import add_deltas, attach_baselines, user_baselines
 from oddhours.operators.ordering import top_rows
 from oddhours.operators.quantiles import MAX_PARTIAL_SKETCHES
-from oddhours.schema import POOLED_DEVICE, UNKNOWN_DEVICE
+from oddhours.schema import DERIVED_FEATURES, POOLED_DEVICE, UNKNOWN_DEVICE
 from oddhours.session import run_together
 from oddhours.sources.scratch import materialize
 
@@ -42,6 +43,12 @@ def add_volume_features(records: DataFrame) -> DataFrame:
     )
 
 
+def add_derived_features(records: DataFrame) -> DataFrame:
+    """Give records that have their baselines attached all twelve derived features, as their last columns."""
+    inputs = [named(name) for name in records.columns if name not in DERIVED_FEATURES]
+    return add_deltas(add_volume_features(add_time_features(records))).select(*inputs, *DERIVED_FEATURES)
+
+
 def device_or_unknown() -> Column:
     """The record's device, with a stand-in for null."""
     return F.coalesce("device_used", F.lit(UNKNOWN_DEVICE))
@@ -76,10 +83,15 @@ def approx_frequent_devices(records: DataFrame, limit: int = MAX_DEVICES) -> Dat
     return listed if listed.count() == limit else ranked(devices.groupBy("device_used").count())
 
 
+def capped_device(kept: Sequence[str]) -> Column:
+    """The record's device if it is one of the ``kept`` ones, and otherwise the name that all others share."""
+    device = device_or_unknown()
+    return F.when(device.isin(list(kept)), device).otherwise(POOLED_DEVICE)
+
+
 def cap_devices(records: DataFrame, kept: Sequence[str]) -> DataFrame:
     """Pool all devices but the ``kept`` ones under one name."""
-    device = device_or_unknown()
-    return records.withColumn("device_used", F.when(device.isin(list(kept)), device).otherwise(POOLED_DEVICE))
+    return records.withColumn("device_used", capped_device(kept))
 
 
 @dataclass(frozen=True)
@@ -99,8 +111,7 @@ class Habits:
 
     def features(self, records: DataFrame) -> DataFrame:
         """Cap the device and add the twelve derived features. No record affects another."""
-        plain = add_volume_features(add_time_features(cap_devices(records, self.devices)))
-        return add_deltas(attach_baselines(plain, self.baselines))
+        return cap_devices(add_derived_features(attach_baselines(records, self.baselines)), self.devices)
 
 
 def engineer_features(records: DataFrame) -> DataFrame:

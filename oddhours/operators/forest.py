@@ -7,9 +7,11 @@ Scoring is a map over Arrow batches with the forest broadcast; its size is limit
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from oddhours.functions.draws import DEFAULT_SEED, Draws
 from oddhours.operators import trees
 from oddhours.schema import MEASURES
 
-# About 80 MB. A forest of the default size has at most 250 * 511 nodes.
+# About 100 MB. A forest of the default size has at most 250 * 511 nodes.
 MAX_NODES = 2_000_000
 _TREES_PER_GROUP = 10
 _NODE_SCHEMA = "tree_id bigint, node_id bigint, feature bigint, cut double, n_rows bigint, null_right boolean"
@@ -34,7 +36,7 @@ class ForestSettings:
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
-        if min(self.trees, self.sample_size) < 1 or self.trees * (2 * self.sample_size - 1) > MAX_NODES:
+        if min(self.trees, self.sample_size) < 1 or self.trees * (2 << (self.sample_size - 1).bit_length()) > MAX_NODES:
             raise ValueError(f"A forest needs at least one tree and one row, and may have at most {MAX_NODES} nodes.")
 
 
@@ -105,8 +107,9 @@ class Forest:
 
     @classmethod
     def _load(cls, nodes: DataFrame) -> "Forest":
-        if not 0 < nodes.count() <= MAX_NODES:
-            raise ValueError(f"A stored forest must have from 1 to {MAX_NODES} nodes.")
+        count, roots, last_id = nodes.agg(F.count("*"), F.count_if(F.col("node_id") == 1), F.max("node_id")).first()
+        if not roots or max(count, roots * last_id) > MAX_NODES:
+            raise ValueError(f"A stored forest needs a tree, and may have room for at most {MAX_NODES} nodes.")
         return cls._collect(nodes)
 
     @classmethod
@@ -125,6 +128,10 @@ class Forest:
     def sample_size(self) -> int:
         return int(self.nodes["n_rows"][0])
 
+    @cached_property
+    def _shared_nodes(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast(self.nodes)
+
     def node_table(self) -> DataFrame:
         """One row per node. A split has a ``feature_index`` and a ``cut``; a leaf has a ``path_length``."""
         nodes, is_leaf = self.nodes, self.nodes["feature"] == trees.LEAF
@@ -140,12 +147,11 @@ class Forest:
 
     def mean_path_lengths(self, vector: Column, tree_counts: Sequence[int]) -> Column:
         """An array with the vector's mean path length over the first so many trees, for each count."""
-        shared_nodes, counts = self.spark.sparkContext.broadcast(self.nodes), list(tree_counts)
+        shared_nodes, counts = self._shared_nodes, list(tree_counts)
 
         @F.arrow_udf("array<double>")
         def walk_trees(vectors: pa.Array) -> pa.Array:
-            values = vectors.flatten().to_numpy(zero_copy_only=False)
-            matrix = values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+            matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
             means = trees.mean_path_lengths(shared_nodes.value, matrix, counts)
             return pa.ListArray.from_arrays(np.arange(0, means.size + 1, len(counts), dtype=np.int32), means.ravel())
 

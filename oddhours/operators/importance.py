@@ -23,7 +23,7 @@ from oddhours.sources.tables import small_table
 REPORTED_FEATURES = 8
 _SCORE = "anomaly_score"
 _SLICES_PER_CORE = 4
-_MAX_SLICES = 8192
+_MAX_SLICES = 8000
 _APPROX_STEPS = 500
 _EXACT_SCHEMA = "feature string, correlation double, variance double"
 _APPROX_SCHEMA = "feature string, value_count bigint, correlation double"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from oddhours.functions.cells import as_label, finite, named, parse_number, parse_time, unless_missing
+from oddhours.functions.cells import as_label, finite, named, parse_number, parse_time
 from oddhours.operators.ordering import number_rows
 from oddhours.schema import (
     ALIASES,
@@ -23,7 +23,8 @@ from oddhours.sources.scratch import materialize
 
 # The time given to the first row of a log that has no dates.
 FIRST_INVENTED_TIME = "2025-01-01 00:00:00"
-_NANOSECONDS = {"s": 10**9, "ms": 10**6, "us": 10**3, "ns": 1}
+# The units in which a time may be counted from 1970, and how many of each make a second.
+EPOCH_UNITS = {"s": 1, "ms": 10**3, "us": 10**6, "ns": 10**9}
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ class LogFormat:
 
     Attributes:
         time_formats: Spark datetime patterns to try after the ISO and month-first ones.
-        epoch_unit: The unit of a numeric date column: ``s``, ``ms``, ``us`` or ``ns``.
+        epoch_unit: The unit of dates that are given as numbers: ``s``, ``ms``, ``us`` or ``ns``.
+            Without it, a numeric column holds nanoseconds, and a number in a text column is not a time.
         line_order: The columns that order the lines of a log without users or dates.
             By default, lines count in the order in which they are read.
         count_fallbacks: Treat absent count columns as empty rather than 0, so that each event counts
@@ -40,7 +42,7 @@ class LogFormat:
     """
 
     time_formats: Sequence[str] = ()
-    epoch_unit: str = "ns"
+    epoch_unit: str | None = None
     line_order: Sequence[str] = ()
     count_fallbacks: bool = False
 
@@ -51,12 +53,6 @@ def keep_useful_columns(log: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return log.select(*map(named, useful or log.columns[:UNKNOWN_LOG_WIDTH]))
 
 
-def blank_missing(log: DataFrame) -> DataFrame:
-    """Turn missing-value tokens into null in every text column."""
-    text_columns = [name for name, data_type in log.dtypes if data_type == "string"]
-    return log.withColumns({name: unless_missing(named(name)) for name in text_columns})
-
-
 def source_columns(names: Sequence[str]) -> dict[str, str]:
     """For each canonical or side column that ``names`` can supply, the name that supplies it.
 
@@ -83,9 +79,10 @@ def parse_activity_time(table: DataFrame, log_format: LogFormat = LogFormat()) -
         return table
     time, data_type = F.col("activity_date"), table.schema["activity_date"].dataType
     if isinstance(data_type, StringType):
-        time = parse_time(time, log_format.time_formats)
+        counted = [_from_epoch(time, log_format.epoch_unit)] if log_format.epoch_unit else []
+        time = F.coalesce(parse_time(time, log_format.time_formats), *counted)
     elif isinstance(data_type, NumericType):
-        time = _from_epoch(time, log_format.epoch_unit)
+        time = _from_epoch(time, log_format.epoch_unit or "ns")
     return table.withColumn("activity_date", time.cast("timestamp_ntz"))
 
 
@@ -161,5 +158,5 @@ def normalize(table: DataFrame, log_format: LogFormat = LogFormat()) -> DataFram
 
 
 def _from_epoch(number: Column, unit: str) -> Column:
-    seconds = (number.try_cast("decimal(27, 6)") / (_NANOSECONDS["s"] // _NANOSECONDS[unit])).try_cast("decimal(17, 6)")
+    seconds = (number.try_cast("decimal(27, 6)") / EPOCH_UNITS[unit]).try_cast("decimal(17, 6)")
     return F.lit("1970-01-01").cast("timestamp_ntz") + seconds.cast("interval second")

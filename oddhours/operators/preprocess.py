@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from oddhours.functions.literals import constant_array, double, double_sql
 from oddhours.functions.sums import stable_sum
 from oddhours.operators.features import MAX_DEVICES, most_frequent_values
-from oddhours.operators.quantiles import distributions
+from oddhours.operators.quantiles import MAX_PARTIAL_SKETCHES, distributions
 from oddhours.schema import NUMERIC_FEATURES
 from oddhours.session import run_together
 from oddhours.sources.tables import small_table
 
+# A KLL sketch of this size is off by less than 0.02% of its values, 99 times in 100.
+_MEDIAN_SKETCH_SLOTS = 16_000
+
 
 def training_filter(records: DataFrame) -> str:
     """The SQL condition for the rows to learn from: those labelled normal, or all if there are none."""
@@ -36,17 +39,12 @@ def fit_medians(training: DataFrame, columns: Sequence[str]) -> dict[str, float
     return {name: found.quantile(0.5) for name, found in zip(columns, distributions(training, columns, [0.5]))}
 
 
-def approx_medians(training: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """Each column's number of values and an estimate of their median, from a single pass."""
+def approx_medians(training: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's number of values, and an estimate of their median that is off by well under 0.1% of them."""
     values = training.select(*[F.col(name).cast("double") for name in columns]).unpivot([], None, "feature", "value")
-    return (
-        values.where(F.col("value").isNotNull())
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", 0.5, math.ceil(1 / rank_error)).alias("median"),
-        )
-    )
+    median = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", _MEDIAN_SKETCH_SLOTS), F.lit(0.5))
+    per_feature = values.dropna().coalesce(MAX_PARTIAL_SKETCHES).groupBy("feature")
+    return per_feature.agg(F.count("*").alias("value_count"), median.alias("median"))
 
 
 def impute_medians(records: DataFrame, medians: dict[str, float | None]) -> DataFrame:
@@ -166,9 +164,9 @@ class Preprocessor:
         )
         return cls(scalings, devices)
 
-    def vector(self) -> Column:
-        numbers = F.array(*[scaling.apply() for scaling in self.scalings])
-        return F.concat(numbers, self.devices.encode(F.col("device_used")))
+    def vector(self, device: Column) -> Column:
+        """The vector of a feature row with the given, capped device."""
+        return F.concat(F.array(*[scaling.apply() for scaling in self.scalings]), self.devices.encode(device))
 
     def statistics(self, spark: SparkSession) -> DataFrame:
         """The fitted values of each numeric feature, as a table."""

@@ -1,9 +1,9 @@
 """Exact quantiles of columns of any length, without a sort and without gathering a column in one task.
 
-Spark's ``percentile`` keeps every distinct value in one buffer. Here a sketch with a known rank
-error brackets each wanted position instead. The bracket is sketched again until few values are left
-inside, and one last pass counts the values below it and lists those within. Each pass shrinks a
-bracket about a hundredfold, serves all columns at once and shuffles only sketches and counts.
+Spark's ``percentile`` keeps every distinct value in one buffer. Here a KLL sketch brackets each wanted
+position instead. The bracket is sketched again until few values are left inside, and one last pass
+counts the values below it and lists those within, which also proves that the bracket was right. Each
+pass shrinks a bracket about a hundredfold, serves all columns at once and shuffles only sketches and counts.
 
 A series is a column name or SQL text of numeric type. Its nulls are skipped, and it must be finite.
 """
@@ -23,8 +23,8 @@ from oddhours.functions.literals import double_sql
 
 GRID_STEPS = 500
 MAX_LISTED_VALUES = 50_000
-# A sketch's rank error is at most this many times smaller than a grid step.
-_ACCURACY_PER_STEP = 2
+# With so many slots per grid step, a step is about seven standard deviations of a sketch's rank error.
+_SLOTS_PER_STEP = 8
 # One task merges the partial sketches of a series, so their number must not grow with the data.
 MAX_PARTIAL_SKETCHES = 8192
 _BELOW = double_sql(-math.inf)
@@ -106,16 +106,20 @@ def exact_share(value: Probability) -> Fraction:
 def sketch(table: DataFrame, series: Sequence[str], steps: int = GRID_STEPS) -> list[Sketch]:
     """Sketch every series in one pass. Values at minus infinity are only counted."""
     value = f"nullif(value, {_BELOW})"
-    grid = ",".join(str(step / steps) for step in range(steps + 1))
+    shares = ",".join(str(step / steps) for step in range(1, steps))
+    inner_points = f"kll_sketch_get_quantile_double(kll, CAST(split('{shares}', ',') AS ARRAY<DOUBLE>))"
     found = (
         _stack(table, series)
         .coalesce(MAX_PARTIAL_SKETCHES)
         .groupBy("series")
         .agg(
-            F.expr(f"count({value})"),
-            F.expr(f"percentile_approx({value}, CAST(split('{grid}', ',') AS ARRAY<DOUBLE>), {steps * _ACCURACY_PER_STEP})"),
-            F.expr(f"count_if(value = {_BELOW})"),
+            F.expr(f"count({value}) AS count"),
+            F.expr(f"kll_sketch_agg_double({value}, {steps * _SLOTS_PER_STEP}) AS kll"),
+            F.expr(f"array(min({value})) AS least"),
+            F.expr(f"array(max({value})) AS greatest"),
+            F.count("*").alias("rows"),
         )
+        .selectExpr("series", "count", f"IF(count > 0, least || {inner_points} || greatest, NULL)", "rows - count")
         .collect()
     )
     sketches = {index: Sketch(*fields) for index, *fields in found}

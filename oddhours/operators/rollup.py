@@ -12,7 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddhours.functions.sums import aliased, mean_from_partials, partial_sums, sum_from_partials
+from oddhours.functions.sums import (
+    aliased,
+    mean_from_partials,
+    partial_means,
+    partial_sums,
+    stable_mean,
+    stable_sum,
+    sum_from_partials,
+)
 from oddhours.schema import CANONICAL_COLUMNS, UNKNOWN_DEVICE, USER_DAY
 
 SUMMED = ("file_access_count", "email_sent_count", "failed_login_attempts")
@@ -35,65 +43,91 @@ def dominant_device(events: DataFrame, by: Sequence[str] = ("user_id",)) -> Data
     )
 
 
+def user_days(events: DataFrame) -> DataFrame:
+    """One record per user and day: median hour, summed counts, most frequent device, mean session, worst label.
+
+    Events without a user or a time belong to no user-day.
+    """
+    return round_hours(partial_user_days(events))
+
+
+def partial_user_days(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The user-days of clean events, separately for each value of ``scope``, ready for :func:`merge_user_days`."""
+    return summarize_tallies(tally(events, scope), scope).drop("event_count")
+
+
+def partial_user_days_per_file(events: DataFrame) -> DataFrame:
+    """Like :func:`partial_user_days` for each ``upload_id``. A group is part of one file, so it needs no tallies."""
+    return _summarize_small_groups(events, ["upload_id"]).drop("event_count")
+
+
+def merge_user_days(*parts: DataFrame, count_as: str) -> DataFrame:
+    """Merge user-days that were rolled up separately, each weighing the same; ``count_as`` says how many met.
+
+    A group has at most one row per feed or delivery, however busy its user, so it needs no tallies.
+    """
+    stacked = reduce(DataFrame.unionByName, [part.select(*CANONICAL_COLUMNS) for part in parts])
+    return round_hours(_summarize_small_groups(stacked)).withColumnRenamed("event_count", count_as)
+
+
+def round_hours(days: DataFrame) -> DataFrame:
+    """Round the median hour to a whole one, halves to the even neighbour."""
+    return days.withColumn("login_hour", F.rint("login_hour").try_cast("int"))
+
+
 def tally(events: DataFrame, scope: Sequence[str] = (), summed: Sequence[str] = SUMMED) -> DataFrame:
-    """Reduce clean events to tallies. Hour tallies have no device, and device tallies have no hour."""
-    key = [*scope, *USER_DAY]
-    tallies = (
+    """Reduce clean events to tallies. An hour tally only counts events; a device tally has their measures too."""
+    by_hour = F.col("_by_hour")
+    of_device = {name: F.when(~by_hour, F.col(name)) for name in ("device_used", "anomaly_label", *summed, _AVERAGED)}
+    return (
         events.withColumn("activity_date", F.col("activity_date").cast("date"))
-        .groupingSets([[*key, "login_hour"], [*key, "device_used"]], *key, "login_hour", "device_used")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.max("anomaly_label").alias("anomaly_label"),
-            *aliased(partial_sums(*summed, _AVERAGED)),
-        )
+        .withColumn("_by_hour", F.explode(F.when(_has_user_day(), F.lit([True, False]))))
+        .withColumns({"login_hour": F.when(by_hour, F.col("login_hour"))} | of_device)
+        .groupBy(*scope, *USER_DAY, "login_hour", "device_used")
+        .agg(F.count("*").alias("event_count"), *aliased(_measures(summed)))
     )
-    # Filtering before the aggregate would make Spark parse every time twice.
-    return tallies.dropna(subset=list(USER_DAY))
 
 
-def combine_tallies(tallies: DataFrame, summed: Sequence[str] = SUMMED, greatest: Sequence[str] = ()) -> DataFrame:
+def combine_tallies(tallies: DataFrame, summed: Sequence[str] = SUMMED) -> DataFrame:
     """Add up tallies that were made from separate parts of a log."""
-    return tallies.groupBy(*USER_DAY, "login_hour", "device_used").agg(
-        *[F.max(name).alias(name) for name in ("anomaly_label", *greatest)],
-        *[F.sum(name).alias(name) for name in ("event_count", *partial_sums(*summed, _AVERAGED))],
-    )
+    parts = tallies.groupBy(*USER_DAY, "login_hour", "device_used")
+    return parts.agg(F.sum("event_count").alias("event_count"), *_merged_measures(summed))
 
 
-def summarize_tallies(
-    tallies: DataFrame, scope: Sequence[str] = (), summed: Sequence[str] = SUMMED, greatest: Sequence[str] = ()
-) -> DataFrame:
+def summarize_tallies(tallies: DataFrame, scope: Sequence[str] = (), summed: Sequence[str] = SUMMED) -> DataFrame:
     """Turn tallies into user-days with an ``event_count``. The median hour is not rounded yet."""
-    totals = ("event_count", *partial_sums(*summed, _AVERAGED))
     days = tallies.groupBy(*scope, *USER_DAY).agg(
         F.percentile("login_hour", 0.5, F.col("event_count")).alias("login_hour"),
         most_frequent("device_used", "event_count").alias("device_used"),
-        *[F.max(name).alias(name) for name in ("anomaly_label", *greatest)],
-        *[F.expr(f"sum(IF(device_used IS NULL, NULL, {name})) AS {name}") for name in totals],
+        F.sum(F.when(F.col("device_used").isNotNull(), F.col("event_count"))).alias("event_count"),
+        *_merged_measures(summed),
     )
-    days = days.withColumns({_AVERAGED: mean_from_partials(_AVERAGED)} | {n: sum_from_partials(n) for n in summed})
-    extra = [name for name in (*summed, *greatest) if name not in CANONICAL_COLUMNS]
-    return days.select(*scope, *CANONICAL_COLUMNS, "event_count", *extra)
-
+    totals = {name: sum_from_partials(name) for name in summed} | {_AVERAGED: mean_from_partials(_AVERAGED)}
+    extra = [name for name in summed if name not in CANONICAL_COLUMNS]
+    return days.withColumns(totals).select(*scope, *CANONICAL_COLUMNS, "event_count", *extra)
 
-def round_hours(days: DataFrame) -> DataFrame:
-    """Round the median hour to a whole one, halves to the even neighbour."""
-    return days.withColumn("login_hour", F.rint("login_hour").try_cast("int"))
 
+def _has_user_day() -> Column:
+    """Never used as a filter: Spark would push that below the parsing, and so parse every time twice."""
+    return F.col("user_id").isNotNull() & F.col("activity_date").isNotNull()
 
-def partial_user_days(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The user-days of clean events, separately for each value of ``scope``, ready for :func:`merge_user_days`."""
-    return summarize_tallies(tally(events, scope), scope).drop("event_count")
 
+def _measures(summed: Sequence[str]) -> dict[str, Column]:
+    return {"anomaly_label": F.max("anomaly_label")} | partial_sums(*summed) | partial_means(_AVERAGED)
 
-def user_days(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One record per user and day: median hour, summed counts, most frequent device, mean session, worst label.
 
-    Events without a user or a time belong to no user-day.
-    """
-    return round_hours(partial_user_days(events, scope))
+def _merged_measures(summed: Sequence[str]) -> list[Column]:
+    return [(F.max if name == "anomaly_label" else F.sum)(name).alias(name) for name in _measures(summed)]
 
 
-def merge_user_days(*parts: DataFrame, count_as: str) -> DataFrame:
-    """Merge user-days that were rolled up separately, each weighing the same; ``count_as`` says how many met."""
-    stacked = reduce(DataFrame.unionByName, [part.select(*CANONICAL_COLUMNS) for part in parts])
-    return round_hours(summarize_tallies(tally(stacked))).withColumnRenamed("event_count", count_as)
+def _summarize_small_groups(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    summary = {name: stable_sum(name) for name in SUMMED} | {
+        "login_hour": F.median("login_hour"),
+        "device_used": F.mode("device_used", deterministic=True),
+        _AVERAGED: stable_mean(_AVERAGED),
+        "anomaly_label": F.max("anomaly_label"),
+        "event_count": F.count_if(_has_user_day()),
+    }
+    dated = rows.withColumn("activity_date", F.col("activity_date").cast("date"))
+    days = dated.groupBy(*scope, *USER_DAY).agg(*aliased(summary)).where(F.col("event_count") > 0)
+    return days.select(*scope, *CANONICAL_COLUMNS, "event_count")

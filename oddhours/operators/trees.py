@@ -17,11 +17,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = -1
 NODE = np.dtype(
-    [("tree_id", "i8"), ("node_id", "i8"), ("feature", "i8"), ("cut", "f8"), ("n_rows", "i8"), ("null_right", "?")]
+    [("tree_id", "i8"), ("node_id", "i8"), ("feature", "i8"), ("cut", "f8"), ("n_rows", "i8"), ("null_right", "?")],
+    align=True,
 )
 _EULER_GAMMA = 0.5772156649
-# Rows are walked in chunks whose positions in all trees fit the processor's cache.
-_POSITIONS_PER_CHUNK = 32_768
+# Trees are walked a few at a time, so that their sets of rows stay in the processor's cache.
+_BYTES_PER_WALK = 2**20
+# In a batch of at least this many rows, it pays to find the splits that part it alike.
+_ROWS_TO_SHARE_SPLITS = 192
 
 
 def average_path(rows):
@@ -31,6 +34,7 @@ def average_path(rows):
 
 
 def depths(nodes: np.ndarray) -> np.ndarray:
+    """Each node's distance from its root."""
     return np.frexp(nodes["node_id"])[1] - 1
 
 
@@ -51,73 +55,140 @@ def fill_and_scale(numbers: np.ndarray, training: np.ndarray) -> np.ndarray:
 
 def grow(pool: np.ndarray, tree_ids: Sequence[int], sample_size: int, rng: np.random.Generator) -> np.ndarray:
     """Grow each tree on its own ``sample_size`` rows of ``pool``, one level of all trees at a time."""
-    max_depth = max(sample_size - 1, 1).bit_length()
-    per_tree = 2 << max_depth
     if sample_size < len(pool):
         members = np.concatenate([rng.choice(len(pool), sample_size, replace=False) for _ in tree_ids])
     else:
         members = np.tile(np.arange(sample_size), len(tree_ids))
-    places = np.repeat(np.asarray(tree_ids) * per_tree + 1, sample_size)
-    levels = []
-    while len(members):
-        order = np.argsort(places, kind="stable")
-        members, places = members[order], places[order]
-        starts = np.flatnonzero(np.diff(places, prepend=-1))
-        level = np.zeros(len(starts), NODE)
-        level["tree_id"], level["node_id"] = np.divmod(places[starts], per_tree)
-        level["n_rows"], level["feature"] = np.diff(starts, append=len(places)), LEAF
-        if len(levels) < max_depth:
-            level["feature"], level["cut"] = _draw_splits(pool[members], starts, level["n_rows"], rng)
-        levels.append(level)
-
-        feature, cut, node_id = (np.repeat(level[name], level["n_rows"]) for name in ("feature", "cut", "node_id"))
-        places = places + node_id + (pool[members, feature] > cut)
-        members, places = members[feature != LEAF], places[feature != LEAF]
-    nodes = np.concatenate(levels)
-    return nodes[np.argsort(nodes["tree_id"], kind="stable")]
-
-
-def _draw_splits(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, rng: np.random.Generator):
-    """For each run of rows, a random feature that varies in it and a uniform cut within its range."""
-    changes = np.packbits(rows != np.roll(rows, 1, axis=0), axis=1)
-    changes[starts] = 0
-    varies = np.unpackbits(np.bitwise_or.reduceat(changes, starts), axis=1, count=rows.shape[1])
-    seen = varies.cumsum(axis=1, dtype=np.int16)
-    feature = (seen > (rng.random(len(starts)) * seen[:, -1]).astype(np.int16)[:, None]).argmax(axis=1)
-
-    values = rows[np.arange(len(rows)), np.repeat(feature, sizes)]
-    low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-    cut = np.minimum(low + (high - low) * rng.random(len(starts)), np.nextafter(high, low))
-    return np.where(low < high, feature, LEAF), cut
+    # The place, within the current level, of the node that each member has reached.
+    places = np.repeat(np.arange(len(tree_ids)), sample_size)
+    levels, codes = [_leaves(tree_ids, 1, places)], _value_codes(pool)
+
+    for _ in range(max(sample_size - 1, 1).bit_length()):
+        level = levels[-1]
+        splits, features = _draw_features(codes, members, places, len(level), rng)
+        split_no = np.full(len(level), -1)
+        split_no[splits] = np.arange(len(splits))
+        moving_on = np.flatnonzero(split_no[places] >= 0)
+        members, places = members[moving_on], split_no[places[moving_on]]
+
+        values = pool[members, features[places]]
+        cuts = _draw_cuts(values, places, len(splits), rng)
+        level["feature"][splits], level["cut"][splits] = features, cuts
+        places = 2 * places + (values > cuts[places])
+        children = 2 * level["node_id"][splits, None] + [0, 1]
+        levels.append(_leaves(level["tree_id"][splits].repeat(2), children.ravel(), places))
+    nodes = np.concatenate(levels, dtype=NODE)
+    return nodes.take(np.argsort(nodes["tree_id"], kind="stable"))
+
+
+def _leaves(tree_ids, node_ids, places: np.ndarray) -> np.ndarray:
+    level = np.zeros(len(tree_ids), NODE)
+    level["tree_id"], level["node_id"] = tree_ids, node_ids
+    level["feature"], level["n_rows"] = LEAF, np.bincount(places)
+    return level
+
+
+def _value_codes(pool: np.ndarray) -> np.ndarray:
+    """Small numbers that are equal where values are, padded so that a row can be compared 8 bytes at a time."""
+    codes = np.zeros((len(pool), pool.shape[1] + -pool.shape[1] % 8), np.min_scalar_type(len(pool)))
+    for feature, (ordered, values) in enumerate(zip(np.sort(pool.T), pool.T)):
+        codes[:, feature] = ordered.searchsorted(values)
+    return codes
+
+
+def _draw_features(codes: np.ndarray, members: np.ndarray, places: np.ndarray, count: int, rng: np.random.Generator):
+    """The places of the nodes whose members are not all equal, and for each a random feature in which they differ."""
+    any_member = np.empty(count, np.intp)
+    any_member[places] = members
+    others = any_member[places]
+    differences = np.zeros((count, codes.shape[1]), codes.dtype)
+    for words, found in zip(codes.view(np.uint64).T, differences.view(np.uint64).T):
+        np.bitwise_or.at(found, places, words[members] ^ words[others])
+
+    nodes, features = np.divmod(np.flatnonzero(differences != 0), codes.shape[1])
+    choices = np.bincount(nodes)
+    splits = np.flatnonzero(choices)
+    return splits, features[choices.cumsum()[splits] - 1 - rng.integers(choices[splits])]
+
+
+def _draw_cuts(values: np.ndarray, places: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    """For each node, a uniform point from the least of its values up to, but not at, the greatest."""
+    low, high = np.full(count, np.inf), np.full(count, -np.inf)
+    np.minimum.at(low, places, values)
+    np.maximum.at(high, places, values)
+    return np.minimum(low + (high - low) * rng.random(count), np.nextafter(high, low))
 
 
 def mean_path_lengths(nodes: np.ndarray, vectors: np.ndarray, tree_counts: Sequence[int]) -> np.ndarray:
     """For each vector, its mean path length over the first so many trees, one column per count.
 
     NaN is a missing value. Trees are added in a fixed order, so vectors that reach the same leaves tie exactly.
+    Every tree is filled up to the same depth, with splits that send all rows to the left.
     """
-    is_leaf = nodes["feature"] == LEAF
-    is_root = nodes["node_id"] == 1
-    max_depth = int(depths(nodes).max())
-    places = (np.cumsum(is_root) << (max_depth + 1)) + nodes["node_id"]
-    left = np.where(is_leaf, np.arange(len(nodes)), np.searchsorted(places, places + nodes["node_id"]))
-    cut = np.where(is_leaf, np.inf, nodes["cut"])
-    length, roots, counts = path_lengths(nodes), np.flatnonzero(is_root), np.asarray(tree_counts)
-
-    feature = np.maximum(nodes["feature"], 0)
-    if np.isnan(vectors).any():
+    tree_no, depth, is_leaf = np.cumsum(nodes["node_id"] == 1) - 1, depths(nodes), nodes["feature"] == LEAF
+    width = 1 << int(depth.max())
+    lengths = np.zeros((tree_no[-1] + 1, width))
+    bottom_place = (nodes["node_id"] << (depth.max() - depth)) - width
+    lengths[tree_no[is_leaf], bottom_place[is_leaf]] = path_lengths(nodes)[is_leaf]
+
+    row_sets, set_numbers = _rows_going_right(nodes.compress(~is_leaf), vectors)
+    set_of_node = np.zeros((width, len(lengths)), np.intp)
+    set_of_node[nodes["node_id"][~is_leaf], tree_no[~is_leaf]] = set_numbers
+    set_of_node = set_of_node[_walking_order(width)]
+
+    total, means = np.zeros(len(vectors)), {}
+    step = max(_BYTES_PER_WALK // (width * row_sets[0].nbytes), 1)
+    for first in range(0, max(tree_counts), step):
+        for tree, reached in enumerate(_walk(row_sets[set_of_node[:, first : first + step]], len(vectors)), first):
+            total += lengths[tree].take(reached)
+            if tree + 1 in tree_counts:
+                means[tree + 1] = total / (tree + 1)
+    return np.column_stack([means[count] for count in tree_counts])
+
+
+def _rows_going_right(splits: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of rows, at one bit per row, and the number of the set that each split sends right. Set 0 is empty."""
+    columns = np.zeros((vectors.shape[1], len(vectors) // 64 * 64 + 64))
+    columns[:, : len(vectors)] = vectors.T
+    features, cuts = splits["feature"].copy(), splits["cut"]
+    if np.isnan(columns).any():
         # A split reads one of two copies of its feature, in which a gap lies below or above every cut.
-        feature = feature + vectors.shape[1] * nodes["null_right"]
-        vectors = np.hstack([np.where(np.isnan(vectors), end, vectors) for end in (-np.inf, np.inf)])
-
-    means = np.empty((len(vectors), len(counts)))
-    step = max(_POSITIONS_PER_CHUNK // len(roots), 1)
-    for start in range(0, len(vectors), step):
-        chunk = np.ascontiguousarray(vectors[start : start + step])
-        row_starts = np.arange(len(chunk)) * chunk.shape[1]
-        at = roots[:, None]
-        for _ in range(max(max_depth, 1)):
-            goes_right = chunk.take(feature.take(at, mode="wrap") + row_starts, mode="wrap") > cut.take(at, mode="wrap")
-            at = left.take(at, mode="wrap") + goes_right
-        means[start : start + step] = length.take(at, mode="wrap").cumsum(axis=0)[counts - 1].T / counts
-    return means
+        features += len(columns) * splits["null_right"]
+        columns = np.vstack([np.where(np.isnan(columns), end, columns) for end in (-np.inf, np.inf)])
+
+    row_sets, numbers = [np.zeros((1, columns.shape[1] // 8), np.uint8)], np.arange(1, len(splits) + 1)
+    if len(vectors) < _ROWS_TO_SHARE_SPLITS:
+        row_sets.append(np.packbits(columns[features] > cuts[:, None], axis=1))
+    else:
+        for feature, values in enumerate(columns):
+            own = np.flatnonzero(features == feature)
+            values_below = np.unique(values).searchsorted(cuts[own], "right")
+            _, distinct, same_as = np.unique(values_below, return_index=True, return_inverse=True)
+            numbers[own] = sum(map(len, row_sets)) + same_as
+            row_sets.append(np.packbits(values > cuts[own[distinct], None], axis=1))
+    return np.concatenate(row_sets).view(np.uint64), numbers
+
+
+def _walking_order(width: int) -> np.ndarray:
+    """Node ids after an unused 0, level by level, and in each level the left children before the right ones."""
+    order = np.array([0, 1])
+    while len(order) < width:
+        parents = order[len(order) // 2 :]
+        order = np.concatenate([order, 2 * parents, 2 * parents + 1])
+    return order[:width]
+
+
+def _walk(row_sets: np.ndarray, rows: int) -> np.ndarray:
+    """The place in the bottom level that each row reaches, per tree, from the sets that the nodes send right.
+
+    ``row_sets`` is indexed by node, in walking order, and tree. It is reused for the sets that reach each node.
+    """
+    places = np.zeros((row_sets.shape[1], rows), np.min_scalar_type(len(row_sets) - 1))
+    row_sets[0] = ~row_sets[0]
+    for depth in range(len(row_sets).bit_length() - 1):
+        left, right = row_sets[: 1 << depth], row_sets[1 << depth : 2 << depth]
+        right &= left
+        left ^= right
+        places += places
+        places += np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), axis=1, count=rows)
+    return places

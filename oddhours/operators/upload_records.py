@@ -28,7 +28,7 @@ def column_sources(uploads: DataFrame) -> DataFrame:
 
 def upload_records(uploads: DataFrame) -> DataFrame:
     """Every data row of every readable file, in the canonical schema."""
-    rows = split_rows(_locate_columns(uploads).select("upload_id", "places", "lines"))
+    rows = split_rows(_locate_columns(uploads), ["upload_id", "places"])
     return _read_columns(rows).select("upload_id", "row_no", *CANONICAL_COLUMNS)
 
 
@@ -41,7 +41,7 @@ def upload_events(uploads: DataFrame, require_keys: bool = False) -> DataFrame:
     if require_keys:
         files = files.withColumn("lines", F.when(_has_keys(), F.col("lines")))
     places = F.col("places").withField("file_access_count", _file_count_place())
-    records = _read_columns(split_rows(files.select("upload_id", places.alias("places"), "lines")))
+    records = _read_columns(split_rows(files.withColumn("places", places), ["upload_id", "places"]))
     failures = F.when(_has("activity"), is_failed_login(F.col("activity"))).otherwise(F.col("failed_login_attempts"))
     return coerce_measures(records.withColumn("failed_login_attempts", failures).select("upload_id", *CANONICAL_COLUMNS))
 
@@ -51,8 +51,8 @@ def check_uploads(uploads: DataFrame, require_keys: bool = False) -> DataFrame:
     refusal = F.when(~F.col("readable"), "unreadable").when(F.col("header").isNull(), "empty")
     if require_keys:
         refusal = refusal.when(~_has_keys(), "no_key_columns")
-    files = _locate_columns(uploads).select("upload_id", refusal.alias("refusal"), "places", "lines")
-    rows = _read_columns(split_rows(files, keep_empty_files=True))
+    files = _locate_columns(uploads).withColumn("refusal", refusal)
+    rows = _read_columns(split_rows(files, ["upload_id", "refusal", "places"], keep_empty_files=True))
     counts = rows.groupBy("upload_id", "refusal").agg(
         F.count("row_no").alias("data_rows"),
         F.count("activity_date").alias("dated_rows"),

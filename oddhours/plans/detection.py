@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddhours.functions.cells import named
+from oddhours.operators.features import add_derived_features
 from oddhours.operators.forest import Forest, ForestSettings
 from oddhours.operators.normalize import LogFormat, normalize
 from oddhours.operators.ordering import with_content_key
@@ -14,7 +16,7 @@ from oddhours.operators.risk import DEFAULT_CONTAMINATION, MEDIUM_QUANTILE, Cuto
 from oddhours.plans.ingest import roll_up_log
 from oddhours.plans.model import FeatureTable, Model
 from oddhours.plans.reporting import Reports
-from oddhours.schema import USER_DAY
+from oddhours.schema import ADDED_COLUMNS, USER_DAY
 from oddhours.sources.scratch import materialize
 
 GENERATED_KEY = "row_key"
@@ -44,8 +46,9 @@ class Detection:
 
     Attributes:
         records: The input in the canonical schema, after the rollup if there was one.
-        features: The records with their derived features.
-        scored: The features with ``anomaly_score``, ``predicted_anomaly`` and ``risk_level``.
+        features: The records with their derived features. Rare devices are pooled under one name.
+        scored: The records with their features, ``anomaly_score``, ``predicted_anomaly`` and ``risk_level``.
+            Devices are as they were logged, with the pooled name beside them as ``device_group``.
         model: What was learned, for scoring later records.
         reports: Top users, metrics, feature importance, chart data and summaries.
     """
@@ -80,7 +83,7 @@ def detect(
     """
     if rollup:
         return detect_records(materialize(roll_up_log(table, log_format)), USER_DAY, settings)
-    records = normalize(table, log_format)
+    records = normalize(table.drop(*ADDED_COLUMNS), log_format)
     if not key:
         records, key = with_content_key(records, GENERATED_KEY), [GENERATED_KEY]
     return detect_records(records, key, settings)
@@ -96,12 +99,12 @@ def detect_records(records: DataFrame, key: Sequence[str], settings: Settings =
 def fit_and_score(features: FeatureTable, key: Sequence[str], settings: Settings) -> tuple[Model, DataFrame]:
     """Fit a model on the training rows, and give every row its verdict."""
     vectorizer = features.fit_vectorizer()
-    vector = vectorizer.preprocessor.vector()
-    forest = Forest.fit(features.training, vector, key, settings.forest)
-    stored = materialize(features.rows.withColumn("_isolation", forest.isolation_score(vector)))
+    forest = Forest.fit(features.training, vectorizer.vector, key, settings.forest)
+    isolation = forest.isolation_score(vectorizer.vector).alias("_isolation")
+    stored = materialize(add_derived_features(features.stored).select(*map(named, features.stored.columns), isolation))
     [(offset, cutoffs)] = calibrate(stored, ["_isolation"], features.is_training, settings.contamination)
-    scored = stored.withColumn("anomaly_score", F.col("_isolation") - offset).drop("_isolation")
-    return Model(vectorizer, forest, offset, cutoffs), cutoffs.apply(scored)
+    model = Model(vectorizer, forest, offset, cutoffs)
+    return model, model.judge(stored, F.col("_isolation")).drop("_isolation")
 
 
 def calibrate(

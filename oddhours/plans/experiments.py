@@ -8,6 +8,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddhours.functions.cells import named
 from oddhours.functions.literals import double
 from oddhours.operators.evaluation import classification_metrics
 from oddhours.operators.events import require_rows
@@ -16,7 +17,7 @@ from oddhours.operators.quantiles import distributions
 from oddhours.operators.risk import DEFAULT_CONTAMINATION, threshold_quantile
 from oddhours.plans.detection import Settings, calibrate, detect_records, fit_and_score
 from oddhours.plans.model import FeatureTable, Model
-from oddhours.schema import MEASURES, VERDICT_COLUMNS
+from oddhours.schema import MEASURES
 from oddhours.session import run_together
 from oddhours.sources.scratch import materialize
 from oddhours.sources.tables import spread
@@ -54,7 +55,7 @@ def vote_across_seeds(
     Features and preprocessing do not depend on the seed, and one pass scores with all the forests.
     """
     features = FeatureTable.build(records, settings.use_labels)
-    vector = features.fit_vectorizer().preprocessor.vector()
+    vector = features.fit_vectorizer().vector
     variants = [replace(settings.forest, seed=settings.forest.seed + step) for step in range(seeds)]
     fits = [partial(Forest.fit, features.training, vector, key, variant) for variant in variants]
     isolation = {
@@ -130,8 +131,8 @@ def refit_until_stable(
     features = FeatureTable.build(records, use_labels=False)
     _, scored = fit_and_score(features, key, settings)
     for fits in range(2, max_fits + 1):
-        rows = scored.withColumn("previous_flag", F.col("predicted_anomaly")).drop(*VERDICT_COLUMNS)
-        _, scored = fit_and_score(replace(features, rows=rows, is_training="previous_flag = 0"), key, settings)
+        rows = scored.select(*map(named, features.stored.columns), F.col("predicted_anomaly").alias("previous_flag"))
+        _, scored = fit_and_score(replace(features, stored=rows, is_training="previous_flag = 0"), key, settings)
         [agreement] = scored.agg(overlap(F.col("predicted_anomaly") == 1, F.col("previous_flag") == 1)).first()
         if agreement >= enough_overlap:
             break

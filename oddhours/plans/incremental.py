@@ -37,7 +37,7 @@ class UserDayStore:
         self._first_file_count = CommitFolder(spark, f"{path}/first_file_count")
 
     def add_log(self, log: DataFrame, load: str, log_format: LogFormat = LogFormat()) -> None:
-        """Apply one load of a raw event log. ``load`` names it; later loads should sort after earlier ones."""
+        """Apply one load of a raw event log, unless one with the name ``load`` has been applied already."""
         if self.days.has(load):
             return
         events = standardize_log(log, log_format)
@@ -70,12 +70,15 @@ class UserDayStore:
                 pass
 
     def _apply(self, events: DataFrame, load: str) -> None:
-        self.tallies.write(_by_day(tally(events, summed=_SUMMED).withColumn("last_load", F.lit(load))), load)
-        added = self.tallies.read_commit(load)
-        touched = added.select(*USER_DAY).distinct()
-        tallies = self.tallies.read().where(_on_days_of(added)).join(touched, list(USER_DAY), "left_semi")
-        extra = {"summed": _SUMMED, "greatest": ["last_load"]}
-        self.days.write(_by_day(round_hours(summarize_tallies(combine_tallies(tallies, **extra), **extra))), load)
+        is_first = not self.tallies.has()
+        self.tallies.write(_by_day(tally(events, summed=_SUMMED)), load)
+        tallies = added = self.tallies.read_commit(load)
+        if not is_first:
+            touched = added.select(*USER_DAY).distinct()
+            tallies = self.tallies.read().where(_on_days_of(added)).join(touched, list(USER_DAY), "left_semi")
+            tallies = combine_tallies(tallies, _SUMMED)
+        days = round_hours(summarize_tallies(tallies, summed=_SUMMED))
+        self.days.write(_by_day(days.withColumn("last_load", F.lit(load))), load)
 
 
 class BaselineStore:

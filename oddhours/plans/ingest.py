@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from oddhours.operators.events import clean_events, require_rows, standardize_log
 from oddhours.operators.joins import look_up
 from oddhours.operators.normalize import LogFormat, keep_useful_columns
-from oddhours.operators.rollup import merge_user_days, partial_user_days, user_days
+from oddhours.operators.rollup import (
+    merge_user_days,
+    partial_user_days,
+    partial_user_days_per_file,
+    round_hours,
+    user_days,
+)
 from oddhours.operators.upload_records import ACCEPTED, check_uploads, upload_events
 from oddhours.schema import USER_DAY
 from oddhours.sources.commits import publish, read_published
 from oddhours.sources.csv_files import read_csv_text
 from oddhours.sources.scratch import materialize
-from oddhours.sources.tables import spread
+from oddhours.sources.uploads import spread_files
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +64,7 @@ def merge_deliveries(log: DataFrame, delivery: Column, log_format: LogFormat = L
 
 def validate_uploads(uploads: DataFrame, output: str) -> DataFrame:
     """Publish every file's verdict as ``<output>/checks``, and the refused files as ``<output>/quarantine``."""
-    publish(check_uploads(spread(uploads)), f"{output}/checks")
+    publish(check_uploads(spread_files(uploads)), f"{output}/checks")
     checks = read_published(uploads.sparkSession, f"{output}/checks")
     _quarantine(uploads, checks, output)
     return checks
@@ -66,7 +72,7 @@ def validate_uploads(uploads: DataFrame, output: str) -> DataFrame:
 
 def ingest_uploads(uploads: DataFrame, output: str) -> DataFrame:
     """Roll each file up alone into ``<output>/user_days``; those that give nothing go to ``<output>/quarantine``."""
-    publish(user_days(upload_events(spread(uploads)), ["upload_id"]), f"{output}/user_days")
+    publish(round_hours(partial_user_days_per_file(upload_events(spread_files(uploads)))), f"{output}/user_days")
     days = read_published(uploads.sparkSession, f"{output}/user_days")
     _quarantine(uploads, check_unused_uploads(uploads, days), output)
     return days

@@ -10,13 +10,16 @@ A stored model is one commit of a folder::
 
 import json
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from oddhours.operators.features import Habits
+from oddhours.operators.baselines import attach_baselines
+from oddhours.operators.features import Habits, add_derived_features, cap_devices, capped_device
 from oddhours.operators.forest import Forest
 from oddhours.operators.preprocess import Preprocessor, training_filter
 from oddhours.operators.risk import Cutoffs
+from oddhours.schema import ADDED_COLUMNS
 from oddhours.sources.commits import CommitFolder
 from oddhours.sources.files import Location
 from oddhours.sources.scratch import materialize
@@ -30,9 +33,14 @@ class Vectorizer:
     habits: Habits
     preprocessor: Preprocessor
 
+    @cached_property
+    def vector(self) -> Column:
+        """The vector of a feature row, whether or not its device has been capped yet."""
+        return self.preprocessor.vector(capped_device(self.habits.devices))
+
     def transform(self, records: DataFrame) -> DataFrame:
         """Add the features and, as ``features``, their vector."""
-        return self.habits.features(records).withColumn("features", self.preprocessor.vector())
+        return self.habits.features(records).withColumn("features", self.vector)
 
     def save(self, path: str, forest: Forest | None = None) -> None:
         """Store this state, and a forest that was fitted on its vectors, in place of what ``path`` held."""
@@ -46,17 +54,28 @@ class Vectorizer:
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """The stored features of a set of records, and the SQL condition for the rows to learn from."""
+    """The features of a set of records, in a form that is cheap to read many times.
+
+    Attributes:
+        habits: The common devices and user baselines of these records.
+        stored: The records with their baselines. The other features are quicker to work out than to store.
+        is_training: The SQL condition for the rows to learn from.
+    """
 
     habits: Habits
-    rows: DataFrame
+    stored: DataFrame
     is_training: str
 
     @classmethod
     def build(cls, records: DataFrame, use_labels: bool = True) -> "FeatureTable":
         habits = Habits.learn(records)
-        rows = materialize(habits.features(spread(records)))
-        return cls(habits, rows, training_filter(rows) if use_labels else "true")
+        stored = materialize(attach_baselines(spread(records), habits.baselines))
+        return cls(habits, stored, training_filter(stored) if use_labels else "true")
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The records with a capped device and all derived features."""
+        return cap_devices(add_derived_features(self.stored), self.habits.devices)
 
     @property
     def training(self) -> DataFrame:
@@ -75,14 +94,21 @@ class Model:
     offset: float
     cutoffs: Cutoffs
 
-    def anomaly_score(self) -> Column:
-        """The score of a feature row."""
-        return self.forest.isolation_score(self.vectorizer.preprocessor.vector()) - self.offset
-
     def score(self, records: DataFrame) -> DataFrame:
         """Add features, score, flag and tier to canonical records. No record affects another."""
-        features = self.vectorizer.habits.features(spread(records))
-        return self.cutoffs.apply(features.withColumn("anomaly_score", self.anomaly_score()))
+        attached = attach_baselines(spread(records.drop(*ADDED_COLUMNS)), self.vectorizer.habits.baselines)
+        return self.judge(attached, self.forest.isolation_score(self.vectorizer.vector))
+
+    def judge(self, records: DataFrame, isolation_score: Column) -> DataFrame:
+        """Complete the features of records that have their baselines, and add the verdict on ``isolation_score``.
+
+        An investigator needs the device as it was logged, so it stays. What the model saw is the ``device_group``.
+        """
+        added = {
+            "device_group": capped_device(self.vectorizer.habits.devices),
+            "anomaly_score": isolation_score - self.offset,
+        }
+        return self.cutoffs.apply(add_derived_features(records).withColumns(added))
 
     def save(self, path: str) -> None:
         """Store the model in place of what ``path`` held. Readers see either all of it or the earlier one."""

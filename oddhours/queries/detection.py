@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from oddhours.functions.sums import aliased
 from oddhours.operators.evaluation import metrics_from_counts, outcome_counts
+from oddhours.operators.normalize import LogFormat
 from oddhours.plans import experiments, jobs, per_upload
 from oddhours.plans.detection import Settings, detect
 from oddhours.plans.ingest import ingest_uploads
+from oddhours.queries.features import synthetic_activity
 from oddhours.queries.inputs import RECORD_KEY, all_feeds, output_folder, records
 from oddhours.schema import CANONICAL_COLUMNS, USER_DAY, VERDICT_COLUMNS
 from oddhours.sources.commits import publish
@@ -34,6 +36,11 @@ def evaluate_detection(spark: SparkSession, data_dir: str, output: str | None =
     return counts.withColumns(metrics_from_counts())
 
 
+def evaluate_on_synthetic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics of a detection on a drawn twin of the activity records, in which the truth is known in full."""
+    return detect(synthetic_activity(spark, data_dir), RECORD_KEY).reports.metrics()
+
+
 def detect_without_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Verdicts of a detection that never saw the labels; its metrics against them are published."""
     detection = detect(read_table(spark, data_dir, "activity_records"), RECORD_KEY, Settings(use_labels=False))
@@ -58,6 +65,13 @@ def detect_logon_log(spark: SparkSession, data_dir: str, output: str | None = No
     return scored.select(*USER_DAY, "login_hour", "failed_login_attempts", *VERDICT_COLUMNS)
 
 
+def detect_unkeyed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual lines of an export that names no users or dates, so that each line is judged as a user of its own."""
+    export, in_line_order = read_table(spark, data_dir, "unkeyed_log"), LogFormat(line_order=["line_no"])
+    scored = detect(export, ["line_no"], log_format=in_line_order).scored
+    return scored.select("line_no", "file_access_count", "email_sent_count", "device_used", *VERDICT_COLUMNS)
+
+
 def detect_all_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Verdicts on the user-days of the endpoint, sign-in and mail logs taken together."""
     scored = jobs.detect_feeds(all_feeds(spark, data_dir), output_folder(spark, output)).scored

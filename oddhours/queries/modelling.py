@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddhours.operators import preprocess
-from oddhours.operators.features import device_or_unknown, engineer_features
+from oddhours.operators.baselines import attach_baselines
+from oddhours.operators.features import add_derived_features, device_or_unknown
 from oddhours.operators.forest import Forest
 from oddhours.plans import saved_forest as with_saved_forest
 from oddhours.plans.experiments import grow_until_stable
@@ -30,8 +31,9 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of every feature's fill value, from one pass."""
-    training = preprocess.training_rows(engineer_features(records(spark, data_dir)))
-    return preprocess.approx_medians(training, NUMERIC_FEATURES)
+    activity = records(spark, data_dir)
+    training = attach_baselines(activity).where(preprocess.training_filter(activity))
+    return preprocess.approx_medians(add_derived_features(training), NUMERIC_FEATURES)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector that the detector reads for each record, and whether it learns from that record."""
     features = FeatureTable.build(records(spark, data_dir))
     is_training = F.when(F.expr(features.is_training), 1).otherwise(0).alias("is_training")
-    return features.rows.select("record_id", is_training, features.fit_vectorizer().preprocessor.vector().alias("features"))
+    return features.rows.select("record_id", is_training, features.fit_vectorizer().vector.alias("features"))
 
 
 def transform_incoming(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,7 +81,7 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str, output: str | None
     path = f"{output_folder(spark, output)}/model"
     features = FeatureTable.build(records(spark, data_dir))
     vectorizer = features.fit_vectorizer()
-    vectorizer.save(path, Forest.fit(features.training, vectorizer.preprocessor.vector(), RECORD_KEY))
+    vectorizer.save(path, Forest.fit(features.training, vectorizer.vector, RECORD_KEY))
     return read_forest_nodes(spark, path)
 
 

@@ -9,13 +9,13 @@ from oddhours.functions.draws import Draws
 from oddhours.operators import charts, evaluation, importance, risk, summaries, users
 from oddhours.operators.features import add_time_features, engineer_features
 from oddhours.operators.risk import Cutoffs
+from oddhours.plans.model import FeatureTable
 from oddhours.plans.reporting import CHARTS, Reports, as_one_file
 from oddhours.queries.inputs import RECORD_KEY, output_folder, records, records_as_typed
 from oddhours.schema import USER_DAY, VERDICT_COLUMNS
 from oddhours.session import run_together
 from oddhours.sources.commits import publish, read_published
 from oddhours.sources.scratch import materialize
-from oddhours.sources.tables import spread
 
 ARCHIVE_REPORTS = (
     "feature_importance",
@@ -175,7 +175,9 @@ def risk_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_scored_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All records with features and verdicts, exported as CSV with the most anomalous first, and read back."""
     output = output_folder(spark, output)
-    _reports(spark, data_dir).publish(output, ["scored_records"])
+    scored = records(spark, data_dir, "scored_history")
+    features, cutoffs = run_together(spark, lambda: engineer_features(scored), lambda: Cutoffs.exact(scored))
+    Reports(cutoffs.apply(features), cutoffs, RECORD_KEY).publish(output, ["scored_records"])
     return read_published(spark, f"{output}/scored_records")
 
 
@@ -200,7 +202,7 @@ def _judged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cutoffs]:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(engineer_features(spread(records(spark, data_dir, "scored_history"))))
+    return FeatureTable.build(records(spark, data_dir, "scored_history"), use_labels=False).rows
 
 
 def _reports(spark: SparkSession, data_dir: str) -> Reports:

@@ -39,6 +39,7 @@ NUMERIC_FEATURES = MEASURES + DERIVED_FEATURES
 
 # What a detection adds to each record.
 VERDICT_COLUMNS = ("anomaly_score", "predicted_anomaly", "risk_level")
+ADDED_COLUMNS = (*DERIVED_FEATURES, "device_group", *VERDICT_COLUMNS)
 RISK_LEVELS = ("High", "Medium", "Low")
 
 # Stand-ins for values that a record does not give.

@@ -12,6 +12,7 @@ a restarted job see what it has already done. Each folder takes one writer at a
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,9 +20,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from oddhours.sources.csv_files import read_csv, write_csv
+from oddhours.sources.csv_files import read_written_csv, write_csv
 from oddhours.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 COMMIT_COLUMN = "commit"
 _COMMIT_NAME = re.compile(rf"{COMMIT_COLUMN}=(?P<number>\d{{8}})(?:-(?P<tag>[\w.-]+))?", re.ASCII)
 _MARKER = "_COMMITTED"
@@ -83,6 +86,7 @@ def publish(table: DataFrame, path: str, file_format: str = "parquet", tag: str
         else:
             table.write.format(file_format).save(commit.path)
         record_layout(commit, table.schema, file_format)
+    logger.info("Published %s", commit.path)
     return commit.path
 
 
@@ -91,5 +95,5 @@ def read_published(spark: SparkSession, path: str, tag: str | None = None) -> Da
     commit = CommitFolder(spark, path).latest(tag)
     schema, file_format = read_layout(commit)
     if file_format == "csv":
-        return read_csv(spark, commit.path, {field.name: field.dataType.simpleString() for field in schema})
+        return read_written_csv(spark, commit.path, schema)
     return spark.read.schema(schema).format(file_format).load(commit.path)

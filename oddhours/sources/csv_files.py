@@ -4,11 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oddhours.errors import NoUsableRowsError
 from oddhours.functions.cells import finite, named, parse_integer, parse_number, parse_time, unless_missing
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # The types that can be inferred, narrowest first, with the reader of each.
 _PARSERS = {"bigint": parse_integer, "double": parse_number, "timestamp_ntz": parse_time}
@@ -22,7 +23,7 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str], *, multiline:
     file is read by one task; turn it off to split very large files that have no such cells.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    table = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(paths)
+    table = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(paths)
     if not table.columns:
         raise NoUsableRowsError(f"No CSV header was found in {path}.")
     return table.toDF(*[name.strip(" ") for name in table.columns])
@@ -40,8 +41,7 @@ def read_csv(
     ``types`` maps column names to Spark types and leaves the others as text. Without it, types are
     inferred from all rows in one extra pass.
     """
-    table = read_csv_text(spark, path, multiline=multiline)
-    table = table.select(*[unless_missing(named(name)).alias(name) for name in table.columns])
+    table = blank_missing(read_csv_text(spark, path, multiline=multiline))
     if types is None:
         types = infer_types(table)
     return table.select(*[_from_text(named(name), types.get(name, "string")).alias(name) for name in table.columns])
@@ -64,7 +64,17 @@ def infer_types(text_table: DataFrame) -> dict[str, str]:
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. File names follow the order of the table's partitions."""
     cells = [_to_cell(named(name), data_type).alias(name) for name, data_type in table.dtypes]
-    table.select(*cells).write.options(**_DIALECT, emptyValue="").csv(path)
+    table.select(*cells).write.options(**CSV_DIALECT, emptyValue="").csv(path)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what :func:`write_csv` wrote. Its cells need no lenient parsing, so a malformed one is an error."""
+    return blank_missing(spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(path))
+
+
+def blank_missing(table: DataFrame) -> DataFrame:
+    """Turn missing-value tokens into null in every text column."""
+    return table.withColumns({name: unless_missing(named(name)) for name, kind in table.dtypes if kind == "string"})
 
 
 def _from_text(cell: Column, data_type: str) -> Column:

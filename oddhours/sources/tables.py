@@ -20,9 +20,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, max_splits_per_core: float = 0.5) -> DataFrame:
     """Use all cores for heavy per-row work on a scan with few splits. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() * 2 > cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() > max_splits_per_core * cores:
         return scan
     return scan.repartition(cores)

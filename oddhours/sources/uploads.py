@@ -1,27 +1,40 @@
 """Uploaded CSV files, each with a header of its own, held as one ``csv_text`` per ``upload_id``.
 
 Spark's CSV reader needs one schema for all files, so these are split by column expressions instead,
-in the JVM and without a shuffle. Text without any quote takes a faster path.
+in the JVM. Text without any quote takes a faster path. Only the lines of large files are shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddhours.functions.cells import fold_case, parse_number, unless_missing
 from oddhours.schema import NUMBER_COLUMNS, UNKNOWN_LOG_WIDTH, USEFUL_COLUMNS
+from oddhours.sources.tables import spread
+
+# A file above this size is parsed by many tasks, each taking blocks of its lines.
+LARGE_FILE_BYTES = 2**19
+_LINES_PER_BLOCK = 2000
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell or file is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-_WHOLE_FILE = rf"\A{_CELL}(?:(?:,|\r?\n){_CELL})*+\z"
+_RECORD = rf"{_CELL}(?:,{_CELL})*+"
+# After a quote that is never closed, all the rest of the file is one last, broken record.
+_NEXT_RECORD = rf"\G({_RECORD}|(?s:.++))(?:\r?\n|\z)"
 _OPENING_QUOTED = rf'\A"({_INSIDE_QUOTES})"'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     """A folder of CSV files of any shapes as an uploads table. Each file must fit in one string."""
-    return spark.read.format("binaryFile").load(path).select(
+    return as_uploads(spark.read.format("binaryFile").load(path))
+
+
+def as_uploads(binary_files: DataFrame) -> DataFrame:
+    """The rows of Spark's ``binaryFile`` source as an uploads table. Bytes that are not UTF-8 are replaced."""
+    return binary_files.select(
         F.xxhash64("path").alias("upload_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
@@ -29,6 +42,11 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def spread_files(uploads: DataFrame) -> DataFrame:
+    """Deal out a modest table of files. Its rows are so few that a single row group, and task, may have them all."""
+    return spread(uploads, max_splits_per_core=1)
+
+
 def split_cells(line: Column) -> Column:
     """The cells of one CSV record, with their quoting undone."""
 
@@ -42,34 +60,43 @@ def split_cells(line: Column) -> Column:
 
 
 def split_files(uploads: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by ``readable``, the ``header`` names and the data ``lines``.
+    """Replace ``csv_text`` by ``is_large``, ``readable``, the ``header`` names and the data ``lines``.
 
     A file is unreadable if it ends inside a quoted cell. Such a file and an empty one have no header.
     """
     raw, text = F.col("csv_text"), F.col("_text")
-    has_quotes = text.contains('"')
-    records = F.when(has_quotes, F.regexp_extract_all(text, F.lit(_RECORD), 1)).otherwise(F.split(text, r"\r?\n"))
+    unmarked = F.when(raw.startswith(_BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw)
+    quoted_records = F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
+    records = F.when(text.contains('"'), quoted_records).otherwise(F.split(text, r"\r?\n"))
+    last_record = F.coalesce(F.try_element_at("_records", F.lit(-1)), F.lit(""))
     return (
-        uploads.withColumn("_text", F.when(raw.startswith(_BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw))
-        .withColumn("readable", ~has_quotes | text.rlike(_WHOLE_FILE))
-        .withColumn("_records", F.when(F.col("readable"), F.array_remove(records, "")))
+        uploads.withColumns({"_text": unmarked, "is_large": F.octet_length(raw) > LARGE_FILE_BYTES})
+        .withColumn("_records", F.array_remove(records, ""))
+        .withColumn("readable", last_record.rlike(rf"\A{_RECORD}\z"))
+        .withColumn("_records", F.when(F.col("readable"), F.col("_records")))
         .withColumn("header", F.transform(split_cells(F.get("_records", 0)), lambda name: F.trim(name)))
         .withColumn("lines", F.slice("_records", 2, F.array_size("_records")))
         .drop("csv_text", "_text", "_records")
     )
 
 
-def split_rows(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """Replace ``lines`` by one row per line, with its ``row_no`` and ``cells``.
+def split_rows(files: DataFrame, keep: Sequence[str], keep_empty_files: bool = False) -> DataFrame:
+    """One row per line of split files, with its file's columns ``keep``, its ``row_no`` and its ``cells``.
 
-    With ``keep_empty_files``, a file without data gives one row in which both are null.
+    With ``keep_empty_files``, a file without data gives one row in which the last two are null.
     """
-    kept = [name for name in files.columns if name != "lines"]
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size("lines") - 1, F.lit(0)), F.lit(_LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start + 1, _LINES_PER_BLOCK))
+    small = files.where(~F.col("is_large")).select(*keep, F.lit(0).alias("_block"), "lines")
+    large = files.where(F.col("is_large")).select(*keep, F.posexplode(blocks).alias("_block", "lines"))
+    pieces = small.unionByName(large.repartition("upload_id", "_block"))
+
     # A plain explode would make Spark split each file once more to see whether it has lines.
-    rows = files.select(*kept, F.posexplode_outer("lines").alias("row_no", "_line"))
+    rows = pieces.select(*keep, "_block", F.posexplode_outer("lines").alias("_place", "_line"))
     if not keep_empty_files:
-        rows = rows.where(F.col("row_no").isNotNull())
-    return rows.select(*kept, F.col("row_no").cast("bigint"), split_cells(F.col("_line")).alias("cells"))
+        rows = rows.where(F.col("_place").isNotNull())
+    row_no = (F.col("_block") * _LINES_PER_BLOCK + F.col("_place")).cast("bigint")
+    return rows.select(*keep, row_no.alias("row_no"), split_cells(F.col("_line")).alias("cells"))
 
 
 def useful_cells(uploads: DataFrame) -> DataFrame:
@@ -88,9 +115,9 @@ def useful_cells(uploads: DataFrame) -> DataFrame:
         split_files(uploads)
         .withColumn("_all", F.transform("header", describe))
         .withColumn("_useful", useful)
-        .select("upload_id", "lines", kept.alias("kept"))
+        .withColumn("kept", kept)
     )
-    cells = split_rows(files).select("upload_id", "row_no", "cells", F.inline_outer("kept"))
+    cells = split_rows(files, ["upload_id", "kept"]).select("upload_id", "row_no", "cells", F.inline_outer("kept"))
     cell = F.get("cells", F.col("column_no"))
     return cells.select(
         "upload_id",

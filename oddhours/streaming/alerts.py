@@ -8,16 +8,33 @@ from oddhours.functions.literals import double
 from oddhours.operators.charts import daily_counts
 from oddhours.operators.features import add_time_features
 from oddhours.operators.forest import Forest
-from oddhours.operators.normalize import normalize
+from oddhours.operators.normalize import LogFormat, normalize
 from oddhours.operators.risk import Cutoffs
 from oddhours.operators.users import SUSPECT_COUNT, most_suspicious, user_totals
+from oddhours.plans.model import Model
 from oddhours.plans.saved_forest import add_raw_score
 from oddhours.sources.commits import CommitFolder, publish, read_published
-from oddhours.sources.growing_tables import UpsertTable
+from oddhours.sources.growing_tables import AppendTable, UpsertTable
 from oddhours.sources.scratch import materialize
 from oddhours.streaming.running import append_to, for_each_load
 
 
+def score_arrivals(
+    records: DataFrame, model: Model, output: str, log_format: LogFormat = LogFormat(), interval: str | None = None
+) -> StreamingQuery:
+    """Append every arriving record, with its features and a trained model's verdict, to :func:`scored_arrivals`."""
+
+    def apply(batch: DataFrame, load: str) -> None:
+        scored_arrivals(batch.sparkSession, output).write(model.score(normalize(batch, log_format)), load)
+
+    return for_each_load(records, apply, output, interval)
+
+
+def scored_arrivals(spark: SparkSession, output: str) -> AppendTable:
+    """The table that :func:`score_arrivals` writes."""
+    return AppendTable(spark, f"{output}/scored_records")
+
+
 def judge_arrivals(records: DataFrame, forest: Forest, cutoffs: Cutoffs) -> DataFrame:
     """Score activity records with a forest over the measures, against cut-offs that were fixed beforehand."""
     scored = add_raw_score(add_time_features(normalize(records)), forest)

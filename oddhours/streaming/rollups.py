@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from oddhours.operators.normalize import LogFormat, normalize
-from oddhours.operators.rollup import partial_user_days
+from oddhours.operators.rollup import partial_user_days_per_file
 from oddhours.operators.upload_records import upload_events
 from oddhours.plans.incremental import BaselineStore, UserDayStore
 from oddhours.plans.ingest import check_unused_uploads, refused_uploads
 from oddhours.session import run_together
 from oddhours.sources.growing_tables import AppendTable
 from oddhours.sources.scratch import materialize
+from oddhours.sources.uploads import spread_files
 from oddhours.streaming.running import for_each_load
 
 
@@ -34,7 +35,7 @@ def merge_uploads(uploads: DataFrame, output: str, interval: str | None = None)
 
     def apply(batch: DataFrame, load: str) -> None:
         spark = batch.sparkSession
-        days = materialize(partial_user_days(upload_events(batch, require_keys=True), ["upload_id"]))
+        days = materialize(partial_user_days_per_file(upload_events(spread_files(batch), require_keys=True)))
 
         def set_aside() -> None:
             refused = refused_uploads(batch, check_unused_uploads(batch, days, require_keys=True))

@@ -6,14 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from oddhours.sources.csv_files import CSV_DIALECT, blank_missing
 from oddhours.sources.scratch import scratch_scope
+from oddhours.sources.uploads import as_uploads
+
+FILES_PER_BATCH = 1000
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def arriving_files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that land in ``path``, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 1000).parquet(path)
+    """The files that land in ``path``, oldest first. A CSV file whose header is not that of ``schema`` is an error."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if file_format == "csv":
+        return blank_missing(reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path))
+    return reader.format(file_format).load(path)
+
+
+def arriving_uploads(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The CSV files of any shape that land in ``path``, as one row each."""
+    return as_uploads(arriving_files(spark, path, _BINARY_FILE, files_per_batch, "binaryFile"))
 
 
 def append_to(stream: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:

@@ -5,10 +5,12 @@ import pytest
 from oddhours import read_published
 from oddhours.cli import main
 from oddhours.plans import jobs
+from oddhours.plans.incremental import UserDayStore
 from oddhours.plans.ingest import MAIL_LOG, roll_up_log
 from oddhours.schema import CANONICAL_COLUMNS, DERIVED_FEATURES, VERDICT_COLUMNS
-from oddhours.sources.csv_files import write_csv
+from oddhours.sources.csv_files import read_csv_text, write_csv
 from oddhours.sources.tables import read_table
+from oddhours.streaming.alerts import scored_arrivals
 from tests.helpers import assert_same_table, assert_verdicts_follow_scores, rows_of
 
 
@@ -69,11 +71,33 @@ def test_review_takes_filters(awkward_dir, run):
     assert set(rows_of(published("top_risk_users"), "risk_level")) == {("High",)}
 
 
-def test_score_needs_only_what_train_stored(run, as_csv, tmp_path):
+def test_score_needs_only_what_train_stored(spark, run, as_csv, tmp_path):
     run("train", as_csv("activity_records"), "--key", "record_id")
     published = run("score", as_csv("incoming_activity"), "--model", f"{tmp_path}/train")
     assert published("scored_records").dropna(subset=list(VERDICT_COLUMNS)).count() == 401
 
+    inbox = f"{tmp_path}/incoming_activity"
+    run("watch-activity", inbox, "--model", f"{tmp_path}/train", "--schema", read_csv_text(spark, inbox).schema.toDDL())
+    assert_same_table(scored_arrivals(spark, f"{tmp_path}/watch-activity").read(), published("scored_records"))
+
+
+def test_watch_log_catches_up_with_a_folder_of_csv_files(spark, awkward_dir, run, as_csv, tmp_path):
+    inbox, output = as_csv("logon_log"), f"{tmp_path}/watch-log"
+    run("watch-log", inbox, "--schema", read_csv_text(spark, inbox).schema.toDDL(), "--files-per-batch", "2")
+    assert main(["compact", "--output", output]) == 0
+    days = UserDayStore(spark, output).read().select(*CANONICAL_COLUMNS)
+    assert_same_table(days, roll_up_log(read_table(spark, awkward_dir, "logon_log")))
+
+
+def test_watch_uploads_merges_files_of_different_shapes(spark, run, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, text in {"a": "user,date,file_count\nann,2025-01-06,1", "b": "Day,actor,file_accesses\n1/6/2025,ann,2"}.items():
+        (inbox / f"{name}.csv").write_text(text)
+        run("watch-uploads", str(inbox))
+    days = UserDayStore(spark, f"{tmp_path}/watch-uploads").read()
+    assert rows_of(days, "user_id", "file_access_count", "event_count") == [("ann", 3, 2)]
+
 
 def test_detect_uploads_sets_bad_files_aside(run, tmp_path):
     inbox = tmp_path / "inbox"

@@ -216,6 +216,30 @@ def test_without_labels_odd_hours_stand_out(spark, sample_dir, tmp_path):
     assert read_published(spark, f"{tmp_path}/metrics").first().detected_anomalies == scored["predicted_anomaly"].sum()
 
 
+def test_scored_records_keep_their_device_beside_the_pooled_one(awkward_detection):
+    scored, columns = awkward_detection.scored, ("record_id", "device_used")
+    assert rows_of(scored, *columns) == rows_of(awkward_detection.records, *columns)
+    assert rows_of(scored, "record_id", "device_group") == rows_of(awkward_detection.features, *columns)
+
+
+def test_an_export_can_be_scored_again(awkward_detection):
+    assert_same_table(detect(awkward_detection.scored, RECORD_KEY).scored, awkward_detection.scored, tolerance=0)
+
+
+def test_the_busiest_lines_of_an_unkeyed_export_are_flagged(spark, sample_dir):
+    scored = detection.detect_unkeyed_log(spark, sample_dir).toPandas()
+    assert len(scored) == scored["line_no"].nunique() == read_table(spark, sample_dir, "unkeyed_log").count()
+    assert_verdicts_follow_scores(scored)
+    files = scored.groupby("predicted_anomaly")["file_access_count"].median()
+    assert files[1] > files[0]
+
+
+def test_a_drawn_twin_of_the_records_is_detected_well(spark, sample_dir):
+    row = detection.evaluate_on_synthetic_activity(spark, sample_dir).first()
+    assert row.true_positives + row.false_negatives == records(spark, sample_dir).where("anomaly_label = 1").count()
+    assert row.f1_score >= 0.7
+
+
 def test_all_feeds_are_scored_together(spark, sample_dir):
     scored = detection.detect_all_feeds(spark, sample_dir)
     merged = run_sql(ingestion_sql.MERGED_FEED_DAYS, sample_dir).drop_columns("feeds")
@@ -255,16 +279,24 @@ def test_a_large_upload_gets_the_distributed_detection_of_the_same_features(spar
         assert np.corrcoef(scores)[0, 1] > 0.95
 
 
-def test_windows_per_upload_give_the_features_of_a_detection_on_its_own(spark, awkward_dir):
-    days = ingestion.rollup_user_day(spark, awkward_dir).withColumns(
+def one_upload_with_forty_hosts(spark, data_dir):
+    return ingestion.rollup_user_day(spark, data_dir).withColumns(
         {"upload_id": F.lit(1), "device_used": F.expr("concat('host', pmod(hash(user_id, activity_date), 40))")}
     )
+
+
+def test_windows_per_upload_give_the_features_of_a_detection_on_its_own(spark, awkward_dir):
+    days = one_upload_with_forty_hosts(spark, awkward_dir)
     alone = FeatureTable.build(days)
-    devices = alone.fit_vectorizer().preprocessor.devices
     numbers = F.array(*[F.col(name).cast("double") for name in NUMERIC_FEATURES]).alias("numbers")
     windowed = per_upload.features_per_upload(days)
     assert_same_table(windowed.select(*USER_DAY, "numbers"), alone.rows.select(*USER_DAY, numbers), tolerance=0)
 
+
+def test_windows_per_upload_pool_the_same_devices(spark, sample_dir):
+    days = one_upload_with_forty_hosts(spark, sample_dir)
+    alone, windowed = FeatureTable.build(days), per_upload.features_per_upload(days)
+    devices = alone.fit_vectorizer().preprocessor.devices
     places = windowed.join(alone.rows, list(USER_DAY)).select("indicator", devices.position(F.col("device_used")))
     pairs = pd.DataFrame(rows_of(places.distinct()))
     assert devices.pooled and len(pairs) == pairs[0].nunique() == pairs[1].nunique() == 25

@@ -106,6 +106,22 @@ def test_a_forest_over_unknown_features_or_without_trees_is_refused(spark):
         Forest.from_tree_table(small_table(spark, [], TREE_TABLE))
 
 
+def test_a_forest_too_deep_to_broadcast_is_refused(spark):
+    chain = [(1 << depth, "login_hour", 1.0, 1.0, 30 - depth) for depth in range(29)]
+    leaves = [(2 * node[0] + 1, None, None, None, 1) for node in chain] + [(1 << 29, None, None, None, 1)]
+    with pytest.raises(ValueError, match="at most"):
+        Forest.from_tree_table(small_table(spark, [(0, chain + leaves)], TREE_TABLE))
+
+
+def test_trees_with_more_leaves_than_a_byte_can_number():
+    rng = np.random.default_rng(0)
+    pool = rng.random((3000, 2))
+    nodes = trees.grow(pool, range(3), len(pool), rng)
+    expected = [np.mean([plain_path_length(tree, vector) for tree in by_tree(nodes)]) for vector in pool[:200]]
+    assert trees.depths(nodes).max() == 12
+    assert trees.mean_path_lengths(nodes, pool[:200], [3])[:, 0] == pytest.approx(expected, rel=1e-12)
+
+
 @pytest.mark.parametrize("rows", [1, 100, 600, 5000, 300_000])
 def test_fitting_ignores_row_order_and_follows_the_seed(spark, rows):
     table, vector = spark.range(rows), F.expr("array(double(id), double(id % 7))")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from oddhours import read_published
+from oddhours import detect, normalize, read_published
 from oddhours.operators.baselines import add_deltas, attach_baselines, user_baselines
 from oddhours.operators.charts import daily_counts
 from oddhours.operators.rollup import merge_user_days, partial_user_days
@@ -125,6 +125,16 @@ def test_each_alert_is_raised_once(spark, incoming, judge, run_stream):
     assert_same_table(spark.read.parquet(f"{output}/alerts"), expected)
 
 
+def test_streamed_verdicts_of_a_trained_model_equal_the_batch_ones(spark, awkward_dir, incoming, run_stream):
+    model = detect(records(spark, awkward_dir), RECORD_KEY).model
+
+    def start(arrivals, output):
+        return alerts.score_arrivals(arrivals, model, output)
+
+    output = run_stream(in_thirds(incoming), start, stop_in="scored_records")
+    assert_same_table(alerts.scored_arrivals(spark, output).read(), model.score(normalize(incoming)), tolerance=0)
+
+
 def test_late_records_correct_the_daily_trend(spark, incoming, judge, run_stream):
     def start(arrivals, output):
         return alerts.maintain_daily_trend(judge(arrivals), output)

@@ -61,6 +61,18 @@ def test_numeric_dates_count_from_the_epoch(spark, unit, factor):
     assert times == [(None,), (datetime(2025, 3, 9, 2, 30),)]
 
 
+def test_numbers_in_text_are_times_only_if_their_unit_is_given(spark):
+    log = text_table(spark, "user,date", ["ann", "1741487400.5"], ["bo", DAY], ["cy", "9" * 40], ["di", "junk"])
+    times = rows_of(normalize(log, LogFormat(epoch_unit="s")).dropna(subset="activity_date"), "activity_date")
+    assert times == [(datetime(2025, 1, 6),), (datetime(2025, 3, 9, 2, 30, 0, 500_000),)]
+    assert rows_of(normalize(log).dropna(subset="activity_date"), "user_id") == [("bo",)]
+
+
+def test_an_id_that_looks_like_a_missing_value_passes_through(spark):
+    events = standardize_log(text_table(spark, "id,user,date,pc", ["NA", "NA", DAY, "null"]))
+    assert rows_of(events, "id", "user_id", "device_used") == [("NA", None, None)]
+
+
 def test_pruning_falls_back_to_the_first_twelve_columns(spark):
     unknown = [f"c{number}" for number in range(15)]
     assert keep_useful_columns(text_table(spark, ",".join(unknown))).columns == unknown[:12]

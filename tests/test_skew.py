@@ -7,13 +7,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oddhours.functions.draws import Draws
-from oddhours.operators.baselines import add_deltas, attach_past_baselines
+from oddhours.operators.baselines import add_deltas, attach_past_baselines, user_baselines
 from oddhours.operators.importance import approx_feature_importance, feature_importance
 from oddhours.operators.joins import hot_keys, look_up
 from oddhours.operators.ordering import number_rows, sample_rows, top_rows, with_content_key
+from oddhours.operators.upload_records import upload_records
 from oddhours.queries.features_sql import PAST_ONLY_DELTAS
 from oddhours.queries.inputs import records
 from oddhours.schema import BASELINE_FEATURES, DELTA_FEATURES
+from oddhours.sources.tables import small_table
 from tests.helpers import assert_matches_sql, assert_same_table, plan_of, rows_of
 
 
@@ -104,6 +106,22 @@ def test_a_busy_user_s_history_is_spread_over_tasks(unaided, seconds):
     assert with_past.agg(F.max("user_activity_days")).first()[0] == (9_999 if seconds == "id" else 0)
 
 
+def test_distinct_times_are_counted_across_spans_of_days_and_before_1970(spark):
+    time = "timestampadd(HOUR, 8 * (id % 1500), TIMESTAMP_NTZ '1969-06-01') AS activity_date"
+    measures = ("1D AS file_access_count", "2D AS email_sent_count", "9D AS login_hour")
+    rows = skewed(spark).selectExpr("user_id", time, *measures).dropna()
+    expected = rows.groupBy("user_id").agg(F.count_distinct("activity_date").alias("user_activity_days"))
+    assert_same_table(user_baselines(rows).select(expected.columns), expected)
+
+
+def test_a_large_upload_is_parsed_by_many_tasks_and_keeps_its_row_numbers(unaided):
+    lines = 200_001
+    large = "user,file_count\n" + "".join(f"ann,{number}\n" for number in range(lines))
+    rows = upload_records(small_table(unaided, [(1, large), (2, "file_count\n0")], "upload_id bigint, csv_text string"))
+    assert largest_share(rows) < 0.15
+    assert rows.count() == rows.where("row_no = file_access_count").distinct().count() == lines + 1
+
+
 @pytest.fixture(scope="module")
 def hard_to_rank():
     """Long ties, a rare flag, a feature that only top scores have, and two that say nothing."""
