@@ -16,11 +16,10 @@ from oddhours.operators.rollup import (
     round_hours,
     user_days,
 )
-from oddhours.operators.upload_records import ACCEPTED, check_uploads, upload_events
+from oddhours.operators.upload_records import ACCEPTED, add_refusal_reason, check_uploads, upload_events
 from oddhours.schema import USER_DAY
 from oddhours.sources.commits import publish, read_published
 from oddhours.sources.csv_files import read_csv_text
-from oddhours.sources.scratch import materialize
 from oddhours.sources.uploads import spread_files
 
 logger = logging.getLogger(__name__)
@@ -66,7 +65,8 @@ def validate_uploads(uploads: DataFrame, output: str) -> DataFrame:
     """Publish every file's verdict as ``<output>/checks``, and the refused files as ``<output>/quarantine``."""
     publish(check_uploads(spread_files(uploads)), f"{output}/checks")
     checks = read_published(uploads.sparkSession, f"{output}/checks")
-    _quarantine(uploads, checks, output)
+    reasons = checks.where(F.col("status") != ACCEPTED).select("upload_id", F.col("status").alias("reason"))
+    _quarantine(look_up(uploads, reasons, "upload_id").where(F.col("reason").isNotNull()), output)
     return checks
 
 
@@ -74,23 +74,18 @@ def ingest_uploads(uploads: DataFrame, output: str) -> DataFrame:
     """Roll each file up alone into ``<output>/user_days``; those that give nothing go to ``<output>/quarantine``."""
     publish(round_hours(partial_user_days_per_file(upload_events(spread_files(uploads)))), f"{output}/user_days")
     days = read_published(uploads.sparkSession, f"{output}/user_days")
-    _quarantine(uploads, check_unused_uploads(uploads, days), output)
+    _quarantine(unused_uploads(uploads, days), output)
     return days
 
 
-def check_unused_uploads(uploads: DataFrame, days: DataFrame, require_keys: bool = False) -> DataFrame:
-    """The stored verdicts on the files that gave none of the stored ``days``. Only these are parsed again."""
-    used = materialize(days.select("upload_id").distinct())
-    return materialize(check_uploads(look_up(uploads, used, "upload_id", "left_anti"), require_keys))
-
-
-def refused_uploads(uploads: DataFrame, checks: DataFrame) -> DataFrame:
-    """The files that stored ``checks`` refuse, whole and with the ``reason``, so they can be mended and sent again."""
-    reasons = checks.where(F.col("status") != ACCEPTED).select("upload_id", F.col("status").alias("reason"))
-    return look_up(uploads, reasons, "upload_id").where(F.col("reason").isNotNull())
+def unused_uploads(uploads: DataFrame, days: DataFrame, require_keys: bool = False) -> DataFrame:
+    """The files that gave none of the stored ``days``, each with its ``reason``."""
+    unused = look_up(uploads, days.select("upload_id").distinct(), "upload_id", "left_anti")
+    return add_refusal_reason(unused, require_keys)
 
 
-def _quarantine(uploads: DataFrame, checks: DataFrame, output: str) -> None:
-    folder = publish(refused_uploads(uploads, checks), f"{output}/quarantine")
-    if refused := checks.where(F.col("status") != ACCEPTED).count():
-        logger.warning("%d uploaded files have no usable row; they are listed in %s.", refused, folder)
+def _quarantine(refused: DataFrame, output: str) -> None:
+    """Keep refused files whole, so that they can be mended and sent again."""
+    folder = publish(refused, f"{output}/quarantine")
+    if count := read_published(refused.sparkSession, f"{output}/quarantine").count():
+        logger.warning("%d uploaded files have no usable row; they are listed in %s.", count, folder)

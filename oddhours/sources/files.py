@@ -21,7 +21,7 @@ class Location:
 
     def resolve(self):
         """The Hadoop file system and path behind this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:

@@ -7,7 +7,7 @@ from oddhours.operators.normalize import LogFormat, normalize
 from oddhours.operators.rollup import partial_user_days_per_file
 from oddhours.operators.upload_records import upload_events
 from oddhours.plans.incremental import BaselineStore, UserDayStore
-from oddhours.plans.ingest import check_unused_uploads, refused_uploads
+from oddhours.plans.ingest import unused_uploads
 from oddhours.session import run_together
 from oddhours.sources.growing_tables import AppendTable
 from oddhours.sources.scratch import materialize
@@ -36,12 +36,11 @@ def merge_uploads(uploads: DataFrame, output: str, interval: str | None = None)
     def apply(batch: DataFrame, load: str) -> None:
         spark = batch.sparkSession
         days = materialize(partial_user_days_per_file(upload_events(spread_files(batch), require_keys=True)))
-
-        def set_aside() -> None:
-            refused = refused_uploads(batch, check_unused_uploads(batch, days, require_keys=True))
-            upload_quarantine(spark, output).write(refused, load)
-
-        run_together(spark, lambda: UserDayStore(spark, output).add_user_days(days, load), set_aside)
+        run_together(
+            spark,
+            lambda: UserDayStore(spark, output).add_user_days(days, load),
+            lambda: upload_quarantine(spark, output).write(unused_uploads(batch, days, require_keys=True), load),
+        )
 
     return for_each_load(uploads, apply, output, interval)
 
