@@ -9,6 +9,7 @@ from oddhours.plans.reporting import Reports
 from oddhours.session import build_session
 from oddhours.sources.commits import read_published
 from oddhours.sources.csv_files import read_csv
+from oddhours.sources.scratch import scratch_scope
 
 __all__ = [
     "Detection",
@@ -23,4 +24,5 @@ __all__ = [
     "normalize",
     "read_csv",
     "read_published",
+    "scratch_scope",
 ]

@@ -202,7 +202,7 @@ def _schema_option(job: ArgumentParser) -> None:
 
 
 def _stream_options(job: ArgumentParser) -> None:
-    job.add_argument("--interval", help="how often to look for files, such as '1 minute'; without it, catch up and stop")
+    job.add_argument("--interval", help="how often to look, such as '1 minute'; without it, catch up and stop")
     job.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
 

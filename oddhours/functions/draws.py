@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from oddhours.functions.cells import named
+from oddhours.functions.literals import constant_array
+from oddhours.functions.ranges import slice_of
 
 DEFAULT_SEED = 42
 
@@ -38,9 +40,9 @@ class Draws:
     def choice(self, purpose: str, weights: Mapping) -> Column:
         """One of the keys of ``weights``, with a chance in proportion to its weight."""
         point = self.uniform(purpose) * sum(weights.values())
-        *options, last = weights
-        limits = accumulate(weights.values())
-        return F.coalesce(*[F.when(point < limit, option) for option, limit in zip(options, limits)], F.lit(last))
+        limits = constant_array(list(accumulate(weights.values()))[:-1], "array<double>")
+        # A chain of comparisons would do, but long ones make more code than the JVM is willing to compile.
+        return F.get(F.lit(list(weights)), F.shiftright(slice_of(point, limits, len(weights)), 1))
 
     def normal(self, purpose: str, mean: float, deviation: float) -> Column:
         """A normally distributed double, by the Box-Muller transform."""

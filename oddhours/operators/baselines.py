@@ -93,13 +93,9 @@ def attach_past_baselines(records: DataFrame, busy_rows: int = HOT_KEY_ROWS) ->
     placed = F.col("user_id").isNotNull() & F.col("activity_date").isNotNull()
     timed = records.withColumn("_time", F.when(placed, _microseconds("activity_date")))
     edges = _slice_edges(timed, busy_rows)
+    sliced = _add_slices(timed, edges)
 
-    busy_no = F.nullif(F.array_position(constant_array(edges, "array<string>"), F.col("user_id")), F.lit(0))
-    own_edges = F.try_element_at(constant_array(edges.values(), "array<array<bigint>>"), "_busy")
-    in_history = F.when(F.col("_busy").isNull(), 0).otherwise(slice_of(F.col("_time"), own_edges, _SLICES_PER_BUSY_USER))
-    # Records without a history go to a slice of their own, as if they all had one and the same time.
-    sliced = timed.withColumn("_busy", busy_no.cast("int")).withColumn("_slice", F.when(placed, in_history).otherwise(-1))
-
+    # Records with one and the same time have no order among them, so any number of tasks can share them.
     deal = F.when(holds_one_value(F.col("_slice")), salt(records)).otherwise(0)
     in_order = Window.partitionBy("user_id", "_slice", deal).orderBy(F.coalesce("_time", F.lit(0)))
     earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
@@ -138,8 +134,25 @@ def _slice_edges(timed: DataFrame, busy_rows: int) -> dict[str, list[int]]:
     return {user: sorted(set(grid[:: math.ceil(len(grid) * slice_rows / busy[user])])) for user, grid in grids}
 
 
+def _add_slices(timed: DataFrame, edges: dict[str, list[int]]) -> DataFrame:
+    """Number the busy users as ``_busy``, and put every record in a ``_slice`` of its user's history.
+
+    Other users have a single slice. Records without a history get one of their own, as if they shared one time.
+    """
+    busy_no = F.nullif(F.array_position(constant_array(edges, "array<string>"), F.col("user_id")), F.lit(0))
+    own_edges = F.try_element_at(constant_array(edges.values(), "array<array<bigint>>"), "_busy")
+    slice_no = (
+        F.when(F.col("_time").isNull(), -1)
+        .when(F.col("_busy").isNull(), 0)
+        .otherwise(slice_of(F.col("_time"), own_edges, _SLICES_PER_BUSY_USER))
+    )
+    return timed.withColumn("_busy", busy_no.cast("int")).withColumn("_slice", slice_no)
+
+
 def _totals_before_slices(busy_records: DataFrame) -> DataFrame:
+    """For each slice of a busy user, the totals of that user's earlier slices, as the struct ``_before``."""
     totals = baseline_sums() | {"user_activity_days": F.count_distinct("_time")}
     earlier = Window.partitionBy("_busy").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals])
-    return busy_records.groupBy("_busy", "_slice").agg(*aliased(totals)).select("_busy", "_slice", before.alias("_before"))
+    slices = busy_records.groupBy("_busy", "_slice").agg(*aliased(totals))
+    return slices.select("_busy", "_slice", before.alias("_before"))

@@ -88,14 +88,15 @@ def draw_activity(labelled: DataFrame, draws: Draws) -> DataFrame:
     normal = {name: draws.poisson(name, mean) for name, mean in NORMAL_COUNTS.items()} | {
         "login_hour": F.rint(bell("login_hour", *NORMAL_HOUR)).cast("int"),
         "device_used": draws.choice("device_used", NORMAL_DEVICES),
-        "session_duration_minutes": F.bround(bell("session_duration_minutes", *NORMAL_SESSION), 1),
+        "session_duration_minutes": F.rint(10 * bell("session_duration_minutes", *NORMAL_SESSION)) / 10,
     }
     anomalous = {name: draws.integer(name, *span) for name, span in ANOMALOUS_RANGES.items()} | {
         "login_hour": draws.choice("login_hour", ANOMALOUS_HOURS),
         "device_used": draws.choice("device_used", ANOMALOUS_DEVICES),
     }
     is_anomalous = F.col("anomaly_label") == 1
-    drawn = labelled.withColumns({name: F.when(is_anomalous, anomalous[name]).otherwise(normal[name]) for name in normal})
+    measures = {name: F.when(is_anomalous, anomalous[name]).otherwise(normal[name]) for name in normal}
+    drawn = labelled.withColumns(measures)
     return inject_nulls(inject_noise(drawn, draws), draws).select(*draws.key, *CANONICAL_COLUMNS)
 
 

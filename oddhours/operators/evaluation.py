@@ -76,7 +76,7 @@ def contamination_sweep(scored: DataFrame, percents: Sequence[int] = SWEEP_PERCE
     wanted = [threshold_quantile(Fraction(percent, 100)) for percent in percents]
     *thresholds, medium_cutoff = quantiles(scored, "anomaly_score", [*wanted, MEDIUM_QUANTILE])
     settings = constant_array(
-        [{"contamination_percent": percent, "threshold": threshold} for percent, threshold in zip(percents, thresholds)],
+        [{"contamination_percent": percent, "threshold": score} for percent, score in zip(percents, thresholds)],
         "array<struct<contamination_percent: int, threshold: double>>",
     )
     trials = with_label(scored).select("anomaly_score", "anomaly_label", F.inline(settings))

@@ -72,13 +72,16 @@ class Forest:
             vectors = members.sort_by("draw")["vector"].combine_chunks()
             pool = vectors.flatten().to_numpy().reshape(len(vectors), -1)
             rng = np.random.default_rng([seed, number])
-            grown = trees.grow(pool, range(number, tree_count, groups), sample_size, rng)
+            grown = trees.grow(pool, range(number, tree_count, groups), min(sample_size, len(pool)), rng)
             return pa.table({name: grown[name] for name in trees.NODE.names})
 
         draw = Draws(key, seed).bits("forest sample")
         group = F.pmod(draw, F.lit(dealt_groups))
         sample = training.where(group < groups).select(group.alias("group"), draw.alias("draw"), vector.alias("vector"))
-        return cls._collect(sample.groupBy("group").applyInArrow(grow, _NODE_SCHEMA))
+        forest = cls._collect(sample.groupBy("group").applyInArrow(grow, _NODE_SCHEMA))
+        if forest.nodes["n_rows"][forest.nodes["node_id"] == 1].sum() != tree_count * sample_size:
+            raise ValueError(f"The key {list(key)} does not tell the rows apart.")
+        return forest
 
     @classmethod
     def from_node_table(cls, nodes: DataFrame) -> "Forest":
@@ -167,6 +170,7 @@ class Forest:
         return F.pow(2.0, -mean_path_length / usual_length) if usual_length else F.lit(0.5)
 
     def isolation_score(self, vector: Column) -> Column:
+        """The vector's score under the whole forest."""
         return self.score_of(self.mean_path_length(vector))
 
 

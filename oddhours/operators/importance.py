@@ -155,9 +155,9 @@ def _rank_scores(table: DataFrame, edges: Sequence[float], subsets: Sequence[str
     up_to, tied = by_score.rangeBetween(Window.unboundedPreceding, 0), by_score.rangeBetween(0, 0)
     whole, within = {}, {}
     for place, name in enumerate(subsets):
-        rank = f"rank_among_{name}"
+        rank, in_slice = f"rank_among_{name}", 2 * F.count(name).over(up_to) - F.count(name).over(tied)
         whole[rank] = of_slice(slice_ranks[:, place])
-        within[rank] = of_slice((slice_ranks - sizes)[:, place]) + 2 * F.count(name).over(up_to) - F.count(name).over(tied)
+        within[rank] = of_slice((slice_ranks - sizes)[:, place]) + in_slice
     is_tied = holds_one_value(F.col("slice"))
     return sliced.where(is_tied).withColumns(whole).unionByName(sliced.where(~is_tied).withColumns(within))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddhours.functions.cells import named
 from oddhours.functions.draws import Draws
 from oddhours.functions.literals import constant_array
-from oddhours.sources.scratch import materialize
+from oddhours.sources.scratch import discard, materialize
 
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -38,7 +38,9 @@ def with_content_key(table: DataFrame, name: str) -> DataFrame:
     """
     stored = materialize(table.withColumn("_copy", F.monotonically_increasing_id()))
     content = F.xxhash64(F.to_json(F.struct(*map(named, table.columns))))
-    return number_rows(stored.withColumn("_content", content), ["_content", "_copy"], name).drop("_content", "_copy")
+    numbered = number_rows(stored.withColumn("_content", content), ["_content", "_copy"], name)
+    discard(stored)
+    return numbered.drop("_content", "_copy")
 
 
 def top_rows(table: DataFrame, order: Sequence[Column | str], limit: int, rank: str, rank_type: str) -> DataFrame:

@@ -75,6 +75,7 @@ class Scaling:
     scale: float
 
     def apply(self) -> Column:
+        """The feature, filled and scaled."""
         filled = f"coalesce({self.feature}, {double_sql(self.median)})"
         return F.expr(f"({filled} - {double_sql(self.mean)}) / {double_sql(self.scale)}")
 
@@ -127,6 +128,7 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, training: DataFrame, value: Column, max_width: int = MAX_DEVICES) -> "Vocabulary":
+        """Learn at most ``max_width`` indicators from the training rows' values."""
         frequent = most_frequent_values(training, value, max_width)
         return cls(tuple(sorted(frequent[: max_width - 1])), len(frequent) == max_width, next(iter(frequent), None))
 

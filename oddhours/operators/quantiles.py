@@ -90,12 +90,10 @@ class _Bracket:
         first, last = (rank - interior.skipped_below for rank in self.ranks)
         start = first * GRID_STEPS // interior.count - 1
         stop = (last + 1) * GRID_STEPS // interior.count + 2
-        return replace(
-            self,
-            low=interior.grid[min(start, GRID_STEPS)] if start >= 0 else self.low,
-            high=interior.grid[max(stop, 0)] if stop <= GRID_STEPS else self.high,
-            inside=interior.count * (stop - start + 1) / GRID_STEPS,
-        )
+        low = interior.grid[min(start, GRID_STEPS)] if start >= 0 else self.low
+        high = interior.grid[max(stop, 0)] if stop <= GRID_STEPS else self.high
+        inside = interior.count * (stop - start + 1) / GRID_STEPS if low < high else 0
+        return replace(self, low=low, high=high, inside=inside)
 
 
 def exact_share(value: Probability) -> Fraction:
@@ -143,9 +141,10 @@ def distributions(
         positions = {_position(probability, outline.count) for probability in probabilities if outline.count}
         brackets += [_Bracket(name, (math.floor(at), math.ceil(at))).narrowed(outline) for at in sorted(positions)]
 
-    while any(bracket.inside > max_listed for bracket in brackets):
-        interiors = sketch(table, [bracket.clipped(keep_ends=False) for bracket in brackets])
-        brackets = [bracket.narrowed(interior) for bracket, interior in zip(brackets, interiors)]
+    while wide := [bracket for bracket in brackets if bracket.inside > max_listed]:
+        interiors = sketch(table, [bracket.clipped(keep_ends=False) for bracket in wide])
+        narrower = {bracket: bracket.narrowed(interior) for bracket, interior in zip(wide, interiors)}
+        brackets = [narrower.get(bracket, bracket) for bracket in brackets]
 
     values = _values_at_ranks(table, brackets) if brackets else {}
     return [

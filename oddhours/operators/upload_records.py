@@ -24,7 +24,8 @@ def column_sources(uploads: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("canonical_name"), F.get("header", _place(name)).alias("source_column"))
         for name in CANONICAL_COLUMNS
     ]
-    return _locate_columns(uploads).select("upload_id", F.inline(F.when(F.col("header").isNotNull(), F.array(*sources))))
+    if_headed = F.when(F.col("header").isNotNull(), F.array(*sources))
+    return _locate_columns(uploads).select("upload_id", F.inline(if_headed))
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def upload_events(uploads: DataFrame, require_keys: bool = False) -> DataFrame:
     places = F.col("places").withField("file_access_count", _file_count_place())
     records = _read_columns(split_rows(files.withColumn("places", places), ["upload_id", "places"]))
     failures = F.when(_has("activity"), is_failed_login(F.col("activity"))).otherwise(F.col("failed_login_attempts"))
-    return coerce_measures(records.withColumn("failed_login_attempts", failures).select("upload_id", *CANONICAL_COLUMNS))
+    events = records.withColumn("failed_login_attempts", failures).select("upload_id", *CANONICAL_COLUMNS)
+    return coerce_measures(events)
 
 
 def check_uploads(uploads: DataFrame, require_keys: bool = False) -> DataFrame:

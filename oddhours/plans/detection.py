@@ -16,8 +16,8 @@ from oddhours.operators.risk import DEFAULT_CONTAMINATION, MEDIUM_QUANTILE, Cuto
 from oddhours.plans.ingest import roll_up_log
 from oddhours.plans.model import FeatureTable, Model
 from oddhours.plans.reporting import Reports
-from oddhours.schema import ADDED_COLUMNS, USER_DAY
-from oddhours.sources.scratch import materialize
+from oddhours.schema import ADDED_COLUMNS, USER_DAY, VERDICT_COLUMNS
+from oddhours.sources.scratch import discard, materialize
 
 GENERATED_KEY = "row_key"
 
@@ -42,25 +42,32 @@ class Settings:
 
 @dataclass(frozen=True)
 class Detection:
-    """Everything that one fit gives. Features and scores are stored; reports are computed when asked for.
+    """Everything that one fit gives. The scores are stored; reports are computed when asked for.
 
     Attributes:
-        records: The input in the canonical schema, after the rollup if there was one.
-        features: The records with their derived features. Rare devices are pooled under one name.
         scored: The records with their features, ``anomaly_score``, ``predicted_anomaly`` and ``risk_level``.
             Devices are as they were logged, with the pooled name beside them as ``device_group``.
         model: What was learned, for scoring later records.
         reports: Top users, metrics, feature importance, chart data and summaries.
     """
 
-    records: DataFrame
-    features: DataFrame
     scored: DataFrame
     model: Model
     reports: Reports
 
+    @property
+    def records(self) -> DataFrame:
+        """The input in the canonical schema, after the rollup if there was one."""
+        return self.scored.drop(*ADDED_COLUMNS)
+
+    @property
+    def features(self) -> DataFrame:
+        """The records as the model saw them, with derived features and with rare devices pooled."""
+        return self.scored.withColumn("device_used", F.col("device_group")).drop("device_group", *VERDICT_COLUMNS)
+
     @property
     def threshold(self) -> float:
+        """The score above which a record is flagged."""
         return self.model.cutoffs.threshold
 
 
@@ -82,18 +89,27 @@ def detect(
         log_format: How to read what the column names do not say.
     """
     if rollup:
-        return detect_records(materialize(roll_up_log(table, log_format)), USER_DAY, settings)
+        return detect_user_days(roll_up_log(table, log_format), settings)
     records = normalize(table.drop(*ADDED_COLUMNS), log_format)
     if not key:
         records, key = with_content_key(records, GENERATED_KEY), [GENERATED_KEY]
     return detect_records(records, key, settings)
 
 
+def detect_user_days(days: DataFrame, settings: Settings = Settings()) -> Detection:
+    """Detect on the result of a rollup, which is computed only once."""
+    stored = materialize(days)
+    detection = detect_records(stored, USER_DAY, settings)
+    discard(stored)
+    return detection
+
+
 def detect_records(records: DataFrame, key: Sequence[str], settings: Settings = Settings()) -> Detection:
     """Detect on canonical records that are unique by ``key``. They are read three times."""
     features = FeatureTable.build(records, settings.use_labels)
     model, scored = fit_and_score(features, key, settings)
-    return Detection(records, features.rows, scored, model, Reports(scored, model.cutoffs, key, settings.forest.seed))
+    discard(features.stored)
+    return Detection(scored, model, Reports(scored, model.cutoffs, key, settings.forest.seed))
 
 
 def fit_and_score(features: FeatureTable, key: Sequence[str], settings: Settings) -> tuple[Model, DataFrame]:

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from oddhours.operators.normalize import LogFormat, normalize
 from oddhours.operators.users import SUSPECT_COUNT, rank_all_users, user_totals
-from oddhours.plans.detection import Detection, Settings, detect, detect_records
+from oddhours.plans.detection import Detection, Settings, detect, detect_user_days
 from oddhours.plans.ingest import merge_feeds, read_log
 from oddhours.plans.model import Model
 from oddhours.plans.reporting import CHARTS, EXPORTS, as_one_file
-from oddhours.schema import RISK_LEVELS, USER_DAY
+from oddhours.schema import RISK_LEVELS
 from oddhours.session import run_together
 from oddhours.sources.commits import publish, read_published
 from oddhours.sources.csv_files import read_csv
-from oddhours.sources.scratch import materialize
+from oddhours.sources.scratch import discard, materialize
 
 # The reports that each kind of job publishes. The slowest come first, so that they start first.
 ACTIVITY_REPORTS = ("feature_importance", *EXPORTS, "metrics", "classification_report", *CHARTS, "key_findings")
@@ -54,7 +54,9 @@ def detect_csv(
     Columns outside the canonical schema pass through as text, unless ``types`` names their types.
     """
     table = materialize(read_csv(spark, path, types or {}, multiline=multiline))
-    return detect_activity(table, output, settings, key=key, log_format=log_format)
+    detection = detect_activity(table, output, settings, key=key, log_format=log_format)
+    discard(table)
+    return detection
 
 
 def detect_log(
@@ -88,7 +90,7 @@ def detect_feeds(
     feeds: Sequence[tuple[DataFrame, LogFormat]], output: str, settings: Settings = Settings()
 ) -> Detection:
     """Detect on the merged user-days of several logs."""
-    detection = detect_records(materialize(merge_feeds(feeds)), USER_DAY, settings)
+    detection = detect_user_days(merge_feeds(feeds), settings)
     detection.reports.publish(output, BRIEF_REPORTS)
     return detection
 

@@ -49,6 +49,7 @@ class Vectorizer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vectorizer":
+        """Load the state that was last stored at ``path``, alone or as part of a model."""
         return _read_vectorizer(CommitFolder(spark, path).latest())
 
 
@@ -68,6 +69,7 @@ class FeatureTable:
 
     @classmethod
     def build(cls, records: DataFrame, use_labels: bool = True) -> "FeatureTable":
+        """Learn the habits of canonical records, and store each record with its user's baseline."""
         habits = Habits.learn(records)
         stored = materialize(attach_baselines(spread(records), habits.baselines))
         return cls(habits, stored, training_filter(stored) if use_labels else "true")
@@ -82,6 +84,7 @@ class FeatureTable:
         return self.rows.where(self.is_training)
 
     def fit_vectorizer(self) -> Vectorizer:
+        """Learn fill values, scales and device indicators from the training rows."""
         return Vectorizer(self.habits, Preprocessor.fit(self.training))
 
 
@@ -118,6 +121,7 @@ class Model:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Model":
+        """Load the model that was last stored at ``path``."""
         folder = CommitFolder(spark, path).latest()
         calibration = json.loads((folder / "calibration.json").read_text())
         forest = Forest.from_node_table(spark.read.parquet((folder / "forest").path))

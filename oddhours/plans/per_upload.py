@@ -17,6 +17,7 @@ from oddhours.functions.sums import aliased
 from oddhours.operators import trees
 from oddhours.operators.baselines import add_deltas, baseline_sums, means_from_sums
 from oddhours.operators.features import MAX_DEVICES, add_time_features, add_volume_features
+from oddhours.operators.quantiles import exact_share
 from oddhours.operators.risk import MEDIUM_QUANTILE, judge, threshold_quantile
 from oddhours.plans.detection import Settings, detect_records
 from oddhours.schema import NUMERIC_FEATURES, POOLED_DEVICE, USER_DAY, VERDICT_COLUMNS
@@ -55,7 +56,7 @@ def _detect_apart(days: DataFrame, upload_ids: Sequence[int], settings: Settings
 
 def _detect_together(days: DataFrame, settings: Settings) -> DataFrame:
     tree_count, sample_size, seed = settings.forest.trees, settings.forest.sample_size, settings.forest.seed
-    high = float(threshold_quantile(settings.contamination))
+    cutoffs = {"threshold": threshold_quantile(settings.contamination), "medium_cutoff": exact_share(MEDIUM_QUANTILE)}
 
     def fit_and_score(upload: pa.Table) -> pa.Table:
         upload = upload.sort_by([(name, "ascending") for name in USER_DAY])
@@ -69,10 +70,9 @@ def _detect_together(days: DataFrame, settings: Settings) -> DataFrame:
         if drawn > 1:
             nodes = trees.grow(vectors[training], range(tree_count), drawn, np.random.default_rng(seed))
             isolation = 2 ** (-trees.mean_path_lengths(nodes, vectors, [tree_count])[:, 0] / trees.average_path(drawn))
-        scores = isolation - np.quantile(isolation[training], high)
-        threshold, medium = (np.full(len(upload), value) for value in np.quantile(scores, [high, MEDIUM_QUANTILE]))
-        verdict = {"anomaly_score": scores, "threshold": threshold, "medium_cutoff": medium}
-        return pa.table({name: upload[name] for name in _IDENTITY} | verdict)
+        scores = isolation - trees.quantile(isolation[training], cutoffs["threshold"])
+        found = {name: np.full(len(upload), trees.quantile(scores, share)) for name, share in cutoffs.items()}
+        return pa.table({name: upload[name] for name in _IDENTITY} | {"anomaly_score": scores} | found)
 
     schema = days.select(*_IDENTITY).schema.toDDL() + ", anomaly_score double, threshold double, medium_cutoff double"
     scored = features_per_upload(days, settings.use_labels).groupBy("upload_id").applyInArrow(fit_and_score, schema)

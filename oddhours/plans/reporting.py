@@ -81,9 +81,11 @@ class Reports:
         return queue.select(*self.key, "score_rank", *details).orderBy("score_rank")
 
     def top_suspicious_users(self) -> DataFrame:
+        """The ten users with the most flagged records."""
         return as_one_file(self._top_users())
 
     def user_risk_table(self) -> DataFrame:
+        """Every user's risk tier, from their worst record."""
         return users.user_risk_table(self.judged)
 
     def top_risk_users(
@@ -98,32 +100,41 @@ class Reports:
         return evaluation.score_summary(self.judged) if unlabelled else evaluation.classification_metrics(self.judged)
 
     def classification_report(self) -> DataFrame:
+        """Precision, recall, F1 and support of each class."""
         return evaluation.classification_report(self.judged)
 
     @_computed_once
     def feature_importance(self) -> DataFrame:
+        """The features, ranked by how closely the score follows them."""
         return importance.feature_importance(self.judged)
 
     def score_histogram(self) -> DataFrame:
+        """The distribution of scores, with the threshold to draw across it."""
         return charts.score_histogram(self.judged, self.cutoffs.threshold)
 
     def scatter_sample(self) -> DataFrame:
+        """A random sample of records, for plotting the sign-in hour against file access."""
         return charts.scatter_sample(self.judged, Draws(self.key, self.seed))
 
     @_computed_once
     def daily_anomaly_trend(self) -> DataFrame:
+        """The number of flagged records on each day."""
         return charts.daily_trend(self.judged)
 
     def trend_spikes(self) -> DataFrame:
+        """The days with unusually many flagged records."""
         return charts.trend_spikes(self.daily_anomaly_trend())
 
     def overview_kpis(self) -> DataFrame:
+        """The headline figures in one row."""
         return summaries.overview_kpis(self.judged, self.cutoffs.threshold, self._top_users())
 
     def key_findings(self) -> DataFrame:
+        """The number of anomalies, their off-hours percentage, the strongest feature and the riskiest user."""
         return summaries.key_findings(self.judged, self.feature_importance(), self._top_users())
 
     def risk_insights(self) -> DataFrame:
+        """How many users have a High record, and what marks the anomalies."""
         return summaries.risk_insights(self.judged, self.feature_importance())
 
     @_computed_once

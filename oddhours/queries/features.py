@@ -82,7 +82,8 @@ def upsert_user_deltas(spark: SparkSession, data_dir: str, output: str | None =
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature table of the activity records."""
-    return features.engineer_features(records(spark, data_dir)).select("record_id", *CANONICAL_COLUMNS, *DERIVED_FEATURES)
+    engineered = features.engineer_features(records(spark, data_dir))
+    return engineered.select("record_id", *CANONICAL_COLUMNS, *DERIVED_FEATURES)
 
 
 def event_log_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -47,7 +47,8 @@ def parse_activity_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """An export without users or dates, given both from its line order so that it can be scored."""
-    filled = normalize.normalize(read_table(spark, data_dir, "unkeyed_log"), normalize.LogFormat(line_order=["line_no"]))
+    in_line_order = normalize.LogFormat(line_order=["line_no"])
+    filled = normalize.normalize(read_table(spark, data_dir, "unkeyed_log"), in_line_order)
     return filled.select("line_no", *USER_DAY, "login_hour", "file_access_count", "email_sent_count", "device_used")
 
 

@@ -23,7 +23,8 @@ _UPLOAD_TABLES = rf"""
         FROM (SELECT upload_id, regexp_extract_all(regexp_replace(csv_text, '^\x{{FEFF}}', '') || chr(13) || chr(10),
                      '(?:{_QUOTED_CELL}(?:[^",\n][^,\n]*)?|[^,\n]*)[,\n]') AS found FROM csv_uploads)),
     unreadable AS (
-        SELECT DISTINCT upload_id FROM tokens WHERE token LIKE '"%' AND NOT regexp_matches(token, '^{_QUOTED_CELL}[^"]')),
+        SELECT DISTINCT upload_id FROM tokens
+        WHERE token LIKE '"%' AND NOT regexp_matches(token, '^{_QUOTED_CELL}[^"]')),
     placed AS (
         SELECT upload_id, place, regexp_replace(token, '(,|\r?\n)$', '') AS raw,
                count(*) FILTER (ends_with(token, chr(10))) OVER (
@@ -48,7 +49,8 @@ _UPLOAD_TABLES = rf"""
         GROUP BY upload_id, row_no),
     uploaded AS (
         SELECT *, if(has_user_id, {cell("raw_user_id")}, printf('U%04d', row_no)) AS user_id,
-               if(has_activity_date, {time("raw_activity_date")}, TIMESTAMP '2025-01-01' + to_hours(row_no)) AS activity_date,
+               if(has_activity_date, {time("raw_activity_date")},
+                  TIMESTAMP '2025-01-01' + to_hours(row_no)) AS activity_date,
                if(has_login_hour, {number("raw_login_hour")}, coalesce(hour(activity_date), 12)) AS login_hour,
                if(has_file_access_count, {number("raw_file_access_count")}, 0) AS file_access_count,
                if(has_email_sent_count, {number("raw_email_sent_count")}, 0) AS email_sent_count,
@@ -153,7 +155,8 @@ CLEAN_EVENT_MEASURES = f"SELECT * EXCLUDE (failed_login_attempts, delivery) FROM
 FAILED_LOGIN_FLAGS = f"SELECT event_id, activity, {_IS_FAILED} AS failed_login_attempts FROM endpoint_log"
 
 DOMINANT_DEVICES = f"""
-    SELECT user_id, device_used, count(*) AS device_events, sum(count(*)) OVER (PARTITION BY user_id)::BIGINT AS total_events
+    SELECT user_id, device_used, count(*) AS device_events,
+           sum(count(*)) OVER (PARTITION BY user_id)::BIGINT AS total_events
     FROM {LOGON_EVENTS} WHERE user_id IS NOT NULL GROUP BY user_id, device_used
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY device_events DESC, device_used) = 1"""
 

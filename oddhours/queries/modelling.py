@@ -55,7 +55,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's device as an indicator vector of at most 25 places, learned from normal records."""
     activity, device = records(spark, data_dir), device_or_unknown()
     known = preprocess.Vocabulary.fit(preprocess.training_rows(activity), device)
-    return activity.select("record_id", known.position(device).alias("hot_index"), known.encode(device).alias("encoded"))
+    hot_index, encoded = known.position(device), known.encode(device)
+    return activity.select("record_id", hot_index.alias("hot_index"), encoded.alias("encoded"))
 
 
 def fit_preprocessor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,7 +74,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_incoming(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The vectors of new records under state frozen on past ones, and whether each user was known then."""
     vectors = _stored_vectorizer(spark, data_dir, output).transform(records(spark, data_dir, "incoming_activity"))
-    return vectors.select("record_id", F.col("user_activity_days").isNotNull().cast("int").alias("known_user"), "features")
+    has_baseline = F.col("user_activity_days").isNotNull()
+    return vectors.select("record_id", has_baseline.cast("int").alias("known_user"), "features")
 
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

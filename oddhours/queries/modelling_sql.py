@@ -46,7 +46,8 @@ def _scaled(name: str) -> str:
 def _with_indicators(source: str) -> str:
     """``source`` with the ``hot_index`` and ``encoded`` vector of its device, by the table ``train``."""
     return f"""(
-        SELECT *, [coalesce(place = hot_index, false)::DOUBLE FOR place IN range(len(levels) + pooled::INTEGER)] AS encoded
+        SELECT *, [coalesce(place = hot_index, false)::DOUBLE
+                   FOR place IN range(len(levels) + pooled::INTEGER)] AS encoded
         FROM (SELECT *, coalesce(list_position(levels, coalesce(device_used, 'unknown')) - 1,
                                  if(pooled, 24, NULL))::INTEGER AS hot_index
               FROM (SELECT *, (SELECT list(d ORDER BY d) FROM {frequent_devices("train", 24)}) AS levels,
@@ -63,13 +64,16 @@ _VECTOR = f"[x FOR x IN [{', '.join(map(_scaled, NUMERIC_FEATURES))}] IF x IS NO
 TRAINING_ROWS = f"SELECT record_id, user_id, activity_date, anomaly_label FROM {training(ACTIVITY)}"
 
 MEDIAN_FILLED_MEASURES = f"""
-    {_FITTED_MEASURES} SELECT record_id, {", ".join(f"{_filled(name)} AS {name}" for name in MEASURES)} FROM {ACTIVITY}"""
+    {_FITTED_MEASURES}
+    SELECT record_id, {", ".join(f"{_filled(name)} AS {name}" for name in MEASURES)} FROM {ACTIVITY}"""
 
 SCALED_MEASURES = f"""
-    {_FITTED_MEASURES} SELECT record_id, {", ".join(f"{_scaled(name)} AS {name}" for name in MEASURES)} FROM {ACTIVITY}"""
+    {_FITTED_MEASURES}
+    SELECT record_id, {", ".join(f"{_scaled(name)} AS {name}" for name in MEASURES)} FROM {ACTIVITY}"""
 
 MODE_FILLED_DEVICES = f"""
-    SELECT record_id, coalesce(given, usual) AS device_used, (given IS NULL AND usual IS NOT NULL)::INTEGER AS was_filled
+    SELECT record_id, coalesce(given, usual) AS device_used,
+           (given IS NULL AND usual IS NOT NULL)::INTEGER AS was_filled
     FROM (SELECT record_id, device_used AS given,
                  (SELECT device_used FROM {training(ACTIVITY)} WHERE device_used IS NOT NULL
                   GROUP BY device_used ORDER BY count(*) DESC, device_used LIMIT 1) AS usual
@@ -93,7 +97,8 @@ INCOMING_VECTORS = f"""
 
 SAVED_FOREST_SCORES = f"""
     WITH scores AS (
-        SELECT record_id, anomaly_label, sum(path)::DOUBLE / count(*) AS mean_path_length, {ISOLATION_SCORE} AS isolation_score
+        SELECT record_id, anomaly_label, sum(path)::DOUBLE / count(*) AS mean_path_length,
+               {ISOLATION_SCORE} AS isolation_score
         FROM {leaf_paths(ACTIVITY, "record_id, anomaly_label")} GROUP BY record_id, anomaly_label)
     SELECT record_id, mean_path_length, isolation_score,
            isolation_score - {percentile(training("scores"), "isolation_score", 92)} AS anomaly_score
@@ -112,7 +117,8 @@ SHAPLEY_VALUES = f"""
     worth AS (SELECT record_id, subset, bit_count(subset)::INTEGER AS members, {ISOLATION_SCORE} AS score
               FROM {leaf_paths("masked", "record_id, subset")} GROUP BY record_id, subset)
     SELECT record_id, feature,
-           sum(if(subset & bit > 0, [24, 6, 4, 6, 24][members], -[24, 6, 4, 6, 24][members + 1]) * score) / 120 AS contribution,
+           sum(if(subset & bit > 0, [24, 6, 4, 6, 24][members], -[24, 6, 4, 6, 24][members + 1]) * score)
+               / 120 AS contribution,
            max(score) FILTER (subset = 0) AS base_score, max(score) FILTER (subset = 31) AS isolation_score
     FROM (SELECT *, unnest([{quoted(MEASURES)}]) AS feature, unnest([1, 2, 4, 8, 16]) AS bit FROM worth)
     GROUP BY record_id, feature"""
@@ -130,7 +136,8 @@ FLAGS_BY_FOREST_SIZE = f"""
               FROM trials LEFT JOIN scores USING (round_no)),
     compared AS (
         SELECT round_no, trees, threshold, count(*) FILTER (flag) AS flagged,
-               if(round_no > 1, coalesce(count(*) FILTER (flag AND earlier) / nullif(count(*) FILTER (flag OR earlier), 0), 1),
+               if(round_no > 1, coalesce(count(*) FILTER (flag AND earlier)
+                                          / nullif(count(*) FILTER (flag OR earlier), 0), 1),
                   NULL) AS overlap,
                coalesce(overlap >= 0.98, false) AS converged
         FROM flags GROUP BY round_no, trees, threshold)

@@ -68,7 +68,8 @@ CLASSIFICATION_REPORT = f"""
 
 CONTAMINATION_SWEEP = f"""
     WITH settings AS (
-        SELECT p::INTEGER AS contamination_percent, {percentile(HISTORY, "anomaly_score", "100 - percents.p")} AS threshold
+        SELECT p::INTEGER AS contamination_percent,
+               {percentile(HISTORY, "anomaly_score", "100 - percents.p")} AS threshold
         FROM range(1, 31) percents(p)),
     trials AS (
         SELECT *, (anomaly_score > threshold)::INTEGER AS predicted_anomaly
@@ -78,20 +79,23 @@ CONTAMINATION_SWEEP = f"""
     SELECT * EXCLUDE (tp, fp, fn, tn), {_class_metrics("tp", "fp", "fn")}
     FROM (SELECT contamination_percent, threshold, sum(predicted_anomaly)::BIGINT AS flagged,
                  count(*) FILTER (anomaly_score >= threshold) AS high_records,
-                 count(*) FILTER (anomaly_score < threshold AND anomaly_score >= medium_cutoff) AS medium_records, {_OUTCOMES}
+                 count(*) FILTER (anomaly_score < threshold AND anomaly_score >= medium_cutoff) AS medium_records,
+                 {_OUTCOMES}
           FROM trials GROUP BY contamination_percent, threshold)"""
 
 SCORE_SUMMARY = f"""
     SELECT count(*) FILTER (predicted_anomaly = 1) AS detected_anomalies, count(*) AS score_count,
            avg(anomaly_score) AS mean_anomaly_score, stddev_samp(anomaly_score) AS std_anomaly_score,
            min(anomaly_score) AS min_anomaly_score, quantile_cont(anomaly_score, 0.25) AS p25,
-           median(anomaly_score) AS p50, quantile_cont(anomaly_score, 0.75) AS p75, max(anomaly_score) AS max_anomaly_score
+           median(anomaly_score) AS p50, quantile_cont(anomaly_score, 0.75) AS p75,
+           max(anomaly_score) AS max_anomaly_score
     FROM {_JUDGED}"""
 
 SCORE_HISTOGRAM = f"""
     WITH span AS (
         SELECT if(min(anomaly_score) = max(anomaly_score), 0.5, 0) AS margin,
-               min(anomaly_score) - margin AS low, max(anomaly_score) + margin AS high, unnest(range(1, 36))::INTEGER AS bin_no
+               min(anomaly_score) - margin AS low, max(anomaly_score) + margin AS high,
+               unnest(range(1, 36))::INTEGER AS bin_no
         FROM scored_history HAVING count(*) > 0),
     bins AS (SELECT bin_no, low + (bin_no - 1) * ((high - low) / 35) AS bin_low,
                     if(bin_no = 35, high, low + bin_no * ((high - low) / 35)) AS bin_high FROM span)
@@ -129,7 +133,8 @@ FEATURE_IMPORTANCE = f"""
                    + count(*) OVER (PARTITION BY feature, anomaly_score) / 2 AS score_rank
         FROM known),
     correlations AS (
-        SELECT feature, corr(x_rank, score_rank) AS correlation, abs(correlation) AS abs_correlation, var_samp(x) AS variance
+        SELECT feature, corr(x_rank, score_rank) AS correlation, abs(correlation) AS abs_correlation,
+               var_samp(x) AS variance
         FROM ranked GROUP BY feature HAVING min(x) < max(x) AND min(anomaly_score) < max(anomaly_score))
     SELECT feature, row_number() OVER (
                ORDER BY round(abs_correlation, 12) DESC, variance::FLOAT DESC, feature)::INTEGER AS feature_rank,
@@ -142,12 +147,14 @@ _STRONGEST_FEATURE = f"(SELECT feature FROM ({FEATURE_IMPORTANCE}) WHERE feature
 
 OVERVIEW_KPIS = f"""
     SELECT total_records, total_anomalies, {_ratio("100 * total_anomalies", "total_records")} AS anomaly_percent,
-           threshold, top_users_count, if(labelled, accuracy, NULL) AS accuracy, if(labelled, precision, NULL) AS precision,
+           threshold, top_users_count, if(labelled, accuracy, NULL) AS accuracy,
+           if(labelled, precision, NULL) AS precision,
            if(labelled, recall, NULL) AS recall, if(labelled, f1_score, NULL) AS f1_score,
            if(labelled, NULL, mean_score) AS mean_anomaly_score, if(labelled, NULL, max_score) AS max_anomaly_score
     FROM (SELECT count(*) AS total_records, count(*) FILTER (predicted_anomaly = 1) AS total_anomalies,
                  max(threshold) AS threshold, least(10, count(DISTINCT user_id)) AS top_users_count,
-                 count(anomaly_label) > 0 AS labelled, avg(anomaly_score) AS mean_score, max(anomaly_score) AS max_score,
+                 count(anomaly_label) > 0 AS labelled, avg(anomaly_score) AS mean_score,
+                 max(anomaly_score) AS max_score,
                  {_OUTCOMES}, {_METRICS}
           FROM {_JUDGED})"""
 

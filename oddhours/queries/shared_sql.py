@@ -83,7 +83,9 @@ def baselines(source: str) -> str:
 
 
 def frequent_devices(source: str, limit: int) -> str:
-    return f"(SELECT coalesce(device_used, 'unknown') AS d FROM {source} GROUP BY d ORDER BY count(*) DESC, d LIMIT {limit})"
+    return f"""(
+        SELECT coalesce(device_used, 'unknown') AS d FROM {source}
+        GROUP BY d ORDER BY count(*) DESC, d LIMIT {limit})"""
 
 
 OFF_HOURS = "coalesce(login_hour < 8 OR login_hour > 18, false)::INTEGER"
@@ -146,7 +148,8 @@ def leaf_paths(source: str, key: str) -> str:
     return f"""(
         WITH RECURSIVE nodes AS (SELECT tree_id, unnest(nodes, recursive := true) FROM saved_forest),
         walk AS (
-            SELECT {key}, {measures}, unnest((SELECT list(tree_id) FROM saved_forest)) AS tree_id, 1 AS node_no, 0 AS depth
+            SELECT {key}, {measures}, unnest((SELECT list(tree_id) FROM saved_forest)) AS tree_id,
+                   1 AS node_no, 0 AS depth
             FROM {source}
             UNION ALL
             SELECT {key}, {measures}, tree_id, 2 * node_no + (coalesce({value}, if_null) > cut)::INTEGER, depth + 1

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from oddhours.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,9 +53,16 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, as a scratch table, and return a reader of it."""
     spark = table.sparkSession
-    path = f"{scratch_folder(spark)}/table"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    folder = Location(spark, scratch_folder(spark))
+    table.write.parquet((folder / "table").path)
+    stored = spark.read.schema(table.schema).parquet((folder / "table").path)
+    _folder_of_table[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free a table from :func:`materialize` early, once nothing will read it again."""
+    _remove(_folder_of_table.pop(stored))
 
 
 @contextmanager
@@ -66,5 +75,9 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
-            file_system, path = folder.resolve()
-            file_system.delete(path, True)
+            _remove(folder)
+
+
+def _remove(scratch: Location) -> None:
+    file_system, path = scratch.resolve()
+    file_system.delete(path, True)

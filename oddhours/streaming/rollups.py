@@ -53,7 +53,7 @@ def upload_quarantine(spark: SparkSession, output: str) -> AppendTable:
 def maintain_baselines(
     records: DataFrame, output: str, history: DataFrame | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Feed a stream of activity records into the :class:`BaselineStore` at ``output``, after loading ``history`` once."""
+    """Feed arriving records into the :class:`BaselineStore` at ``output``, after loading ``history`` once."""
     if history is not None:
         BaselineStore(history.sparkSession, output).add(normalize(history), "history")
 

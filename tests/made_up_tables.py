@@ -13,13 +13,16 @@ TIME = pa.timestamp("us")
 USERS = ["busy"] * 8 + ["ann", "Ann", "ann ", " bo", "o'neil", 'say "hi"', "a,b", "two\nlines", "back\\", "#1", None]
 USERS += ["caf\u00e9", "cafe\u0301", "\uff5a", "\U0001f600"]
 DEVICES = ["laptop"] * 12 + ["vpn"] * 6 + [f"lab-{number}" for number in range(28)]
-DEVICES += ["Laptop", " usb ", "unknown", "other_device", 'loaner "B", floor 2', "\uff5a", "\U0001f600", "x" * 3000, None]
+DEVICES += ["Laptop", " usb ", "unknown", "other_device", 'loaner "B", floor 2']
+DEVICES += ["\uff5a", "\U0001f600", "x" * 3000, None]
 NUMBERS = ["0", "1", "2", "3", "08", "+4", "9.9", "-0.5", "-3", "1e1", " 7 ", ".5", "5.", "23", "99"] * 2
 NUMBERS += ["1,200", "7:30", "x", "1d", "0x10", "Infinity", "1e999", "\t3", "4\n", "\u0663", " ", "", "NA", "NaN", None]
+SESSIONS = [n / 7 for n in range(40)] + [math.nan, math.inf, -0.0, None]
 LABELS = ["0", "0", "0", "1", "1.0", "-0", "2", "yes", "", None]
 ACTIVITIES = ["Logon", "Send", "Failed", "FAILED", "failed", "Failed ", "failed\n", "failed login", "NA", None]
 BAD_TIMES = ["2025-02-30", "02/29/2025", "13/01/2025", "2025-03-08 24:00:00", "2025-03-08 10:00:60", "2025-3-8"]
-BAD_TIMES += ["2025-03-08 10:00", "2025-03-08T10:00:00Z", "2025-03-08 10:00:00.5", "0000-01-01", "2025", "", "null", None]
+BAD_TIMES += ["2025-03-08 10:00", "2025-03-08T10:00:00Z", "2025-03-08 10:00:00.5"]
+BAD_TIMES += ["0000-01-01", "2025", "", "null", None]
 ODD_TIMES = ["1970-01-01 00:00:00", "01/19/2038 03:14:07", "0001-01-01", "12/31/9999 23:59:59", "1582-10-10"]
 
 
@@ -44,7 +47,7 @@ def awkward(seed: int = 1, rows: int = 401) -> dict[str, pa.Table]:
             "file_access_count": pick([*range(40), 0, 0, 5_000_000, None], pa.int64()),
             "email_sent_count": pick([*range(-2, 20), None], pa.int64()),
             "device_used": pick(DEVICES),
-            "session_duration_minutes": pick([n / 7 for n in range(40)] + [math.nan, math.inf, -0.0, None], pa.float64()),
+            "session_duration_minutes": pick(SESSIONS, pa.float64()),
             "failed_login_attempts": pick([0, 0, 0, 0, 1, 2, 9, None], pa.int32()),
             "anomaly_label": pick([0] * 9 + [1, 1, 2, None], pa.int32()),
         }
@@ -76,7 +79,9 @@ def awkward(seed: int = 1, rows: int = 401) -> dict[str, pa.Table]:
     endpoint_numbers = ("logon_hour", "files_accessed", "emails_sent", "attachments")
     return {
         "activity_records": activity(0),
-        "incoming_activity": activity(5).drop_columns("anomaly_label").append_column("received_at", pick(arrivals, TIME)),
+        "incoming_activity": (
+            activity(5).drop_columns("anomaly_label").append_column("received_at", pick(arrivals, TIME))
+        ),
         "scored_history": activity(-2**62).append_column("anomaly_score", pick(scores, pa.float64())),
         "endpoint_log": pa.table(
             {"event_id": pick(range(rows), pa.int64()), "actor": pick(["mailer"]), "username": pick(USERS + ["NA"])}
@@ -111,7 +116,9 @@ def barren() -> dict[str, pa.Table]:
     flat = {"session_duration_minutes": None, "anomaly_label": None, "device_used": None, "failed_login_attempts": 3}
     flat |= {"anomaly_score": 0.25, "files_accessed": "NA", "is_malicious": None}
     for name, table in tables.items():
-        columns = {column: [flat[column]] * len(table) if column in flat else table[column] for column in table.schema.names}
+        columns = {
+            column: [flat[column]] * len(table) if column in flat else table[column] for column in table.schema.names
+        }
         tables[name] = pa.table(columns).cast(table.schema)
     return tables
 
@@ -124,7 +131,8 @@ def forest(rng: random.Random, trees: int = 60) -> pa.Table:
             return [{"node_no": node_no, "n_rows": rows}]
         left = rng.randrange(1, rows)
         split = {"feature": rng.choice(MEASURES), "cut": rng.randrange(24), "if_null": rng.randrange(24)}
-        return [*nodes(2 * node_no + 1, rows - left), {"node_no": node_no, "n_rows": rows} | split, *nodes(2 * node_no, left)]
+        node = {"node_no": node_no, "n_rows": rows} | split
+        return [*nodes(2 * node_no + 1, rows - left), node, *nodes(2 * node_no, left)]
 
     fields = {"node_no": pa.int32(), "feature": pa.string(), "cut": pa.float64(), "if_null": pa.float64()}
     node_list = pa.list_(pa.struct(fields | {"n_rows": pa.int32()}))

@@ -37,7 +37,8 @@ def test_daily_score_summary(spark, data_dir):
     assert {day.activity_day for day in days} == set(scores)
     for day in days:
         values = scores[day.activity_day]
-        assert (day.score_count, day.min_anomaly_score, day.max_anomaly_score) == (len(values), min(values), max(values))
+        assert day.score_count == len(values)
+        assert (day.min_anomaly_score, day.max_anomaly_score) == (min(values), max(values))
         assert day.mean_anomaly_score == pytest.approx(np.mean(values))
         for percent in (25, 50, 75, 92):
             assert_near_quantile(day[f"p{percent}"], values, percent / 100, 0.005)
@@ -63,7 +64,8 @@ def test_user_baselines(spark, data_dir):
 
 
 def test_top_devices(spark, data_dir):
-    counted = run_sql(f"SELECT coalesce({cell('machine')}, 'unknown') AS d, count(*) AS n FROM endpoint_log GROUP BY d", data_dir)
+    sql = f"SELECT coalesce({cell('machine')}, 'unknown') AS d, count(*) AS n FROM endpoint_log GROUP BY d"
+    counted = run_sql(sql, data_dir)
     exact = dict(zip(counted["d"].to_pylist(), counted["n"].to_pylist()))
     error = 0.0002 * sum(exact.values())
     listed = rows_of(features.approx_top_devices(spark, data_dir), "device_rank", "device_used", "estimated_events")

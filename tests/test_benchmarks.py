@@ -18,6 +18,10 @@ def by_record(table):
     return table.toPandas().set_index("record_id").sort_index()
 
 
+def shares(values):
+    return dict(values.value_counts(normalize=True))
+
+
 def assert_binomial(hits, trials, chance):
     assert abs(hits - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance))
 
@@ -71,8 +75,8 @@ def test_drawn_activity_follows_its_distributions(spark):
     for name, mean in (benchmarks.NORMAL_COUNTS | {"session_duration_minutes": 180}).items():
         assert normal[name].mean() == pytest.approx(mean + 0.14 * sum(benchmarks.NOISE_RANGES[name]) / 2, rel=0.03)
         assert (anomalous[name].min(), anomalous[name].max()) == benchmarks.ANOMALOUS_RANGES[name]
-    assert dict(normal["device_used"].value_counts(normalize=True)) == pytest.approx(benchmarks.NORMAL_DEVICES, abs=0.01)
-    assert dict(anomalous["login_hour"].value_counts(normalize=True)) == pytest.approx(benchmarks.ANOMALOUS_HOURS, abs=0.025)
+    assert shares(normal["device_used"]) == pytest.approx(benchmarks.NORMAL_DEVICES, abs=0.01)
+    assert shares(anomalous["login_hour"]) == pytest.approx(benchmarks.ANOMALOUS_HOURS, abs=0.025)
 
 
 def test_the_drawn_twin_keeps_users_and_times(spark, awkward_dir):
@@ -85,7 +89,8 @@ def test_the_drawn_twin_keeps_users_and_times(spark, awkward_dir):
 def test_the_scatter_sample_keeps_the_whole_table_s_flags(spark, sample_dir):
     scored = records(spark, sample_dir, "scored_history")
     judged = Cutoffs.exact(scored).apply(scored)
-    flags, sample = by_record(judged)["predicted_anomaly"], by_record(charts.scatter_sample(judged, Draws(RECORD_KEY), 3000))
+    flags = by_record(judged)["predicted_anomaly"]
+    sample = by_record(charts.scatter_sample(judged, Draws(RECORD_KEY), 3000))
     assert len(sample) == 3000 and ((sample["point_class"] == "Anomaly") == flags[sample.index]).all()
     assert flags[sample.index].mean() == pytest.approx(flags.mean(), abs=0.02)
     assert reports.scatter_sample(spark, sample_dir).count() == len(flags)

@@ -26,7 +26,8 @@ def test_only_exact_tokens_are_missing(assert_reads):
 
 def test_numbers_are_finite_plain_decimals(assert_reads):
     numbers = {"08": 8, "+4": 4, " 2.5 ": 2.5, "1e1": 10, "-.5": -0.5, "5.": 5, "1E-2": 0.01}
-    others = ["1,200", "7:30", "1d", "1f", "0x1p3", "NaN", "Infinity", "1e999", "9" * 400, "\t3", "3\n", ".", "+", "", None]
+    others = ["1,200", "7:30", "1d", "1f", "0x1p3", "NaN", "Infinity", "1e999", "9" * 400]
+    others += ["\t3", "3\n", ".", "+", "", None]
     assert_reads(parse_number, numbers | dict.fromkeys(others))
 
 
@@ -39,7 +40,8 @@ def test_times_may_mix_formats(assert_reads):
         "3/4/2025": datetime(2025, 3, 4),
         "2/29/2024 9:05:00": datetime(2024, 2, 29, 9, 5),
     }
-    others = ["2/29/2025", "2025-02-30", "2025-01-04 24:00:00", "2025-01-04 07:00", "2025-1-4", "2025", "junk", "", None]
+    others = ["2/29/2025", "2025-02-30", "2025-01-04 24:00:00", "2025-01-04 07:00", "2025-1-4"]
+    others += ["2025", "junk", "", None]
     assert_reads(parse_time, times | dict.fromkeys(others))
 
 

@@ -92,7 +92,8 @@ def test_watch_log_catches_up_with_a_folder_of_csv_files(spark, awkward_dir, run
 def test_watch_uploads_merges_files_of_different_shapes(spark, run, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for name, text in {"a": "user,date,file_count\nann,2025-01-06,1", "b": "Day,actor,file_accesses\n1/6/2025,ann,2"}.items():
+    texts = {"a": "user,date,file_count\nann,2025-01-06,1", "b": "Day,actor,file_accesses\n1/6/2025,ann,2"}
+    for name, text in texts.items():
         (inbox / f"{name}.csv").write_text(text)
         run("watch-uploads", str(inbox))
     days = UserDayStore(spark, f"{tmp_path}/watch-uploads").read()

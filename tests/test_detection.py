@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oddhours import ForestSettings, Model, NoUsableRowsError, Settings, detect, read_published
 from oddhours.operators.benchmarks import sample_activity
+from oddhours.operators.features import engineer_features
 from oddhours.plans import experiments, jobs, per_upload
 from oddhours.plans.model import FeatureTable
 from oddhours.queries import detection, ingestion, ingestion_sql
@@ -216,10 +217,11 @@ def test_without_labels_odd_hours_stand_out(spark, sample_dir, tmp_path):
     assert read_published(spark, f"{tmp_path}/metrics").first().detected_anomalies == scored["predicted_anomaly"].sum()
 
 
-def test_scored_records_keep_their_device_beside_the_pooled_one(awkward_detection):
-    scored, columns = awkward_detection.scored, ("record_id", "device_used")
-    assert rows_of(scored, *columns) == rows_of(awkward_detection.records, *columns)
-    assert rows_of(scored, "record_id", "device_group") == rows_of(awkward_detection.features, *columns)
+def test_a_detection_hands_back_its_input_and_its_features(spark, awkward_dir, awkward_detection):
+    table = records(spark, awkward_dir)
+    assert_same_table(awkward_detection.scored.select(table.columns), table)
+    assert_same_table(awkward_detection.records, table)
+    assert_same_table(awkward_detection.features, engineer_features(table))
 
 
 def test_an_export_can_be_scored_again(awkward_detection):

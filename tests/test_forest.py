@@ -83,7 +83,8 @@ def test_batches_of_any_size_are_scored_like_single_rows(spark, rows):
 
     vectors = [(row % 60, [None if math.isnan(x) else x for x in distinct[row % 60]]) for row in range(rows)]
     table = small_table(spark, vectors, "source int, vector array<double>").coalesce(1)
-    found = table.select("source", Forest(spark, nodes).mean_path_lengths(F.col("vector"), [7, 40])).distinct().collect()
+    walked = Forest(spark, nodes).mean_path_lengths(F.col("vector"), [7, 40])
+    found = table.select("source", walked).distinct().collect()
     assert len(found) == min(rows, 60)
     for source, means in found:
         assert means == pytest.approx([lengths[source, :7].mean(), lengths[source].mean()], rel=1e-12)
@@ -146,6 +147,11 @@ def test_there_must_be_rows_to_fit_on(spark):
         Forest.fit(spark.range(0), F.expr("array(double(id))"), ["id"])
 
 
+def test_a_key_that_most_rows_share_is_refused(spark):
+    with pytest.raises(ValueError, match="apart"):
+        Forest.fit(spark.range(20_000).withColumn("half", F.col("id") % 2), F.expr("array(double(id))"), ["half"])
+
+
 def test_the_stored_node_table_is_a_whole_forest(spark, sample_dir):
     nodes = modelling.fit_isolation_forest(spark, sample_dir).collect()
     sizes = {(node.tree_id, node.node_id): node.n_rows for node in nodes}
@@ -161,7 +167,8 @@ def test_the_stored_node_table_is_a_whole_forest(spark, sample_dir):
 
 def test_contributions_are_mean_gains_over_all_orders(spark, awkward_dir):
     forest = saved_forest(spark, awkward_dir)
-    record = small_table(spark, [(1, 3.0, 30.0, None, 0.5, 9.0)], "id int, " + ", ".join(f"{m} double" for m in MEASURES))
+    schema = "id int, " + ", ".join(f"{name} double" for name in MEASURES)
+    record = small_table(spark, [(1, 3.0, 30.0, None, 0.5, 9.0)], schema)
     values, forest_trees = [3.0, 30.0, math.nan, 0.5, 9.0], by_tree(forest.nodes)
 
     def worth(places):

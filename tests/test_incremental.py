@@ -100,7 +100,8 @@ def test_streamed_uploads_are_merged_or_quarantined(spark, awkward_dir, run_stre
     uploads = read_table(spark, awkward_dir, "csv_uploads")
     output = run_stream(in_thirds(uploads), rollups.merge_uploads, stop_in="tallies")
     per_file = partial_user_days(upload_events(uploads, require_keys=True), ["upload_id"])
-    assert_same_table(UserDayStore(spark, output).read().drop("last_load"), merge_user_days(per_file, count_as="event_count"))
+    merged = merge_user_days(per_file, count_as="event_count")
+    assert_same_table(UserDayStore(spark, output).read().drop("last_load"), merged)
 
     refused = rows_of(check_uploads(uploads, require_keys=True).where("status <> 'ok'"), "upload_id", "status")
     assert rows_of(rollups.upload_quarantine(spark, output).read(), "upload_id", "reason") == refused
@@ -162,7 +163,8 @@ def test_an_idle_user_moves_up_when_a_listed_one_s_mean_falls(spark, run_stream)
 
 
 def test_attachments_stop_standing_in_once_a_load_counts_files(spark, tmp_path):
-    store, schema = UserDayStore(spark, str(tmp_path)), "user string, date string, file_count string, attachments string"
+    store = UserDayStore(spark, str(tmp_path))
+    schema = "user string, date string, file_count string, attachments string"
     store.add_log(small_table(spark, [("ann", "2025-01-06", "", "4")], schema), "first")
     assert rows_of(store.read(), "user_id", "file_access_count") == [("ann", 4)]
     store.add_log(small_table(spark, [(None, "2025-01-07", "9", "1")], schema), "second")
@@ -193,4 +195,5 @@ def test_a_stopped_merge_leaves_the_deltas_readable_and_a_repeated_one_writes_no
     store.merge(new)
     assert_same_table(store.read(), add_deltas(attach_baselines(table)).select(store.read().columns))
     *_, last = markers = sorted(tmp_path.glob("deltas/*/_COMMITTED"))
-    assert len(markers) == 2 and rows_of(spark.read.parquet(str(last.parent)).select("user_id").distinct()) == [("ann",)]
+    assert len(markers) == 2
+    assert rows_of(spark.read.parquet(str(last.parent)).select("user_id").distinct()) == [("ann",)]

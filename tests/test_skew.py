@@ -18,6 +18,8 @@ from oddhours.schema import BASELINE_FEATURES, DELTA_FEATURES
 from oddhours.sources.tables import small_table
 from tests.helpers import assert_matches_sql, assert_same_table, plan_of, rows_of
 
+SAME_MEASURES = ("1D AS file_access_count", "2D AS email_sent_count", "9D AS login_hour")
+
 
 @pytest.fixture
 def unaided(spark):
@@ -100,7 +102,7 @@ def test_sliced_histories_give_the_same_past_baselines(spark, awkward_dir, busy_
 @pytest.mark.parametrize("seconds", ["id", "0"], ids=["distinct times", "one time"])
 def test_a_busy_user_s_history_is_spread_over_tasks(unaided, seconds):
     time = f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '2025-01-01') AS activity_date"
-    rows = skewed(unaided).selectExpr("*", time, "1D AS file_access_count", "2D AS email_sent_count", "9D AS login_hour")
+    rows = skewed(unaided).selectExpr("*", time, *SAME_MEASURES)
     with_past = attach_past_baselines(rows, busy_rows=100)
     assert largest_share(with_past.where("user_activity_days >= 0")) < 0.15
     assert with_past.agg(F.max("user_activity_days")).first()[0] == (9_999 if seconds == "id" else 0)
@@ -108,8 +110,7 @@ def test_a_busy_user_s_history_is_spread_over_tasks(unaided, seconds):
 
 def test_distinct_times_are_counted_across_spans_of_days_and_before_1970(spark):
     time = "timestampadd(HOUR, 8 * (id % 1500), TIMESTAMP_NTZ '1969-06-01') AS activity_date"
-    measures = ("1D AS file_access_count", "2D AS email_sent_count", "9D AS login_hour")
-    rows = skewed(spark).selectExpr("user_id", time, *measures).dropna()
+    rows = skewed(spark).selectExpr("user_id", time, *SAME_MEASURES).dropna()
     expected = rows.groupBy("user_id").agg(F.count_distinct("activity_date").alias("user_activity_days"))
     assert_same_table(user_baselines(rows).select(expected.columns), expected)
 
@@ -140,7 +141,9 @@ def hard_to_rank():
     )
 
 
-@pytest.mark.parametrize(("rank_features", "tolerance"), [(feature_importance, 1e-12), (approx_feature_importance, 0.01)])
+@pytest.mark.parametrize(
+    ("rank_features", "tolerance"), [(feature_importance, 1e-12), (approx_feature_importance, 0.01)]
+)
 def test_rank_correlations_match_a_plain_ranking(spark, hard_to_rank, rank_features, tolerance):
     scored = spark.createDataFrame(hard_to_rank).replace(float("nan"), None)
     expected = {

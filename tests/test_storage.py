@@ -14,7 +14,7 @@ from oddhours.queries import ingestion, reports
 from oddhours.queries.inputs import records
 from oddhours.sources.commits import CommitFolder, publish
 from oddhours.sources.growing_tables import AppendTable, UpsertTable
-from oddhours.sources.scratch import materialize, scratch_scope
+from oddhours.sources.scratch import discard, materialize, scratch_scope
 from oddhours.sources.tables import read_table, small_table
 from oddhours.sources.uploads import read_upload_folder
 from tests.helpers import assert_same_table, csv_rows, rows_of
@@ -34,15 +34,19 @@ def test_csv_keeps_every_value(spark, awkward_dir, tmp_path):
 
 def test_csv_types_are_inferred_past_missing_tokens(spark, tmp_path):
     header = "id,share,seen,note,blank\n"
-    folder = write_files(tmp_path, a=f"{header}9007199254740993,1,2025-01-04,7,\n", b=f"{header}NA,2.5,3/4/2025, x ,null\n")
+    first, second = "9007199254740993,1,2025-01-04,7,\n", "NA,2.5,3/4/2025, x ,null\n"
+    folder = write_files(tmp_path, a=header + first, b=header + second)
     table = read_csv(spark, folder)
     assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", "timestamp_ntz", "string", "string"]
-    assert rows_of(table) == [(None, 2.5, datetime(2025, 3, 4), " x ", None), (2**53 + 1, 1, datetime(2025, 1, 4), "7", None)]
+    assert rows_of(table) == [
+        (None, 2.5, datetime(2025, 3, 4), " x ", None),
+        (2**53 + 1, 1, datetime(2025, 1, 4), "7", None),
+    ]
 
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_csv_from_other_systems(spark, tmp_path, multiline):
-    folder = write_files(tmp_path, a='﻿user, pc\r\nann,"a,""b"""\r\n\r\nbo\r\ncy,c\\,surplus\r\n')
+    folder = write_files(tmp_path, a='\ufeffuser, pc\r\nann,"a,""b"""\r\n\r\nbo\r\ncy,c\\,surplus\r\n')
     table = read_csv(spark, folder, multiline=multiline)
     assert rows_of(table, "user", "pc") == [("ann", 'a,"b"'), ("bo", None), ("cy", "c\\")]
 
@@ -63,7 +67,7 @@ def test_a_folder_of_differently_shaped_files(spark, tmp_path):
     folder = write_files(tmp_path, a="user,pc\nann,vpn\n", b=b"Machine,actor\nusb,b\xffo\n")
     uploads = read_upload_folder(spark, folder)
     assert rows_of(uploads, "file_name") == [("a.csv",), ("b.csv",)]
-    assert rows_of(upload_records(uploads), "user_id", "device_used") == [("ann", "vpn"), ("b�o", "usb")]
+    assert rows_of(upload_records(uploads), "user_id", "device_used") == [("ann", "vpn"), ("b\ufffdo", "usb")]
 
 
 def test_very_long_cells_and_files_are_read_whole(spark):
@@ -144,3 +148,15 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark,
         passing = Path(urlparse(materialize(session.range(3)).inputFiles()[0]).path)
         assert passing.is_relative_to(tmp_path) and passing.exists()
     assert not passing.exists() and lasting.count() == 3
+
+
+def test_only_a_scratch_table_can_be_discarded(spark, tmp_path):
+    stored = materialize(spark.range(3))
+    file = Path(urlparse(stored.inputFiles()[0]).path)
+    discard(stored)
+    assert not file.exists()
+
+    publish(spark.range(3), str(tmp_path))
+    with pytest.raises(KeyError):
+        discard(read_published(spark, str(tmp_path)))
+    assert read_published(spark, str(tmp_path)).count() == 3
