@@ -108,7 +108,8 @@ def _correlation(covariance: Column, spreads: Column) -> Column:
 def _exact_correlations(scored: DataFrame) -> DataFrame:
     """No column is ranked in one task: each is cut into slices at its quantiles, and slices are ranked apart."""
     spark = scored.sparkSession
-    steps = min(_SLICES_PER_CORE * spark.sparkContext.defaultParallelism, _MAX_SLICES)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    steps = min(max(_SLICES_PER_CORE * spark.sparkContext.defaultParallelism, partitions), _MAX_SLICES)
     score, features = _sketch_varying(scored, steps)
     if not features:
         return small_table(spark, [], _EXACT_SCHEMA)

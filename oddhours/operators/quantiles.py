@@ -1,28 +1,27 @@
-"""Exact quantiles of columns of any length, without a sort and without gathering a column in one task.
+"""Exact quantiles of columns of any length, without sorting a column or gathering it in one task.
 
 Spark's ``percentile`` keeps every distinct value in one buffer. Here a KLL sketch brackets each wanted
 position instead. The bracket is sketched again until few values are left inside, and one last pass
-counts the values below it and lists those within, which also proves that the bracket was right. Each
+counts the values below it and orders those within, which also proves that the bracket was right. Each
 pass shrinks a bracket about a hundredfold, serves all columns at once and shuffles only sketches and counts.
 
 A series is a column name or SQL text of numeric type. Its nulls are skipped, and it must be finite.
 """
 
 import math
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddhours.functions.literals import double_sql
+from oddhours.functions.literals import constant_array, double_sql
 
 GRID_STEPS = 500
-MAX_LISTED_VALUES = 50_000
+# The distinct values within a bracket are put in order by one task.
+MAX_LISTED_VALUES = 1_000_000
 # With so many slots per grid step, a step is about seven standard deviations of a sketch's rank error.
 _SLOTS_PER_STEP = 8
 # One task merges the partial sketches of a series, so their number must not grow with the data.
@@ -132,8 +131,8 @@ def distributions(
 ) -> list[Distribution]:
     """Find the given quantiles of every series exactly.
 
-    ``table`` is scanned twice, and once more for every further factor of a hundred beyond about five
-    million rows, so it should be stored or cheap. At most ``max_listed`` values per quantile are collected.
+    ``table`` is scanned twice, and once more for every factor of a hundred beyond a hundred million rows,
+    so it should be stored or cheap. At most ``max_listed`` values per quantile are sorted, and two are collected.
     """
     outlines = sketch(table, series)
     brackets = []
@@ -175,17 +174,20 @@ def _stack(table: DataFrame, series: Sequence[str]) -> DataFrame:
 def _values_at_ranks(table: DataFrame, brackets: Sequence[_Bracket]) -> dict[str, dict[int, float]]:
     """Count each distinct value within the brackets, so a value shared by a third of all rows is one entry."""
     clipped = _stack(table, [bracket.clipped(keep_ends=True) for bracket in brackets])
-    counted = clipped.groupBy("series", "value").count().toArrow().sort_by("value").to_pydict()
-    histograms = defaultdict(dict)
-    for index, value, count in zip(counted["series"], counted["value"], counted["count"]):
-        histograms[index][value] = count
+    ranks = constant_array([bracket.ranks for bracket in brackets], "array<array<bigint>>")
+    picked = (
+        clipped.groupBy("series", "value")
+        .count()
+        .withColumn("through", F.sum("count").over(Window.partitionBy("series").orderBy("value")))
+        .withColumn("rank", F.explode(F.get(ranks, "series")))
+        .where(f"rank BETWEEN through - count AND through - 1 AND abs(value) < {double_sql(math.inf)}")
+        .select("series", "rank", "value")
+        .collect()
+    )
+    if len(picked) != 2 * len(brackets):
+        raise ValueError("A series is not finite, or changed while it was being read.")
 
     found = defaultdict(dict)
-    for index, bracket in enumerate(brackets):
-        values, rows_through = list(histograms[index]), list(accumulate(histograms[index].values()))
-        for rank in bracket.ranks:
-            place = bisect_right(rows_through, rank)
-            if place == len(values) or not math.isfinite(values[place]):
-                raise ValueError(f"{bracket.series} is not finite, or changed while it was being read.")
-            found[bracket.series][rank] = values[place]
+    for index, rank, value in picked:
+        found[brackets[index].series][rank] = value
     return found

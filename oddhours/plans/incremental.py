@@ -72,14 +72,16 @@ class UserDayStore:
     def _apply(self, events: DataFrame, load: str) -> None:
         is_first = not self.tallies.has()
         self.tallies.write(_by_day(tally(events, summed=_SUMMED)), load)
-        tallies = added = self.tallies.read_commit(load)
-        if not is_first:
-            touched = added.select(*USER_DAY).distinct()
-            tallies = self.tallies.read().where(_on_days_of(added)).join(touched, list(USER_DAY), "left_semi")
-            tallies = combine_tallies(tallies, _SUMMED)
-        days = round_hours(summarize_tallies(tallies, summed=_SUMMED))
+        added = self.tallies.read_commit(load)
+        days = round_hours(summarize_tallies(added if is_first else self._with_earlier(added), summed=_SUMMED))
         self.days.write(_by_day(days.withColumn("last_load", F.lit(load))), load)
 
+    def _with_earlier(self, added: DataFrame) -> DataFrame:
+        """The tallies of all loads, for the user-days that ``added`` touches."""
+        user_day = F.concat_ws(" ", *USER_DAY).alias("user_day")
+        stored = self.tallies.read().where(_on_days_of(added)).select("*", user_day)
+        return combine_tallies(look_up(stored, added.select(user_day).distinct(), "user_day", "left_semi"), _SUMMED)
+
 
 class BaselineStore:
     """User baselines over all loads so far.
@@ -141,6 +143,7 @@ class DeltaStore:
             self.table.write(add_deltas(attach_baselines(rows)))
 
     def read(self) -> DataFrame:
+        """Every record so far, measured against its user's current baseline."""
         return self.table.read()
 
 
