@@ -183,7 +183,7 @@ def _table_options(job: ArgumentParser) -> None:
 
 
 def _key_option(job: ArgumentParser) -> None:
-    job.add_argument("--key", nargs="+", default=[], help="the columns that tell records apart, if there are any")
+    job.add_argument("--key", nargs="+", default=[], help="columns that tell records apart, by canonical name")
 
 
 def _fit_options(job: ArgumentParser) -> None:

@@ -36,9 +36,14 @@ _ISO_TIME = rf"\A *{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)? *\z"
 _MONTH_FIRST_TIME = rf"\A *(\d\d?)/(\d\d?)/({_YEAR})((?: \d\d?:\d\d:\d\d)?) *\z"
 
 
+def sql_name(name: str) -> str:
+    """A column's name as SQL text, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(sql_name(name))
 
 
 def fold_case(text: Column) -> Column:

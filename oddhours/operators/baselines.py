@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oddhours.functions.literals import constant_array
 from oddhours.functions.ranges import holds_one_value, slice_of
 from oddhours.functions.sums import aliased, mean_from_partials, partial_means, stable_mean
+from oddhours.operators.formulas import with_formulas
 from oddhours.operators.joins import HOT_KEY_ROWS, hot_keys, look_up, salt
 from oddhours.schema import BASELINE_FEATURES, MIDDAY
 from oddhours.sources.scratch import materialize
@@ -18,6 +19,11 @@ AVERAGES = {
     "user_avg_email_sent": "email_sent_count",
     "user_avg_login_hour": "login_hour",
 }
+DELTA_FORMULAS = {
+    "file_access_user_delta": "coalesce(file_access_count, 0D) - coalesce(user_avg_file_access, 0D)",
+    "email_sent_user_delta": "coalesce(email_sent_count, 0D) - coalesce(user_avg_email_sent, 0D)",
+    "login_hour_user_delta": f"abs(coalesce(login_hour, {MIDDAY}D) - coalesce(user_avg_login_hour, {MIDDAY}D))",
+}
 
 # 2**14 registers give a relative standard error under 1%. Small sketches stay sparse and all but exact.
 _DISTINCT_SKETCH_BITS = 14
@@ -60,17 +66,7 @@ def attach_baselines(records: DataFrame, baselines: DataFrame | None = None) ->
 
 def add_deltas(records: DataFrame) -> DataFrame:
     """Compare records with their attached baselines: signed for counts, absolute for the hour."""
-
-    def departure(average: str, if_null: float) -> Column:
-        return F.coalesce(AVERAGES[average], F.lit(if_null)) - F.coalesce(average, F.lit(if_null))
-
-    return records.withColumns(
-        {
-            "file_access_user_delta": departure("user_avg_file_access", 0.0),
-            "email_sent_user_delta": departure("user_avg_email_sent", 0.0),
-            "login_hour_user_delta": F.abs(departure("user_avg_login_hour", MIDDAY)),
-        }
-    )
+    return with_formulas(records, DELTA_FORMULAS)
 
 
 def baseline_sums() -> dict[str, Column]:

@@ -28,16 +28,15 @@ def shapley_values(
         .groupBy(*key)
         .agg(*[F.expr(f"max(IF(subset = {mask}, score, NULL)) AS score_{mask}") for mask in range(subsets)])
     )
-    contributions = [
-        F.struct(F.lit(name).alias("feature"), _mean_gain(bit, len(features)).alias("contribution"))
-        for bit, name in enumerate(features)
-    ]
-    return scores.select(
+    contributions = scores.select(
         *key,
-        F.inline(F.array(*contributions)),
+        *[_mean_gain(bit, len(features)).alias(name) for bit, name in enumerate(features)],
         F.col("score_0").alias("base_score"),
         F.col(f"score_{subsets - 1}").alias("isolation_score"),
     )
+    totals = ["base_score", "isolation_score"]
+    one_per_row = contributions.unpivot([*key, *totals], list(features), "feature", "contribution")
+    return one_per_row.select(*key, "feature", "contribution", *totals)
 
 
 def _mean_gain(bit: int, width: int) -> Column:

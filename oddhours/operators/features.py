@@ -6,47 +6,45 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddhours.functions.cells import named
-from oddhours.operators.baselines import add_deltas, attach_baselines, user_baselines
+from oddhours.functions.literals import constant_array
+from oddhours.operators.baselines import DELTA_FORMULAS, attach_baselines, user_baselines
+from oddhours.operators.formulas import with_formulas
 from oddhours.operators.ordering import top_rows
 from oddhours.operators.quantiles import MAX_PARTIAL_SKETCHES
-from oddhours.schema import DERIVED_FEATURES, POOLED_DEVICE, UNKNOWN_DEVICE
+from oddhours.schema import BASELINE_FEATURES, POOLED_DEVICE, UNKNOWN_DEVICE
 from oddhours.session import run_together
 from oddhours.sources.scratch import materialize
 
 MAX_DEVICES = 25
-# The first and last hour that count as working time, and the hours at which people usually come and go.
-WORKING_HOURS = (8, 18)
-USUAL_HOURS = (9, 17)
-_SATURDAY = 5
 # This many fit a sketch of 2**15 slots, whose error is at most 3.5 / 2**15 of the rows.
 _TRACKED_DEVICES = 20_000
 
+# Monday is weekday 0. Working time runs from hour 8 through 18, and people usually come at 9 and go at 17.
+_TIME_FORMULAS = {
+    "is_weekend": "IF(weekday(activity_date) >= 5, 1, 0)",
+    "off_hours_activity": "IF(login_hour < 8 OR login_hour > 18, 1, 0)",
+    "login_hour_deviation": "least(abs(login_hour - 9D), abs(login_hour - 17D))",
+}
+_VOLUME_FORMULAS = {
+    "daily_activity_volume": "coalesce(file_access_count, 0D) + coalesce(email_sent_count, 0D)",
+    "files_per_email_ratio": "try_divide(coalesce(file_access_count, 0D), coalesce(email_sent_count, 0D) + 1)",
+}
+
 
 def add_time_features(records: DataFrame) -> DataFrame:
     """Mark weekend and off-hours records, and measure the distance to the nearer usual hour."""
-    hour = F.col("login_hour")
-    return records.withColumns(
-        {
-            "is_weekend": F.when(F.weekday("activity_date") >= _SATURDAY, 1).otherwise(0),
-            "off_hours_activity": F.when(~hour.between(*WORKING_HOURS), 1).otherwise(0),
-            "login_hour_deviation": F.least(*[F.abs(hour - float(usual)) for usual in USUAL_HOURS]),
-        }
-    )
+    return with_formulas(records, _TIME_FORMULAS)
 
 
 def add_volume_features(records: DataFrame) -> DataFrame:
     """Add each record's total activity and its balance of files to emails, reading null counts as 0."""
-    files, emails = (F.coalesce(name, F.lit(0.0)) for name in ("file_access_count", "email_sent_count"))
-    return records.withColumns(
-        {"daily_activity_volume": files + emails, "files_per_email_ratio": F.try_divide(files, emails + 1)}
-    )
+    return with_formulas(records, _VOLUME_FORMULAS)
 
 
 def add_derived_features(records: DataFrame) -> DataFrame:
     """Give records that have their baselines attached all twelve derived features, as their last columns."""
-    inputs = [named(name) for name in records.columns if name not in DERIVED_FEATURES]
-    return add_deltas(add_volume_features(add_time_features(records))).select(*inputs, *DERIVED_FEATURES)
+    baselines = {name: name for name in BASELINE_FEATURES}
+    return with_formulas(records, _TIME_FORMULAS | _VOLUME_FORMULAS | baselines | DELTA_FORMULAS)
 
 
 def device_or_unknown() -> Column:
@@ -86,7 +84,7 @@ def approx_frequent_devices(records: DataFrame, limit: int = MAX_DEVICES) -> Dat
 def capped_device(kept: Sequence[str]) -> Column:
     """The record's device if it is one of the ``kept`` ones, and otherwise the name that all others share."""
     device = device_or_unknown()
-    return F.when(device.isin(list(kept)), device).otherwise(POOLED_DEVICE)
+    return F.when(F.array_contains(constant_array(kept, "array<string>"), device), device).otherwise(POOLED_DEVICE)
 
 
 def cap_devices(records: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -76,13 +76,19 @@ class UpsertTable(AppendTable):
         self.key = tuple(key)
 
     def read(self) -> DataFrame:
-        commits = self._live_commits()
-        rows = self._scan(commits)
-        if len(commits) > 1:
-            newest_first = Window.partitionBy(*self.key, *self.partition_by).orderBy(F.desc(COMMIT_COLUMN))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        """The newest row of each key. The oldest commit is most of the table, and is not shuffled for a few changes."""
+        *later, oldest = self._live_commits()
+        rows = self._scan([oldest])
+        if later:
+            changes = self._scan(later)
+            unchanged = rows.join(changes, [rows[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
+            rows = unchanged.unionByName(self._newest_per_key(changes) if len(later) > 1 else changes)
         return rows.drop(COMMIT_COLUMN)
 
     def keys(self) -> DataFrame:
         """The stored keys, once for each time they were written. This is cheaper than :meth:`read`."""
         return super().read().select(*self.key)
+
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key, *self.partition_by).orderBy(F.desc(COMMIT_COLUMN))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

@@ -7,7 +7,8 @@ import pytest
 from oddhours import detect
 from oddhours.queries import features, ingestion, modelling, reports
 from oddhours.queries.inputs import RECORD_KEY, records
-from tests.helpers import plan_of
+from oddhours.sources.growing_tables import UpsertTable
+from tests.helpers import plan_of, rows_of
 
 SHUFFLES = {
     ingestion.coerce_event_measures: 0,
@@ -51,6 +52,14 @@ def test_a_filter_on_one_user_reaches_the_scan(spark, sample_dir):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(user_id,ann\)", plan)
 
 
+def test_a_small_upsert_does_not_make_readers_shuffle_the_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    for version, keys in enumerate([spark.range(1000), spark.range(2)]):
+        table.write(keys.selectExpr("nullif(id, 0) AS id", f"{version} AS version"))
+    assert "hashpartitioning" not in plan_of(table.read())
+    assert rows_of(table.read().groupBy("version").count()) == [(0, 998), (1, 2)]
+
+
 def test_score_flag_and_tier_come_from_one_walk_through_the_forest(spark, barren_dir):
     table = records(spark, barren_dir)
     assert plan_of(detect(table, RECORD_KEY).model.score(table)).count("walk_trees(") == 1
