@@ -108,7 +108,7 @@ def summarize_tallies(tallies: DataFrame, scope: Sequence[str] = (), summed: Seq
 
 
 def _has_user_day() -> Column:
-    """Never used as a filter: Spark would push that below the parsing, and so parse every time twice."""
+    """Whether an event can be placed. As a filter, Spark would push this down and so parse every time twice."""
     return F.col("user_id").isNotNull() & F.col("activity_date").isNotNull()
 
 

@@ -13,7 +13,7 @@ from oddhours.functions.sums import aliased
 from oddhours.operators.baselines import AVERAGES, add_deltas, attach_baselines, baseline_sums, means_from_sums
 from oddhours.operators.events import coerce_measures, flag_failed_logins, standardize_log, with_file_counts
 from oddhours.operators.joins import look_up
-from oddhours.operators.normalize import LogFormat, number_in
+from oddhours.operators.normalize import LogFormat, number_in, source_columns
 from oddhours.operators.rollup import SUMMED, combine_tallies, round_hours, summarize_tallies, tally
 from oddhours.schema import BASELINE_FEATURES, CANONICAL_COLUMNS, USER_DAY
 from oddhours.sources.commits import CommitFolder
@@ -38,6 +38,8 @@ class UserDayStore:
 
     def add_log(self, log: DataFrame, load: str, log_format: LogFormat = LogFormat()) -> None:
         """Apply one load of a raw event log, unless one with the name ``load`` has been applied already."""
+        if not set(USER_DAY) <= set(source_columns(log.columns)):
+            raise ValueError("The log needs a user and a date column, since invented ones mean nothing across loads.")
         if self.days.has(load):
             return
         events = standardize_log(log, log_format)

@@ -81,6 +81,7 @@ class FeatureTable:
 
     @property
     def training(self) -> DataFrame:
+        """The rows to learn from."""
         return self.rows.where(self.is_training)
 
     def fit_vectorizer(self) -> Vectorizer:

@@ -171,6 +171,11 @@ def test_attachments_stop_standing_in_once_a_load_counts_files(spark, tmp_path):
     assert rows_of(store.read(), "user_id", "file_access_count") == [("ann", 0)]
 
 
+def test_a_load_without_users_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="user and a date"):
+        UserDayStore(spark, str(tmp_path)).add_log(small_table(spark, [["2025-01-06"]], "date string"), "first")
+
+
 def test_a_load_rewrites_only_the_days_it_touches_also_after_compaction(spark, awkward_dir, tmp_path):
     log, store = read_table(spark, awkward_dir, "logon_log"), UserDayStore(spark, str(tmp_path))
     late = log.where("employee = 'busy' AND event_date LIKE '2025-03-08 %'")
