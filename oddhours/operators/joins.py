@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddhours.functions.cells import named
+from oddhours.sources.tables import MAX_BROADCAST_BYTES, measured_bytes
 
-MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1000
 SALTS = 1024
@@ -26,15 +26,6 @@ def salt(table: DataFrame) -> Column:
     return F.pmod(F.xxhash64(*content), F.lit(SALTS)).cast("int")
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The size of a table of flat columns as a join holds it in memory."""
-    row_bytes = F.lit(32 + 8 * len(table.columns)).cast("bigint")
-    for name, data_type in table.dtypes:
-        if data_type == "string":
-            row_bytes += F.coalesce(F.octet_length(named(name)), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def look_up(
     rows: DataFrame,
     per_key: DataFrame,
@@ -44,7 +35,7 @@ def look_up(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Join ``rows`` to a stored table with one row per key, as a left, semi or anti join.
+    """Join ``rows`` to a stored or cheap table with one row per key, as a left, semi or anti join.
 
     The per-key table is measured and broadcast if it is small. Otherwise both sides are shuffled:
     rows with a hot or null key are dealt over many partitions, each with its own copy of that key's entry.
@@ -56,4 +47,4 @@ def look_up(
     is_hot = F.col(key).isNull() | F.col(key).isin(list(hot_keys(rows, key, hot_key_rows)))
     dealt = rows.withColumn("_salt", F.when(is_hot, salt(rows)).otherwise(0))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
-    return dealt.join(copied, [key, "_salt"], how).select(*map(named, columns))
+    return dealt.join(copied.hint("merge"), [key, "_salt"], how).select(*map(named, columns))

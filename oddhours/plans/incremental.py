@@ -103,14 +103,15 @@ class BaselineStore:
         records = records.where(F.col("user_id").isNotNull())
         times = records.select(*USER_DAY).dropna().distinct()
         if self.times.has():
-            times = times.join(self.times.read().where(_on_days_of(records)), list(USER_DAY), "left_anti")
+            seen = self.times.read().where(_on_days_of(records))
+            times = times.join(seen.hint("merge"), list(USER_DAY), "left_anti")
         self.times.write(_by_day(times), load)
 
         sums = records.groupBy("user_id").agg(*aliased(baseline_sums()), F.lit(0).alias("user_activity_days"))
         new_times = self.times.read_commit(load).select("user_id", F.lit(1).alias("user_activity_days"))
         parts = sums.unionByName(new_times, allowMissingColumns=True)
         if self.totals.has():
-            parts = parts.unionByName(self.totals.read().join(sums, "user_id", "left_semi"))
+            parts = parts.unionByName(look_up(self.totals.read(), sums.select("user_id"), "user_id", "left_semi"))
         self.totals.write(parts.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in sums.columns[1:]]), load)
 
     def read(self) -> DataFrame:
@@ -137,7 +138,7 @@ class DeltaStore:
         rows = records.select(*columns)
         with scratch_scope():
             if self.table.has():
-                new = materialize(rows.join(self.table.keys(), self.key, "left_anti"))
+                new = materialize(rows.join(self.table.keys().hint("merge"), self.key, "left_anti"))
                 if new.isEmpty():
                     return
                 users = materialize(new.select("user_id").dropna().distinct())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oddhours.sources.commits import COMMIT_COLUMN, CommitFolder, read_layout, record_layout
 from oddhours.sources.files import Location
+from oddhours.sources.tables import MAX_BROADCAST_BYTES, measured_bytes
 
 _COMPACTED = "compacted"
 
@@ -81,7 +82,9 @@ class UpsertTable(AppendTable):
         rows = self._scan([oldest])
         if later:
             changes = self._scan(later)
-            unchanged = rows.join(changes, [rows[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
+            keys = changes.select(*self.key)
+            keys = keys.hint("broadcast" if measured_bytes(keys) <= MAX_BROADCAST_BYTES else "merge")
+            unchanged = rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in self.key], "left_anti")
             rows = unchanged.unionByName(self._newest_per_key(changes) if len(later) > 1 else changes)
         return rows.drop(COMMIT_COLUMN)
 

@@ -1,12 +1,17 @@
-"""Parquet input tables, and small tables built from learned values."""
+"""Parquet input tables, small tables built from learned values, and what follows from a table's size."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from oddhours.functions.cells import named
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
@@ -20,6 +25,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a table of flat columns as a join holds it in memory.
+
+    Spark's own estimate goes by the size of compressed files, which can be a hundred times smaller. So
+    every join either broadcasts a side that was measured here, or has the ``merge`` hint.
+    """
+    row_bytes = F.lit(32 + 8 * len(table.columns)).cast("bigint")
+    for name, data_type in table.dtypes:
+        if data_type == "string":
+            row_bytes += F.coalesce(F.octet_length(named(name)), F.lit(0))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def spread(scan: DataFrame, max_splits_per_core: float = 0.5) -> DataFrame:
     """Use all cores for heavy per-row work on a scan with few splits. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

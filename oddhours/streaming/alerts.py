@@ -76,7 +76,8 @@ def maintain_top_users(
         spark = changed_users.sparkSession
         users = changed = materialize(changed_users)
         if CommitFolder(spark, contenders_path).find():
-            users = changed.unionByName(read_published(spark, contenders_path).join(changed, "user_id", "left_anti"))
+            idle = read_published(spark, contenders_path).join(changed.hint("merge"), "user_id", "left_anti")
+            users = changed.unionByName(idle)
         publish(most_suspicious(users, limit), f"{output}/top_users")
 
         standing = F.struct("anomaly_events", "max_anomaly_score")

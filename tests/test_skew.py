@@ -15,6 +15,7 @@ from oddhours.operators.upload_records import upload_records
 from oddhours.queries.features_sql import PAST_ONLY_DELTAS
 from oddhours.queries.inputs import records
 from oddhours.schema import BASELINE_FEATURES, DELTA_FEATURES
+from oddhours.sources.scratch import materialize
 from oddhours.sources.tables import small_table
 from tests.helpers import assert_matches_sql, assert_same_table, plan_of, rows_of
 
@@ -52,6 +53,11 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(unaided, how):
     assert_same_table(joined, rows.join(per_key, "user_id", how).select(joined.columns))
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
+    per_key = materialize(spark.range(1000).selectExpr("concat('user', id) AS user_id", "repeat('x', 70000) AS note"))
+    assert "Broadcast" not in plan_of(look_up(skewed(spark), per_key, "user_id"))
+
+
 def test_a_small_lookup_shuffles_no_rows(unaided):
     joined = look_up(skewed(unaided), unaided.range(1).selectExpr("'hot' AS user_id", "7 AS level"), "user_id")
     assert "hashpartitioning" not in plan_of(joined)

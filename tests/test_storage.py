@@ -139,6 +139,13 @@ def test_an_upsert_replaces_only_its_own_keys(spark, tmp_path):
     assert rows_of(table.read()) == expected
 
 
+def test_the_eleventh_upsert_is_newer_than_the_ninth(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    for version in range(1, 12):
+        table.write(spark.range(1, numPartitions=1).withColumn("version", F.lit(version)))
+    assert rows_of(table.read()) == [(0, 11)]
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
