@@ -61,11 +61,7 @@ class Forest:
         if not rows:
             raise NoUsableRowsError("There are no rows to train on.")
         tree_count, seed, sample_size = settings.trees, settings.seed, min(settings.sample_size, rows)
-        wanted_groups = math.ceil(tree_count / _TREES_PER_GROUP)
-        # With this mean size, the chance that a group is smaller than a sample is below 1e-30.
-        safe_size = max(2 * sample_size, sample_size + 256)
-        dealt_groups = max(min(wanted_groups, rows // safe_size), rows // (safe_size * _TREES_PER_GROUP // 2), 1)
-        groups = min(wanted_groups, dealt_groups)
+        dealt_groups, groups = _group_counts(rows, sample_size, tree_count)
 
         def grow(group: tuple, members: pa.Table) -> pa.Table:
             number = group[0].as_py()
@@ -177,3 +173,14 @@ class Forest:
 def measure_vector(features: Sequence[str] = MEASURES) -> Column:
     """The unscaled vector that a forest from :meth:`Forest.from_tree_table` reads."""
     return F.array(*[named(name).cast("double") for name in features])
+
+
+def _group_counts(rows: int, sample_size: int, tree_count: int) -> tuple[int, int]:
+    """Into how many groups to deal the training rows, and on how many of those to grow trees."""
+    wanted = math.ceil(tree_count / _TREES_PER_GROUP)
+    # With this mean size, the chance that a group is smaller than a sample is below 1e-30.
+    least_size = max(2 * sample_size, sample_size + 256)
+    # A group needs no more rows than its trees draw together.
+    full_size = least_size * _TREES_PER_GROUP // 2
+    dealt = max(min(wanted, rows // least_size), rows // full_size, 1)
+    return dealt, min(wanted, dealt)

@@ -84,13 +84,13 @@ def fit_scalings(training: DataFrame, columns: Sequence[str]) -> tuple[Scaling,
     """Fit every column that has a training value. A constant one gets scale 1.
 
     Moments are taken about the median, where filled values add nothing and no digits cancel, and in
-    units of a power of two above the column's range, where they are summed exactly.
+    units of a power of two near the column's range, where they are summed exactly.
     """
     found = {name: d for name, d in zip(columns, distributions(training, columns, [0.5])) if d.count}
     if not found:
         return ()
     medians = {name: d.quantile(0.5) for name, d in found.items()}
-    units = {name: math.ldexp(1.0, math.frexp(d.maximum - d.minimum)[1]) for name, d in found.items()}
+    units = {name: math.ldexp(0.5, math.frexp(d.maximum - d.minimum)[1]) for name, d in found.items()}
     offsets = ", ".join(f"({name} - {double_sql(medians[name])}) / {double_sql(units[name])}" for name in found)
     moments = (
         training.selectExpr(f"posexplode(array({offsets})) AS (place, x)")

@@ -99,9 +99,10 @@ class Model:
     cutoffs: Cutoffs
 
     def score(self, records: DataFrame) -> DataFrame:
-        """Add features, score, flag and tier to canonical records. No record affects another."""
+        """Add features, a verdict and the cut-offs behind it to canonical records. No record affects another."""
         attached = attach_baselines(spread(records.drop(*ADDED_COLUMNS)), self.vectorizer.habits.baselines)
-        return self.judge(attached, self.forest.isolation_score(self.vectorizer.vector))
+        judged = self.judge(attached, self.forest.isolation_score(self.vectorizer.vector))
+        return judged.withColumns(self.cutoffs.columns())
 
     def judge(self, records: DataFrame, isolation_score: Column) -> DataFrame:
         """Complete the features of records that have their baselines, and add the verdict on ``isolation_score``.

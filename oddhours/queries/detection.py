@@ -87,9 +87,9 @@ def detect_each_upload(spark: SparkSession, data_dir: str, output: str | None =
 def train_then_score_incoming(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Verdicts on the incoming records, from a model that was trained on past ones and stored."""
     output = output_folder(spark, output)
-    model = jobs.train(read_table(spark, data_dir, "activity_records"), f"{output}/model", key=RECORD_KEY)
+    jobs.train(read_table(spark, data_dir, "activity_records"), f"{output}/model", key=RECORD_KEY)
     scored = jobs.score(read_table(spark, data_dir, "incoming_activity"), f"{output}/model", output)
-    return scored.select("record_id", "user_id", *VERDICT_COLUMNS, *aliased(model.cutoffs.columns()))
+    return scored.select("record_id", "user_id", *VERDICT_COLUMNS, "threshold", "medium_cutoff")
 
 
 def detect_holdout_period(

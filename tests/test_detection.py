@@ -94,6 +94,18 @@ def test_tiny_tables_with_empty_columns_can_be_scored(spark, barren_dir, rows, t
     assert_verdicts_follow_scores(scored)
 
 
+@pytest.mark.parametrize("count", [1e20, 1e200, 1e308])
+def test_one_absurd_count_does_not_break_a_detection(spark, awkward_dir, count):
+    table = records(spark, awkward_dir)
+    absurd = table.where("anomaly_label = 0 AND email_sent_count > 0").orderBy("record_id").limit(1)
+    absurd = absurd.withColumns({"record_id": F.lit(-1), "file_access_count": F.lit(count)})
+    found = detect(table.unionByName(absurd), RECORD_KEY)
+    assert_verdicts_follow_scores(found.scored.toPandas())
+    scalings = found.model.vectorizer.preprocessor.scalings
+    assert np.isfinite([(scaling.mean, scaling.scale) for scaling in scalings]).all()
+    assert found.reports.feature_importance().count() == len(NUMERIC_FEATURES)
+
+
 def test_an_empty_table_is_an_error(spark, barren_dir):
     with pytest.raises(NoUsableRowsError):
         detect(records(spark, barren_dir).limit(0), RECORD_KEY)
