@@ -9,7 +9,6 @@ from oddhours.operators.normalize import LogFormat
 from oddhours.plans import experiments, jobs, per_upload
 from oddhours.plans.detection import Settings, detect
 from oddhours.plans.ingest import ingest_uploads
-from oddhours.queries.features import synthetic_activity
 from oddhours.queries.inputs import RECORD_KEY, all_feeds, output_folder, records
 from oddhours.schema import CANONICAL_COLUMNS, USER_DAY, VERDICT_COLUMNS
 from oddhours.sources.commits import publish
@@ -36,11 +35,6 @@ def evaluate_detection(spark: SparkSession, data_dir: str, output: str | None =
     return counts.withColumns(metrics_from_counts())
 
 
-def evaluate_on_synthetic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics of a detection on a drawn twin of the activity records, in which the truth is known in full."""
-    return detect(synthetic_activity(spark, data_dir), RECORD_KEY).reports.metrics()
-
-
 def detect_without_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Verdicts of a detection that never saw the labels; its metrics against them are published."""
     detection = detect(read_table(spark, data_dir, "activity_records"), RECORD_KEY, Settings(use_labels=False))

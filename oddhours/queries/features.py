@@ -114,9 +114,3 @@ def mix_populations(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, label in (("activity_records", 0), ("scored_history", 1))
     }
     return benchmarks.mix_populations(populations, RECORD_KEY)
-
-
-def synthetic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fully labelled twin of the activity records: the same users and times, with drawn measures."""
-    label = F.zeroifnull("anomaly_label").alias("anomaly_label")
-    return benchmarks.draw_activity(records(spark, data_dir).select(*RECORD_KEY, *USER_DAY, label), Draws(RECORD_KEY))

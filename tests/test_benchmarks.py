@@ -79,13 +79,6 @@ def test_drawn_activity_follows_its_distributions(spark):
     assert shares(anomalous["login_hour"]) == pytest.approx(benchmarks.ANOMALOUS_HOURS, abs=0.025)
 
 
-def test_the_drawn_twin_keeps_users_and_times(spark, awkward_dir):
-    keys = ["record_id", "user_id", "activity_date"]
-    twin = features.synthetic_activity(spark, awkward_dir)
-    assert_same_table(twin.select(keys), records(spark, awkward_dir).select(keys))
-    assert twin.where("anomaly_label IS NULL OR login_hour IS NULL").isEmpty()
-
-
 def test_the_scatter_sample_keeps_the_whole_table_s_flags(spark, sample_dir):
     scored = records(spark, sample_dir, "scored_history")
     judged = Cutoffs.exact(scored).apply(scored)

@@ -248,12 +248,6 @@ def test_the_busiest_lines_of_an_unkeyed_export_are_flagged(spark, sample_dir):
     assert files[1] > files[0]
 
 
-def test_a_drawn_twin_of_the_records_is_detected_well(spark, sample_dir):
-    row = detection.evaluate_on_synthetic_activity(spark, sample_dir).first()
-    assert row.true_positives + row.false_negatives == records(spark, sample_dir).where("anomaly_label = 1").count()
-    assert row.f1_score >= 0.7
-
-
 def test_all_feeds_are_scored_together(spark, sample_dir):
     scored = detection.detect_all_feeds(spark, sample_dir)
     merged = run_sql(ingestion_sql.MERGED_FEED_DAYS, sample_dir).drop_columns("feeds")

@@ -18,7 +18,6 @@ SHUFFLES = {
     features.approx_user_baselines: 1,
     features.past_only_baselines: 1,
     features.engineer_features: 0,
-    features.synthetic_activity: 0,
     modelling.standard_scale: 0,
     modelling.one_hot_encode: 0,
     reports.risk_tiers: 0,
