@@ -11,6 +11,7 @@ sentencepiece library only reads the model file and checks the results. Odd rows
 
 import heapq
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -74,7 +75,7 @@ class PieceTokenizer:
         """The text of an array of ids. Nulls are skipped, and an id outside the vocabulary is an error."""
         vocabulary, check_every = self._vocabulary, self._check_every
 
-        def decode_batches(batches):
+        def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
                 for part in runs(lists.offsets.to_numpy()[1:] // _SLICE_IDS):
                     yield _decode(vocabulary, check_every, lists[part])

@@ -11,7 +11,6 @@ interval touches, and each different URL is judged once. So a hot host is spread
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -54,10 +53,9 @@ def judge_urls(
     depths = [row.depth for row in intervals.select("depth").distinct().collect()]
     points = materialize(_points(located.select("host", "path").distinct(), depths))
     slabs = slabs or min(_SLABS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLABS)
-    slabs_of = arrow_function(partial(_slabs, boundaries=_boundaries(points, slabs)), "array<int>")
 
     both = intervals.drop("depth").unionByName(points, allowMissingColumns=True)
-    placed = both.withColumn("slabs", slabs_of("key", F.col("rank").isNotNull()))
+    placed = both.withColumn("slabs", _slabs(_boundaries(points, slabs)))
     placed = placed.select(F.explode("slabs").alias("slab"), "key", "address", "rank")
     matches = placed.repartition("slab").sortWithinPartitions("slab", "key", "address", "rank")
     matches = matches.mapInArrow(_sweep, _MATCHES)
@@ -110,7 +108,7 @@ def _boundaries(points: DataFrame, slabs: int) -> list[str]:
     return sorted(set(sample[:: max(len(sample) // slabs, 1)]))
 
 
-def _slabs(batches: Iterator[tuple[pa.Array, pa.Array]], boundaries: list[str]) -> Iterator[pa.Array]:
+def _slabs(boundaries: list[str]) -> Column:
     """The slab of each point, and all slabs that each interval touches."""
 
     def touched(key: str, is_interval: bool) -> list[int]:
@@ -118,8 +116,11 @@ def _slabs(batches: Iterator[tuple[pa.Array, pa.Array]], boundaries: list[str])
         last = bisect_right(boundaries, key, key=lambda boundary: boundary[: len(key)]) if is_interval else first
         return list(range(first, last + 1))
 
-    for keys, is_interval in batches:
-        yield pa.array(map(touched, keys.to_pylist(), is_interval.to_pylist()), pa.list_(pa.int32()))
+    def find_slabs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for keys, is_interval in batches:
+            yield pa.array(map(touched, keys.to_pylist(), is_interval.to_pylist()), pa.list_(pa.int32()))
+
+    return arrow_function(find_slabs, "array<int>")("key", F.col("rank").isNotNull())
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
