@@ -29,7 +29,14 @@ from oddhours.llm.words import ASCII_ALPHANUMERIC, split_words
 MIN_DICE = 0.8
 
 # Spellings that count as the same word.
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "https": "http"}
+_SPELLINGS = {
+    "licence": "license",
+    "licences": "licenses",
+    "licenced": "licensed",
+    "sublicence": "sublicense",
+    "unlicence": "unlicense",
+    "https": "http",
+}
 _WORD = re.compile(r"[A-Za-z0-9]+")
 _SEGMENT_END = re.compile(r"\n|[.!?](?=\s)")
 _ROUNDING = 1e-9
@@ -51,7 +58,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     """Each document's main ``license`` with its ``category`` and ``dice``, null if it has none, and all ``matches``.
 
     Matches do not overlap, and their ``start`` and ``end`` count code points. The one with most shared bigrams beyond
-    those that differ comes first and is the main one; ties go to the earlier passage, then to the earlier template.
+    those that differ comes first and is the main one; ties go to the higher coefficient, then to the earlier passage.
     """
     if not 0 < min_dice <= 1:
         raise ValueError(f"The least Dice coefficient must be above 0 and at most 1, not {min_dice}.")
@@ -124,7 +131,7 @@ class LicenseMatcher:
 
         matches, is_taken = [], np.zeros(len(words), bool)
         passages = (passage for template in templates for passage in self._passages(words, bounds, template))
-        for _, first, last, template, dice in sorted(passages):
+        for *_, first, last, template, dice in sorted(passages):
             if not is_taken[first:last].any():
                 is_taken[first:last] = True
                 matches.append(Match(*self.templates[template][:2], dice, places[first, 0], places[last - 1, 1]))
@@ -141,10 +148,10 @@ class LicenseMatcher:
             for closing in range(opening + 1, len(bounds)):
                 last = bounds[closing]
                 held.update(pairwise(words[max(bounds[closing - 1] - 1, first) : last]))
-                # Repeats add nothing to a set, so length is bounded too, or a repeated notice would be one passage.
-                if len(held) > self.largest_passage[template] or last - first > 2 * self.largest_passage[template]:
+                # Repeated lines add nothing to the set, so their number is bounded as well.
+                if max(len(held), (closing - opening) / 2) > self.largest_passage[template]:
                     break
                 shared, total = len(held & wanted), len(held) + len(wanted)
-                is_similar = 2 * shared >= self.min_dice * total - _ROUNDING
-                if is_similar and self.required[template] in " ".join(["", *words[first:last], ""]):
-                    yield total - 3 * shared, first, last, template, 2 * shared / total
+                dice = 2 * shared / total
+                if dice >= self.min_dice and self.required[template] in " ".join(["", *words[first:last], ""]):
+                    yield total - 3 * shared, -dice, first, last, template, dice
