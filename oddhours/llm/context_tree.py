@@ -57,7 +57,7 @@ class _Nodes(NamedTuple):
 
 
 def log10_probabilities(grams: DataFrame, depth: int) -> DataFrame:
-    """To a table of ``key`` (a gram) and ``n`` (its training count, maybe 0), add ``value``: log10 P(byte | context)."""
+    """To grams (``key``) with their training counts (``n``, maybe 0), add log10 P(byte | context) as ``value``."""
     subtree = F.shiftright("key", 8 * (depth - MIN_DEPTH)).bitwiseAND(0xFFFF).alias("subtree")
     by_subtree = grams.select("key", "n", subtree).repartition("subtree").sortWithinPartitions("subtree")
     shares = by_subtree.mapInArrow(partial(_shares_of_first_level, depth=depth), _NODES)

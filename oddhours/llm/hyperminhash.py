@@ -29,7 +29,7 @@ def registers_of(sorted_hashes: np.ndarray) -> np.ndarray:
     mantissa, exponent = np.frexp(fraction.astype(np.float64))
     leading_zeros = _FRACTION_BITS - exponent
     registers = np.full(BUCKETS, EMPTY, np.uint16)
-    registers[buckets[is_smallest]] = (leading_zeros + 1 << MANTISSA_BITS) + (2 * mantissa - 1) * 2**MANTISSA_BITS
+    registers[buckets[is_smallest]] = ((leading_zeros + 1) << MANTISSA_BITS) + (2 * mantissa - 1) * 2**MANTISSA_BITS
     return registers
 
 

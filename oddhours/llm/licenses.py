@@ -62,7 +62,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     """
     if not 0 < min_dice <= 1:
         raise ValueError(f"The least Dice coefficient must be above 0 and at most 1, not {min_dice}.")
-    found = docs.select("doc_id", map_texts("text", LicenseMatcher(templates, min_dice).scan, _MATCHES).alias("matches"))
+    matcher = LicenseMatcher(templates, min_dice)
+    found = docs.select("doc_id", map_texts("text", matcher.scan, _MATCHES).alias("matches"))
     main = F.get("matches", 0)
     return found.select("doc_id", *(main[name].alias(name) for name in ("license", "category", "dice")), "matches")
 

@@ -112,14 +112,14 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
         return F.size(F.filter(items, test))
 
     def from_parts(parts: Column) -> Column:
-        words, lines, without_small_letters = parts["words"], parts["lines"], parts["without_small_letters"]
+        words, lines, no_lower_case = parts["words"], parts["lines"], parts["no_lower_case"]
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOLS)),
             "n_stop_words": count(words, lambda word: word.isin(spellings)),
-            "n_letterless_words": count(without_small_letters, lambda word: ~word.rlike(r"\p{L}")),
-            "n_capital_words": count(without_small_letters, lambda word: word.rlike(r"\p{Lu}")),
+            "n_letterless_words": count(no_lower_case, lambda word: ~word.rlike(r"\p{L}")),
+            "n_capital_words": count(no_lower_case, lambda word: word.rlike(r"\p{Lu}")),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -129,8 +129,8 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
     def parts_of(words: Column) -> Column:
-        without_small_letters = F.filter(words, lambda word: ~word.rlike(r"\p{Ll}"))
-        return F.struct(words.alias("words"), lines.alias("lines"), without_small_letters.alias("without_small_letters"))
+        no_lower_case = F.filter(words, lambda word: ~word.rlike(r"\p{Ll}"))
+        return F.struct(words.alias("words"), lines.alias("lines"), no_lower_case.alias("no_lower_case"))
 
     return _once(_once(words, parts_of), from_parts)
 

@@ -1,7 +1,7 @@
 """Ready-made reports over a folder of Parquet tables, one for each operator.
 
 The tables are ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``toxic``), ``benchmark`` (``item_id``,
-``text``) and ``pages`` (``page_id``, ``url``). Long results are given as digests, so that two runs are cheap to compare.
+``text``) and ``pages`` (``page_id``, ``url``). Long results are given as digests, which are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

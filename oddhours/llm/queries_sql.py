@@ -8,8 +8,8 @@ WITH docs AS (SELECT doc_id, regexp_extract_all({_TEXT}, '[^\x00-\x2F\x3A-\x60\x
 items AS (SELECT item_id, regexp_extract_all({_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM benchmark),
 spans AS (SELECT item_id, words, least(len(words), 13) AS span FROM items WHERE len(words) > 0),
 item_windows AS (
-    SELECT item_id, span, unnest([array_to_string(words[i : i + span - 1], ' ') FOR i IN range(1, len(words) - span + 2)])
-        AS passage
+    SELECT item_id, span,
+        unnest([array_to_string(words[i : i + span - 1], ' ') FOR i IN range(1, len(words) - span + 2)]) AS passage
     FROM spans
 ),
 doc_windows AS (

@@ -59,9 +59,7 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
-    ) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> "ToxicityModel":
         """Learn from the documents that ``labels`` marks with a ``toxic`` of 0 or 1.
 
         At most ``max_training_rows`` are used, chosen by a hash of the id. Null ids and other labels are ignored,

@@ -71,8 +71,8 @@ def test_the_best_passage_equals_brute_force():
 
 
 def test_all_notices_are_listed_and_the_earlier_of_two_equals_is_the_main_one(spark):
-    docs = documents(spark, ["All rights reserved. Released under the ISC License.\n" + "Released under the MIT License\n" * 2])
-    [(main, matches)] = by_id(find_licenses(docs), "license", "matches")
+    text = "All rights reserved. Released under the ISC License.\n" + "Released under the MIT License\n" * 2
+    [(main, matches)] = by_id(find_licenses(documents(spark, [text])), "license", "matches")
     assert main == "ISC"
     assert [match["license"] for match in matches] == ["ISC", "MIT", "MIT", "LicenseRef-All-Rights-Reserved"]
 

@@ -67,7 +67,8 @@ def test_any_text_survives_a_round_trip(pieces, texts):
 
 def test_any_ids_decode_as_in_the_library(pieces):
     draw = random.Random(0)
-    lists = [[draw.randrange(draw.choice([3, 270, 270, 32_000])) for _ in range(draw.randrange(7))] for _ in range(9000)]
+    limits = [3, 270, 270, 32_000]
+    lists = [[draw.randrange(draw.choice(limits)) for _ in range(draw.randrange(7))] for _ in range(9000)]
     decoded = pieces.decode(pa.array(lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [pieces.library.decode(ids) for ids in lists]
 
@@ -114,14 +115,15 @@ def test_every_prefix_counts_as_if_encoded_alone(counter, n_tokens, sample_texts
 
 def test_characters_from_all_of_unicode_count_as_in_the_library(counter, n_tokens):
     characters = [chr(point) for point in range(0, 0x33000, 7) if unicodedata.category(chr(point)) != "Cs"]
-    texts = [" ".join(f"a{char}b" for char in characters[start : start + 50]) for start in range(0, len(characters), 50)]
-    assert [row["prefix_tokens"][-1] for row in counter.count(pa.array(texts)).to_pylist()] == list(map(n_tokens, texts))
+    texts = [" ".join(f"a{char}b" for char in characters[at : at + 50]) for at in range(0, len(characters), 50)]
+    counted = counter.count(pa.array(texts)).to_pylist()
+    assert [row["prefix_tokens"][-1] for row in counted] == list(map(n_tokens, texts))
 
 
 def test_truncation_keeps_the_longest_prefix_within_the_budget(spark, n_tokens, sample_texts):
     texts = ["", "short", "an <|endoftext|> inside of it, and more", *(text[:150] for text in sample_texts[:20])]
     counted = count_prefixes(documents(spark, texts), vocabulary_path(queries.WORD_TOKENIZER))
-    longest = [max((text[:end] for end in range(len(text) + 1) if n_tokens(text[:end]) <= 7), key=len) for text in texts]
+    longest = [text[: max(end for end in range(len(text) + 1) if n_tokens(text[:end]) <= 7)] for text in texts]
     assert by_id(truncate(counted, 7), "text", "n_tokens", "truncated") == [
         (prefix, n_tokens(prefix), prefix != text) for prefix, text in zip(longest, texts)
     ]

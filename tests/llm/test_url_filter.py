@@ -48,7 +48,8 @@ def test_odd_rules_and_rows(spark):
     rules = [("A.b", None, "allow"), ("c", "/", "allow"), ("c", "/", "block"), (None, "/", "allow"), ("d", "/", "skip")]
     pages = small_table(spark, [(None, "h://a.b"), (1, "h://c/"), (1, "h://c/"), (2, "h://d/"), (3, None)], PAGES)
     pages = pages.withColumns({name: F.lit("unrelated") for name in ("host", "path", "rule", "verdict", "address")})
-    assert rows_of(judge_urls(pages, small_table(spark, rules, RULES), default="block"), "page_id", "rule", "verdict") == [
+    judged = judge_urls(pages, small_table(spark, rules, RULES), default="block")
+    assert rows_of(judged, "page_id", "rule", "verdict") == [
         (None, "a.b", "allow"),
         *[(1, "c/", "block")] * 2,
         (2, None, "block"),
