@@ -83,7 +83,11 @@ def parse_time(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     iso_text = F.when(text.rlike(_ISO_TIME), text).when(
         text.rlike(_MONTH_FIRST_TIME), F.regexp_replace(text, _MONTH_FIRST_TIME, "$3-$1-$2$4")
     )
-    others = [F.try_to_timestamp(F.trim(text), F.lit(pattern)).cast("timestamp_ntz") for pattern in extra_formats]
+    # The lenient parser goes through the session's time zone, so it only tells whether the strict one will succeed.
+    others = [
+        F.when(F.try_to_timestamp(F.trim(text), pattern).isNotNull(), F.to_timestamp_ntz(F.trim(text), pattern))
+        for pattern in map(F.lit, extra_formats)
+    ]
     return F.coalesce(iso_text.try_cast("timestamp_ntz"), *others)
 
 

@@ -23,6 +23,8 @@ from oddhours.sources.scratch import materialize
 
 # The time given to the first row of a log that has no dates.
 FIRST_INVENTED_TIME = "2025-01-01 00:00:00"
+# With an hour for each line, a timestamp has room for about this many.
+MAX_INVENTED_TIMES = 2_500_000_000
 # The units in which a time may be counted from 1970, and how many of each make a second.
 EPOCH_UNITS = {"s": 1, "ms": 10**3, "us": 10**6, "ns": 10**9}
 
@@ -99,6 +101,8 @@ def fill_missing_keys(table: DataFrame, line_order: Sequence[str] = ()) -> DataF
     absent = [name for name in USER_DAY if name not in table.columns]
     if not absent:
         return table
+    if "activity_date" in absent and (lines := table.count()) > MAX_INVENTED_TIMES:
+        raise ValueError(f"Times can be invented for {MAX_INVENTED_TIMES} lines, not for {lines}. Add a date column.")
     if not line_order:
         table, line_order = materialize(table.withColumn("_read", F.monotonically_increasing_id())), ["_read"]
     numbered = number_rows(table, [named(name) for name in line_order], "_line")

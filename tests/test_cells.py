@@ -50,6 +50,10 @@ def test_further_time_formats_are_tried_last(assert_reads):
     assert_reads(lambda text: parse_time(text, ["dd.MM.yyyy"]), times)
 
 
+def test_a_time_that_the_session_s_zone_skips_is_read_as_written(assert_reads):
+    assert_reads(lambda text: parse_time(text, ["dd.MM.yyyy HH:mm"]), {"09.03.2025 02:30": datetime(2025, 3, 9, 2, 30)})
+
+
 def test_a_label_is_zero_or_one(assert_reads):
     labels = {"0": 0, "-0": 0, "1": 1, "1.0": 1, "2": None, "0.5": None, "yes": None, None: None}
     assert_reads(lambda text: as_label(parse_number(text)), labels)

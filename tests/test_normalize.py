@@ -120,3 +120,9 @@ def test_one_user_day_with_very_many_devices(spark):
 def test_a_log_without_a_usable_row_is_an_error(spark):
     with pytest.raises(NoUsableRowsError):
         roll_up_log(text_table(spark, "user,date", ["ann", "junk"], ["NA", DAY]))
+
+
+def test_more_lines_than_there_are_hours_to_invent_are_refused_at_once(spark, monkeypatch):
+    monkeypatch.setattr("oddhours.operators.normalize.MAX_INVENTED_TIMES", 10)
+    with pytest.raises(ValueError, match="Add a date column"):
+        normalize(spark.range(11))
