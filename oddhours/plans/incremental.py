@@ -32,7 +32,7 @@ class UserDayStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.tallies = AppendTable(spark, f"{path}/tallies", [_MONTH])
+        self.tallies = AppendTable(spark, f"{path}/tallies", [_MONTH], _fold_tallies)
         self.days = UpsertTable(spark, f"{path}/user_days", USER_DAY, [_MONTH])
         self._first_file_count = CommitFolder(spark, f"{path}/first_file_count")
 
@@ -61,7 +61,7 @@ class UserDayStore:
         return days.select(*CANONICAL_COLUMNS, "event_count", "last_load")
 
     def compact(self) -> None:
-        """Fold the loads so far into one, to keep reads fast."""
+        """Fold all loads so far into one. Without this, the tables still fold their newest commits as they grow."""
         self.tallies.compact()
         self.days.compact()
 
@@ -93,7 +93,7 @@ class BaselineStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.times = AppendTable(spark, f"{path}/seen_times", [_MONTH])
+        self.times = AppendTable(spark, f"{path}/seen_times", [_MONTH], _by_day)
         self.totals = UpsertTable(spark, f"{path}/baselines", ["user_id"])
 
     def add(self, records: DataFrame, load: str) -> None:
@@ -119,7 +119,7 @@ class BaselineStore:
         return means_from_sums(self.totals.read()).select("user_id", *BASELINE_FEATURES)
 
     def compact(self) -> None:
-        """Fold the loads so far into one, to keep reads fast."""
+        """Fold all loads so far into one. Without this, the tables still fold their newest commits as they grow."""
         self.times.compact()
         self.totals.compact()
 
@@ -168,6 +168,10 @@ def _by_day(rows: DataFrame) -> DataFrame:
     return dated.sortWithinPartitions(_MONTH, _DAY)
 
 
+def _fold_tallies(tallies: DataFrame) -> DataFrame:
+    return _by_day(combine_tallies(tallies, _SUMMED))
+
+
 def _on_days_of(rows: DataFrame) -> str:
     """A filter for the stored rows on the days that ``rows`` cover. The calendar limits their number."""
     days = {day for [day] in rows.select(_day_number()).dropna().distinct().collect()}

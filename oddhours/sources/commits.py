@@ -2,19 +2,20 @@
 
 Every write goes to a new, numbered subfolder and counts only once its marker file exists::
 
-    top_users/commit=00000001/part-....csv, _COMMITTED
-    top_users/commit=00000002/part-....csv              stopped midway: ignored by readers
-    top_users/commit=00000003/part-....csv, _COMMITTED  the current result
-
-So a reader never sees half a result, a failed rerun leaves the earlier one in place, and nothing
-under a caller's path is ever removed. A commit may carry a tag, such as a batch number, which lets
-a restarted job see what it has already done. Each folder takes one writer at a time.
+    top_users/commit=00000003/part-....csv, _COMMITTED               the current result
+    top_users/_superseded/commit=00000001/part-....csv, _COMMITTED   an earlier one
+    top_users/_superseded/commit=00000002/                           stopped midway
+
+So a reader never sees half a result, and a failed rerun leaves the earlier one in place. Once a new result
+counts, earlier commits move to ``_superseded``, which Spark's readers skip, so a plain read of the folder gives one
+copy. Nothing is deleted, and nothing else in the folder is touched. A commit may carry a tag, such as a batch number,
+which lets a restarted job see what it has already done. Each folder takes one writer at a time.
 """
 
 import json
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ COMMIT_COLUMN = "commit"
 _COMMIT_NAME = re.compile(rf"{COMMIT_COLUMN}=(?P<number>\d{{8}})(?:-(?P<tag>[\w.-]+))?", re.ASCII)
 _MARKER = "_COMMITTED"
 _LAYOUT = "_layout.json"
+_SUPERSEDED = "_superseded"
 
 
 class CommitFolder:
@@ -66,6 +68,27 @@ class CommitFolder:
         yield self.root / name
         (self.root / name / _MARKER).create()
 
+    def retire_all_but(self, current: Collection[Location]) -> None:
+        """Move the other commits, finished or not, out of the readers' way. Finished ones are filed by their tag."""
+        for name in self._names():
+            commit = self.root / name.string
+            if commit not in current:
+                is_filed = name["tag"] and (commit / _MARKER).exists()
+                commit.move_into(self._shelf(name["tag"]) if is_filed else self.root / _SUPERSEDED)
+
+    def ever_finished(self, tag: str) -> bool:
+        """Whether a commit with this tag was finished, even if it has been retired since."""
+        return self.find(tag) is not None or self._shelf(tag).exists()
+
+    def _shelf(self, tag: str) -> Location:
+        return self.root / _SUPERSEDED / f"tag-{tag}"
+
+
+def number_and_tag(commit: Location) -> tuple[int, str | None]:
+    """A commit's place in its folder's sequence, and its tag."""
+    name = _COMMIT_NAME.fullmatch(commit.name)
+    return int(name["number"]), name["tag"]
+
 
 def record_layout(commit: Location, schema: StructType, file_format: str = "parquet") -> None:
     """Store the format and schema beside the data, so that CSV and empty results read back typed."""
@@ -80,12 +103,14 @@ def read_layout(commit: Location) -> tuple[StructType, str]:
 
 def publish(table: DataFrame, path: str, file_format: str = "parquet", tag: str | None = None) -> str:
     """Make ``table`` the current result at ``path``, in place of any earlier one; return its folder."""
-    with CommitFolder(table.sparkSession, path).commit(tag) as commit:
+    commits = CommitFolder(table.sparkSession, path)
+    with commits.commit(tag) as commit:
         if file_format == "csv":
             write_csv(table, commit.path)
         else:
             table.write.format(file_format).save(commit.path)
         record_layout(commit, table.schema, file_format)
+    commits.retire_all_but([commit])
     logger.info("Published %s", commit.path)
     return commit.path
 

@@ -51,3 +51,10 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def move_into(self, folder: "Location") -> None:
+        """Move this file or folder, under its own name, into a folder that is made if need be."""
+        file_system, path = self.resolve()
+        file_system.mkdirs(folder.resolve()[1])
+        if not file_system.rename(path, (folder / self.name).resolve()[1]):
+            raise OSError(f"{self.path} could not be moved to {folder.path}.")

@@ -1,37 +1,53 @@
 """Parquet tables that take appends and upserts, one commit at a time.
 
-A write costs as much as the rows it brings, however large the table has become.
+A table keeps itself tidy. Whenever its newest few commits are of one generation, the next write first folds them into
+one commit of the next generation. So the commits that a reader needs, and the times that a row is rewritten, grow only
+with the logarithm of the number of writes. Folded commits stay in place until the next fold, for readers that are
+still at work on them.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddhours.sources.commits import COMMIT_COLUMN, CommitFolder, read_layout, record_layout
+from oddhours.sources.commits import COMMIT_COLUMN, CommitFolder, number_and_tag, read_layout, record_layout
 from oddhours.sources.files import Location
 from oddhours.sources.tables import MAX_BROADCAST_BYTES, measured_bytes
 
-_COMPACTED = "compacted"
+COMMITS_PER_FOLD = 8
 
+# The tag of a commit that stands for all those from ``first`` up to itself. The short form stands for all earlier ones.
+_FOLD_TAG = re.compile(r"folded\.(?P<generation>\d+)\.from\.(?P<first>\d+)|compacted")
 
-class AppendTable:
-    """A table that holds the rows of all its commits."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+class AppendTable:
+    """A table that holds the rows of all its commits. ``combine`` may shrink the rows of commits that are folded."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.commits = CommitFolder(spark, path)
         self.partition_by = tuple(partition_by)
+        self.combine = combine
 
     def has(self, tag: str | None = None) -> bool:
         """Whether the write with this tag has finished or, without a tag, any write."""
-        return self.commits.find(tag) is not None
+        return self.commits.find() is not None if tag is None else self.commits.ever_finished(tag)
 
     def write(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows`` as one commit. A tag that was written before is skipped, so replays are harmless."""
-        if tag == _COMPACTED:
-            raise ValueError(f"The tag {_COMPACTED!r} is reserved.")
+        if _FOLD_TAG.fullmatch(tag or ""):
+            raise ValueError(f"The tag {tag!r} is reserved.")
         if tag is None or not self.has(tag):
+            while due := self._due_for_folding():
+                self._fold(due)
             self._commit(rows, tag)
 
     def read(self) -> DataFrame:
@@ -39,25 +55,41 @@ class AppendTable:
         return self._scan(self._live_commits()).drop(COMMIT_COLUMN)
 
     def read_commit(self, tag: str) -> DataFrame:
-        """Only the rows that were written under ``tag``."""
+        """Only the rows that were written under ``tag``, which must be among the latest writes."""
         return self._scan([self.commits.latest(tag)]).drop(COMMIT_COLUMN)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit, after which readers skip all earlier ones."""
-        self._commit(self.read().hint("rebalance", *self.partition_by), _COMPACTED)
+        """Rewrite all current rows as one commit."""
+        self._fold(self._live_commits())
+
+    def _due_for_folding(self) -> list[Location]:
+        newest = self._needed_commits()[:COMMITS_PER_FOLD]
+        is_due = len(newest) == COMMITS_PER_FOLD and len({_generation_and_first(commit)[0] for commit in newest}) == 1
+        return newest if is_due else []
+
+    def _fold(self, newest: list[Location]) -> None:
+        generation, first = _generation_and_first(newest[-1])
+        # Not in the later steps of a chain of folds: the rows about to be written may read what the first one folded.
+        if not _generation_and_first(newest[0])[0]:
+            self.commits.retire_all_but(self._needed_commits())
+        rows = self.combine(self._scan(newest)).drop(COMMIT_COLUMN)
+        self._commit(rows, f"folded.{generation + 1}.from.{first}")
 
     def _commit(self, rows: DataFrame, tag: str | None) -> None:
         with self.commits.commit(tag) as commit:
             rows.write.parquet(commit.path, partitionBy=list(self.partition_by) or None)
             record_layout(commit, rows.schema)
 
-    def _live_commits(self) -> list[Location]:
-        live = []
+    def _needed_commits(self) -> list[Location]:
+        """The finished commits that no later one stands for, newest first."""
+        needed = []
         for commit in self.commits.newest_first():
-            live.append(commit)
-            if commit.name.partition("-")[2] == _COMPACTED:
-                break
-        return live or [self.commits.latest()]
+            if not needed or number_and_tag(commit)[0] < _generation_and_first(needed[-1])[1]:
+                needed.append(commit)
+        return needed
+
+    def _live_commits(self) -> list[Location]:
+        return self._needed_commits() or [self.commits.latest()]
 
     def _scan(self, commits: Sequence[Location]) -> DataFrame:
         schema, _ = read_layout(commits[0])
@@ -73,7 +105,7 @@ class UpsertTable(AppendTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, self._newest_per_key)
         self.key = tuple(key)
 
     def read(self) -> DataFrame:
@@ -95,3 +127,10 @@ class UpsertTable(AppendTable):
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key, *self.partition_by).orderBy(F.desc(COMMIT_COLUMN))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def _generation_and_first(commit: Location) -> tuple[int, int]:
+    """How often a commit's rows have been folded, and the number of the earliest commit that it stands for."""
+    number, tag = number_and_tag(commit)
+    fold = _FOLD_TAG.fullmatch(tag or "")
+    return (int(fold["generation"] or 1), int(fold["first"] or 1)) if fold else (0, number)

@@ -17,6 +17,7 @@ from oddhours.plans.ingest import roll_up_log
 from oddhours.plans.saved_forest import raw_score_cutoffs
 from oddhours.queries.inputs import RECORD_KEY, records, saved_forest
 from oddhours.schema import CANONICAL_COLUMNS
+from oddhours.sources import growing_tables
 from oddhours.sources.files import Location
 from oddhours.sources.tables import read_table, small_table
 from oddhours.streaming import alerts, cleaning, rollups
@@ -202,3 +203,19 @@ def test_a_stopped_merge_leaves_the_deltas_readable_and_a_repeated_one_writes_no
     *_, last = markers = sorted(tmp_path.glob("deltas/*/_COMMITTED"))
     assert len(markers) == 2
     assert rows_of(spark.read.parquet(str(last.parent)).select("user_id").distinct()) == [("ann",)]
+
+
+def test_many_small_loads_keep_few_commits_and_survive_a_stop_while_folding(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing_tables, "COMMITS_PER_FOLD", 2)
+    log, store = read_table(spark, awkward_dir, "logon_log"), UserDayStore(spark, str(tmp_path))
+    loads = [log.where(F.pmod(F.hash("logon_id"), F.lit(9)) == part) for part in range(9)]
+    for number, load in enumerate(loads):
+        if number in (2, 4):
+            with stopping_before_commit("tallies" if number == 2 else "user_days"):
+                store.add_log(load, f"load-{number}")
+        store.add_log(load, f"load-{number}")
+        for table in (store.tallies, store.days):
+            assert len({file.split("commit=")[1][:8] for file in table.read().inputFiles()}) <= 4
+    store.add_log(loads[0], "load-0")
+    assert_same_table(store.read().select(*CANONICAL_COLUMNS), roll_up_log(log))
+    assert not list(tmp_path.glob("*/commit=*-load-[0-5]"))
