@@ -1,6 +1,5 @@
 """Labelled tables for trying a detector out: drawn activity, hard negatives, gaps and mixed populations."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -13,8 +12,6 @@ from oddhours.operators.ordering import number_rows
 from oddhours.operators.risk import DEFAULT_CONTAMINATION
 from oddhours.schema import CANONICAL_COLUMNS
 
-logger = logging.getLogger(__name__)
-
 # The size of the sample table: rows, users and days.
 SAMPLE_ROWS, SAMPLE_USERS, SAMPLE_DAYS = 2500, 349, 90
 
@@ -74,9 +71,12 @@ def mix_populations(populations: Mapping[str, DataFrame], key: Sequence[str], se
     )
     draws = Draws(["source_table", *key], seed)
     labelled = stacked.withColumn("is_anomaly", F.col("anomaly_label"))
-    mixed = number_rows(labelled, [draws.bits("shuffle"), *draws.key], "shuffle_position")
-    logger.info("The mixed table has %d anomalous rows.", mixed.where(F.col("is_anomaly") == 1).count())
-    return mixed
+    return number_rows(labelled, [draws.bits("shuffle"), *draws.key], "shuffle_position")
+
+
+def population_sizes(mixed: DataFrame) -> DataFrame:
+    """One row with the numbers of all rows and of anomalous rows in the result of :func:`mix_populations`."""
+    return mixed.agg(F.count("*").alias("total_rows"), F.count_if(F.col("is_anomaly") == 1).alias("anomalous_rows"))
 
 
 def draw_activity(labelled: DataFrame, draws: Draws) -> DataFrame:

@@ -105,12 +105,14 @@ def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return gappy.select("record_id", "user_id", "file_access_count", "anomaly_label", *benchmarks.GAP_COLUMNS)
 
 
-def mix_populations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current normal records and archived anomalous ones, shuffled into one evaluation table."""
+def mix_populations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Current normal records and archived anomalous ones, shuffled into one table; their numbers are published."""
     populations = {
         table: records_as_typed(spark, data_dir, table)
         .where(F.col("anomaly_label") == label)
         .select(*RECORD_KEY, *CANONICAL_COLUMNS)
         for table, label in (("activity_records", 0), ("scored_history", 1))
     }
-    return benchmarks.mix_populations(populations, RECORD_KEY)
+    mixed = benchmarks.mix_populations(populations, RECORD_KEY)
+    publish(benchmarks.population_sizes(mixed), f"{output_folder(spark, output)}/population_sizes")
+    return mixed

@@ -1,17 +1,17 @@
 """Seeded random operators: the right shares and ranges, whatever the order of rows."""
 
-import logging
 import math
 
 import pytest
 
+from oddhours import read_published
 from oddhours.functions.draws import Draws
 from oddhours.operators import benchmarks, charts
 from oddhours.operators.risk import Cutoffs
 from oddhours.queries import features, reports
 from oddhours.queries.inputs import RECORD_KEY, records
 from oddhours.schema import MEASURES
-from tests.helpers import assert_same_table
+from tests.helpers import assert_same_table, rows_of
 
 
 def by_record(table):
@@ -54,9 +54,8 @@ def test_draws_ignore_row_order(spark, awkward_dir, perturb):
     assert_same_table(perturb(table, Draws(RECORD_KEY)), perturb(table.repartition(5), Draws(RECORD_KEY)), tolerance=0)
 
 
-def test_mixed_populations_are_shuffled_together(spark, sample_dir, caplog):
-    with caplog.at_level(logging.INFO, "oddhours"):
-        mixed = features.mix_populations(spark, sample_dir).toPandas()
+def test_mixed_populations_are_shuffled_together(spark, sample_dir, tmp_path):
+    mixed = features.mix_populations(spark, sample_dir, str(tmp_path)).toPandas()
     anomalies = records(spark, sample_dir, "scored_history").where("anomaly_label = 1").count()
     normals = records(spark, sample_dir).where("anomaly_label = 0").count()
     assert dict(mixed.value_counts(["source_table", "is_anomaly"])) == {
@@ -65,7 +64,7 @@ def test_mixed_populations_are_shuffled_together(spark, sample_dir, caplog):
     }
     assert sorted(mixed["shuffle_position"]) == list(range(normals + anomalies))
     assert mixed[["is_anomaly", "record_id"]].rank().corrwith(mixed["shuffle_position"]).abs().max() < 0.05
-    assert f"{anomalies} anomalous rows" in caplog.text
+    assert rows_of(read_published(spark, f"{tmp_path}/population_sizes")) == [(normals + anomalies, anomalies)]
 
 
 def test_drawn_activity_follows_its_distributions(spark):
