@@ -10,11 +10,11 @@ A series is a column name or SQL text of numeric type. Its nulls are skipped, an
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddhours.functions.literals import constant_array, double_sql
@@ -26,6 +26,8 @@ MAX_LISTED_VALUES = 1_000_000
 _SLOTS_PER_STEP = 8
 # One task merges the partial sketches of a series, so their number must not grow with the data.
 MAX_PARTIAL_SKETCHES = 8192
+# The slices into which each group's values are cut, for every factor of e in their size.
+_SLICES_PER_MAGNITUDE = 2**16
 _BELOW = double_sql(-math.inf)
 
 Probability = float | Fraction
@@ -160,15 +162,52 @@ def quantiles(table: DataFrame, series: str, probabilities: Sequence[Probability
     return [distribution.quantile(probability) for probability in probabilities]
 
 
+def quantiles_by_group(table: DataFrame, group: str, wanted: Mapping[str, tuple[str, Probability]]) -> DataFrame:
+    """Exact quantiles for any number of groups of any size. ``wanted`` gives each a name, a series and a probability.
+
+    A group's row has an array for each name, which :func:`interpolate` reads. Values are counted in narrow slices of
+    the number line, and only the slices that hold a wanted position are put in order.
+    """
+    series = list(dict.fromkeys(name for name, _ in wanted.values()))
+    slice_key = [group, "series", "slice"]
+    counts = _stack(table, series, group).groupBy(group, "series", "value").count()
+    counts = counts.withColumn("slice", F.expr(f"floor(signum(value) * log1p(abs(value)) * {_SLICES_PER_MAGNITUDE})"))
+    of_series = Window.partitionBy(group, "series")
+    slices = counts.groupBy(*slice_key).agg(F.sum("count").alias("size"))
+    slices = slices.withColumns(
+        {"end": F.sum("size").over(of_series.orderBy("slice")), "total": F.sum("size").over(of_series)}
+    )
+
+    holds_rank, found = [], []
+    for name, (own_series, probability) in wanted.items():
+        numerator, denominator = exact_share(probability).as_integer_ratio()
+        is_own, position = f"series = {series.index(own_series)}", f"{numerator}BD * (total - 1)"
+        ranks = [f"({position}) DIV {denominator}", f"({position} + {denominator - 1}) DIV {denominator}"]
+        holds_rank += [f"{is_own} AND {rank} BETWEEN end - size AND end - 1" for rank in ranks]
+        ends = [f"max(IF({is_own} AND {rank} BETWEEN through - count AND through - 1, value, NULL))" for rank in ranks]
+        share = f"max(IF({is_own}, double({position} % {denominator}) / {denominator}, NULL))"
+        found.append(F.expr(f"array({', '.join(ends)}, {share})").alias(name))
+
+    within = F.sum("count").over(Window.partitionBy(*slice_key).orderBy("value"))
+    ordered = counts.join(slices.where(" OR ".join(holds_rank)).hint("merge"), slice_key)
+    return ordered.withColumn("through", F.col("end") - F.col("size") + within).groupBy(group).agg(*found)
+
+
+def interpolate(name: str, minus: Column | float = 0.0) -> Column:
+    """A quantile from :func:`quantiles_by_group`, after taking ``minus`` off every value; null without values."""
+    lower, upper, share = (F.get(name, place) for place in range(3))
+    return (lower - minus) + share * ((upper - minus) - (lower - minus))
+
+
 def _position(probability: Probability, count: int) -> Fraction:
     if not 0 <= probability <= 1:
         raise ValueError(f"A quantile lies between 0 and 1, not at {probability}.")
     return exact_share(probability) * (count - 1)
 
 
-def _stack(table: DataFrame, series: Sequence[str]) -> DataFrame:
+def _stack(table: DataFrame, series: Sequence[str], *keep: str) -> DataFrame:
     values = ", ".join(f"double({value})" for value in series)
-    return table.selectExpr(f"posexplode(array({values})) AS (series, value)").where("value IS NOT NULL")
+    return table.selectExpr(*keep, f"posexplode(array({values})) AS (series, value)").where("value IS NOT NULL")
 
 
 def _values_at_ranks(table: DataFrame, brackets: Sequence[_Bracket]) -> dict[str, dict[int, float]]:

@@ -7,10 +7,8 @@ This module travels to the workers with the functions that use it, so it imports
 from the package and the package need not be installed there.
 """
 
-import math
 import sys
 from collections.abc import Sequence
-from fractions import Fraction
 
 import numpy as np
 from pyspark import cloudpickle
@@ -45,23 +43,6 @@ def path_lengths(nodes: np.ndarray) -> np.ndarray:
     return depths(nodes) + average_path(nodes["n_rows"])
 
 
-def quantile(values: np.ndarray, share: Fraction) -> float:
-    """The linearly interpolated quantile of values that are already in one task, at an exact position."""
-    position = share * (len(values) - 1)
-    lower, upper = np.sort(values)[[math.floor(position), math.ceil(position)]]
-    return lower + float(position % 1) * (upper - lower)
-
-
-def fill_and_scale(numbers: np.ndarray, training: np.ndarray) -> np.ndarray:
-    """Preprocess a matrix that is already in one task, by the medians, means and deviations of its training rows."""
-    numbers = numbers[:, ~np.isnan(numbers[training]).all(axis=0)]
-    for column in np.flatnonzero(np.isnan(numbers).any(axis=0)):
-        values = numbers[:, column]
-        values[np.isnan(values)] = quantile(values[training & ~np.isnan(values)], Fraction(1, 2))
-    learned = numbers[training]
-    return (numbers - learned.mean(axis=0)) / np.where(np.ptp(learned, axis=0) > 0, learned.std(axis=0), 1.0)
-
-
 def grow(pool: np.ndarray, tree_ids: Sequence[int], sample_size: int, rng: np.random.Generator) -> np.ndarray:
     """Grow each tree on its own ``sample_size`` rows of ``pool``, one level of all trees at a time."""
     if sample_size < len(pool):

@@ -1,107 +1,163 @@
 """A separate detection for every uploaded file, each with its own baselines, model and threshold.
 
-Most files are small, and a dozen Spark jobs for each would be all overhead. So those of a checked
-size share a single shuffle by file, after which windows give their features and a grouped map fits
-their forests. A file beyond that size gets the fully distributed detection instead.
+All files share the same Spark jobs, whatever their number and sizes. Statistics are aggregates by file. A file's days
+are then scored in blocks of bounded size, and every block grows the file's forest for itself, from the same bounded
+pool of training days and the same seed. That costs less than shuffling forests, which for most files are larger than
+their days.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddhours.functions.draws import Draws
 from oddhours.functions.sums import aliased
 from oddhours.operators import trees
 from oddhours.operators.baselines import add_deltas, baseline_sums, means_from_sums
 from oddhours.operators.features import MAX_DEVICES, add_time_features, add_volume_features
-from oddhours.operators.quantiles import exact_share
+from oddhours.operators.forest import ForestSettings
+from oddhours.operators.joins import look_up
+from oddhours.operators.quantiles import interpolate, quantiles_by_group
 from oddhours.operators.risk import MEDIUM_QUANTILE, judge, threshold_quantile
-from oddhours.plans.detection import Settings, detect_records
+from oddhours.plans.detection import Settings
 from oddhours.schema import NUMERIC_FEATURES, POOLED_DEVICE, USER_DAY, VERDICT_COLUMNS
-from oddhours.session import run_together
-from oddhours.sources.scratch import materialize, scratch_folder, scratch_scope
+from oddhours.sources.scratch import discard, materialize
 
-MAX_DAYS_IN_ONE_TASK = 100_000
+DAYS_PER_BLOCK = 100_000
+# The trees of a file draw their samples from about this many samples' worth of its training days.
+_SAMPLES_PER_POOL = 32
+_DAYS_PER_WALK = 10_000
 _IDENTITY = ("upload_id", *USER_DAY, "anomaly_label")
 
 
 def detect_each_upload(
-    days: DataFrame, settings: Settings = Settings(), max_days_in_one_task: int = MAX_DAYS_IN_ONE_TASK
+    days: DataFrame, settings: Settings = Settings(), days_per_block: int = DAYS_PER_BLOCK
 ) -> DataFrame:
-    """Give every stored user-day a verdict that depends only on the days with the same ``upload_id``."""
-    sizes = days.groupBy("upload_id").count()
-    large_id = F.when(F.col("count") > max_days_in_one_task, F.col("upload_id"))
-    total, large = sizes.agg(F.zeroifnull(F.sum("count")), F.collect_list(large_id)).first()
-    is_large = F.col("upload_id").isin(large)
-    tasks = max(days.sparkSession.sparkContext.defaultParallelism, total // MAX_DAYS_IN_ONE_TASK)
-    verdicts = _detect_together(days.where(~is_large).repartition(tasks, "upload_id"), settings)
-    return verdicts.unionByName(_detect_apart(days.where(is_large), large, settings)) if large else verdicts
-
-
-def _detect_apart(days: DataFrame, upload_ids: Sequence[int], settings: Settings) -> DataFrame:
-    spark = days.sparkSession
-    clustered, folder = materialize(days.orderBy("upload_id", *USER_DAY)), scratch_folder(spark)
-
-    def detect_one(upload_id: int) -> None:
-        with scratch_scope():
-            scored = detect_records(clustered.where(F.col("upload_id") == upload_id), USER_DAY, settings).scored
-            scored.select(*_IDENTITY, *VERDICT_COLUMNS).write.parquet(f"{folder}/upload{upload_id}")
-
-    run_together(spark, *[partial(detect_one, upload_id) for upload_id in upload_ids])
-    return spark.read.option("recursiveFileLookup", True).parquet(folder)
-
-
-def _detect_together(days: DataFrame, settings: Settings) -> DataFrame:
-    tree_count, sample_size, seed = settings.forest.trees, settings.forest.sample_size, settings.forest.seed
-    cutoffs = {"threshold": threshold_quantile(settings.contamination), "medium_cutoff": exact_share(MEDIUM_QUANTILE)}
-
-    def fit_and_score(upload: pa.Table) -> pa.Table:
-        upload = upload.sort_by([(name, "ascending") for name in USER_DAY])
-        training, indicator = upload["is_training"].to_numpy(), upload["indicator"].to_numpy()
-        numbers = upload["numbers"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(upload), -1)
-        indicators = indicator[:, None] == np.unique(indicator[training])
-        vectors = np.hstack([trees.fill_and_scale(numbers, training), indicators])
-
-        drawn = min(sample_size, int(training.sum()))
-        isolation = np.full(len(upload), 0.5)
-        if drawn > 1:
-            nodes = trees.grow(vectors[training], range(tree_count), drawn, np.random.default_rng(seed))
-            isolation = 2 ** (-trees.mean_path_lengths(nodes, vectors, [tree_count])[:, 0] / trees.average_path(drawn))
-        scores = isolation - trees.quantile(isolation[training], cutoffs["threshold"])
-        found = {name: np.full(len(upload), trees.quantile(scores, share)) for name, share in cutoffs.items()}
-        return pa.table({name: upload[name] for name in _IDENTITY} | {"anomaly_score": scores} | found)
+    """Give every stored user-day a verdict that depends only on the days with the same ``upload_id``.
 
-    schema = days.select(*_IDENTITY).schema.toDDL() + ", anomaly_score double, threshold double, medium_cutoff double"
-    scored = features_per_upload(days, settings.use_labels).groupBy("upload_id").applyInArrow(fit_and_score, schema)
-    return judge(scored, F.col("threshold"), F.col("medium_cutoff")).select(*_IDENTITY, *VERDICT_COLUMNS)
+    ``days_per_block`` bounds what a task holds at once, and has no effect on the verdicts.
+    """
+    features = materialize(features_per_upload(days, settings.use_labels))
+    scores = materialize(_isolation_scores(features, settings.forest, days_per_block))
+    discard(features)
+
+    high = threshold_quantile(settings.contamination)
+    wanted = {
+        "offset": ("IF(is_training, isolation, NULL)", high),
+        "threshold": ("isolation", high),
+        "medium_cutoff": ("isolation", MEDIUM_QUANTILE),
+    }
+    offset = interpolate("offset")
+    scored = look_up(scores, materialize(quantiles_by_group(scores, "upload_id", wanted)), "upload_id")
+    scored = scored.withColumn("anomaly_score", F.col("isolation") - offset)
+    judged = judge(scored, interpolate("threshold", minus=offset), interpolate("medium_cutoff", minus=offset))
+    return judged.select(*_IDENTITY, *VERDICT_COLUMNS)
 
 
 def features_per_upload(days: DataFrame, use_labels: bool = True) -> DataFrame:
-    """Each day's unscaled ``numbers``, ``is_training`` and the number of its device's ``indicator``, per file.
+    """Each day's numeric features, ``is_training`` and the number of its device's ``indicator``, per file.
 
-    Every window is partitioned by file, so this is only for files of a checked size.
+    A file has one row for each user and day, so the calendar bounds the window of a user.
     """
-    upload, user = Window.partitionBy("upload_id"), Window.partitionBy("upload_id", "user_id")
     is_normal = F.col("anomaly_label").eqNullSafe(0) & F.lit(use_labels)
     totals = baseline_sums() | {"user_activity_days": F.count("*")}
-    days = days.withColumn("is_training", is_normal | ~F.max(is_normal).over(upload))
-    days = means_from_sums(days.withColumns({name: total.over(user) for name, total in totals.items()}))
-    days = add_deltas(add_volume_features(add_time_features(days)))
+    user = Window.partitionBy("upload_id", "user_id")
+    rows = means_from_sums(days.withColumns({name: total.over(user) for name, total in totals.items()}))
+    rows = add_deltas(add_volume_features(add_time_features(rows)))
+
+    def rank_of(device: Column) -> Column:
+        return F.nullif(F.array_position("devices", device), F.lit(0))
 
-    capped = F.when(F.col("device_rank") <= MAX_DEVICES, F.col("device_used")).otherwise(POOLED_DEVICE)
-    days = _rank_devices(_rank_devices(days, F.lit(True)).withColumn("device_used", capped), F.col("is_training"))
     # Devices unseen in training rank last, so they share the last indicator only if training filled it.
+    rank = F.coalesce(rank_of(F.col("device_used")), rank_of(F.lit(POOLED_DEVICE)))
+    parts = {"is_training": is_normal | ~F.col("has_normal"), "indicator": F.least(rank, F.lit(MAX_DEVICES))}
+    rows = look_up(rows, materialize(_describe_uploads(days, is_normal)), "upload_id")
+    return rows.select(*_IDENTITY, *NUMERIC_FEATURES, *aliased(parts), "n_days", "n_training")
+
+
+def _describe_uploads(days: DataFrame, is_normal: Column) -> DataFrame:
+    """Each file's numbers of days, and its kept ``devices`` with the pooled one, the most used in training first."""
+    uses = days.groupBy("upload_id", "device_used").agg(
+        F.count("*").alias("days"), F.count_if(is_normal).alias("normal")
+    )
+    most_used_first = Window.partitionBy("upload_id").orderBy(F.desc("days"), "device_used")
+    kept = (
+        uses.withColumn("rank", F.row_number().over(most_used_first))
+        .where((F.col("rank") <= MAX_DEVICES) & (F.col("device_used") != POOLED_DEVICE))
+        .select("upload_id", F.struct("days", "normal", "device_used").alias("kept"))
+    )
+    uploads = (
+        uses.unionByName(kept, allowMissingColumns=True)
+        .groupBy("upload_id")
+        .agg(F.sum("days").alias("days"), F.sum("normal").alias("normal"), F.collect_list("kept").alias("kept"))
+    )
+
+    has_normal = F.col("normal") > 0
+    n_training = F.when(has_normal, F.col("normal")).otherwise(F.col("days"))
+    of_kept = F.when(has_normal, F.col("kept.normal")).otherwise(F.col("kept.days"))
+    of_pooled = F.aggregate(of_kept, n_training, lambda rest, own: rest - own)
+    ranked = F.zip_with(
+        F.array_append(of_kept, of_pooled),
+        F.array_append("kept.device_used", POOLED_DEVICE),
+        lambda count, device: F.struct(-count, device.alias("device")),
+    )
+    described = {"has_normal": has_normal, "n_training": n_training, "devices": F.sort_array(ranked)["device"]}
+    return uploads.select("upload_id", F.col("days").alias("n_days"), *aliased(described))
+
+
+def _isolation_scores(features: DataFrame, forest: ForestSettings, days_per_block: int) -> DataFrame:
+    total, *counts = features.agg(F.count("*"), *map(F.count, NUMERIC_FEATURES)).first()
+    features = _fill_gaps(features, [name for name, count in zip(NUMERIC_FEATURES, counts) if count < total])
+
+    draws = Draws(USER_DAY, forest.seed)
+    pool_size = _SAMPLES_PER_POOL * max(forest.sample_size, ForestSettings.sample_size)
+    in_pool = F.col("is_training") & (draws.uniform("pool") < pool_size / F.col("n_training"))
+    blocks = F.ceil(F.col("n_days") / days_per_block)
+    own_block = F.pmod(draws.bits("block"), blocks)
     parts = {
         "numbers": F.array(*[F.col(name).cast("double") for name in NUMERIC_FEATURES]),
-        "indicator": F.least("device_rank", F.lit(MAX_DEVICES)),
+        "in_pool": in_pool,
+        "own_block": own_block,
+        "block": F.explode(F.when(in_pool, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own_block))),
     }
-    return days.select(*_IDENTITY, "is_training", *aliased(parts))
-
+    dealt = features.select(*_IDENTITY, "is_training", "indicator", *aliased(parts))
+    tasks = max(features.sparkSession.sparkContext.defaultParallelism, total // DAYS_PER_BLOCK)
+    schema = features.select(*_IDENTITY, "is_training").schema.toDDL() + ", isolation double"
+    by_block = dealt.repartition(tasks, "upload_id", "block").groupBy("upload_id", "block")
+    return by_block.applyInArrow(_block_scorer(forest), schema)
+
+
+def _fill_gaps(features: DataFrame, names: list[str]) -> DataFrame:
+    """A gap takes the median of its file's training days. Without one the feature is constant, and so is never cut."""
+    if not names:
+        return features
+    wanted = {f"median_{name}": (f"IF(is_training, {name}, NULL)", 0.5) for name in names}
+    medians = materialize(quantiles_by_group(features, "upload_id", wanted))
+    filled = {name: F.coalesce(name, interpolate(f"median_{name}"), F.lit(0.0)) for name in names}
+    return look_up(features, medians, "upload_id").withColumns(filled)
+
+
+def _block_scorer(forest: ForestSettings) -> Callable[[pa.Table], pa.Table]:
+    """Features stay unscaled: a cut is uniform between a node's extremes, so scaling would part the days alike."""
+    tree_count, sample_size, seed = forest.trees, forest.sample_size, forest.seed
+
+    def fit_and_score(block: pa.Table) -> pa.Table:
+        block = block.sort_by([(name, "ascending") for name in USER_DAY])
+        in_pool, indicator = block["in_pool"].to_numpy(), block["indicator"].to_numpy()
+        is_own = block["block"].to_numpy() == block["own_block"].to_numpy()
+        numbers = block["numbers"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+        vectors = np.hstack([numbers, indicator[:, None] == np.unique(indicator[in_pool])])
+        pool, own = vectors[in_pool], vectors[is_own]
+
+        drawn, isolation = min(sample_size, len(pool)), np.full(len(own), 0.5)
+        if drawn > 1:
+            nodes = trees.grow(pool, range(tree_count), drawn, np.random.default_rng(seed))
+            for start in range(0, len(own), _DAYS_PER_WALK):
+                paths = trees.mean_path_lengths(nodes, own[start : start + _DAYS_PER_WALK], [tree_count])[:, 0]
+                isolation[start : start + _DAYS_PER_WALK] = 2 ** (-paths / trees.average_path(drawn))
+        return block.select([*_IDENTITY, "is_training"]).filter(is_own).append_column("isolation", [isolation])
 
-def _rank_devices(days: DataFrame, counted: Column) -> DataFrame:
-    uses = F.count_if(counted).over(Window.partitionBy("upload_id", "device_used"))
-    by_use = Window.partitionBy("upload_id").orderBy(F.desc("device_days"), "device_used")
-    return days.withColumn("device_days", uses).withColumn("device_rank", F.dense_rank().over(by_use))
+    return fit_and_score

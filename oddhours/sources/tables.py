@@ -26,7 +26,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """The size of a table of flat columns as a join holds it in memory.
+    """The size of a table of flat columns and arrays as a join holds it in memory.
 
     Spark's own estimate goes by the size of compressed files, which can be a hundred times smaller. So
     every join either broadcasts a side that was measured here, or has the ``merge`` hint.
@@ -35,12 +35,15 @@ def measured_bytes(table: DataFrame) -> int:
     for name, data_type in table.dtypes:
         if data_type == "string":
             row_bytes += F.coalesce(F.octet_length(named(name)), F.lit(0))
+        elif data_type.startswith("array"):
+            text_bytes = F.octet_length(F.array_join(named(name), "")) if data_type == "array<string>" else 0
+            row_bytes += F.coalesce(16 + 16 * F.array_size(named(name)) + text_bytes, F.lit(0))
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def spread(scan: DataFrame, max_splits_per_core: float = 0.5) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Use all cores for heavy per-row work on a scan with few splits. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > max_splits_per_core * cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores / 2:
         return scan
     return scan.repartition(cores)

@@ -2,6 +2,9 @@
 
 import csv
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -62,6 +65,19 @@ def plan_of(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_jobs(spark) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of all Spark jobs that it ran, also while building its queries."""
+    context, group, started = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield started
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    started += context.statusTracker().getJobIdsForGroup(group)
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(f.name, [f.type.value_type] if pa.types.is_list(f.type) else f.type) for f in table.schema]
 

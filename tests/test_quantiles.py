@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from oddhours.functions.sums import stable_mean, stable_sum
-from oddhours.operators.quantiles import distributions, quantiles
+from oddhours.operators.quantiles import distributions, interpolate, quantiles, quantiles_by_group
 from oddhours.sources.tables import small_table
 
 PROBABILITIES = [0, 0.001, 0.25, 0.5, 0.75, 0.92, 0.999, 1]
@@ -64,3 +64,16 @@ def test_sums_do_not_depend_on_partitioning(spark):
     table = spark.createDataFrame(pa.table({"x": values}))
     found = {table.repartition(parts).agg(stable_sum("x"), stable_mean("x")).first() for parts in (1, 3, 16)}
     assert found == {(math.fsum(values), math.fsum(values) / len(values))}
+
+
+def test_quantiles_by_group_are_exact_for_groups_of_any_size(spark):
+    draw = np.random.default_rng(0)
+    groups = [draw.normal(size=30_000), draw.integers(3, size=999) * 1.0, 0.5 + draw.random(500) * 1e-9]
+    groups += [np.array([7.0]), np.array([-1e300, 0.0, 1e300]), np.full(5, np.nan)]
+    values = pa.array(np.concatenate(groups), from_pandas=True)
+    table = spark.createDataFrame(pa.table({"id": np.repeat(range(len(groups)), list(map(len, groups))), "x": values}))
+    wanted = {f"q{place}": ("x", probability) for place, probability in enumerate(PROBABILITIES)}
+    found = quantiles_by_group(table, "id", wanted).select("id", *map(interpolate, wanted)).collect()
+    assert len(found) == len(groups) - 1
+    for group, *values in found:
+        assert values == pytest.approx(np.quantile(groups[group], PROBABILITIES), rel=1e-12)
