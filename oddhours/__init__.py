@@ -1,6 +1,6 @@
 """Find unusual behaviour in user activity logs, on Spark."""
 
-from oddhours.errors import NoUsableRowsError
+from oddhours.errors import NoUsableRowsError, UnreadableFileError
 from oddhours.operators.forest import ForestSettings
 from oddhours.operators.normalize import LogFormat, normalize
 from oddhours.plans.detection import Detection, Settings, detect
@@ -19,6 +19,7 @@ __all__ = [
     "NoUsableRowsError",
     "Reports",
     "Settings",
+    "UnreadableFileError",
     "build_session",
     "detect",
     "normalize",

@@ -5,7 +5,7 @@ import sys
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from oddhours.functions.draws import DEFAULT_SEED
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, FileNotFoundError, AnalysisException) as problem:
+    except (ValueError, FileNotFoundError, AnalysisException, StreamingQueryException) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     print(f"Results are in {args.output}")
@@ -61,7 +61,7 @@ def _detect(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Roll an event log up to one record per user and day."""
-    publish(ingest.roll_up_log(_log(spark, args), _format(args)), f"{args.output}/user_days")
+    ingest.publish_user_days(_log(spark, args), args.output, _format(args))
 
 
 def _detect_log(spark: SparkSession, args: Namespace) -> None:
@@ -91,9 +91,9 @@ def _review(spark: SparkSession, args: Namespace) -> None:
 
 def _detect_uploads(spark: SparkSession, args: Namespace) -> None:
     """Run a separate detection for each CSV file of a folder, whatever its header."""
-    settings = _settings(args)
-    days = ingest.ingest_uploads(read_upload_folder(spark, args.input), args.output)
-    publish(per_upload.detect_each_upload(days, settings), f"{args.output}/scored_records")
+    settings, uploads = _settings(args), read_upload_folder(spark, args.input)
+    verdicts = per_upload.detect_each_upload(ingest.ingest_uploads(uploads, args.output), settings)
+    publish(ingest.with_file_names(verdicts, uploads), f"{args.output}/scored_records")
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -142,22 +142,22 @@ def _parser() -> ArgumentParser:
         return added
 
     command("demo", _demo, _fit_options).add_argument("--rows", type=int, default=SAMPLE_ROWS)
-    command("detect", _detect, _table_options, _key_option, _fit_options)
-    command("ingest", _ingest, _table_options)
-    command("detect-log", _detect_log, _table_options, _fit_options)
+    command("detect", _detect, _log_options, _key_option, _fit_options)
+    command("ingest", _ingest, _log_options)
+    command("detect-log", _detect_log, _log_options, _fit_options)
     command("detect-uploads", _detect_uploads, _input_option, _fit_options)
 
-    ranking = command("rank-users", _rank_users, _table_options, _key_option, _fit_options)
+    ranking = command("rank-users", _rank_users, _log_options, _key_option, _fit_options)
     ranking.add_argument("--rollup", action=BooleanOptionalAction, default=True, help="the input is raw events")
     ranking.add_argument("--top", type=int, default=SUSPECT_COUNT, help="the length of the list")
 
-    review = command("review", _review, _table_options, _fit_options)
+    review = command("review", _review, _log_options, _fit_options)
     review.add_argument("--tiers", nargs="+", choices=RISK_LEVELS, default=RISK_LEVELS)
     review.add_argument("--flagged-only", action=BooleanOptionalAction, default=True)
     review.add_argument("--high-only", action="store_true", help="keep only the High users of the list")
 
-    command("train", _train, _table_options, _key_option, _fit_options)
-    command("score", _score, _table_options, _model_option)
+    command("train", _train, _log_options, _key_option, _fit_options)
+    command("score", _score, _log_options, _model_option)
     command("watch-activity", _watch_activity, _log_options, _schema_option, _stream_options, _model_option)
     command("watch-log", _watch_log, _log_options, _schema_option, _stream_options)
     command("watch-uploads", _watch_uploads, _input_option, _stream_options)
@@ -177,11 +177,6 @@ def _log_options(job: ArgumentParser) -> None:
     job.add_argument("--mail-log", action="store_true", help="count events as emails and attachments as files")
 
 
-def _table_options(job: ArgumentParser) -> None:
-    _log_options(job)
-    job.add_argument("--single-line", action="store_true", help="no CSV cell has a line break, so files can be split")
-
-
 def _key_option(job: ArgumentParser) -> None:
     job.add_argument("--key", nargs="+", default=[], help="columns that tell records apart, by canonical name")
 
@@ -217,13 +212,13 @@ def _format(args: Namespace) -> LogFormat:
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     """Records are read several times, so CSV is parsed once and stored."""
     if args.format == "csv":
-        return materialize(read_csv(spark, args.input, types={}, multiline=not args.single_line))
+        return materialize(read_csv(spark, args.input, types={}))
     return spark.read.format(args.format).load(args.input)
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "csv":
-        return ingest.read_log(spark, args.input, multiline=not args.single_line)
+        return ingest.read_log(spark, args.input)
     return spark.read.format(args.format).load(args.input)
 
 

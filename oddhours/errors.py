@@ -3,3 +3,7 @@
 
 class NoUsableRowsError(ValueError):
     """The input holds nothing that the job could work on."""
+
+
+class UnreadableFileError(ValueError):
+    """A file cannot be read without losing or misplacing some of its rows."""

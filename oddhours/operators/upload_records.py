@@ -14,7 +14,7 @@ from oddhours.schema import ALIASES, CANONICAL_COLUMNS, MEASURES
 from oddhours.sources.uploads import split_cells, split_files, split_rows
 
 ACCEPTED = "ok"
-_NO_USABLE_ROWS = "no_usable_rows"
+UNREADABLE, EMPTY, NO_KEY_COLUMNS, NO_USABLE_ROWS = "unreadable", "empty", "no_key_columns", "no_usable_rows"
 _LOCATED = (*CANONICAL_COLUMNS, "attachments", "activity")
 
 
@@ -60,7 +60,7 @@ def check_uploads(uploads: DataFrame, require_keys: bool = False) -> DataFrame:
     )
     return counts.select(
         "upload_id",
-        F.coalesce("refusal", F.when(F.col("usable_rows") == 0, _NO_USABLE_ROWS), F.lit(ACCEPTED)).alias("status"),
+        F.coalesce("refusal", F.when(F.col("usable_rows") == 0, NO_USABLE_ROWS), F.lit(ACCEPTED)).alias("status"),
         "data_rows",
         (F.col("data_rows") - F.col("dated_rows")).alias("undated_rows"),
         (F.col("dated_rows") - F.col("usable_rows")).alias("userless_rows"),
@@ -71,13 +71,13 @@ def check_uploads(uploads: DataFrame, require_keys: bool = False) -> DataFrame:
 def add_refusal_reason(refused: DataFrame, require_keys: bool = False) -> DataFrame:
     """Say why, as ``reason``, for files that are known to have given no events. Their rows need not be parsed."""
     files = _locate_columns(refused.select("csv_text", F.struct("*").alias("upload")))
-    return files.select("upload.*", _refusal(require_keys).otherwise(_NO_USABLE_ROWS).alias("reason"))
+    return files.select("upload.*", _refusal(require_keys).otherwise(NO_USABLE_ROWS).alias("reason"))
 
 
 def _refusal(require_keys: bool) -> Column:
     """What is wrong with a file as a whole, if anything."""
-    refusal = F.when(~F.col("readable"), "unreadable").when(F.col("header").isNull(), "empty")
-    return refusal.when(~_has_keys(), "no_key_columns") if require_keys else refusal
+    refusal = F.when(~F.col("readable"), UNREADABLE).when(F.col("header").isNull(), EMPTY)
+    return refusal.when(~_has_keys(), NO_KEY_COLUMNS) if require_keys else refusal
 
 
 def _locate_columns(uploads: DataFrame) -> DataFrame:

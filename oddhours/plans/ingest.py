@@ -2,13 +2,15 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from oddhours.errors import NoUsableRowsError, UnreadableFileError
 from oddhours.operators.events import clean_events, require_rows, standardize_log
 from oddhours.operators.joins import look_up
-from oddhours.operators.normalize import LogFormat, keep_useful_columns
+from oddhours.operators.normalize import LogFormat, keep_useful_columns, source_columns
 from oddhours.operators.rollup import (
     merge_user_days,
     partial_user_days,
@@ -16,37 +18,76 @@ from oddhours.operators.rollup import (
     round_hours,
     user_days,
 )
-from oddhours.operators.upload_records import ACCEPTED, add_refusal_reason, check_uploads, upload_events
-from oddhours.schema import USER_DAY
+from oddhours.operators.upload_records import (
+    ACCEPTED,
+    EMPTY,
+    NO_KEY_COLUMNS,
+    NO_USABLE_ROWS,
+    UNREADABLE,
+    add_refusal_reason,
+    check_uploads,
+    upload_events,
+)
+from oddhours.schema import CANONICAL_COLUMNS, USER_DAY
+from oddhours.session import run_together
 from oddhours.sources.commits import publish, read_published
-from oddhours.sources.csv_files import read_csv_text
-from oddhours.sources.uploads import spread_files
+from oddhours.sources.csv_files import literal_path, read_csv_text
+from oddhours.sources.tables import small_table
+from oddhours.sources.uploads import oversized_files
 
 logger = logging.getLogger(__name__)
 
 MAIL_LOG = LogFormat(count_fallbacks=True)
 
+_INTAKE = {
+    "data_rows": "count(*)",
+    "undated_rows": "count_if(activity_date IS NULL)",
+    "userless_rows": "count_if(activity_date IS NOT NULL AND user_id IS NULL)",
+}
+
 
-def read_log(
-    spark: SparkSession, path: str, log_format: LogFormat = LogFormat(), *, multiline: bool = True
-) -> DataFrame:
+def read_log(spark: SparkSession, path: str, log_format: LogFormat = LogFormat()) -> DataFrame:
     """Read the useful columns of a log kept as headered CSV files."""
-    return keep_useful_columns(read_csv_text(spark, path, multiline=multiline), also=log_format.line_order)
+    return keep_useful_columns(read_csv_text(spark, path), also=log_format.line_order)
 
 
-def roll_up_log(log: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
-    """The user-days of a raw event log. It is an error if no event has both a user and a valid time."""
+def roll_up_log(log: DataFrame, log_format: LogFormat = LogFormat(), intake: Observation | None = None) -> DataFrame:
+    """The user-days of a raw event log. It is an error if no event has both a user and a valid time.
+
+    When they are first computed, ``intake`` receives the numbers of rows that were read and left out.
+    """
     events = standardize_log(log, log_format)
     require_rows(events.dropna(subset=list(USER_DAY)), "The log has no row with a user and a valid time.")
-    return user_days(clean_events(events))
+    events = clean_events(events).select(*CANONICAL_COLUMNS)
+    if intake is not None:
+        events = events.observe(intake, *(F.expr(count).alias(name) for name, count in _INTAKE.items()))
+    return user_days(events)
+
+
+def report_intake(spark: SparkSession, intake: Observation) -> DataFrame:
+    """The counts of a finished :func:`roll_up_log` as one row, with a warning if any rows were left out."""
+    rows, undated, userless = counts = [intake.get[name] for name in _INTAKE]
+    if undated or userless:
+        logger.warning(
+            "Of %d log rows, %d have no time in a known format and %d have no user. They were left out.",
+            rows,
+            undated,
+            userless,
+        )
+    return small_table(spark, [counts], ", ".join(f"{name} bigint" for name in _INTAKE))
+
+
+def publish_user_days(log: DataFrame, output: str, log_format: LogFormat = LogFormat()) -> DataFrame:
+    """Publish a log's user-days as ``<output>/user_days`` and its row counts as ``<output>/intake``."""
+    intake = Observation()
+    publish(roll_up_log(log, log_format, intake), f"{output}/user_days")
+    publish(report_intake(log.sparkSession, intake), f"{output}/intake")
+    return read_published(log.sparkSession, f"{output}/user_days")
 
 
-def ingest_log(
-    spark: SparkSession, path: str, output: str, log_format: LogFormat = LogFormat(), *, multiline: bool = True
-) -> DataFrame:
-    """Roll a CSV log up, publish it as ``<output>/user_days`` and return the stored table."""
-    publish(roll_up_log(read_log(spark, path, log_format, multiline=multiline), log_format), f"{output}/user_days")
-    return read_published(spark, f"{output}/user_days")
+def ingest_log(spark: SparkSession, path: str, output: str, log_format: LogFormat = LogFormat()) -> DataFrame:
+    """Run :func:`publish_user_days` on CSV files."""
+    return publish_user_days(read_log(spark, path, log_format), output, log_format)
 
 
 def merge_feeds(feeds: Sequence[tuple[DataFrame, LogFormat]]) -> DataFrame:
@@ -63,7 +104,9 @@ def merge_deliveries(log: DataFrame, delivery: Column, log_format: LogFormat = L
 
 def validate_uploads(uploads: DataFrame, output: str) -> DataFrame:
     """Publish every file's verdict as ``<output>/checks``, and the refused files as ``<output>/quarantine``."""
-    publish(check_uploads(spread_files(uploads)), f"{output}/checks")
+    if oversized := oversized_files(uploads):
+        raise ValueError(f"{min(oversized.values())} is not held as text, so only ingesting it can check it.")
+    publish(check_uploads(uploads), f"{output}/checks")
     checks = read_published(uploads.sparkSession, f"{output}/checks")
     reasons = checks.where(F.col("status") != ACCEPTED).select("upload_id", F.col("status").alias("reason"))
     _quarantine(look_up(uploads, reasons, "upload_id").where(F.col("reason").isNotNull()), output)
@@ -72,16 +115,57 @@ def validate_uploads(uploads: DataFrame, output: str) -> DataFrame:
 
 def ingest_uploads(uploads: DataFrame, output: str) -> DataFrame:
     """Roll each file up alone into ``<output>/user_days``; those that give nothing go to ``<output>/quarantine``."""
-    publish(round_hours(partial_user_days_per_file(upload_events(spread_files(uploads)))), f"{output}/user_days")
+    rollup = UploadRollup(uploads)
+    publish(round_hours(rollup.partial_days), f"{output}/user_days")
     days = read_published(uploads.sparkSession, f"{output}/user_days")
-    _quarantine(unused_uploads(uploads, days), output)
+    _quarantine(rollup.unused(days), output)
     return days
 
 
-def unused_uploads(uploads: DataFrame, days: DataFrame, require_keys: bool = False) -> DataFrame:
-    """The files that gave none of the stored ``days``, each with its ``reason``."""
-    unused = look_up(uploads, days.select("upload_id").distinct(), "upload_id", "left_anti")
-    return add_refusal_reason(unused, require_keys)
+def with_file_names(table: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Put each upload's ``file_name`` beside its ``upload_id``."""
+    named = look_up(table, uploads.select("upload_id", "file_name"), "upload_id")
+    return named.select("upload_id", "file_name", *table.drop("upload_id").columns)
+
+
+class UploadRollup:
+    """The ``partial_days`` of each uploaded file.
+
+    Files that are held as text share one scan. One that is too large for that is read in splits, as any log is,
+    and gives the same user-days. With ``require_keys``, a file without a user or date column gives none.
+    """
+
+    def __init__(self, uploads: DataFrame, require_keys: bool = False):
+        self._uploads, self._require_keys = uploads, require_keys
+        self._refusals: list[tuple[int, str]] = []
+        self.partial_days = partial_user_days_per_file(upload_events(uploads, require_keys))
+        oversized = [partial(self._read_in_splits, *file) for file in oversized_files(uploads).items()]
+        for days in run_together(uploads.sparkSession, *oversized):
+            if days is not None:
+                self.partial_days = self.partial_days.unionByName(days)
+
+    def unused(self, days: DataFrame) -> DataFrame:
+        """The files that gave none of the stored ``days``, each with its ``reason``."""
+        unused = look_up(self._uploads, days.select("upload_id").distinct(), "upload_id", "left_anti")
+        unused = add_refusal_reason(unused, self._require_keys)
+        if not self._refusals:
+            return unused
+        refusals = small_table(days.sparkSession, self._refusals, "upload_id bigint, refusal string")
+        reason = F.coalesce("refusal", "reason")
+        return look_up(unused, refusals, "upload_id").withColumn("reason", reason).drop("refusal")
+
+    def _read_in_splits(self, upload_id: int, path: str) -> DataFrame | None:
+        try:
+            log = read_log(self._uploads.sparkSession, literal_path(path))
+        except (UnreadableFileError, NoUsableRowsError) as problem:
+            self._refusals.append((upload_id, UNREADABLE if isinstance(problem, UnreadableFileError) else EMPTY))
+            return None
+        if self._require_keys and not set(USER_DAY) <= set(source_columns(log.columns)):
+            self._refusals.append((upload_id, NO_KEY_COLUMNS))
+            return None
+        self._refusals.append((upload_id, NO_USABLE_ROWS))
+        days = partial_user_days(clean_events(standardize_log(log)))
+        return days.withColumn("upload_id", F.lit(upload_id).cast("bigint"))
 
 
 def _quarantine(refused: DataFrame, output: str) -> None:

@@ -11,22 +11,22 @@ from oddhours.queries.inputs import all_feeds, output_folder
 from oddhours.schema import CANONICAL_COLUMNS, USER_DAY
 from oddhours.sources.commits import publish, read_published
 from oddhours.sources.tables import read_table
-from oddhours.sources.uploads import spread_files, useful_cells
+from oddhours.sources.uploads import useful_cells
 
 
 def scan_log_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every uploaded file that detection can use, whatever the file's header."""
-    return useful_cells(spread_files(read_table(spark, data_dir, "csv_uploads")))
+    return useful_cells(read_table(spark, data_dir, "csv_uploads"))
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column of each uploaded file supplies each canonical column."""
-    return upload_records.column_sources(spread_files(read_table(spark, data_dir, "csv_uploads")))
+    return upload_records.column_sources(read_table(spark, data_dir, "csv_uploads"))
 
 
 def normalize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all uploaded files as one table in the canonical schema."""
-    return upload_records.upload_records(spread_files(read_table(spark, data_dir, "csv_uploads")))
+    return upload_records.upload_records(read_table(spark, data_dir, "csv_uploads"))
 
 
 def validate_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

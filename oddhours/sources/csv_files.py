@@ -1,52 +1,87 @@
-"""Headered CSV files, read and written with standard quoting."""
+"""Headered CSV files, read and written with standard quoting.
 
+Before files are parsed, all cores look through their lines. That shows which files can be split, because each of
+their lines is a whole record, and it finds the files that Spark's reader would misread without a word: one with another
+header, and one in which a quote is never closed, so that all later rows would vanish into one cell.
+"""
+
+import csv
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from oddhours.errors import NoUsableRowsError
+from oddhours.errors import NoUsableRowsError, UnreadableFileError
 from oddhours.functions.cells import finite, named, parse_integer, parse_number, parse_time, unless_missing
+from oddhours.schema import ALIASES, USER_DAY
 
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Possessive quantifiers keep matching linear and off the stack, however long a cell or file is.
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+CELL = rf'(?:"{INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+RECORD = rf"{CELL}(?:,{CELL})*+"
+
 # The types that can be inferred, narrowest first, with the reader of each.
 _PARSERS = {"bigint": parse_integer, "double": parse_number, "timestamp_ntz": parse_time}
+_FILE = "_metadata.file_path"
+_MAX_HEADER_LINES = 100
 
 
-def read_csv_text(spark: SparkSession, path: str | Sequence[str], *, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read CSV files that share a header, with every column as text.
 
-    A path that cannot be read is an error, and so is a file with another header, whose columns would
-    otherwise be matched by position. With ``multiline`` a quoted cell may hold line breaks, but each
-    file is read by one task; turn it off to split very large files that have no such cells.
+    A path that cannot be read is an error, and so is a file with another header or one that ends inside a quoted
+    cell. A file is read by many tasks unless its cells hold line breaks. A blank column name becomes ``_c`` and its
+    position. Of names that differ only in case, the canonical spelling or else the last is kept, and the others get
+    their position appended.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    table = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(paths)
-    if not table.columns:
+    lines = spark.read.text(paths).select(F.col(_FILE).alias("file"), "_metadata.file_block_start", "value")
+    lines = lines.where(F.trim("value") != "")
+    opening = F.first(F.when(F.col("file_block_start") == 0, F.xxhash64("value")), ignorenulls=True)
+    has_breaks = F.bool_or(_ends_inside_quotes(F.col("value")))
+    files = sorted(lines.groupBy("file").agg(opening.alias("opening"), has_breaks.alias("has_breaks")).collect())
+    if not files:
         raise NoUsableRowsError(f"No CSV header was found in {path}.")
-    return table.toDF(*[name.strip(" ") for name in table.columns])
+    unsplittable = [row.file for row in files if row.has_breaks]
+    if unsplittable:
+        _require_closed_quotes(lines.where(F.col("file").isin(unsplittable)))
+    names = _distinct_names(_common_header(lines, list({row.opening: row.file for row in files}.values())))
+
+    def parse(**options) -> DataFrame:
+        by_position = StructType([StructField(f"cell_{place}", StringType()) for place in range(len(names))])
+        return spark.read.schema(by_position).options(**CSV_DIALECT, **options).csv(paths)
 
+    parts = [parse()]
+    if unsplittable:
+        whole = parse(multiLine=True, unescapedQuoteHandling="RAISE_ERROR")
+        parts = [parts[0].where(~F.col(_FILE).isin(unsplittable)), whole.where(F.col(_FILE).isin(unsplittable))]
+    if len(files) > 1 and not _names_user_and_date(names):
+        return _in_line_order(parts).toDF(*names)
+    return reduce(DataFrame.union, parts).toDF(*names)
 
-def read_csv(
-    spark: SparkSession,
-    path: str | Sequence[str],
-    types: Mapping[str, str] | None = None,
-    *,
-    multiline: bool = True,
-) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str | Sequence[str], types: Mapping[str, str] | None = None) -> DataFrame:
     """Read CSV files into a typed table with all their columns; missing-value tokens become null.
 
     ``types`` maps column names to Spark types and leaves the others as text. Without it, types are
     inferred from all rows in one extra pass.
     """
-    table = blank_missing(read_csv_text(spark, path, multiline=multiline))
+    table = blank_missing(read_csv_text(spark, path))
     if types is None:
         types = infer_types(table)
     return table.select(*[_from_text(named(name), types.get(name, "string")).alias(name) for name in table.columns])
 
 
+def literal_path(file: str) -> str:
+    """A file's path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[][\\{}*?]", r"\\\g<0>", file)
+
+
 def infer_types(text_table: DataFrame) -> dict[str, str]:
     """The narrowest type that fits every value, for each text column that has values."""
 
@@ -77,6 +112,66 @@ def blank_missing(table: DataFrame) -> DataFrame:
     return table.withColumns({name: unless_missing(named(name)) for name, kind in table.dtypes if kind == "string"})
 
 
+def _ends_inside_quotes(line: Column) -> Column:
+    return line.contains('"') & ~line.rlike(rf"\A{RECORD}\z")
+
+
+def _require_closed_quotes(lines: DataFrame) -> None:
+    """Refuse files that end inside a quoted cell.
+
+    A line with a quote either ends the same way however it starts, or it keeps or flips the state that it starts in.
+    So a file's last state follows from its last line of the first kind and the number of flips after it.
+    """
+    effects = lines.where(F.col("value").contains('"')).select(
+        "file",
+        F.struct("file_block_start", F.monotonically_increasing_id()).alias("place"),
+        _ends_inside_quotes(F.col("value")).alias("opens"),
+        _ends_inside_quotes(F.concat(F.lit('"'), "value")).alias("stays_open"),
+    )
+    settled_at = F.max(F.when(F.col("opens") == F.col("stays_open"), F.col("place"))).over(Window.partitionBy("file"))
+    deciding = effects.withColumn("settled_at", settled_at).where("settled_at IS NULL OR place >= settled_at")
+    broken = deciding.groupBy("file").agg(F.count_if("opens").alias("flips")).where("flips % 2 = 1").collect()
+    if broken:
+        raise UnreadableFileError(f"{min(broken).file} ends inside a quoted cell.")
+
+
+def _common_header(lines: DataFrame, files: Sequence[str]) -> list[str]:
+    """The column names of some files, which must agree but for case, quoting and outer spaces."""
+
+    def header_of(file: str) -> list[str]:
+        opening = lines.where(F.col("file") == file).where("file_block_start = 0").take(_MAX_HEADER_LINES)
+        return [name.strip(" ") for name in next(csv.reader(f"{line.value}\n" for line in opening))]
+
+    header = header_of(files[0])
+    for file in files[1:]:
+        if [name.lower() for name in header_of(file)] != [name.lower() for name in header]:
+            raise UnreadableFileError(f"The header of {file} differs from that of {files[0]}.")
+    return header
+
+
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    keeper = {name.lower(): place for place, name in enumerate(header)}
+    keeper |= {name: place for place, name in enumerate(header) if name in ALIASES}
+    names = []
+    for place, name in enumerate(header):
+        name = name or f"_c{place}"
+        while keeper.setdefault(name.lower(), place) != place:
+            name = f"{name}_{place}"
+        names.append(name)
+    return names
+
+
+def _names_user_and_date(names: Sequence[str]) -> bool:
+    folded = {name.lower() for name in names}
+    return all(folded & {key, *ALIASES[key]} for key in USER_DAY)
+
+
+def _in_line_order(parts: Sequence[DataFrame]) -> DataFrame:
+    """Absent users and dates are invented from line numbers, which must not depend on how the files were split."""
+    place = F.struct(_FILE, "_metadata.file_block_start", F.monotonically_increasing_id())
+    return reduce(DataFrame.union, [part.withColumn("place", place) for part in parts]).orderBy("place").drop("place")
+
+
 def _from_text(cell: Column, data_type: str) -> Column:
     if data_type in ("double", "float"):
         return parse_number(cell).cast(data_type)

@@ -1,7 +1,8 @@
 """Uploaded CSV files, each with a header of its own, held as one ``csv_text`` per ``upload_id``.
 
 Spark's CSV reader needs one schema for all files, so these are split by column expressions instead,
-in the JVM. Text without any quote takes a faster path. Only the lines of large files are shuffled.
+in the JVM. Text without any quote takes a faster path. Lines are dealt out in blocks, so a large
+file is parsed by many tasks.
 """
 
 from collections.abc import Sequence
@@ -11,40 +12,44 @@ from pyspark.sql import functions as F
 
 from oddhours.functions.cells import fold_case, parse_number, unless_missing
 from oddhours.schema import NUMBER_COLUMNS, UNKNOWN_LOG_WIDTH, USEFUL_COLUMNS
-from oddhours.sources.tables import spread
+from oddhours.sources.csv_files import CELL, INSIDE_QUOTES, RECORD
 
-# A file above this size is parsed by many tasks, each taking blocks of its lines.
-LARGE_FILE_BYTES = 2**19
 _LINES_PER_BLOCK = 2000
+# A file above this size is not held as one string at all, and is known by its ``oversized_path``.
+MAX_TEXT_BYTES = 2**26
 
-# Possessive quantifiers keep matching linear and off the stack, however long a cell or file is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_CELL}(?:,{_CELL})*+"
 # After a quote that is never closed, all the rest of the file is one last, broken record.
-_NEXT_RECORD = rf"\G({_RECORD}|(?s:.++))(?:\r?\n|\z)"
-_OPENING_QUOTED = rf'\A"({_INSIDE_QUOTES})"'
+_NEXT_RECORD = rf"\G({RECORD}|(?s:.++))(?:\r?\n|\z)"
+_OPENING_QUOTED = rf'\A"({INSIDE_QUOTES})"'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of CSV files of any shapes as an uploads table. Each file must fit in one string."""
-    return as_uploads(spark.read.format("binaryFile").load(path))
+def read_upload_folder(spark: SparkSession, path: str, max_text_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
+    """A folder of CSV files of any shapes and sizes as an uploads table."""
+    return as_uploads(spark.read.format("binaryFile").load(path), max_text_bytes)
 
 
-def as_uploads(binary_files: DataFrame) -> DataFrame:
-    """The rows of Spark's ``binaryFile`` source as an uploads table. Bytes that are not UTF-8 are replaced."""
-    return binary_files.select(
+def as_uploads(binary_files: DataFrame, max_text_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
+    """The rows of Spark's ``binaryFile`` source as an uploads table. Bytes that are not UTF-8 are replaced.
+
+    A file of more than ``max_text_bytes`` is not read here. It has an ``oversized_path`` in place of a ``csv_text``.
+    """
+    described = [
         F.xxhash64("path").alias("upload_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-    )
+    ]
+    fits = F.col("length") <= max_text_bytes
+    held = binary_files.where(fits).select(*described, F.expr("make_valid_utf8(string(content)) AS csv_text"))
+    oversized = binary_files.where(~fits).select(*described, F.col("path").alias("oversized_path"))
+    return held.unionByName(oversized, allowMissingColumns=True)
 
 
-def spread_files(uploads: DataFrame) -> DataFrame:
-    """Deal out a modest table of files. Its rows are so few that a single row group, and task, may have them all."""
-    return spread(uploads, max_splits_per_core=1)
+def oversized_files(uploads: DataFrame) -> dict[int, str]:
+    """The paths of the files that are not held as text, by ``upload_id``."""
+    if "oversized_path" not in uploads.columns:
+        return {}
+    return dict(uploads.where(F.col("oversized_path").isNotNull()).select("upload_id", "oversized_path").collect())
 
 
 def split_cells(line: Column) -> Column:
@@ -55,12 +60,12 @@ def split_cells(line: Column) -> Column:
         after = F.regexp_replace(cell, _OPENING_QUOTED, "")
         return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
 
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({CELL}),"), 1)
     return F.when(line.contains('"'), F.transform(quoted_cells, unquote)).otherwise(F.split(line, ","))
 
 
 def split_files(uploads: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by ``is_large``, ``readable``, the ``header`` names and the data ``lines``.
+    """Replace ``csv_text`` by ``readable``, the ``header`` names and the data ``lines``.
 
     A file is unreadable if it ends inside a quoted cell. Such a file and an empty one have no header.
     """
@@ -70,9 +75,9 @@ def split_files(uploads: DataFrame) -> DataFrame:
     records = F.when(text.contains('"'), quoted_records).otherwise(F.split(text, r"\r?\n"))
     last_record = F.coalesce(F.try_element_at("_records", F.lit(-1)), F.lit(""))
     return (
-        uploads.withColumns({"_text": unmarked, "is_large": F.octet_length(raw) > LARGE_FILE_BYTES})
+        uploads.withColumn("_text", unmarked)
         .withColumn("_records", F.array_remove(records, ""))
-        .withColumn("readable", last_record.rlike(rf"\A{_RECORD}\z"))
+        .withColumn("readable", last_record.rlike(rf"\A{RECORD}\z"))
         .withColumn("_records", F.when(F.col("readable"), F.col("_records")))
         .withColumn("header", F.transform(split_cells(F.get("_records", 0)), lambda name: F.trim(name)))
         .withColumn("lines", F.slice("_records", 2, F.array_size("_records")))
@@ -87,9 +92,10 @@ def split_rows(files: DataFrame, keep: Sequence[str], keep_empty_files: bool = F
     """
     starts = F.sequence(F.lit(0), F.greatest(F.array_size("lines") - 1, F.lit(0)), F.lit(_LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start + 1, _LINES_PER_BLOCK))
-    small = files.where(~F.col("is_large")).select(*keep, F.lit(0).alias("_block"), "lines")
-    large = files.where(F.col("is_large")).select(*keep, F.posexplode(blocks).alias("_block", "lines"))
-    pieces = small.unionByName(large.repartition("upload_id", "_block"))
+    spark = files.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pieces = files.select(*keep, F.posexplode_outer(blocks).alias("_block", "lines"))
+    pieces = pieces.repartition(tasks, "upload_id", "_block")
 
     # A plain explode would make Spark split each file once more to see whether it has lines.
     rows = pieces.select(*keep, "_block", F.posexplode_outer("lines").alias("_place", "_line"))

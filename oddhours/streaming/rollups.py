@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from oddhours.operators.normalize import LogFormat, normalize
-from oddhours.operators.rollup import partial_user_days_per_file
-from oddhours.operators.upload_records import upload_events
 from oddhours.plans.incremental import BaselineStore, UserDayStore
-from oddhours.plans.ingest import unused_uploads
+from oddhours.plans.ingest import UploadRollup
 from oddhours.session import run_together
 from oddhours.sources.growing_tables import AppendTable
 from oddhours.sources.scratch import materialize
-from oddhours.sources.uploads import spread_files
 from oddhours.streaming.running import for_each_load
 
 
@@ -35,11 +32,12 @@ def merge_uploads(uploads: DataFrame, output: str, interval: str | None = None)
 
     def apply(batch: DataFrame, load: str) -> None:
         spark = batch.sparkSession
-        days = materialize(partial_user_days_per_file(upload_events(spread_files(batch), require_keys=True)))
+        rollup = UploadRollup(batch, require_keys=True)
+        days = materialize(rollup.partial_days)
         run_together(
             spark,
             lambda: UserDayStore(spark, output).add_user_days(days, load),
-            lambda: upload_quarantine(spark, output).write(unused_uploads(batch, days, require_keys=True), load),
+            lambda: upload_quarantine(spark, output).write(rollup.unused(days), load),
         )
 
     return for_each_load(uploads, apply, output, interval)

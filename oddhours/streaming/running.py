@@ -3,15 +3,18 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from oddhours.sources.csv_files import CSV_DIALECT, blank_missing
+from oddhours.errors import UnreadableFileError
+from oddhours.sources.csv_files import literal_path, read_csv
 from oddhours.sources.scratch import scratch_scope
 from oddhours.sources.uploads import as_uploads
 
 FILES_PER_BATCH = 1000
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_UNREAD_CSV = ["csv_path", "csv_schema"]
 
 
 def arriving_files(
@@ -21,11 +24,16 @@ def arriving_files(
     files_per_batch: int = FILES_PER_BATCH,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """The files that land in ``path``, oldest first. A CSV file whose header is not that of ``schema`` is an error."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The rows of the files that land in ``path``, oldest first.
+
+    CSV files must be checked as a whole before they are parsed. So their stream only names them, and
+    :func:`for_each_load` reads each batch; an unreadable file, or a header other than ``schema``, stops it.
+    """
     if file_format == "csv":
-        return blank_missing(reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path))
-    return reader.format(file_format).load(path)
+        columns = F.lit(schema if isinstance(schema, str) else schema.toDDL())
+        files = arriving_files(spark, path, _BINARY_FILE, files_per_batch, "binaryFile").where("length > 0")
+        return files.select("path", columns).toDF(*_UNREAD_CSV)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).format(file_format).load(path)
 
 
 def arriving_uploads(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -35,6 +43,8 @@ def arriving_uploads(spark: SparkSession, path: str, files_per_batch: int = FILE
 
 def append_to(stream: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table. The sink's own log makes every row appear exactly once."""
+    if stream.columns == _UNREAD_CSV:
+        raise ValueError("Arriving CSV files can only be read load by load.")
     return _start(stream.writeStream.format("parquet").option("path", path), f"{path}.progress", interval)
 
 
@@ -45,11 +55,24 @@ def for_each_load(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            apply(batch, f"batch-{batch_id:010d}")
+            rows = _read_named_files(batch) if batch.columns == _UNREAD_CSV else batch
+            if rows is not None:
+                apply(rows, f"batch-{batch_id:010d}")
 
     return _start(stream.writeStream.outputMode("update").foreachBatch(apply_batch), f"{output}/progress", interval)
 
 
+def _read_named_files(batch: DataFrame) -> DataFrame | None:
+    files = batch.collect()
+    if not files:
+        return None
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(files[0].csv_schema)}
+    rows = read_csv(batch.sparkSession, [literal_path(file.csv_path) for file in files], types)
+    if [name.lower() for name in rows.columns] != [name.lower() for name in types]:
+        raise UnreadableFileError(f"The header of {files[0].csv_path} is not {', '.join(types)}.")
+    return rows.toDF(*types)
+
+
 def _start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
     """Run a batch every ``interval``, such as ``1 minute``; without one, catch up and stop."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

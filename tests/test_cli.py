@@ -107,7 +107,7 @@ def test_detect_uploads_sets_bad_files_aside(run, tmp_path):
     (inbox / "good.csv").write_text("user,date,file_count\nann,2025-01-06,1\nbo,2025-01-06,90\n")
     (inbox / "cut.csv").write_text('user,date\n"ann')
     published = run("detect-uploads", str(inbox))
-    assert rows_of(published("scored_records"), "user_id") == [("ann",), ("bo",)]
+    assert rows_of(published("scored_records"), "file_name", "user_id") == [("good.csv", "ann"), ("good.csv", "bo")]
     assert rows_of(published("quarantine"), "file_name", "reason") == [("cut.csv", "unreadable")]
 
 
@@ -116,3 +116,19 @@ def test_bad_input_ends_with_a_message_and_no_output(spark, tmp_path, capsys):
     assert main(["detect", str(tmp_path / "nowhere.csv"), *output]) == 1
     assert main(["demo", "--contamination", "0.9", *output]) == 1
     assert capsys.readouterr().err.count("error: ") == 2 and not (tmp_path / "output").exists()
+
+
+@pytest.mark.parametrize("job", [["detect"], ["ingest"], ["watch-log", "--schema", "user string, date string"]])
+def test_an_unclosed_quote_ends_a_job_before_anything_is_published(spark, tmp_path, capsys, job):
+    (tmp_path / "inbox").mkdir()
+    # A made-up log with a stray quote.
+    (tmp_path / "inbox" / "cut.csv").write_text('user,date\nann,2025-01-06\n"bo,2025-01-06\ncy,2025-01-06\n')
+    assert main([*job, f"{tmp_path}/inbox", "--output", f"{tmp_path}/output"]) == 1
+    assert "cut.csv ends inside a quoted cell" in capsys.readouterr().err and not list(tmp_path.glob("**/_COMMITTED"))
+
+
+def test_a_rollup_says_how_many_rows_it_left_out(run, tmp_path, caplog):
+    (tmp_path / "log.csv").write_text("user,date\nann,2025-01-06\nbo,06.01.2025\n,06.01.2025\nNA,2025-01-06\n")
+    assert rows_of(run("ingest", f"{tmp_path}/log.csv")("intake")) == [(4, 2, 1)]
+    assert "2 have no time in a known format and 1 have no user" in caplog.text
+    assert rows_of(run("ingest", f"{tmp_path}/log.csv", "--time-format", "dd.MM.yyyy")("intake")) == [(4, 0, 2)]

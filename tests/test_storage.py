@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from oddhours import NoUsableRowsError, Reports, read_csv, read_published
+from oddhours import NoUsableRowsError, Reports, UnreadableFileError, normalize, read_csv, read_published
 from oddhours.operators.upload_records import check_uploads, upload_records
+from oddhours.plans.ingest import ingest_uploads
 from oddhours.queries import ingestion, reports
 from oddhours.queries.inputs import records
 from oddhours.sources.commits import CommitFolder, publish
+from oddhours.sources.csv_files import read_csv_text
 from oddhours.sources.growing_tables import AppendTable, UpsertTable
 from oddhours.sources.scratch import discard, materialize, scratch_scope
 from oddhours.sources.tables import read_table, small_table
@@ -44,11 +46,54 @@ def test_csv_types_are_inferred_past_missing_tokens(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_from_other_systems(spark, tmp_path, multiline):
-    folder = write_files(tmp_path, a='\ufeffuser, pc\r\nann,"a,""b"""\r\n\r\nbo\r\ncy,c\\,surplus\r\n')
-    table = read_csv(spark, folder, multiline=multiline)
-    assert rows_of(table, "user", "pc") == [("ann", 'a,"b"'), ("bo", None), ("cy", "c\\")]
+@pytest.mark.parametrize("line_break", ["", "\n"])
+def test_csv_from_other_systems(spark, tmp_path, line_break):
+    text = f'\ufeffuser, pc\r\nann,"a,{line_break}""b"""\r\n\r\nbo\r\ncy,c\\,surplus\r\n'
+    table = read_csv(spark, write_files(tmp_path, a=text))
+    assert rows_of(table, "user", "pc") == [("ann", f'a,{line_break}"b"'), ("bo", None), ("cy", "c\\")]
+
+
+@pytest.fixture
+def in_small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    return session
+
+
+def test_a_plain_file_is_split_and_one_with_line_breaks_beside_it_is_not(in_small_splits, tmp_path):
+    folder = write_files(tmp_path, plain="user,date\n" + "".join(f'"u,{row}",{row}\n' for row in range(1000)))
+    assert read_csv_text(in_small_splits, folder).select(F.spark_partition_id()).distinct().count() >= 3
+    write_files(tmp_path, **{"with 100% breaks": "user,date\n" + 'ann,"one\n""two""\n"\n' * 1000})
+    expected = [("ann", 'one\n"two"\n')] * 1000 + sorted((f"u,{row}", str(row)) for row in range(1000))
+    assert rows_of(read_csv_text(in_small_splits, folder)) == expected
+
+
+def test_invented_users_follow_the_lines_however_the_files_are_split(in_small_splits, tmp_path):
+    texts = {f"part{part}": "pc\n" + "".join(f"U{part}{row:03d}\n" for row in range(1000)) for part in range(2)}
+    log = normalize(read_csv_text(in_small_splits, write_files(tmp_path, **texts)))
+    assert log.where("user_id = device_used").count() == 2000
+
+
+@pytest.mark.parametrize("earlier", ["bo,usb\n", 'bo,"u\nsb"\n', 'bo,"\n"\n', 'bo,3.5" disk\n'])
+def test_an_unclosed_quote_is_an_error_that_names_the_file(in_small_splits, tmp_path, earlier):
+    broken = "user,pc\n" + earlier * 500 + 'ann,"vpn\n' + "cy,vpn\n" * 1000
+    with pytest.raises(UnreadableFileError, match="broken.csv ends inside a quoted cell"):
+        read_csv(in_small_splits, write_files(tmp_path, whole="user,pc\n" + earlier, broken=broken))
+
+
+@pytest.mark.parametrize(
+    "header, names",
+    [
+        (",user,date", ["_c0", "user", "date"]),
+        ("user,date,", ["user", "date", "_c2"]),
+        ("User,date,user", ["User_0", "date", "user"]),
+        ('user_id,"long\nname",USER_ID', ["user_id", "long\nname", "USER_ID_2"]),
+    ],
+)
+def test_blank_and_repeated_column_names_are_read_by_position(spark, tmp_path, header, names):
+    table = read_csv_text(spark, write_files(tmp_path, a=f"{header}\na,b,c\n"))
+    assert table.columns == names and rows_of(table) == [("a", "b", "c")]
 
 
 def test_unreadable_csv_is_an_error(spark, tmp_path):
@@ -59,7 +104,7 @@ def test_unreadable_csv_is_an_error(spark, tmp_path):
 
 
 def test_csv_files_with_different_headers_are_not_matched_by_position(spark, tmp_path):
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(UnreadableFileError, match="header of .*b.csv differs"):
         read_csv(spark, write_files(tmp_path, a="user,pc\nann,vpn\n", b="pc,user\nvpn,bo\n")).collect()
 
 
@@ -70,6 +115,24 @@ def test_a_folder_of_differently_shaped_files(spark, tmp_path):
     assert rows_of(upload_records(uploads), "user_id", "device_used") == [("ann", "vpn"), ("b\ufffdo", "usb")]
 
 
+def test_a_file_too_large_for_one_string_gives_the_same_days_and_refusals(spark, tmp_path):
+    texts = {
+        "plain": "User,Day,pc,file_count\nann,2025-01-06 08:00:00,vpn,2\nann,1/6/2025,usb,NA\n,2025-01-06,vpn,1\n",
+        "mail": 'user,date,file_count,attachments,note\nbo,2025-01-07,,3,"two\nlines"\n',
+        "unkeyed [1]": "pc,file_count\nvpn,1\nusb,2\n",
+        "cut": 'user,date\n"ann',
+        "undated": "user,date\nann,never\n",
+        "blank": "\n\n",
+    }
+    (tmp_path / "inbox").mkdir()
+    inbox, found = write_files(tmp_path / "inbox", **texts), []
+    for limit in (1, 1000):
+        days = ingest_uploads(read_upload_folder(spark, inbox, max_text_bytes=limit), f"{tmp_path}/{limit}")
+        quarantine = read_published(spark, f"{tmp_path}/{limit}/quarantine")
+        found.append((rows_of(days), rows_of(quarantine, "file_name", "reason")))
+    assert found[0] == found[1] and list(map(len, found[0])) == [4, 3]
+
+
 def test_very_long_cells_and_files_are_read_whole(spark):
     long_cell = 'line,""quoted""\n' * 100_000
     texts = [f'user,pc\nann,"{long_cell}"\n', "user,pc\n" + '"ann",vpn\n' * 100_000, f'user,pc\nann,"{long_cell}']
@@ -95,6 +158,7 @@ def test_the_export_runs_from_the_highest_score_down_across_files(spark, sample_
     order = [(-float(row["anomaly_score"]), int(row["record_id"])) for row in csv_rows(folder)]
     assert len(exported.inputFiles()) > 1 and order == sorted(order)
     assert len(order) == exported.count() == records(spark, sample_dir, "scored_history").count()
+    assert spark.read.csv(f"{tmp_path}/scored_records", header=True, multiLine=True, escape='"').count() == len(order)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -105,8 +169,14 @@ def test_a_rerun_replaces_a_result_unless_it_fails(spark, tmp_path, file_format)
     publish(spark.range(3), path, file_format)
     with pytest.raises(PySparkException):
         publish(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), path, file_format)
-    assert read_published(spark, path).count() == 3
+    plain_reader = spark.read.format(file_format).option("header", True)
+    assert read_published(spark, path).count() == plain_reader.load(path).count() == 3
+    publish(spark.range(5), path, file_format)
+    assert plain_reader.load(path).count() == 5
+
+    (tmp_path / "notes.txt").write_text("the caller's own")
     publish(spark.range(0), path, file_format)
+    assert {entry.name for entry in tmp_path.iterdir()} == {"commit=00000004", "_superseded", "notes.txt"}
     assert_same_table(read_published(spark, path), spark.range(0))
 
 
