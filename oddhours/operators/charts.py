@@ -14,9 +14,11 @@ SPIKE_QUANTILE = 0.90
 _HISTOGRAM_SCHEMA = "bin_no int, bin_low double, bin_high double, records bigint, threshold double"
 
 
-def score_histogram(scored: DataFrame, threshold: float | None, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def score_histogram(
+    scored: DataFrame, threshold: float | None, bins: int = HISTOGRAM_BINS, score_range: tuple | None = None
+) -> DataFrame:
     """Count scores in equal bins over their range, empty bins included. The last bin holds its upper edge."""
-    low, high = scored.agg(F.min("anomaly_score"), F.max("anomaly_score")).first()
+    low, high = score_range or scored.agg(F.min("anomaly_score"), F.max("anomaly_score")).first()
     if low is None:
         return small_table(scored.sparkSession, [], _HISTOGRAM_SCHEMA)
     if low == high:
@@ -36,10 +38,10 @@ def score_histogram(scored: DataFrame, threshold: float | None, bins: int = HIST
     )
 
 
-def scatter_sample(judged: DataFrame, draws: Draws, points: int = SCATTER_POINTS) -> DataFrame:
+def scatter_sample(judged: DataFrame, draws: Draws, points: int = SCATTER_POINTS, rows: int | None = None) -> DataFrame:
     """A uniform sample of records, for plotting the sign-in hour against file access."""
     point_class = F.when(F.col("predicted_anomaly") == 1, "Anomaly").otherwise("Normal").alias("point_class")
-    return sample_rows(judged.select(*draws.key, "login_hour", "file_access_count", point_class), points, draws)
+    return sample_rows(judged.select(*draws.key, "login_hour", "file_access_count", point_class), points, draws, rows)
 
 
 def daily_counts(judged: DataFrame) -> DataFrame:

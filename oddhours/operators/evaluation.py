@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddhours.functions.literals import constant_array, double
+from oddhours.functions.ranges import slice_of
 from oddhours.functions.sums import aliased, stable_mean
 from oddhours.operators.quantiles import quantiles
 from oddhours.operators.risk import MEDIUM_QUANTILE, judge, threshold_quantile
+from oddhours.sources.tables import small_table
 
 # The label and the flag of each outcome.
 OUTCOMES = {"true_positives": (1, 1), "false_positives": (0, 1), "false_negatives": (1, 0), "true_negatives": (0, 0)}
@@ -43,13 +45,35 @@ def metrics_from_counts() -> dict[str, Column]:
     return {"accuracy": accuracy} | _class_metrics(hits, false_alarms, misses)
 
 
+def totals(judged: DataFrame) -> DataFrame:
+    """One row with all that the simple reports need: counts of records, flags and outcomes, and the range of scores."""
+    return with_label(judged).agg(
+        F.count("*").alias("total_records"),
+        F.count("anomaly_label").alias("labelled_records"),
+        F.count_if(F.col("predicted_anomaly") == 1).alias("detected_anomalies"),
+        F.min("anomaly_score").alias("min_anomaly_score"),
+        F.max("anomaly_score").alias("max_anomaly_score"),
+        *aliased(outcome_counts()),
+    )
+
+
 def classification_metrics(judged: DataFrame) -> DataFrame:
     """One row with the four outcome counts and the metrics that follow from them."""
-    return with_label(judged).agg(*aliased(outcome_counts())).withColumns(metrics_from_counts())
+    return metrics_of(totals(judged))
+
+
+def metrics_of(counts: DataFrame) -> DataFrame:
+    """:func:`classification_metrics`, from the :func:`totals`."""
+    return counts.select(*OUTCOMES, *aliased(metrics_from_counts()))
 
 
 def classification_report(judged: DataFrame) -> DataFrame:
     """Five rows: both classes, accuracy, and the classes' plain and support-weighted means."""
+    return report_of(totals(judged))
+
+
+def report_of(counts: DataFrame) -> DataFrame:
+    """:func:`classification_report`, from the :func:`totals`."""
     hits, false_alarms, misses, passes = map(F.col, OUTCOMES)
     normal, anomaly = _class_metrics(passes, misses, false_alarms), _class_metrics(hits, false_alarms, misses)
     normals, anomalies = passes + false_alarms, hits + misses
@@ -68,7 +92,7 @@ def classification_report(judged: DataFrame) -> DataFrame:
         line("macro avg", macro, labelled),
         line("weighted avg", weighted, labelled),
     )
-    return with_label(judged).agg(*aliased(outcome_counts())).select(F.inline(lines))
+    return counts.select(F.inline(lines))
 
 
 def contamination_sweep(scored: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS) -> DataFrame:
@@ -79,16 +103,23 @@ def contamination_sweep(scored: DataFrame, percents: Sequence[int] = SWEEP_PERCE
         [{"contamination_percent": percent, "threshold": score} for percent, score in zip(percents, thresholds)],
         "array<struct<contamination_percent: int, threshold: double>>",
     )
-    trials = with_label(scored).select("anomaly_score", "anomaly_label", F.inline(settings))
+    # Scores between two neighbouring cut-offs fare alike under every setting, so one of them stands for all.
+    edges = sorted({*thresholds, medium_cutoff} - {None})
+    between = slice_of(F.col("anomaly_score"), constant_array(edges, "array<double>"), len(edges))
+    classes = with_label(scored).groupBy(between, "anomaly_label")
+    classes = classes.agg(F.min("anomaly_score").alias("anomaly_score"), F.count("*").alias("records"))
+    # A class without records makes every setting appear, even for an empty table.
+    classes = classes.unionByName(small_table(scored.sparkSession, [[0]], "records bigint"), allowMissingColumns=True)
+    trials = classes.coalesce(1).select("anomaly_score", "anomaly_label", "records", F.inline(settings))
+    conditions = {
+        "flagged": "predicted_anomaly = 1",
+        "high_records": "risk_level = 'High'",
+        "medium_records": "risk_level = 'Medium'",
+    } | {name: f"anomaly_label = {label} AND predicted_anomaly = {flag}" for name, (label, flag) in OUTCOMES.items()}
     counts = (
         judge(trials, F.col("threshold"), double(medium_cutoff))
         .groupBy("contamination_percent", "threshold")
-        .agg(
-            F.sum("predicted_anomaly").alias("flagged"),
-            F.count_if(F.col("risk_level") == "High").alias("high_records"),
-            F.count_if(F.col("risk_level") == "Medium").alias("medium_records"),
-            *aliased(outcome_counts()),
-        )
+        .agg(*(F.expr(f"sum(IF({condition}, records, 0)) AS {name}") for name, condition in conditions.items()))
     )
     return counts.withColumns(metrics_from_counts()).drop("accuracy", *OUTCOMES)
 

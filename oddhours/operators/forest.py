@@ -49,15 +49,21 @@ class Forest:
 
     @classmethod
     def fit(
-        cls, training: DataFrame, vector: Column, key: Sequence[str], settings: ForestSettings = ForestSettings()
+        cls,
+        training: DataFrame,
+        vector: Column,
+        key: Sequence[str],
+        settings: ForestSettings = ForestSettings(),
+        rows: int | None = None,
     ) -> "Forest":
         """Grow a forest on the ``vector`` of the training rows, which ``key`` must tell apart.
 
         A hash of the key deals the rows into groups of a few thousand at most, and all groups but the
         first few are left behind at the scan. Each remaining group grows some of the trees, and every tree
         draws its sample from its group. So samples are uniform, and the same whatever the order of rows.
+        Giving the number of ``rows`` saves counting them.
         """
-        rows = training.count()
+        rows = rows or training.count()
         if not rows:
             raise NoUsableRowsError("There are no rows to train on.")
         tree_count, seed, sample_size = settings.trees, settings.seed, min(settings.sample_size, rows)

@@ -49,12 +49,14 @@ def top_rows(table: DataFrame, order: Sequence[Column | str], limit: int, rank:
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast(rank_type))
 
 
-def sample_rows(table: DataFrame, size: int, draws: Draws) -> DataFrame:
+def sample_rows(table: DataFrame, size: int, draws: Draws, rows: int | None = None) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement.
 
     The rows with the smallest draws win. Those with a draw more than twelve standard deviations
     beyond the last winner's are left behind at the scan, so no task sends ``size`` rows of its own.
+    Giving the table's number of ``rows`` saves counting them.
     """
     draw = draws.uniform("sample")
     contenders = size + 12 * math.sqrt(size) + 144
-    return table.where(draw < contenders / max(table.count(), 1)).orderBy(draw, *map(named, draws.key)).limit(size)
+    share = contenders / max(rows or table.count(), 1)
+    return table.where(draw < share).orderBy(draw, *map(named, draws.key)).limit(size)

@@ -73,6 +73,7 @@ class Scaling:
     median: float
     mean: float
     scale: float
+    rows: int | None = None
 
     def apply(self) -> Column:
         """The feature, filled and scaled."""
@@ -102,7 +103,7 @@ def fit_scalings(training: DataFrame, columns: Sequence[str]) -> tuple[Scaling,
     for name, (_, rows, total, squares) in zip(found, sorted(moments)):
         deviation = math.sqrt(squares / rows - (total / rows) ** 2) * units[name]
         mean = medians[name] + total / rows * units[name]
-        scalings.append(Scaling(name, rows - found[name].count, medians[name], mean, deviation or 1.0))
+        scalings.append(Scaling(name, rows - found[name].count, medians[name], mean, deviation or 1.0, rows))
     return tuple(scalings)
 
 
@@ -166,13 +167,18 @@ class Preprocessor:
         )
         return cls(scalings, devices)
 
+    @property
+    def training_rows(self) -> int | None:
+        """How many rows it was fitted on, if that is known."""
+        return self.scalings[0].rows if self.scalings else None
+
     def vector(self, device: Column) -> Column:
         """The vector of a feature row with the given, capped device."""
         return F.concat(F.array(*[scaling.apply() for scaling in self.scalings]), self.devices.encode(device))
 
     def statistics(self, spark: SparkSession) -> DataFrame:
         """The fitted values of each numeric feature, as a table."""
-        rows = [asdict(scaling).values() for scaling in self.scalings]
+        rows = [(own.feature, own.filled_rows, own.median, own.mean, own.scale) for own in self.scalings]
         return small_table(spark, rows, "feature string, filled_rows bigint, median double, mean double, scale double")
 
     def to_dict(self) -> dict:

@@ -1,9 +1,10 @@
 """The detection itself: features, a forest fitted on normal behaviour, and a verdict for every record."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from oddhours.functions.cells import named
@@ -13,10 +14,10 @@ from oddhours.operators.normalize import LogFormat, normalize
 from oddhours.operators.ordering import with_content_key
 from oddhours.operators.quantiles import distributions
 from oddhours.operators.risk import DEFAULT_CONTAMINATION, MEDIUM_QUANTILE, Cutoffs, threshold_quantile
-from oddhours.plans.ingest import roll_up_log
+from oddhours.plans.ingest import report_intake, roll_up_log
 from oddhours.plans.model import FeatureTable, Model
 from oddhours.plans.reporting import Reports
-from oddhours.schema import ADDED_COLUMNS, USER_DAY, VERDICT_COLUMNS
+from oddhours.schema import ADDED_COLUMNS, CANONICAL_COLUMNS, USER_DAY, VERDICT_COLUMNS
 from oddhours.sources.scratch import discard, materialize
 
 GENERATED_KEY = "row_key"
@@ -49,11 +50,13 @@ class Detection:
             Devices are as they were logged, with the pooled name beside them as ``device_group``.
         model: What was learned, for scoring later records.
         reports: Top users, metrics, feature importance, chart data and summaries.
+        intake: After a rollup, one row with the log's numbers of rows, of undated ones and of those without a user.
     """
 
     scored: DataFrame
     model: Model
     reports: Reports
+    intake: DataFrame | None = None
 
     @property
     def records(self) -> DataFrame:
@@ -88,12 +91,17 @@ def detect(
         rollup: Score one record per user and day instead of each row as it stands.
         log_format: How to read what the column names do not say.
     """
-    if rollup:
-        return detect_user_days(roll_up_log(table, log_format), settings)
+    if not rollup:
+        return detect_records(*keyed_records(table, key, log_format), settings)
+    intake = Observation()
+    detection = detect_user_days(roll_up_log(table, log_format, intake), settings)
+    return replace(detection, intake=report_intake(table.sparkSession, intake))
+
+
+def keyed_records(table: DataFrame, key: Sequence[str], log_format: LogFormat) -> tuple[DataFrame, Sequence[str]]:
+    """The canonical records of any activity table, and their key. Without one a ``row_key`` is added."""
     records = normalize(table.drop(*ADDED_COLUMNS), log_format)
-    if not key:
-        records, key = with_content_key(records, GENERATED_KEY), [GENERATED_KEY]
-    return detect_records(records, key, settings)
+    return (records, key) if key else (with_content_key(records, GENERATED_KEY), [GENERATED_KEY])
 
 
 def detect_user_days(days: DataFrame, settings: Settings = Settings()) -> Detection:
@@ -107,20 +115,44 @@ def detect_user_days(days: DataFrame, settings: Settings = Settings()) -> Detect
 def detect_records(records: DataFrame, key: Sequence[str], settings: Settings = Settings()) -> Detection:
     """Detect on canonical records that are unique by ``key``. They are read three times."""
     features = FeatureTable.build(records, settings.use_labels)
-    model, scored = fit_and_score(features, key, settings)
+    model, scored, _ = fit_and_score(features, key, settings)
     discard(features.stored)
     return Detection(scored, model, Reports(scored, model.cutoffs, key, settings.forest.seed))
 
 
-def fit_and_score(features: FeatureTable, key: Sequence[str], settings: Settings) -> tuple[Model, DataFrame]:
+class Fit(NamedTuple):
+    """A model, the rows with their verdicts, and the scratch table that those are read from."""
+
+    model: Model
+    scored: DataFrame
+    stored: DataFrame
+
+
+def fit_and_score(features: FeatureTable, key: Sequence[str], settings: Settings) -> Fit:
     """Fit a model on the training rows, and give every row its verdict."""
+    model, stored = _fit(features, key, settings, features.stored.columns)
+    return Fit(model, model.judge(stored, F.col("_isolation")).drop("_isolation"), stored)
+
+
+def fit_model(records: DataFrame, key: Sequence[str], settings: Settings = Settings()) -> Model:
+    """The model of :func:`detect_records` alone. No further column is carried along, and only scores are stored."""
+    needed = [name for name in records.columns if name in (*key, *CANONICAL_COLUMNS)]
+    features = FeatureTable.build(records.select(*map(named, needed)), settings.use_labels)
+    model, scores = _fit(features, key, settings, [name for name in needed if name == "anomaly_label"])
+    discard(scores)
+    discard(features.stored)
+    return model
+
+
+def _fit(features: FeatureTable, key: Sequence[str], settings: Settings, keep: list[str]) -> tuple[Model, DataFrame]:
+    """Fit a model, and store the columns ``keep`` of every row beside its ``_isolation`` score."""
     vectorizer = features.fit_vectorizer()
-    forest = Forest.fit(features.training, vectorizer.vector, key, settings.forest)
+    training_rows = vectorizer.preprocessor.training_rows
+    forest = Forest.fit(features.training, vectorizer.vector, key, settings.forest, training_rows)
     isolation = forest.isolation_score(vectorizer.vector).alias("_isolation")
-    stored = materialize(add_derived_features(features.stored).select(*map(named, features.stored.columns), isolation))
+    stored = materialize(add_derived_features(features.stored).select(*map(named, keep), isolation))
     [(offset, cutoffs)] = calibrate(stored, ["_isolation"], features.is_training, settings.contamination)
-    model = Model(vectorizer, forest, offset, cutoffs)
-    return model, model.judge(stored, F.col("_isolation")).drop("_isolation")
+    return Model(vectorizer, forest, offset, cutoffs), stored
 
 
 def calibrate(

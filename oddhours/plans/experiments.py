@@ -15,11 +15,11 @@ from oddhours.operators.events import require_rows
 from oddhours.operators.forest import Forest, measure_vector
 from oddhours.operators.quantiles import distributions
 from oddhours.operators.risk import DEFAULT_CONTAMINATION, threshold_quantile
-from oddhours.plans.detection import Settings, calibrate, detect_records, fit_and_score
+from oddhours.plans.detection import Settings, calibrate, fit_and_score, fit_model
 from oddhours.plans.model import FeatureTable, Model
 from oddhours.schema import MEASURES
 from oddhours.session import run_together
-from oddhours.sources.scratch import materialize
+from oddhours.sources.scratch import discard, materialize
 from oddhours.sources.tables import spread
 
 
@@ -42,7 +42,7 @@ def hold_out_period(records: DataFrame, key: Sequence[str], split: str, settings
     """Learn everything from the records before the time ``split``, and score those from then on."""
     is_earlier = F.col("activity_date") < F.lit(split).cast("timestamp_ntz")
     earlier = require_rows(records.where(is_earlier), f"No record precedes {split}.")
-    model = detect_records(earlier, key, settings).model
+    model = fit_model(earlier, key, settings)
     scored = materialize(model.score(records.where(~is_earlier)))
     return Holdout(model, scored, classification_metrics(scored))
 
@@ -129,10 +129,13 @@ def refit_until_stable(
     if max_fits < 2:
         raise ValueError("Comparing flags takes at least two fits.")
     features = FeatureTable.build(records, use_labels=False)
-    _, scored = fit_and_score(features, key, settings)
+    _, scored, stored = fit_and_score(features, key, settings)
+    discard(features.stored)
     for fits in range(2, max_fits + 1):
         rows = scored.select(*map(named, features.stored.columns), F.col("predicted_anomaly").alias("previous_flag"))
-        _, scored = fit_and_score(replace(features, stored=rows, is_training="previous_flag = 0"), key, settings)
+        refit = fit_and_score(replace(features, stored=rows, is_training="previous_flag = 0"), key, settings)
+        discard(stored)
+        _, scored, stored = refit
         [agreement] = scored.agg(overlap(F.col("predicted_anomaly") == 1, F.col("previous_flag") == 1)).first()
         if agreement >= enough_overlap:
             break

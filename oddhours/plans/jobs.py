@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddhours.operators.normalize import LogFormat, normalize
 from oddhours.operators.users import SUSPECT_COUNT, rank_all_users, user_totals
-from oddhours.plans.detection import Detection, Settings, detect, detect_user_days
+from oddhours.plans.detection import Detection, Settings, detect, detect_user_days, fit_model, keyed_records
 from oddhours.plans.ingest import merge_feeds, read_log
 from oddhours.plans.model import Model
 from oddhours.plans.reporting import CHARTS, EXPORTS, as_one_file
@@ -47,13 +47,12 @@ def detect_csv(
     key: Sequence[str] = (),
     types: Mapping[str, str] | None = None,
     log_format: LogFormat = LogFormat(),
-    multiline: bool = True,
 ) -> Detection:
     """Run :func:`detect_activity` on headered CSV files, which are parsed only once.
 
     Columns outside the canonical schema pass through as text, unless ``types`` names their types.
     """
-    table = materialize(read_csv(spark, path, types or {}, multiline=multiline))
+    table = materialize(read_csv(spark, path, types or {}))
     detection = detect_activity(table, output, settings, key=key, log_format=log_format)
     discard(table)
     return detection
@@ -67,9 +66,13 @@ def detect_log(
     log_format: LogFormat = LogFormat(),
     reports: Sequence[str] = LOG_REPORTS,
 ) -> Detection:
-    """Roll a raw event log up, score its user-days and publish ``reports`` under ``output``."""
+    """Roll a raw event log up, score its user-days and publish ``reports`` and the ``intake`` under ``output``."""
     detection = detect(log, settings=settings, rollup=True, log_format=log_format)
-    detection.reports.publish(output, reports)
+    run_together(
+        log.sparkSession,
+        lambda: detection.reports.publish(output, reports),
+        lambda: publish(detection.intake, f"{output}/intake"),
+    )
     return detection
 
 
@@ -80,10 +83,9 @@ def detect_log_csv(
     settings: Settings = Settings(),
     *,
     log_format: LogFormat = LogFormat(),
-    multiline: bool = True,
 ) -> Detection:
     """Run :func:`detect_log` on the useful columns of CSV files."""
-    return detect_log(read_log(spark, path, log_format, multiline=multiline), output, settings, log_format=log_format)
+    return detect_log(read_log(spark, path, log_format), output, settings, log_format=log_format)
 
 
 def detect_feeds(
@@ -145,7 +147,7 @@ def train(
     log_format: LogFormat = LogFormat(),
 ) -> Model:
     """Fit a model on past activity records and store it."""
-    model = detect(table, key, settings, log_format=log_format).model
+    model = fit_model(*keyed_records(table, key, log_format), settings)
     model.save(model_path)
     return model
 

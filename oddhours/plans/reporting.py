@@ -5,7 +5,6 @@ from functools import partial, wraps
 from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddhours.functions.cells import named
 from oddhours.functions.draws import DEFAULT_SEED, Draws
@@ -15,6 +14,7 @@ from oddhours.schema import RISK_LEVELS, USER_DAY, VERDICT_COLUMNS
 from oddhours.session import run_together
 from oddhours.sources.commits import CommitFolder, publish
 from oddhours.sources.scratch import materialize
+from oddhours.sources.tables import small_table
 
 EXPORTS = ("scored_records", "top_suspicious_users")
 CHARTS = ("score_histogram", "scatter_sample", "daily_anomaly_trend", "trend_spikes")
@@ -27,17 +27,17 @@ def as_one_file(ranking: DataFrame) -> DataFrame:
     return ranking.coalesce(1).sortWithinPartitions("user_rank")
 
 
-def _computed_once(report: Callable[["Reports"], DataFrame]) -> Callable[["Reports"], DataFrame]:
-    """Store a small report that others are built on, even when they ask for it at the same time."""
+def _computed_once[T](compute: Callable[["Reports"], T]) -> Callable[["Reports"], T]:
+    """Remember a small result that reports are built on, even when they ask for it at the same time."""
 
-    @wraps(report)
-    def stored(self: "Reports") -> DataFrame:
-        with self._locks.setdefault(report.__name__, Lock()):
-            if report.__name__ not in self._stored:
-                self._stored[report.__name__] = materialize(report(self))
-        return self._stored[report.__name__]
+    @wraps(compute)
+    def remembered(self: "Reports") -> T:
+        with self._locks.setdefault(compute.__name__, Lock()):
+            if compute.__name__ not in self._remembered:
+                self._remembered[compute.__name__] = compute(self)
+        return self._remembered[compute.__name__]
 
-    return stored
+    return remembered
 
 
 class Reports:
@@ -51,7 +51,7 @@ class Reports:
         self.cutoffs = cutoffs
         self.key = tuple(key)
         self.seed = seed
-        self._stored: dict[str, DataFrame] = {}
+        self._remembered: dict[str, object] = {}
         self._locks: dict[str, Lock] = {}
 
     def publish(self, output: str, names: Sequence[str], run: str | None = None) -> dict[str, str]:
@@ -64,8 +64,10 @@ class Reports:
         return dict(zip(names, run_together(self.judged.sparkSession, *steps)))
 
     def _publish_one(self, path: str, name: str, run: str | None) -> str:
-        finished = CommitFolder(self.judged.sparkSession, path).find(run) if run else None
-        if finished:
+        commits = CommitFolder(self.judged.sparkSession, path)
+        finished = commits.find(run) if run else None
+        if finished and finished == commits.latest():
+            commits.retire_all_but([finished])
             return finished.path
         return publish(getattr(self, name)(), path, "csv" if name in _CSV_REPORTS else "parquet", run)
 
@@ -96,30 +98,36 @@ class Reports:
 
     def metrics(self) -> DataFrame:
         """Metrics over the labelled records or, if there are none, the flag count and score statistics."""
-        unlabelled = evaluation.with_label(self.judged).where(F.col("anomaly_label").isNotNull()).isEmpty()
-        return evaluation.score_summary(self.judged) if unlabelled else evaluation.classification_metrics(self.judged)
+        if self._totals()["labelled_records"]:
+            return evaluation.metrics_of(self.totals())
+        return evaluation.score_summary(self.judged)
+
+    def totals(self) -> DataFrame:
+        """The numbers of records, labels, flags and outcomes, and the range of scores."""
+        return small_table(self.judged.sparkSession, [self._totals().values()], self._totals_query().schema.toDDL())
 
     def classification_report(self) -> DataFrame:
         """Precision, recall, F1 and support of each class."""
-        return evaluation.classification_report(self.judged)
+        return evaluation.report_of(self.totals())
 
     @_computed_once
     def feature_importance(self) -> DataFrame:
         """The features, ranked by how closely the score follows them."""
-        return importance.feature_importance(self.judged)
+        return materialize(importance.feature_importance(self.judged))
 
     def score_histogram(self) -> DataFrame:
         """The distribution of scores, with the threshold to draw across it."""
-        return charts.score_histogram(self.judged, self.cutoffs.threshold)
+        score_range = self._totals()["min_anomaly_score"], self._totals()["max_anomaly_score"]
+        return charts.score_histogram(self.judged, self.cutoffs.threshold, score_range=score_range)
 
     def scatter_sample(self) -> DataFrame:
         """A random sample of records, for plotting the sign-in hour against file access."""
-        return charts.scatter_sample(self.judged, Draws(self.key, self.seed))
+        return charts.scatter_sample(self.judged, Draws(self.key, self.seed), rows=self._totals()["total_records"])
 
     @_computed_once
     def daily_anomaly_trend(self) -> DataFrame:
         """The number of flagged records on each day."""
-        return charts.daily_trend(self.judged)
+        return materialize(charts.daily_trend(self.judged))
 
     def trend_spikes(self) -> DataFrame:
         """The days with unusually many flagged records."""
@@ -139,4 +147,12 @@ class Reports:
 
     @_computed_once
     def _top_users(self) -> DataFrame:
-        return users.most_suspicious(users.user_totals(self.judged))
+        return materialize(users.most_suspicious(users.user_totals(self.judged)))
+
+    @_computed_once
+    def _totals_query(self) -> DataFrame:
+        return evaluation.totals(self.judged)
+
+    @_computed_once
+    def _totals(self) -> dict:
+        return self._totals_query().first().asDict()

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddhours.functions.sums import aliased
-from oddhours.operators.evaluation import metrics_from_counts, outcome_counts
+from oddhours.operators.evaluation import OUTCOMES, metrics_from_counts
 from oddhours.operators.normalize import LogFormat
 from oddhours.plans import experiments, jobs, per_upload
 from oddhours.plans.detection import Settings, detect
@@ -24,13 +23,13 @@ def evaluate_detection(spark: SparkSession, data_dir: str, output: str | None =
     """One row on how well a detection's flags match the labels; the per-class report is published."""
     detection = detect(read_table(spark, data_dir, "activity_records"), RECORD_KEY)
     detection.reports.publish(output_folder(spark, output), ["classification_report"])
-    counts = detection.scored.agg(
-        F.count("*").alias("total_records"),
-        F.count("anomaly_label").alias("labelled_records"),
-        F.count_if(F.col("anomaly_label") == 1).alias("labelled_anomalies"),
+    counts = detection.reports.totals().select(
+        "total_records",
+        "labelled_records",
+        (F.col("true_positives") + F.col("false_negatives")).alias("labelled_anomalies"),
         F.lit(detection.threshold).alias("threshold"),
-        F.sum("predicted_anomaly").alias("detected_anomalies"),
-        *aliased(outcome_counts()),
+        "detected_anomalies",
+        *OUTCOMES,
     )
     return counts.withColumns(metrics_from_counts())
 

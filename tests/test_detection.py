@@ -10,14 +10,25 @@ from pyspark.sql import functions as F
 from oddhours import ForestSettings, Model, NoUsableRowsError, Settings, detect, read_published
 from oddhours.operators.benchmarks import sample_activity
 from oddhours.operators.features import engineer_features
+from oddhours.operators.rollup import user_days
 from oddhours.plans import experiments, jobs, per_upload
+from oddhours.plans.detection import fit_model
 from oddhours.plans.model import FeatureTable
 from oddhours.queries import detection, ingestion, ingestion_sql
 from oddhours.queries.inputs import RECORD_KEY, records
 from oddhours.queries.shared_sql import roll_up, whole_hours
 from oddhours.schema import CANONICAL_COLUMNS, NUMERIC_FEATURES, USER_DAY, VERDICT_COLUMNS
+from oddhours.sources.scratch import materialize
 from oddhours.sources.tables import read_table
-from tests.helpers import assert_same_table, assert_verdicts_follow_scores, csv_rows, roc_area, rows_of, run_sql
+from tests.helpers import (
+    assert_same_table,
+    assert_verdicts_follow_scores,
+    counting_jobs,
+    csv_rows,
+    roc_area,
+    rows_of,
+    run_sql,
+)
 
 
 def verdicts(scored, key=RECORD_KEY):
@@ -273,18 +284,27 @@ def test_uploads_do_not_affect_each_other(spark, awkward_dir):
     assert_same_table(alone, per_upload.detect_each_upload(days).where(some), tolerance=0)
 
 
-def test_a_large_upload_gets_the_distributed_detection_of_the_same_features(spark, sample_dir):
-    days = ingestion.rollup_user_day(spark, sample_dir).withColumn("upload_id", F.month("activity_date").cast("bigint"))
-    large = days.where("upload_id = 3")
-    apart = per_upload.detect_each_upload(days, max_days_in_one_task=large.count() - 1)
-    assert apart.count() == days.count()
-    expected = verdicts(detect(large, USER_DAY).scored, USER_DAY).toPandas()
-    found = verdicts(apart.where("upload_id = 3"), USER_DAY).toPandas()
-    together = verdicts(per_upload.detect_each_upload(large), USER_DAY).toPandas()
-    assert_verdicts_follow_scores(found)
-    for other in (expected, together):
-        scores = [table.sort_values(list(USER_DAY))["anomaly_score"].to_numpy() for table in (found, other)]
-        assert np.corrcoef(scores)[0, 1] > 0.95
+def test_verdicts_and_the_number_of_jobs_do_not_depend_on_how_many_uploads_are_split(spark, sample_dir):
+    upload = F.expr("greatest(pmod(xxhash64(user_id, activity_date), 30), 9)")
+    days = materialize(ingestion.rollup_user_day(spark, sample_dir).withColumn("upload_id", upload))
+    assert days.where("upload_id = 9").count() == pytest.approx(days.count() / 3, rel=0.1)
+    found, jobs_run = [], []
+    for days_per_block in (100_000, 1000, 150):
+        with counting_jobs(spark) as started:
+            found.append(per_upload.detect_each_upload(days, days_per_block=days_per_block).toArrow())
+        jobs_run.append(len(started))
+    for other in found[1:]:
+        assert_same_table(other, found[0], tolerance=0)
+    assert found[0].num_rows == days.count() and len(set(jobs_run)) == 1
+
+
+def test_an_upload_larger_than_its_training_pool_is_scored_like_a_detection_of_its_own(spark):
+    days = materialize(user_days(sample_activity(spark, rows=20_000, users=2000)).withColumn("upload_id", F.lit(1)))
+    found = per_upload.detect_each_upload(days, days_per_block=7000)
+    assert_same_table(found, per_upload.detect_each_upload(days), tolerance=0)
+    tables = [table.toPandas().sort_values(list(USER_DAY)) for table in (found, detect(days, USER_DAY).scored)]
+    assert_verdicts_follow_scores(tables[0])
+    assert np.corrcoef([table["anomaly_score"] for table in tables])[0, 1] > 0.95
 
 
 def one_upload_with_forty_hosts(spark, data_dir):
@@ -293,18 +313,32 @@ def one_upload_with_forty_hosts(spark, data_dir):
     )
 
 
-def test_windows_per_upload_give_the_features_of_a_detection_on_its_own(spark, awkward_dir):
+def test_statistics_per_upload_give_the_features_of_a_detection_on_its_own(spark, awkward_dir):
     days = one_upload_with_forty_hosts(spark, awkward_dir)
     alone = FeatureTable.build(days)
     numbers = F.array(*[F.col(name).cast("double") for name in NUMERIC_FEATURES]).alias("numbers")
     windowed = per_upload.features_per_upload(days)
-    assert_same_table(windowed.select(*USER_DAY, "numbers"), alone.rows.select(*USER_DAY, numbers), tolerance=0)
+    assert_same_table(windowed.select(*USER_DAY, numbers), alone.rows.select(*USER_DAY, numbers), tolerance=0)
 
 
-def test_windows_per_upload_pool_the_same_devices(spark, sample_dir):
+def test_statistics_per_upload_pool_the_same_devices(spark, sample_dir):
     days = one_upload_with_forty_hosts(spark, sample_dir)
     alone, windowed = FeatureTable.build(days), per_upload.features_per_upload(days)
     devices = alone.fit_vectorizer().preprocessor.devices
     places = windowed.join(alone.rows, list(USER_DAY)).select("indicator", devices.position(F.col("device_used")))
     pairs = pd.DataFrame(rows_of(places.distinct()))
     assert devices.pooled and len(pairs) == pairs[0].nunique() == pairs[1].nunique() == 25
+
+
+def test_training_alone_gives_the_detection_s_model_and_leaves_only_its_baselines(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    table = records(session, awkward_dir)
+    model, expected = fit_model(table, RECORD_KEY), detect(records(spark, awkward_dir), RECORD_KEY).model
+    assert (model.offset, model.cutoffs) == (expected.offset, expected.cutoffs)
+    assert len(list(tmp_path.glob("*/scratch-*"))) == 1
+
+    # Each refit frees the table of the one before, so this adds its own baselines and the last scores.
+    experiments.refit_until_stable(table, RECORD_KEY, enough_overlap=2, max_fits=3)
+    assert len(list(tmp_path.glob("*/scratch-*"))) == 3

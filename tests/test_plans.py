@@ -5,10 +5,13 @@ import re
 import pytest
 
 from oddhours import detect
-from oddhours.queries import features, ingestion, modelling, reports
+from oddhours.operators.evaluation import contamination_sweep
+from oddhours.plans import jobs
+from oddhours.queries import detection, features, ingestion, modelling, reports
 from oddhours.queries.inputs import RECORD_KEY, records
+from oddhours.sources.csv_files import write_csv
 from oddhours.sources.growing_tables import UpsertTable
-from tests.helpers import plan_of, rows_of
+from tests.helpers import counting_jobs, plan_of, rows_of
 
 SHUFFLES = {
     ingestion.coerce_event_measures: 0,
@@ -25,6 +28,12 @@ SHUFFLES = {
     reports.scatter_sample: 0,
     reports.top_risk_users: 1,
 }
+# The Spark jobs of a whole query, with those that run while it is being built and so are not in its plan.
+MOST_JOBS = {
+    features.engineer_features: 10,
+    detection.evaluate_detection: 33,
+    detection.detect_and_rank_users: 42,
+}
 COLUMNS_READ = {
     ingestion.dominant_device: {"employee", "pc"},
     features.volume_features: {"record_id", "file_access_count", "email_sent_count"},
@@ -46,6 +55,29 @@ def test_a_query_reads_only_its_columns(spark, sample_dir, query):
     assert set(re.findall(r"(\w+)#", scanned)) == COLUMNS_READ[query]
 
 
+@pytest.mark.parametrize("query", MOST_JOBS, ids=lambda query: query.__name__)
+def test_a_query_runs_a_bounded_number_of_jobs(spark, awkward_dir, query):
+    with counting_jobs(spark) as started:
+        query(spark, awkward_dir).collect()
+    assert len(started) <= MOST_JOBS[query]
+
+
+def test_a_detection_from_csv_with_all_reports_runs_a_bounded_number_of_jobs(spark, awkward_dir, tmp_path):
+    write_csv(records(spark, awkward_dir), f"{tmp_path}/csv")
+    with counting_jobs(spark) as started:
+        jobs.detect_csv(spark, f"{tmp_path}/csv", f"{tmp_path}/reports", key=RECORD_KEY)
+    assert len(started) <= 70
+
+
+def test_uploads_are_scanned_once_for_their_rows(spark, sample_dir):
+    assert plan_of(ingestion.normalize_uploads(spark, sample_dir)).count("FileScan") == 1
+
+
+def test_a_sweep_lists_every_setting_even_without_records(spark, awkward_dir):
+    swept = contamination_sweep(records(spark, awkward_dir, "scored_history").limit(0))
+    assert rows_of(swept) == [(percent, None, 0, 0, 0, 0, 0, 0) for percent in range(1, 31)]
+
+
 def test_a_filter_on_one_user_reaches_the_scan(spark, sample_dir):
     plan = plan_of(features.user_baselines(spark, sample_dir).where("user_id = 'ann'"))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(user_id,ann\)", plan)
