@@ -96,7 +96,7 @@ def _group(docs: DataFrame, comparer: "_Comparer", block: int, crowd: int) -> tu
     originals = materialize(
         linkable.groupBy("digest", "n_shingles", "registers").agg(F.min("doc_id").alias("doc_id"))
     )
-    members = materialize(_shared_buckets(originals, comparer))
+    members = materialize(_shared_buckets(originals, comparer, crowd))
 
     def confirm(seats: DataFrame) -> DataFrame:
         return _confirmed_links(seats, originals, texts, comparer)
@@ -111,45 +111,53 @@ def _group(docs: DataFrame, comparer: "_Comparer", block: int, crowd: int) -> tu
     return sketches, roots.withColumnRenamed("node", "doc_id")
 
 
-def _shared_buckets(originals: DataFrame, comparer: "_Comparer") -> DataFrame:
-    """``bucket``, ``doc_id`` and the document's ``weight`` in a block, for buckets of two documents or more."""
+def _shared_buckets(originals: DataFrame, comparer: "_Comparer", crowd: int) -> DataFrame:
+    """The :func:`_bucket_lists` of all documents."""
     weight = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / _SHINGLES_PER_UNIT)).alias("weight")
-    keys = arrow_function(comparer.band_keys, "array<bigint>")("registers").alias("keys")
-    members = originals.select("doc_id", weight, keys).select(F.explode("keys").alias("bucket"), "doc_id", "weight")
-    sizes = summarise(members, "bucket", F.count("*").alias("size")).where("size > 1")
-    return members.join(sizes, "bucket")
+    keys = arrow_function(comparer.band_keys, "array<bigint>")("registers").alias("buckets")
+    return _bucket_lists(originals.select("doc_id", weight, keys), crowd)
+
+
+def _bucket_lists(documents: DataFrame, crowd: int) -> DataFrame:
+    """One row for each document that shares some of its ``buckets``, listing only those.
+
+    ``weight`` is what it counts for in a block. ``crowds`` are its crowded buckets, and ``reach`` their total weight.
+    """
+    members = documents.select(F.explode("buckets").alias("bucket"), "doc_id", "weight")
+    sizes = summarise(members, "bucket", F.count("*").alias("size"), F.sum("weight").alias("load")).where("size > 1")
+    is_crowded = F.col("size") > crowd
+    return (
+        members.join(sizes, "bucket")
+        .groupBy("doc_id", "weight")
+        .agg(
+            F.collect_list("bucket").alias("buckets"),
+            F.collect_list(F.when(is_crowded, F.col("bucket"))).alias("crowds"),
+            F.sum(F.when(is_crowded, F.col("load"))).alias("reach"),
+        )
+    )
 
 
 def _link_to_hubs(members: DataFrame, confirm: Callable, block: int, crowd: int) -> DataFrame | None:
     """Links from hubs ``a`` to documents ``b``, each of which occurs once; ``None`` if no bucket is crowded.
 
-    Rounds go on among the documents that are left, for as long as a round settles a quarter of them.
+    Rounds go on while a round settles a quarter of its documents and leaves more than fit in one tile.
     """
-    spokes, unsettled = None, members.where(F.col("size") > crowd).drop("size")
-    if unsettled.isEmpty():
-        return None
-    while True:
-        crowds = summarise(unsettled, "bucket", F.count("*").alias("size"), F.sum("weight").alias("load"))
-        crowded = materialize(
-            unsettled.join(crowds.where(F.col("size") > crowd), "bucket")
-            .groupBy("doc_id", "weight")
-            .agg(F.sum("load").alias("reach"), F.collect_set("bucket").alias("buckets"))
-        )
-        n_crowded = crowded.count()
-        if not n_crowded:
-            return spokes
+    spokes, crowded = None, members.where("reach IS NOT NULL")
+    while n_crowded := crowded.count():
         linked = confirm(_hub_tiles(crowded, block))
         spokes = linked if spokes is None else spokes.union(linked)
         n_linked = linked.count()
-        if 4 * n_linked < n_crowded or n_crowded - n_linked <= crowd:
-            return spokes
+        if 4 * n_linked < n_crowded or n_crowded - n_linked <= 2 * block:
+            break
         left_over = crowded.join(linked.select(F.col("b").alias("doc_id")).hint("merge"), "doc_id", "anti")
-        unsettled = left_over.select(F.explode("buckets").alias("bucket"), "doc_id", "weight")
+        left_over = _bucket_lists(left_over.withColumn("buckets", F.col("crowds")), crowd)
+        crowded = materialize(left_over.where("reach IS NOT NULL"))
+    return spokes
 
 
 def _hub_tiles(crowded: DataFrame, block: int) -> DataFrame:
     """Seat each document opposite the bucket-mate that has the most bucket-mates, as the source of copies has."""
-    members = crowded.select(F.explode("buckets").alias("bucket"), "doc_id", "reach")
+    members = crowded.select(F.explode("crowds").alias("bucket"), "doc_id", "reach")
     hubs = summarise(members, "bucket", F.max(F.struct("reach", "doc_id")).alias("hub"))
     chosen = members.join(hubs, "bucket").groupBy("doc_id").agg(F.max("hub").alias("hub"))
     tile = F.xxhash64("hub.doc_id", _block_number(F.ceil(F.col("hub.reach") / block))).alias("tile")
@@ -169,6 +177,7 @@ def _with_groups(members: DataFrame, spokes: DataFrame | None) -> DataFrame:
 
 def _bucket_tiles(members: DataFrame, block: int) -> DataFrame:
     """Cut each bucket into blocks and give every two blocks a tile, unless both hold only its largest group."""
+    members = members.select(F.explode("buckets").alias("bucket"), "doc_id", "group", "weight")
     loads = members.groupBy("bucket", "group").agg(F.sum("weight").alias("load"))
     buckets = summarise(loads, "bucket", F.sum("load").alias("load"), F.max(F.struct("load", "group")).alias("largest"))
     settled_load = F.when(F.col("load") > block, F.col("largest.load")).otherwise(0)
