@@ -36,6 +36,7 @@ from oddhours.llm.batches import (
     runs,
     struct_array,
     whole_groups,
+    whole_text,
 )
 from oddhours.llm.components import connected_components
 from oddhours.llm.hot_keys import summarise
@@ -81,10 +82,17 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`find_near_duplicates` keeps."""
+    """The documents that :func:`find_near_duplicates` keeps. Of rows that share an id, the least text stays, once."""
     sketches, roots = _group(docs, _Comparer(shingle_words, threshold), BLOCK_DOCUMENTS, CROWDED_BUCKET)
+    rows_per_id = sketches.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    repeated = materialize(rows_per_id.where("count > 1").select("doc_id"))
     discard(sketches)
-    return look_up(docs, roots.select("doc_id"), "doc_id", "anti")
+    kept = look_up(docs, roots.select("doc_id"), "doc_id", "anti")
+    if repeated.isEmpty():
+        return kept
+    versions = look_up(kept, repeated, "doc_id", "semi").groupBy("doc_id")
+    chosen = versions.agg(F.min_by(F.struct("*"), whole_text("text")).alias("row")).select("row.*")
+    return look_up(kept, repeated, "doc_id", "anti").union(chosen)
 
 
 def _group(docs: DataFrame, comparer: "_Comparer", block: int, crowd: int) -> tuple[DataFrame, DataFrame]:

@@ -61,8 +61,9 @@ def test_groups_equal_brute_force(spark, shingle_words, cutting):
 def test_rows_that_share_an_id_share_their_group_and_a_null_id_is_kept(spark):
     one, other = prose(50, 1), prose(50, 2)
     rows = [(1, one), (5, one), (5, other), (7, f"{other} more"), (None, one), (9, None), (10, None)]
+    rows += [(1, one), (11, "later"), (11, "earlier")]
     kept = drop_near_duplicates(small_table(spark, rows, "doc_id bigint, text string"))
-    assert rows_of(kept, "doc_id") == [(None,), (1,), (9,), (10,)]
+    assert rows_of(kept) == [(None, one), (1, one), (9, None), (10, None), (11, "earlier")]
 
 
 def test_the_report_equals_plain_sql(spark, sample_dir):

@@ -76,7 +76,8 @@ def test_an_empty_table_gives_an_empty_result(odd_docs, name):
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_filtering_stage_passes_odd_but_harmless_rows_on_unchanged(spark, odd_docs, side_tables, stage):
-    assert_same_table(stage(spark, odd_docs, side_tables), odd_docs)
+    expected = odd_docs.distinct() if stage is corpus_pipeline.remove_near_duplicates else odd_docs
+    assert_same_table(stage(spark, odd_docs, side_tables), expected)
     assert_same_table(stage(spark, odd_docs.limit(0), side_tables), odd_docs.limit(0))
 
 
