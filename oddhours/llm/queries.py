@@ -110,7 +110,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts, whether it is too short or repetitive, and the verdict of all quality rules."""
     base_measures = F.lit([threshold.measure for threshold in BASE_THRESHOLDS])
-    return judge_quality(_documents(spark, data_dir)).select(
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         "word_chars",
