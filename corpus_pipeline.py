@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes all that its predecessor kept. All but the last return the columns of ``documents``. Null and empty
-texts are linked with nothing and hold no benchmark passage or secret, so they end with no ids. Repeated rows and null
-ids stay as they are, other columns pass through whatever their names, and an empty table stays empty.
+texts are linked with nothing and hold no benchmark passage or secret, so they end with no ids. A repeated row stays
+once, a null id stays, other columns pass through whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
