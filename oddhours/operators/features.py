@@ -10,7 +10,7 @@ from oddhours.functions.literals import constant_array
 from oddhours.operators.baselines import DELTA_FORMULAS, attach_baselines, user_baselines
 from oddhours.operators.formulas import with_formulas
 from oddhours.operators.ordering import top_rows
-from oddhours.operators.quantiles import MAX_PARTIAL_SKETCHES
+from oddhours.operators.sketches import aggregate_sketches
 from oddhours.schema import BASELINE_FEATURES, POOLED_DEVICE, UNKNOWN_DEVICE
 from oddhours.session import run_together
 from oddhours.sources.scratch import materialize
@@ -70,8 +70,9 @@ def approx_frequent_devices(records: DataFrame, limit: int = MAX_DEVICES) -> Dat
     the sketch to fill the list, they are counted exactly instead.
     """
     devices = records.select(device_or_unknown().alias("device_used"))
-    top = F.expr(f"approx_top_k(device_used, {_TRACKED_DEVICES}, {_TRACKED_DEVICES})").alias("top")
-    estimates = devices.coalesce(MAX_PARTIAL_SKETCHES).agg(top).select(F.inline("top"))
+    aggregates = {"top": (f"approx_top_k_accumulate(device_used, {_TRACKED_DEVICES})", "approx_top_k_combine")}
+    top = aggregate_sketches(devices, [], aggregates)
+    estimates = top.selectExpr(f"inline(approx_top_k_estimate(top, {_TRACKED_DEVICES}))")
 
     def ranked(counts: DataFrame) -> DataFrame:
         order = [F.desc("estimated_events"), "device_used"]

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from oddhours.functions.literals import constant_array, double, double_sql
 from oddhours.functions.sums import stable_sum
 from oddhours.operators.features import MAX_DEVICES, most_frequent_values
-from oddhours.operators.quantiles import MAX_PARTIAL_SKETCHES, distributions
+from oddhours.operators.quantiles import distributions
+from oddhours.operators.sketches import aggregate_sketches
 from oddhours.schema import NUMERIC_FEATURES
 from oddhours.session import run_together
 from oddhours.sources.tables import small_table
@@ -42,9 +43,12 @@ def fit_medians(training: DataFrame, columns: Sequence[str]) -> dict[str, float
 def approx_medians(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's number of values, and an estimate of their median that is off by well under 0.1% of them."""
     values = training.select(*[F.col(name).cast("double") for name in columns]).unpivot([], None, "feature", "value")
-    median = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", _MEDIAN_SKETCH_SLOTS), F.lit(0.5))
-    per_feature = values.dropna().coalesce(MAX_PARTIAL_SKETCHES).groupBy("feature")
-    return per_feature.agg(F.count("*").alias("value_count"), median.alias("median"))
+    aggregates = {
+        "value_count": ("count(*)", "sum"),
+        "kll": (f"kll_sketch_agg_double(value, {_MEDIAN_SKETCH_SLOTS})", "kll_merge_agg_double"),
+    }
+    median = F.kll_sketch_get_quantile_double("kll", F.lit(0.5)).alias("median")
+    return aggregate_sketches(values.dropna(), ["feature"], aggregates).select("feature", "value_count", median)
 
 
 def impute_medians(records: DataFrame, medians: dict[str, float | None]) -> DataFrame:

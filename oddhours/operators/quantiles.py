@@ -18,14 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddhours.functions.literals import constant_array, double_sql
+from oddhours.operators.sketches import aggregate_sketches
 
 GRID_STEPS = 500
 # The distinct values within a bracket are put in order by one task.
 MAX_LISTED_VALUES = 1_000_000
 # With so many slots per grid step, a step is about seven standard deviations of a sketch's rank error.
 _SLOTS_PER_STEP = 8
-# One task merges the partial sketches of a series, so their number must not grow with the data.
-MAX_PARTIAL_SKETCHES = 8192
 # The slices into which each group's values are cut, for every factor of e in their size.
 _SLICES_PER_MAGNITUDE = 2**16
 _BELOW = double_sql(-math.inf)
@@ -107,18 +106,17 @@ def sketch(table: DataFrame, series: Sequence[str], steps: int = GRID_STEPS) ->
     value = f"nullif(value, {_BELOW})"
     shares = ",".join(str(step / steps) for step in range(1, steps))
     inner_points = f"kll_sketch_get_quantile_double(kll, CAST(split('{shares}', ',') AS ARRAY<DOUBLE>))"
+    aggregates = {
+        "count": (f"count({value})", "sum"),
+        "kll": (f"kll_sketch_agg_double({value}, {steps * _SLOTS_PER_STEP})", "kll_merge_agg_double"),
+        "least": (f"min({value})", "min"),
+        "greatest": (f"max({value})", "max"),
+        "rows": ("count(*)", "sum"),
+    }
+    grid = f"IF(count > 0, array(least) || {inner_points} || array(greatest), NULL)"
     found = (
-        _stack(table, series)
-        .coalesce(MAX_PARTIAL_SKETCHES)
-        .groupBy("series")
-        .agg(
-            F.expr(f"count({value}) AS count"),
-            F.expr(f"kll_sketch_agg_double({value}, {steps * _SLOTS_PER_STEP}) AS kll"),
-            F.expr(f"array(min({value})) AS least"),
-            F.expr(f"array(max({value})) AS greatest"),
-            F.count("*").alias("rows"),
-        )
-        .selectExpr("series", "count", f"IF(count > 0, least || {inner_points} || greatest, NULL)", "rows - count")
+        aggregate_sketches(_stack(table, series), ["series"], aggregates)
+        .selectExpr("series", "count", grid, "rows - count")
         .collect()
     )
     sketches = {index: Sketch(*fields) for index, *fields in found}

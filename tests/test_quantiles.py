@@ -10,6 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from oddhours.functions.sums import stable_mean, stable_sum
+from oddhours.operators.features import approx_frequent_devices
+from oddhours.operators.preprocess import approx_medians
 from oddhours.operators.quantiles import distributions, interpolate, quantiles, quantiles_by_group
 from oddhours.sources.tables import small_table
 
@@ -77,3 +79,13 @@ def test_quantiles_by_group_are_exact_for_groups_of_any_size(spark):
     assert len(found) == len(groups) - 1
     for group, *values in found:
         assert values == pytest.approx(np.quantile(groups[group], PROBABILITIES), rel=1e-12)
+
+
+def test_a_session_for_large_tables_merges_sketches_in_two_levels(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "768")
+    table = session.range(300_001, numPartitions=7).selectExpr("double(id) AS x", "string(id % 3) AS device_used")
+    [found] = distributions(table, ["x"], [0.5, 0.92], max_listed=100)
+    assert (found.count, found.maximum, found.quantile(0.5), found.quantile(0.92)) == (300_001, 3e5, 1.5e5, 2.76e5)
+    assert approx_medians(table, ["x"]).first()[1:] == (300_001, pytest.approx(150_000, abs=300))
+    assert approx_frequent_devices(table, limit=1).first() == ("0", 100_001, 1)
