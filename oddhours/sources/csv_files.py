@@ -2,7 +2,7 @@
 
 Before files are parsed, all cores look through their lines. That shows which files can be split, because each of
 their lines is a whole record, and it finds the files that Spark's reader would misread without a word: one with another
-header, and one in which a quote is never closed, so that all later rows would vanish into one cell.
+header, and one with a stray quote, after which rows would vanish into one cell.
 """
 
 import csv
@@ -34,8 +34,8 @@ _MAX_HEADER_LINES = 100
 def read_csv_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read CSV files that share a header, with every column as text.
 
-    A path that cannot be read is an error, and so is a file with another header or one that ends inside a quoted
-    cell. A file is read by many tasks unless its cells hold line breaks. A blank column name becomes ``_c`` and its
+    A path that cannot be read is an error, and so is a file with another header or one with a stray quote.
+    A file is read by many tasks unless its cells hold line breaks. A blank column name becomes ``_c`` and its
     position. Of names that differ only in case, the canonical spelling or else the last is kept, and the others get
     their position appended.
     """
@@ -52,13 +52,10 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
         _require_closed_quotes(lines.where(F.col("file").isin(unsplittable)))
     names = _distinct_names(_common_header(lines, list({row.opening: row.file for row in files}.values())))
 
-    def parse(**options) -> DataFrame:
-        by_position = StructType([StructField(f"cell_{place}", StringType()) for place in range(len(names))])
-        return spark.read.schema(by_position).options(**CSV_DIALECT, **options).csv(paths)
-
-    parts = [parse()]
+    by_position = StructType([StructField(f"cell_{place}", StringType()) for place in range(len(names))])
+    parts = [spark.read.csv(paths, by_position, **CSV_DIALECT)]
     if unsplittable:
-        whole = parse(multiLine=True, unescapedQuoteHandling="RAISE_ERROR")
+        whole = spark.read.csv(paths, by_position, multiLine=True, **CSV_DIALECT)
         parts = [parts[0].where(~F.col(_FILE).isin(unsplittable)), whole.where(F.col(_FILE).isin(unsplittable))]
     if len(files) > 1 and not _names_user_and_date(names):
         return _in_line_order(parts).toDF(*names)
@@ -117,22 +114,31 @@ def _ends_inside_quotes(line: Column) -> Column:
 
 
 def _require_closed_quotes(lines: DataFrame) -> None:
-    """Refuse files that end inside a quoted cell.
+    """Refuse files with a stray quote: one that is never closed, or only by the opening quote of some later cell.
 
-    A line with a quote either ends the same way however it starts, or it keeps or flips the state that it starts in.
-    So a file's last state follows from its last line of the first kind and the number of flips after it.
+    A line either ends the same way however it starts, or it keeps or flips the state that it starts in. So the state
+    after a line follows from the last line of the first kind and the flips since. Only lines with quotes take part,
+    and only those of files that one task will read in any case.
     """
-    effects = lines.where(F.col("value").contains('"')).select(
+    line = F.col("value")
+    effects = lines.where(line.contains('"')).select(
         "file",
         F.struct("file_block_start", F.monotonically_increasing_id()).alias("place"),
-        _ends_inside_quotes(F.col("value")).alias("opens"),
-        _ends_inside_quotes(F.concat(F.lit('"'), "value")).alias("stays_open"),
+        _ends_inside_quotes(line).alias("opens"),
+        _ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
+        line.rlike(rf'\A{INSIDE_QUOTES}"[^,]').alias("closes_badly"),
+    )
+    in_order = Window.partitionBy("file").orderBy("place")
+    since_settled = Window.partitionBy("file", "settled").orderBy("place")
+    states = (
+        effects.withColumn("settled", F.count_if(F.col("opens") == F.col("stays_open")).over(in_order))
+        .withColumn("is_open", F.count_if("opens").over(since_settled) % 2 == 1)
+        .withColumn("closes_badly", F.lead("closes_badly").over(in_order))
     )
-    settled_at = F.max(F.when(F.col("opens") == F.col("stays_open"), F.col("place"))).over(Window.partitionBy("file"))
-    deciding = effects.withColumn("settled_at", settled_at).where("settled_at IS NULL OR place >= settled_at")
-    broken = deciding.groupBy("file").agg(F.count_if("opens").alias("flips")).where("flips % 2 = 1").collect()
-    if broken:
-        raise UnreadableFileError(f"{min(broken).file} ends inside a quoted cell.")
+    stray = states.where(F.col("is_open") & F.coalesce("closes_badly", F.lit(True))).orderBy("file", "place").first()
+    if stray:
+        problem = "has a quoted cell that runs into a later one" if stray.closes_badly else "ends inside a quoted cell"
+        raise UnreadableFileError(f"{stray.file} {problem}.")
 
 
 def _common_header(lines: DataFrame, files: Sequence[str]) -> list[str]:

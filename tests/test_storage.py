@@ -82,6 +82,12 @@ def test_an_unclosed_quote_is_an_error_that_names_the_file(in_small_splits, tmp_
         read_csv(in_small_splits, write_files(tmp_path, whole="user,pc\n" + earlier, broken=broken))
 
 
+def test_a_stray_quote_is_not_excused_by_a_later_quoted_cell(in_small_splits, tmp_path):
+    text = 'user,pc\nann,"vpn\n' + "bo,usb\n" * 1000 + 'cy,"laptop"\n'
+    with pytest.raises(UnreadableFileError, match="stray.csv has a quoted cell that runs into a later one"):
+        read_csv(in_small_splits, write_files(tmp_path, stray=text))
+
+
 @pytest.mark.parametrize(
     "header, names",
     [
