@@ -31,7 +31,7 @@ from oddhours.llm.batches import (
     struct_array,
     whole_text,
 )
-from oddhours.llm.words import ALPHANUMERIC, combine, gram_hashes, gram_starts, split_words
+from oddhours.llm.words import ALPHANUMERIC, combine, gram_hashes, gram_starts, hash_words
 from oddhours.sources.scratch import materialize
 from oddhours.sources.tables import MAX_BROADCAST_BYTES, measured_bytes
 
@@ -145,27 +145,26 @@ class _BenchmarkIndex:
         self.item_of_window = items.indices.fill_null(-1).to_numpy()
 
     def overlaps(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts, ALPHANUMERIC)
-        hashes = words.hashes()
+        hashes, offsets = hash_words(texts, ALPHANUMERIC)
         is_hit = np.zeros(len(hashes), bool)
         items = [set() for _ in range(len(texts))]
         for span in self.spans:
-            found = winnow(hashes, gram_starts(words.offsets, span), span)
+            found = winnow(hashes, gram_starts(offsets, span), span)
             joined = self.fingerprints.get_indexer(found.values) >= 0
             starts, windows = extend(hashes, Fingerprints(*(field[joined] for field in found)), span)
             first, last = (np.searchsorted(self.windows, windows, side) for side in ("left", "right"))
             equal = last > first
             is_hit[starts[equal, None] + np.arange(span)] = True
-            occurrences = np.column_stack([row_of(starts[equal], words.offsets), first[equal], last[equal]])
+            occurrences = np.column_stack([row_of(starts[equal], offsets), first[equal], last[equal]])
             for row, low, high in np.unique(occurrences, axis=0).tolist():
                 items[row].update(self.item_of_window[low:high].tolist())
 
         hit = np.flatnonzero(is_hit)
-        in_text = (hit - words.offsets[row_of(hit, words.offsets)]).astype(np.int32)
+        in_text = (hit - offsets[row_of(hit, offsets)]).astype(np.int32)
         listed = pa.array([list(numbers - {-1}) for numbers in items], pa.list_(pa.int32()))
         return struct_array(
-            n_words=np.diff(words.offsets),
-            hit_words=list_array(in_text, np.searchsorted(hit, words.offsets)),
+            n_words=np.diff(offsets),
+            hit_words=list_array(in_text, np.searchsorted(hit, offsets)),
             item_ids=list_array(self.item_ids.take(listed.values), listed.offsets),
         )
 
@@ -185,26 +184,26 @@ def _join_by_shuffle(rows: DataFrame, windows: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(F.sort_array(F.collect_set("word")).alias("hit_words"), F.collect_set("item_id").alias("item_ids"))
     )
-    n_words = map_texts("doc.text", lambda texts: pa.array(np.diff(split_words(texts, ALPHANUMERIC).offsets)), "bigint")
+    n_words = map_texts("doc.text", lambda texts: pa.array(np.diff(hash_words(texts, ALPHANUMERIC)[1])), "bigint")
     overlap = F.struct("n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")))
     counted = keyed.withColumn("n_words", n_words)
     return counted.join(materialize(hits).hint("merge"), "digest", "left").select("doc", overlap.alias("overlap"))
 
 
 def _item_fingerprints(texts: pa.Array, window_words: int) -> pa.Array:
-    words = split_words(texts, ALPHANUMERIC)
-    lengths = np.diff(words.offsets)
+    hashes, offsets = hash_words(texts, ALPHANUMERIC)
+    lengths = np.diff(offsets)
     span_of_item = np.clip(lengths, 1, window_words)
     starts = {
-        span: ranges(words.offsets[:-1], np.where(span_of_item == span, lengths - span + 1, 0))
+        span: ranges(offsets[:-1], np.where(span_of_item == span, lengths - span + 1, 0))
         for span in distinct(span_of_item).tolist()
     }
-    return _fingerprint_lists(words.hashes(), words.offsets, starts)
+    return _fingerprint_lists(hashes, offsets, starts)
 
 
 def _document_fingerprints(texts: pa.Array, spans: list[int]) -> pa.Array:
-    words = split_words(texts, ALPHANUMERIC)
-    return _fingerprint_lists(words.hashes(), words.offsets, {span: gram_starts(words.offsets, span) for span in spans})
+    hashes, offsets = hash_words(texts, ALPHANUMERIC)
+    return _fingerprint_lists(hashes, offsets, {span: gram_starts(offsets, span) for span in spans})
 
 
 def _fingerprint_lists(hashes: np.ndarray, offsets: np.ndarray, starts_by_span: dict[int, np.ndarray]) -> pa.Array:

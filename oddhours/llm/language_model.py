@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from oddhours.llm import context_tree
 from oddhours.llm.batches import flat_bytes, list_array, map_texts, struct_array, text_slices, totals, whole_text
-from oddhours.llm.words import NON_SPACE, split_words
+from oddhours.llm.words import NON_SPACE, hash_words
 from oddhours.sources.scratch import materialize
 
 DEPTH = 4
@@ -137,8 +137,8 @@ def _sum_entries(texts: DataFrame, entries: DataFrame, frequent: list[pd.Series]
 
 def _keys(texts: pa.Array, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """The tokens and the grams of some texts, each with the offsets of the texts. Every text has one at least."""
-    words = split_words(texts, NON_SPACE)
-    tokens = np.insert(words.hashes().view(np.int64), words.offsets[1:], _END_TOKEN)
+    hashes, word_offsets = hash_words(texts, NON_SPACE)
+    tokens = np.insert(hashes.view(np.int64), word_offsets[1:], _END_TOKEN)
     ends_so_far = np.arange(len(texts) + 1)
 
     data, offsets = flat_bytes(pc.ascii_lower(texts))
@@ -148,7 +148,7 @@ def _keys(texts: pa.Array, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
     grams = np.empty(gram_offsets[-1], np.int64)
     for row, (start, end) in enumerate(zip(gram_offsets[:-1].tolist(), gram_offsets[1:].tolist())):
         np.bitwise_and(windows[start + row * depth : end + row * depth], 256 ** (depth + 1) - 1, out=grams[start:end])
-    return [(tokens, words.offsets + ends_so_far), (grams, gram_offsets)]
+    return [(tokens, word_offsets + ends_so_far), (grams, gram_offsets)]
 
 
 def _look_up(keys: np.ndarray, offsets: np.ndarray, table: pd.Series) -> pa.Array:

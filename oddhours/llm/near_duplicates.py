@@ -18,6 +18,7 @@ share an id count as versions of one document, and share its component. Otherwis
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,7 @@ from oddhours.llm.batches import (
 )
 from oddhours.llm.components import connected_components
 from oddhours.llm.hot_keys import summarise
-from oddhours.llm.words import NON_SPACE, gram_hashes, split_words
+from oddhours.llm.words import NON_SPACE, gram_hashes, hash_words
 from oddhours.operators.joins import look_up
 from oddhours.sources.scratch import discard, materialize
 
@@ -246,14 +247,13 @@ class _Comparer:
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The different shingles of each text, as ascending 64-bit hashes."""
-        words = split_words(texts, NON_SPACE)
-        hashes = words.hashes()
+        hashes, offsets = hash_words(texts, NON_SPACE)
         shingles = gram_hashes(hashes, self.shingle_words)
         return [
             distinct(shingles[start : end - self.shingle_words + 1])
             if end - start >= self.shingle_words
             else gram_hashes(hashes[start:end], max(end - start, 1))
-            for start, end in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist())
+            for start, end in pairwise(offsets.tolist())
         ]
 
     def sketches(self, texts: pa.Array) -> pa.Array:

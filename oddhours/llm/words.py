@@ -1,4 +1,4 @@
-"""Cutting a batch of texts into words, so that work on a word is done once however often it occurs."""
+"""Cutting a batch of texts into words: as hashes, or so that work on a word is done once however often it occurs."""
 
 import re
 from typing import NamedTuple
@@ -21,6 +21,8 @@ ALPHANUMERIC = _byte_class(rb"[0-9a-z\x80-\xFF]")
 ASCII_ALPHANUMERIC = _byte_class(rb"[0-9a-z]")
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_MAX_BYTES_HASHED_IN_STEP = 64
 
 
 class Words(NamedTuple):
@@ -30,25 +32,32 @@ class Words(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
-    def distinct_hashes(self) -> np.ndarray:
-        words = self.distinct.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each occurrence, the same in every batch."""
-        return self.distinct_hashes()[self.codes]
-
 
 def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
     """The longest runs of ``word_bytes`` in each text, with A-Z lower-cased."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
-    inside = np.frombuffer(data.tobytes().translate(word_bytes), bool)
-    first = _run_starts(inside)
-    text_starts = offsets[offsets < len(data)]
-    first[text_starts] = inside[text_starts]
+    data, offsets, inside, first = _mark_words(texts, word_bytes)
     return _encode(data[inside], np.flatnonzero(first[inside]), np.searchsorted(np.flatnonzero(first), offsets))
 
 
+def hash_words(texts: pa.Array, word_bytes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of :func:`split_words`, the same in every batch, and each text's share of them."""
+    data, offsets, inside, first = _mark_words(texts, word_bytes)
+    starts = np.flatnonzero(first)
+    lengths = np.flatnonzero(inside & np.append((first | ~inside)[1:], True)) + 1 - starts
+    padded = data.tobytes() + bytes(8)
+    eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+    hashes, unfinished = lengths.astype(np.uint64), np.arange(len(starts))
+    for done in range(0, _MAX_BYTES_HASHED_IN_STEP, 8):
+        left = lengths[unfinished] - done
+        chunk = eight_bytes_at[starts[unfinished] + done] & _LOW_BYTES[np.minimum(left, 8)]
+        hashes[unfinished] = combine([hashes[unfinished], chunk])
+        unfinished = unfinished[left > 8]
+    for word in unfinished.tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(padded[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.searchsorted(starts, offsets)
+
+
 def cut_before_spaces(texts: pa.Array) -> Words:
     """Each text cut before every run of spaces. Nothing is changed or left out, so the parts add up to the text."""
     data, offsets = flat_bytes(texts)
@@ -82,6 +91,16 @@ def combine(columns: list[np.ndarray] | np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def _mark_words(texts: pa.Array, word_bytes: bytes) -> tuple[np.ndarray, ...]:
+    """The lower-cased bytes with the texts' offsets, which bytes are inside a word, and which are the first of one."""
+    data, offsets = flat_bytes(pc.ascii_lower(texts))
+    inside = np.frombuffer(data.tobytes().translate(word_bytes), bool)
+    first = _run_starts(inside)
+    text_starts = offsets[offsets < len(data)]
+    first[text_starts] = inside[text_starts]
+    return data, offsets, inside, first
+
+
 def _run_starts(flags: np.ndarray) -> np.ndarray:
     first = flags.copy()
     first[1:] &= ~flags[:-1]
