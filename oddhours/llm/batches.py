@@ -15,6 +15,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: Column | str) -> Column:
@@ -23,15 +26,26 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches to ``BATCH_BYTES``, unless its owner has chosen a size.
+
+    Spark's default suits short rows. With documents, every task would hold several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def map_texts(
     text: Column | str, kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """A column that ``kernel`` computes from slices of whole texts, one value for each text."""
+    limit_batches(SparkSession.active())
 
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_slices(texts, slice_bytes):
                 yield kernel(texts[part])
+        pa.default_memory_pool().release_unused()
 
     return arrow_function(apply_kernel, result_type)(whole_text(text))
 
@@ -53,7 +67,7 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Runs of rows that each hold at most ``slice_bytes`` of text, plus one text of any length."""
-    return runs(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes)
+    return runs(offsets_of(pc.binary_length(texts).to_numpy())[:-1] // slice_bytes)
 
 
 def runs(keys: np.ndarray) -> list[slice]:

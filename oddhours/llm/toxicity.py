@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from oddhours.llm.batches import (
     distinct,
     flat_code_points,
+    limit_batches,
     list_array,
     map_texts,
     offsets_of,
@@ -66,6 +67,7 @@ class ToxicityModel:
         repeated rows count once, and a document labelled both ways is toxic. Without both classes no n-gram is
         evidence, and every text scores as the smoothed share of toxic labels, which is 0.5 if there are none at all.
         """
+        limit_batches(docs.sparkSession)
         sample = materialize(_labelled_sample(docs, labels, max_training_rows))
         n_texts = dict(sample.groupBy("toxic").count().collect())
         grams, ratios = _telling_grams(spread(sample), n_texts.get(1, 0), n_texts.get(0, 0))
