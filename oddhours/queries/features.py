@@ -16,7 +16,6 @@ from oddhours.schema import (
     DERIVED_FEATURES,
     MEASURES,
     TIME_FEATURES,
-    USER_DAY,
     VOLUME_FEATURES,
 )
 from oddhours.sources.commits import publish, read_published
