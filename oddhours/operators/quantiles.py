@@ -164,7 +164,7 @@ def quantiles_by_group(table: DataFrame, group: str, wanted: Mapping[str, tuple[
     """Exact quantiles for any number of groups of any size. ``wanted`` gives each a name, a series and a probability.
 
     A group's row has an array for each name, which :func:`interpolate` reads. Values are counted in narrow slices of
-    the number line, and only the slices that hold a wanted position are put in order.
+    the number line, and only the slices around a wanted position are put in order.
     """
     series = list(dict.fromkeys(name for name, _ in wanted.values()))
     slice_key = [group, "series", "slice"]
@@ -176,18 +176,19 @@ def quantiles_by_group(table: DataFrame, group: str, wanted: Mapping[str, tuple[
         {"end": F.sum("size").over(of_series.orderBy("slice")), "total": F.sum("size").over(of_series)}
     )
 
-    holds_rank, found = [], []
+    near_rank, found = [], []
     for name, (own_series, probability) in wanted.items():
         numerator, denominator = exact_share(probability).as_integer_ratio()
         is_own, position = f"series = {series.index(own_series)}", f"{numerator}BD * (total - 1)"
         ranks = [f"({position}) DIV {denominator}", f"({position} + {denominator - 1}) DIV {denominator}"]
-        holds_rank += [f"{is_own} AND {rank} BETWEEN end - size AND end - 1" for rank in ranks]
+        # Every slice takes this test, so it is made in doubles, with a margin. Exact ranks need slow decimals.
+        near_rank.append(f"{is_own} AND {float(probability)}D * (total - 1) BETWEEN end - size - 1.5D AND end + 0.5D")
         ends = [f"max(IF({is_own} AND {rank} BETWEEN through - count AND through - 1, value, NULL))" for rank in ranks]
         share = f"max(IF({is_own}, double({position} % {denominator}) / {denominator}, NULL))"
         found.append(F.expr(f"array({', '.join(ends)}, {share})").alias(name))
 
     within = F.sum("count").over(Window.partitionBy(*slice_key).orderBy("value"))
-    ordered = counts.join(slices.where(" OR ".join(holds_rank)).hint("merge"), slice_key)
+    ordered = counts.join(slices.where(" OR ".join(near_rank)).hint("merge"), slice_key)
     return ordered.withColumn("through", F.col("end") - F.col("size") + within).groupBy(group).agg(*found)
 
 
