@@ -1,7 +1,5 @@
 """Each user's normal level of activity, and how far a record departs from it."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +7,9 @@ from oddhours.functions.literals import constant_array
 from oddhours.functions.ranges import holds_one_value, slice_of
 from oddhours.functions.sums import aliased, mean_from_partials, partial_means, stable_mean
 from oddhours.operators.formulas import with_formulas
-from oddhours.operators.joins import HOT_KEY_ROWS, hot_keys, look_up, salt
+from oddhours.operators.joins import HOT_KEY_ROWS, look_up, salt
 from oddhours.schema import BASELINE_FEATURES, MIDDAY
-from oddhours.sources.scratch import materialize
+from oddhours.sources.scratch import discard, materialize
 
 # Each baseline mean, with the measure that it averages.
 AVERAGES = {
@@ -28,7 +26,8 @@ DELTA_FORMULAS = {
 # 2**14 registers give a relative standard error under 1%. Small sketches stay sparse and all but exact.
 _DISTINCT_SKETCH_BITS = 14
 _SLICES_PER_BUSY_USER = 1024
-_SLICES_IN_ALL = 16_384
+# A user with a smaller share of the records fits a task even if the table is cut into a hundred thousand.
+_BUSY_SHARE = 1e-5
 
 
 def user_baselines(records: DataFrame) -> DataFrame:
@@ -83,8 +82,9 @@ def means_from_sums(table: DataFrame) -> DataFrame:
 def attach_past_baselines(records: DataFrame, busy_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add baselines over each user's strictly earlier records, so that later behaviour cannot leak in.
 
-    This is a running total per user. The history of a user with more than ``busy_rows`` records is cut
-    into time slices that run in parallel, each starting from the totals of the slices before it.
+    This is a running total per user. A user is busy with more than ``busy_rows`` records and more than a
+    hundred-thousandth of all. The history of every busy user is cut into time slices that run in parallel,
+    each starting from the totals of the slices before it.
     """
     placed = F.col("user_id").isNotNull() & F.col("activity_date").isNotNull()
     timed = records.withColumn("_time", F.when(placed, _microseconds("activity_date")))
@@ -99,13 +99,10 @@ def attach_past_baselines(records: DataFrame, busy_rows: int = HOT_KEY_ROWS) ->
     running["user_activity_days"] = F.dense_rank().over(in_order).cast("bigint") - 1
     result = sliced.withColumns(running)
 
-    if edges:
-        # At most two rows per edge, and the edges are limited in number.
-        carried = F.broadcast(_totals_before_slices(sliced.where(placed & F.col("_busy").isNotNull())))
-        result = result.join(carried, ["_busy", "_slice"], "left").withColumns(
-            {name: F.zeroifnull(name) + F.zeroifnull(f"_before.{name}") for name in running}
-        )
-    return means_from_sums(result).drop("_time", "_busy", "_slice", "_before")
+    if edges is not None:
+        result = look_up(result, materialize(_totals_before_slices(sliced)), "_part")
+        result = result.withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_before_{name}") for name in running})
+    return means_from_sums(result).drop("_time", "_slice", "_part", *[f"_before_{name}" for name in running])
 
 
 def _microseconds(time: str) -> Column:
@@ -113,42 +110,44 @@ def _microseconds(time: str) -> Column:
     return (elapsed.cast("decimal(19, 6)") * 1_000_000).cast("bigint")
 
 
-def _slice_edges(timed: DataFrame, busy_rows: int) -> dict[str, list[int]]:
-    """For each busy user, the times that cut their history into slices of about equal size."""
-    dated = timed.where(F.col("activity_date").isNotNull())
-    busy = hot_keys(dated, "user_id", busy_rows)
-    if not busy:
-        return {}
-    slice_rows = max(busy_rows / 4, sum(busy.values()) / _SLICES_IN_ALL)
+def _slice_edges(timed: DataFrame, busy_rows: int) -> DataFrame | None:
+    """For each busy user, the ``_edges`` that cut their history into slices of about equal size; None without any."""
+    times = timed.where(F.col("_time").isNotNull()).select("user_id", "_time")
+    counts = times.groupBy("user_id").count()
+    total, most = counts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    busy_rows = max(busy_rows, total * _BUSY_SHARE)
+    if most <= busy_rows:
+        return None
+    busy = materialize(counts.where(F.col("count") > busy_rows).select("user_id"))
     shares = constant_array([step / _SLICES_PER_BUSY_USER for step in range(_SLICES_PER_BUSY_USER)], "array<double>")
-    grids = (
-        dated.where(F.col("user_id").isin(list(busy)))
-        .groupBy("user_id")
-        .agg(F.percentile_approx("_time", shares, 2 * _SLICES_PER_BUSY_USER))
-        .collect()
-    )
-    return {user: sorted(set(grid[:: math.ceil(len(grid) * slice_rows / busy[user])])) for user, grid in grids}
+    outlines = {
+        "grid": F.percentile_approx("_time", shares, 2 * _SLICES_PER_BUSY_USER),
+        "stride": F.ceil(_SLICES_PER_BUSY_USER * max(busy_rows / 4, 1) / F.count("*")),
+    }
+    grids = look_up(times, busy, "user_id", "semi").groupBy("user_id").agg(*aliased(outlines))
+    thinned = F.filter("grid", lambda _, place: place % F.col("stride") == 0)
+    edges = materialize(grids.select("user_id", F.array_distinct(thinned).alias("_edges")))
+    discard(busy)
+    return edges
 
 
-def _add_slices(timed: DataFrame, edges: dict[str, list[int]]) -> DataFrame:
-    """Number the busy users as ``_busy``, and put every record in a ``_slice`` of its user's history.
+def _add_slices(timed: DataFrame, edges: DataFrame | None) -> DataFrame:
+    """Put every record in a ``_slice`` of its user's history, and name the slices of busy users in ``_part``.
 
     Other users have a single slice. Records without a history get one of their own, as if they shared one time.
     """
-    busy_no = F.nullif(F.array_position(constant_array(edges, "array<string>"), F.col("user_id")), F.lit(0))
-    own_edges = F.try_element_at(constant_array(edges.values(), "array<array<bigint>>"), "_busy")
-    slice_no = (
-        F.when(F.col("_time").isNull(), -1)
-        .when(F.col("_busy").isNull(), 0)
-        .otherwise(slice_of(F.col("_time"), own_edges, _SLICES_PER_BUSY_USER))
-    )
-    return timed.withColumn("_busy", busy_no.cast("int")).withColumn("_slice", slice_no)
+    unplaced = F.when(F.col("_time").isNull(), -1)
+    if edges is None:
+        return timed.withColumn("_slice", unplaced.otherwise(0))
+    is_cut = F.col("_edges").isNotNull() & F.col("_time").isNotNull()
+    slice_no = unplaced.when(is_cut, slice_of(F.col("_time"), F.col("_edges"), _SLICES_PER_BUSY_USER)).otherwise(0)
+    sliced = look_up(timed, edges, "user_id").withColumn("_slice", slice_no)
+    return sliced.withColumn("_part", F.when(is_cut, F.concat_ws(":", "_slice", "user_id"))).drop("_edges")
 
 
-def _totals_before_slices(busy_records: DataFrame) -> DataFrame:
-    """For each slice of a busy user, the totals of that user's earlier slices, as the struct ``_before``."""
+def _totals_before_slices(sliced: DataFrame) -> DataFrame:
+    """For each ``_part`` of a busy user's history, the totals of the earlier ones, with ``_before_`` as a prefix."""
     totals = baseline_sums() | {"user_activity_days": F.count_distinct("_time")}
-    earlier = Window.partitionBy("_busy").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals])
-    slices = busy_records.groupBy("_busy", "_slice").agg(*aliased(totals))
-    return slices.select("_busy", "_slice", before.alias("_before"))
+    earlier = Window.partitionBy("user_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.where(F.col("_part").isNotNull()).groupBy("user_id", "_slice", "_part").agg(*aliased(totals))
+    return slices.select("_part", *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals])

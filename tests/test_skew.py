@@ -114,6 +114,15 @@ def test_a_busy_user_s_history_is_spread_over_tasks(unaided, seconds):
     assert with_past.agg(F.max("user_activity_days")).first()[0] == (9_999 if seconds == "id" else 0)
 
 
+def test_every_busy_user_is_sliced_however_many_there_are(unaided):
+    users, hours = 1200, 12
+    time = f"timestampadd(HOUR, id DIV {users}, TIMESTAMP_NTZ '2025-01-01') AS activity_date"
+    rows = unaided.range(users * hours).selectExpr("id", f"string(id % {users}) AS user_id", time, *SAME_MEASURES)
+    found = attach_past_baselines(rows, busy_rows=4).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == users * hours and (found["user_activity_days"] == found["id"] // users).all()
+    assert found.groupby("user_id")["task"].nunique().min() > 1
+
+
 def test_distinct_times_are_counted_across_spans_of_days_and_before_1970(spark):
     time = "timestampadd(HOUR, 8 * (id % 1500), TIMESTAMP_NTZ '1969-06-01') AS activity_date"
     rows = skewed(spark).selectExpr("user_id", time, *SAME_MEASURES).dropna()
