@@ -48,6 +48,7 @@ _SLICE_IDS = 2**20
 # Words work in step in groups whose arrays stay in the processor's cache.
 _STEP_BYTES = 2**15
 _MAX_SYMBOLS_IN_STEP = 48
+_WORDS_PER_CHECKED_LINE = 32
 _GONE = -1
 _NEVER = 2**30
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -58,8 +59,9 @@ _PROBE = "  Unmerged  pieces\tof \N{LATIN SMALL LIGATURE FI}ne text,\n2048 \N{SN
 class PieceTokenizer:
     """Column functions for one model file, which must be of the merge type with byte fallback and no normaliser.
 
-    In every batch, the first text and each ``check_every``-th after it are also put through the library, and any
-    difference fails the job. Set it to 1 to check every text.
+    Every different word of every batch is also put through the library, so no merge goes unchecked. How words are
+    cut and joined, and the decoding, are checked on whole texts: the first of a batch and each ``check_every``-th
+    after it. Set that to 1 to check every text. Any difference fails the job.
     """
 
     def __init__(self, spark: SparkSession, model_path: str, check_every: int = CHECK_EVERY):
@@ -156,16 +158,17 @@ class PieceVocabulary:
         self.pairs = pd.Index(list(self.merges), dtype=np.int64)
         self.rank_of_pair, self.piece_of_pair = np.array([*self.merges.values(), (_NEVER, _GONE)]).T.copy()
 
-        if self.encode(pa.array([_PROBE])).to_pylist() != [library.encode(_PROBE)]:
+        probe = cut_before_spaces(pa.array([f" {_PROBE}"]))
+        if self._encode_words(probe.distinct).take(probe.codes).flatten().to_pylist() != library.encode(_PROBE):
             raise ValueError("Only merge-type models with byte fallback and without a normaliser are supported.")
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text."""
+        """The ids of each text. Those of each different word are checked against the library."""
         spaced = pc.replace_substring(texts, _SPACE_MARK, " ")
         prefixed = pc.utf8_replace_slice(spaced, 0, 0, " ")
         words = cut_before_spaces(pc.if_else(pc.equal(pc.binary_length(spaced), 0), spaced, prefixed))
         parts = text_slices(words.distinct, _STEP_BYTES) or [slice(0)]
-        encoded = pa.concat_arrays([self._encode_words(words.distinct[part]) for part in parts]).take(words.codes)
+        encoded = pa.concat_arrays([self._checked_ids(words.distinct[part]) for part in parts]).take(words.codes)
         return list_array(encoded.values, encoded.offsets.to_numpy()[words.offsets])
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -188,6 +191,19 @@ class PieceVocabulary:
             parts = pa.array([_STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", part) for part in escaped])
         return pc.binary_join(list_array(parts, np.searchsorted(seams, offsets)), "")
 
+    def _checked_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. The library reads them in lines, each behind a full stop that takes its added space."""
+        ids = self._encode_words(words)
+        data, offsets = flat_bytes(words)
+        # A word of spaces alone would run into the next one, so it ends its line.
+        after_spaces = np.flatnonzero(data[offsets[1:] - 1] == ord(" ")) + 1
+        bounds = np.union1d([*range(0, len(words), _WORDS_PER_CHECKED_LINE), len(words)], after_spaces)
+        lines = [f".{line.decode()}" for line in binary_array(data, offsets[bounds]).to_pylist()]
+        expected = pa.array(self.library.encode(lines, num_threads=1), ids.type)
+        if not ids.flatten().equals(pc.list_slice(expected, len(self.library.encode("."))).flatten()):
+            raise RuntimeError("The ids of a word differ from those of the sentencepiece library.")
+        return ids
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         characters, offsets = flat_code_points(words)
         symbols = self.symbol_of_character[characters].astype(np.int64)

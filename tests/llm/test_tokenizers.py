@@ -84,6 +84,19 @@ def test_encoding_and_decoding_as_columns(spark):
         lists.select(tokenizer.decode("ids")).collect()
 
 
+def test_a_wrong_merge_is_noticed_in_any_text_of_a_batch():
+    vocabulary = PieceVocabulary(Path(vocabulary_path(queries.PIECE_MODEL)).read_bytes())
+    vocabulary.rank_of_pair[:-1] = 40_000 - vocabulary.rank_of_pair[:-1]
+    assert vocabulary.encode(pa.array(["a", "", "b "])).to_pylist() == vocabulary.library.encode(["a", "", "b "])
+    with pytest.raises(RuntimeError, match="ids of a word differ"):
+        vocabulary.encode(pa.array(["a", "", "b ", "Unquestionably interdisciplinary thermodynamicists"]))
+
+
+@pytest.mark.parametrize("texts", [[""], ["", ""], [" "], [" ", "  ", "a  ", "."]])
+def test_batches_without_letters_equal_the_library_s(pieces, texts):
+    assert pieces.encode(pa.array(texts)).to_pylist() == pieces.library.encode(texts)
+
+
 def test_a_difference_from_the_library_fails_the_job(spark, monkeypatch):
     def with_scores_reversed(model):
         vocabulary = PieceVocabulary(model)
