@@ -61,8 +61,28 @@ urls AS (
         {_LOWER_CASED.format("regexp_extract(url, '://([^/?#]*)', 1)")} AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
+),
+segmented AS (
+    SELECT *, string_split(url_decode(regexp_replace(path, '%[89a-fA-F][0-9a-fA-F]', '_', 'g')), '/') AS segments
+    FROM urls
+),
+spellings AS (
+    SELECT row_no, true AS as_written, host, path FROM urls
+    UNION ALL
+    SELECT row_no, false, rtrim(regexp_replace(string_split(host, '@')[-1], ':[0-9]*$', ''), '.'),
+        list_reduce(segments, lambda kept, segment: CASE
+            WHEN segment = '..' THEN regexp_replace(kept, '/[^/]*$', '')
+            WHEN segment IN ('', '.') THEN kept
+            ELSE kept || '/' || segment
+        END) || if(segments[-1] IN ('', '.', '..'), '/', '')
+    FROM segmented
+),
+winners AS (
+    SELECT row_no, as_written, action, rules.host || rules.path AS decided_by
+    FROM spellings AS url
+    JOIN rules ON ends_with('.' || url.host, '.' || rules.host) AND starts_with(url.path, rules.path)
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY as_written DESC, length(decided_by) DESC) = 1
 )
-SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, coalesce(action, 'allow') AS verdict
-FROM urls LEFT JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
-QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1
+SELECT page_id, host, path, if(as_written, decided_by, NULL) AS rule, coalesce(action, 'allow') AS verdict, decided_by
+FROM urls LEFT JOIN winners USING (row_no)
 """

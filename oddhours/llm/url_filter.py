@@ -5,18 +5,23 @@ rule ``example.net``, ``/en/`` has the key ``net.example//en/``, and the keys th
 the sorted order. A URL has such a key for each domain above it. Intervals of prefixes nest or are apart, so a sweep
 in key order needs only a stack of the open ones, and its top is the longest rule that fits.
 
+A URL is looked up as it is written and in its canonical form, so a port, a trailing dot or an escaped letter does not
+take it past the rules.
+
 Neither side has to be small. The key range is cut into slabs at sampled keys, a rule goes to each slab that its
 interval touches, and each different URL is judged once. So a hot host is spread over many slabs.
 """
 
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddhours.llm.batches import arrow_function, whole_text
+from oddhours.llm.batches import arrow_function, map_texts, whole_text
 from oddhours.llm.hot_keys import summarise
 from oddhours.sources.scratch import materialize
 
@@ -24,25 +29,32 @@ ALLOW, BLOCK = "allow", "block"
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_PORT = re.compile(r":[0-9]*+\Z")
 _SAMPLED_KEYS_PER_SLAB = 32
 _SLABS_PER_PARTITION = 4
 _MAX_SLABS = 20_000
 _MAX_BOUNDARY_CHARS = 200
-_MATCHES = "address string, rank struct<length: int, host_length: int, action: string, rule: string>"
+_MATCHES = (
+    "point struct<address: string, as_written: boolean>, "
+    "rank struct<length: int, host_length: int, action: string, rule: string>"
+)
 
 
 def judge_urls(
     pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, id_column: str = "page_id", slabs: int | None = None
 ) -> DataFrame:
-    """The id, ``host``, ``path``, deciding ``rule`` and ``verdict`` for the ``url`` of each row of ``pages``.
+    """The id, ``host``, ``path``, ``rule``, ``verdict`` and ``decided_by`` for each ``url`` of ``pages``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path follows it up
     to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Repeated rows stay, a null id is passed
     on, and other columns are ignored.
 
     ``rules`` has ``host``, ``path`` and ``action``. Of the rules that fit, the longest wins, then the one with the
-    longer host, then a block. Where none fits, ``rule`` is null and the verdict is ``default``. A null path fits
-    every path; a rule without a host, or with an action other than allow or block, is ignored.
+    longer host, then a block. A null path fits every path; a rule without a host, or with an action other than allow
+    or block, is ignored.
+
+    ``rule`` is the winner for the URL as it is written. If there is none, the winner for its :func:`canonical_address`
+    gives the verdict, and failing that ``default`` does. ``decided_by`` names the rule in either case.
     """
     spark = pages.sparkSession
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
@@ -51,25 +63,43 @@ def judge_urls(
 
     intervals = _intervals(rules)
     depths = [row.depth for row in intervals.select("depth").distinct().collect()]
-    points = materialize(_points(located.select("host", "path").distinct(), depths))
+    points = materialize(_points(located.select("address").distinct(), depths))
     slabs = slabs or min(_SLABS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLABS)
 
     both = intervals.drop("depth").unionByName(points, allowMissingColumns=True)
     placed = both.withColumn("slabs", _slabs(_boundaries(points, slabs)))
-    placed = placed.select(F.explode("slabs").alias("slab"), "key", "address", "rank")
-    matches = placed.repartition("slab").sortWithinPartitions("slab", "key", "address", "rank")
-    matches = matches.mapInArrow(_sweep, _MATCHES)
+    placed = placed.select(F.explode("slabs").alias("slab"), "key", "point", "rank")
+    matches = placed.repartition("slab").sortWithinPartitions("slab", "key", "point", "rank")
+    matches = matches.mapInArrow(_sweep, _MATCHES).select("point.*", "rank")
 
-    winners = summarise(matches, "address", F.max("rank").alias("winner"))
+    as_written = F.max(F.when(F.col("as_written"), F.col("rank")))
+    decisive = F.coalesce(as_written, F.max("rank"))
+    winners = summarise(matches, "address", as_written.alias("winner"), decisive.alias("decisive"))
     return located.join(winners, "address", "left").select(
         F.col("id").alias(id_column),
         "host",
         "path",
         "winner.rule",
-        F.coalesce("winner.action", F.lit(default)).alias("verdict"),
+        F.coalesce("decisive.action", F.lit(default)).alias("verdict"),
+        F.col("decisive.rule").alias("decided_by"),
     )
 
 
+def canonical_address(address: str) -> str:
+    """A host and path without user, port, trailing dots, percent escapes, doubled slashes or dot segments."""
+    authority, _, path = address.partition("/")
+    host = _PORT.sub("", authority.rpartition("@")[2]).rstrip(".")
+    segments, kept = unquote(path).split("/"), []
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment not in ("", "."):
+            kept.append(segment)
+    if segments[-1] in ("", ".", ".."):
+        kept.append("")
+    return "/".join([host, *kept])
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
 
@@ -93,11 +123,17 @@ def _intervals(rules: DataFrame) -> DataFrame:
 
 
 def _points(addresses: DataFrame, depths: list[int]) -> DataFrame:
-    """The keys of each address: one for every domain above it that is as deep as some rule's host."""
-    labels = _reversed_labels()
-    deep = addresses.withColumn("depth", F.explode(F.lit(depths).cast("array<int>")))
-    return deep.where(F.col("depth") <= F.size(labels)).select(
-        _key(F.slice(labels, 1, F.col("depth"))), F.concat("host", "path").alias("address")
+    """The keys of both spellings of each address: one for every domain above it that is as deep as some rule's host."""
+    canonical = map_texts("address", lambda batch: pa.array(map(canonical_address, batch.to_pylist())), "string")
+    host, labels = F.substring_index("spelling", "/", 1), _reversed_labels()
+    point = F.struct("address", (F.col("spelling") == F.col("address")).alias("as_written"))
+    return (
+        addresses.withColumn("canonical", canonical)
+        .withColumn("spelling", F.explode(F.array_distinct(F.array("address", "canonical"))))
+        .withColumns({"host": host, "path": F.substr("spelling", F.length(host) + 1)})
+        .withColumn("depth", F.explode(F.lit(depths).cast("array<int>")))
+        .where(F.col("depth") <= F.size(labels))
+        .select(_key(F.slice(labels, 1, F.col("depth"))), point.alias("point"))
     )
 
 
@@ -127,8 +163,8 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair each point with the innermost interval around it. Rows come by slab and key, intervals before points."""
     stack, current_slab = [], None
     for batch in batches:
-        addresses, ranks = [], []
-        for slab, key, address, rank in zip(*(column.to_pylist() for column in batch.columns)):
+        points, ranks = [], []
+        for slab, key, point, rank in zip(*(column.to_pylist() for column in batch.columns)):
             if slab != current_slab:
                 stack, current_slab = [], slab
             while stack and not key.startswith(stack[-1][0]):
@@ -136,7 +172,7 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if rank is not None:
                 stack.append((key, rank))
             elif stack:
-                addresses.append(address)
+                points.append(point)
                 ranks.append(stack[-1][1])
-        columns = [pa.array(addresses, batch["address"].type), pa.array(ranks, batch["rank"].type)]
-        yield pa.record_batch(columns, ["address", "rank"])
+        columns = [pa.array(points, batch["point"].type), pa.array(ranks, batch["rank"].type)]
+        yield pa.record_batch(columns, ["point", "rank"])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddhours.llm import queries, queries_sql
-from oddhours.llm.url_filter import judge_urls
+from oddhours.llm.url_filter import canonical_address, judge_urls
 from oddhours.sources.tables import small_table
 from tests.helpers import assert_matches_sql, rows_of
 
@@ -15,16 +15,46 @@ PAGES, RULES = "page_id bigint, url string", "host string, path string, action s
 ODD_URLS = [None, "", "a.b/x", "://", "http://A.B", "http://a.b?x=/a", "http://a.b#/a", "x://É.b/a://b.a/", "h://.b/"]
 
 
-def brute_force(url, rules):
-    match = re.search(r"://([^/?#]*)([^?#]*)", url or "")
-    host, path = (match[1].encode().lower().decode(), match[2]) if match else ("", "")
+def winner(host, path, rules):
     fitting = [
         (len(domain + prefix), len(domain), action, domain + prefix)
         for domain, prefix, action in rules
         if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
     ]
-    *_, verdict, rule = max(fitting, default=("allow", None))
-    return host, path, rule, verdict
+    return max(fitting, default=("allow", None))[-2:]
+
+
+def brute_force(url, rules):
+    match = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    host, path = (match[1].encode().lower().decode(), match[2]) if match else ("", "")
+    canonical_host, _, rest = canonical_address(host + path).partition("/")
+    verdict, rule = winner(host, path, rules)
+    return host, path, rule, *((verdict, rule) if rule else winner(canonical_host, f"/{rest}", rules))
+
+
+@pytest.mark.parametrize(
+    "address, canonical",
+    [
+        ("", "/"),
+        ("a.b", "a.b/"),
+        ("a.b/x/y.html", "a.b/x/y.html"),
+        ("me:word@you@a.b..:8080/x/", "a.b/x/"),
+        ("[::1]:80//x/./y/../z", "[::1]/x/z"),
+        ("a.b/../../x/%2e%2E", "a.b/"),
+        ("a.b/%64e+%/%C3%A9%FF", "a.b/de+%/é\ufffd"),
+    ],
+)
+def test_canonical_addresses(address, canonical):
+    assert canonical_address(address) == canonical
+
+
+def test_another_spelling_does_not_take_a_url_past_a_block(spark):
+    rules = small_table(spark, [("a.b", "/", "block"), ("c", "/x/", "block")], RULES)
+    decided_by = dict.fromkeys(["h://a.b", "h://a.b:80/", "h://w.a.b./", "h://me@a.b/"], "a.b/")
+    decided_by |= dict.fromkeys(["h://c/%78/", "h://c//x/", "h://c/y/../x/z"], "c/x/") | {"h://a.b@c/": None}
+    judged = judge_urls(small_table(spark, enumerate(decided_by), PAGES), rules)
+    expected = [(place, None, "block" if rule else "allow", rule) for place, rule in enumerate(decided_by.values())]
+    assert rows_of(judged, "page_id", "rule", "verdict", "decided_by") == expected
 
 
 @pytest.mark.parametrize("slabs", [1, 7, 300])
@@ -59,7 +89,7 @@ def test_odd_rules_and_rows(spark):
 
 def test_either_table_may_be_empty(spark):
     pages, rules = small_table(spark, [(1, "h://a/")], PAGES), small_table(spark, [("a", "/", "block")], RULES)
-    assert rows_of(judge_urls(pages, rules.limit(0))) == [(1, "a", "/", None, "allow")]
+    assert rows_of(judge_urls(pages, rules.limit(0))) == [(1, "a", "/", None, "allow", None)]
     assert rows_of(judge_urls(pages.limit(0), rules)) == []
 
 
