@@ -79,7 +79,7 @@ def find_contamination(
 
     A word is hit if it lies in any occurrence of an item's window. The result has ``n_words``, ``n_hit``,
     ``hit_spans`` (word positions, end exclusive), ``item_ids`` (sorted strings) and ``contaminated``, which holds
-    if some words and at least ``min_hit_percent`` of all are hit.
+    if some words and at least ``min_hit_percent`` of all are hit. A null or empty text has no words and no hits.
 
     A benchmark whose windows measure at most ``max_broadcast_bytes`` is joined inside the scan, without a
     shuffle. A larger one is joined by shuffling the fingerprints. The result is the same.

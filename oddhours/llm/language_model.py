@@ -49,6 +49,10 @@ def score_documents(
     length for each byte, the end mark included. ``base_score`` sums ``log10((c + 1) / (N + V + 1))`` over the text's
     ``n_tokens``, where the training texts hold a token ``c`` times, ``N`` (``train_tokens``) in all and ``V``
     different ones. ``n_known`` counts tokens with ``c > 0``. With nothing to learn from, a byte costs eight bits.
+    A null or empty text is scored as its end alone, which is one token.
+
+    A task solves all grams that share their two latest context bytes at once. The default depth allows ``256**3`` of
+    them at most, whatever the corpus; each further byte of depth raises that bound 256-fold.
     """
     if not context_tree.MIN_DEPTH <= depth <= context_tree.MAX_DEPTH:
         raise ValueError(f"The depth must be {context_tree.MIN_DEPTH} to {context_tree.MAX_DEPTH} bytes, not {depth}.")

@@ -71,7 +71,8 @@ def find_near_duplicates(
     """Each document's ``n_shingles``, its ``component_id`` and whether it is ``kept``.
 
     Documents are linked if the Jaccard similarity of their shingle sets is at least ``threshold``. A component goes
-    by its smallest ``doc_id``, a whole number, and that document is the one to keep.
+    by its smallest ``doc_id``, a whole number, and that document is the one to keep. A null or empty text has no
+    shingles and is a component of its own.
     """
     sketches, roots = _group(docs, _Comparer(shingle_words, threshold), block_documents, crowded_bucket)
     component = F.coalesce("root", "doc_id")

@@ -69,7 +69,10 @@ _ELLIPSIS_ENDS = ("...", "\N{HORIZONTAL ELLIPSIS}")
 def judge_quality(
     docs: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
-    """Each document's counts and ``RATIOS``, the measures on which it ``failed``, and whether it is ``kept``."""
+    """Each document's counts and ``RATIOS``, the measures on which it ``failed``, and whether it is ``kept``.
+
+    A measure that equals its threshold passes. A null or empty text has zero counts and null ratios.
+    """
     counted = docs.select("doc_id", F.inline(F.array(_counts(F.col("text"), stop_words))))
     failed = _failed(thresholds)
     ratios = [_measure(name).alias(name) for name in RATIOS]

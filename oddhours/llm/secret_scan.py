@@ -121,7 +121,10 @@ RULES = GENERIC_RULES + FORMAT_RULES
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Each document's ``spans`` of ``kind``, ``start``, ``end`` and ``value_start``, by start and then by rule."""
+    """Each document's ``spans`` of ``kind``, ``start``, ``end`` and ``value_start``, by start and then by rule.
+
+    A null or empty text has an empty list.
+    """
     scanner = Scanner(rules)
     span_type = pa.struct([("kind", pa.string()), *((name, pa.int32()) for name in Span._fields[1:])])
 

@@ -96,7 +96,7 @@ class PieceTokenizer:
 
 
 def encode_documents(docs: DataFrame, model_path: str, check_every: int = CHECK_EVERY) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` of every document."""
+    """``doc_id``, ``n_tokens`` and ``token_ids`` of every document. A null or empty text has 0 tokens."""
     tokenizer = PieceTokenizer(docs.sparkSession, model_path, check_every)
     encoded = docs.select("doc_id", tokenizer.encode("text").alias("token_ids"))
     return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")

@@ -63,7 +63,8 @@ def count_prefixes(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each document's ``n_bytes``, ``n_tokens``, composed ``text`` and ``prefix_tokens``.
 
     ``prefix_tokens[i]`` is the number of tokens in the first ``i`` characters of ``text``, encoded on their own. It
-    starts at 0 and can fall, because a word may need fewer tokens than its beginning.
+    starts at 0 and can fall, because a word may need fewer tokens than its beginning. A null or empty text has no
+    bytes, no tokens and the one prefix count 0.
     """
     spark = docs.sparkSession
     counter = share(spark, PrefixCounter(read_vocabulary_file(spark, tokenizer_path)))

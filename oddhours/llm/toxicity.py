@@ -103,7 +103,10 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Each document's ``score``, and ``predicted``: 1 from ``threshold`` on, else 0."""
+    """Each document's ``score``, and ``predicted``: 1 from ``threshold`` on, else 0.
+
+    A null or empty text gets the model's lowest score, as does every text without a telling n-gram.
+    """
     scored = docs.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
