@@ -19,11 +19,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddhours.llm.batches import distinct, map_texts, row_of
-from oddhours.llm.license_templates import TEMPLATES, Template
+from oddhours.llm.license_templates import RESTRICTED, TEMPLATES, Template
 from oddhours.llm.words import ASCII_ALPHANUMERIC, split_words
 
 MIN_DICE = 0.8
@@ -59,15 +59,30 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     Matches do not overlap, and their ``start`` and ``end`` count code points. The one with most shared bigrams beyond
     those that differ comes first and is the main one; ties go to the higher coefficient, then to the earlier passage.
+    A null or empty text has no matches.
     """
-    if not 0 < min_dice <= 1:
-        raise ValueError(f"The least Dice coefficient must be above 0 and at most 1, not {min_dice}.")
-    matcher = LicenseMatcher(templates, min_dice)
-    found = docs.select("doc_id", map_texts("text", matcher.scan, _MATCHES).alias("matches"))
+    found = docs.select("doc_id", _matches_in_text(templates, min_dice).alias("matches"))
     main = F.get("matches", 0)
     return found.select("doc_id", *(main[name].alias(name) for name in ("license", "category", "dice")), "matches")
 
 
+def drop_licensed(
+    docs: DataFrame,
+    categories: Sequence[str] = (RESTRICTED,),
+    templates: Sequence[Template] = TEMPLATES,
+    min_dice: float = MIN_DICE,
+) -> DataFrame:
+    """The rows of ``docs`` without a licence of these ``categories``. Every match counts, not only the main one."""
+    unwanted = F.lit(list(categories)).cast("array<string>")
+    return docs.where(~F.arrays_overlap(_matches_in_text(templates, min_dice)["category"], unwanted))
+
+
+def _matches_in_text(templates: Sequence[Template], min_dice: float) -> Column:
+    if not 0 < min_dice <= 1:
+        raise ValueError(f"The least Dice coefficient must be above 0 and at most 1, not {min_dice}.")
+    return map_texts("text", LicenseMatcher(templates, min_dice).scan, _MATCHES)
+
+
 def normalise(text: str) -> list[str]:
     """The words of a text as they are compared."""
     return [_SPELLINGS.get(word, word) for word in map(str.lower, _WORD.findall(text))]

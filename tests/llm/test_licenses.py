@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 
 from oddhours.llm import queries
-from oddhours.llm.license_templates import TEMPLATES, Template
-from oddhours.llm.licenses import LicenseMatcher, find_licenses, normalise
+from oddhours.llm.license_templates import COPYLEFT, TEMPLATES, Template
+from oddhours.llm.licenses import LicenseMatcher, drop_licensed, find_licenses, normalise
 from tests.llm.corpus import by_id, documents, prose
 
 
@@ -77,6 +77,15 @@ def test_all_notices_are_listed_and_the_earlier_of_two_equals_is_the_main_one(sp
     assert [match["license"] for match in matches] == ["ISC", "MIT", "MIT", "LicenseRef-All-Rights-Reserved"]
 
 
+def test_any_unwanted_licence_drops_its_document(spark):
+    mit = "This work is licensed under the MIT License."
+    texts = [None, "", mit, f"{mit} All rights reserved.", "Released under the GNU GPL v3."]
+    docs = documents(spark, texts).selectExpr("*", "'unrelated' AS matches")
+    assert by_id(drop_licensed(docs), "doc_id", "matches") == [(doc_id, "unrelated") for doc_id in (0, 1, 2, 4)]
+    assert by_id(drop_licensed(docs, [COPYLEFT]), "text") == texts[:4]
+    assert by_id(drop_licensed(docs, []), "text") == texts and drop_licensed(docs.limit(0)).isEmpty()
+
+
 def test_the_report_finds_the_notices_of_the_sample(spark, sample_dir, sample_texts):
     names = {"MIT L": "MIT", "Apache L": "Apache-2.0", "GNU G": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0"}
     names["All rights"] = "LicenseRef-All-Rights-Reserved"
