Count daytime hours on the device tally when rolling up

Symptom: rollup_user_day shuffled 103 MB for 11 MB of records.
Evidence: Every record became an hour row and a device row, which mostly went to different tasks, so 808,000 records sent 1,499,031 rows through the first shuffle and 1,281,234 through the second.
Fix: A device's tally counts the hours 6 to 21 in columns, and only other hours keep a row of their own. A busy user-day is still spread by device, and tallies stored earlier still load.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 392 -> 327 s, shuffle 1.06 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1633 -> 1021 s, shuffle 6.32 -> 4.71 GB, spill 2.51 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 352 -> 311 s, shuffle 0.89 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -1,8 +1,9 @@
 """Rolling events up to one activity record per user and day.
 
 A median hour and a most frequent device cannot be merged from partial results, but counts can. So
-events are first reduced to *tallies*: one row per user-day and hour, and one per user-day and device.
-Tallies are combined before the shuffle, which spreads them by hour and device, so an account with a
+events are first reduced to *tallies*: one row per user-day and device, with a count for each daytime
+hour, and one per user-day and other hour, such as 3, 8.5 or 99.
+Tallies are combined before the shuffle, which spreads them by day and device, so an account with a
 third of all events makes no large task. They can also be stored and topped up with later events.
 """
 
@@ -25,6 +26,9 @@ from oddhours.schema import CANONICAL_COLUMNS, UNKNOWN_DEVICE, USER_DAY
 
 SUMMED = ("file_access_count", "email_sent_count", "failed_login_attempts")
 _AVERAGED = "session_duration_minutes"
+# Each of these hours widens every tally. With the night as well, wider rows would cost the memory that fewer rows save.
+_DAYTIME = range(6, 22)
+_HOUR_COUNTS = {f"events_at_{hour}": hour for hour in _DAYTIME}
 
 
 def most_frequent(value: str, rows: str) -> Column:
@@ -76,28 +80,33 @@ def round_hours(days: DataFrame) -> DataFrame:
 
 
 def tally(events: DataFrame, scope: Sequence[str] = (), summed: Sequence[str] = SUMMED) -> DataFrame:
-    """Reduce clean events to tallies. An hour tally only counts events; a device tally has their measures too."""
-    by_hour = F.col("_by_hour")
+    """Reduce clean events to tallies. An hour tally only counts events; a device tally has measures and hours too."""
+    hour, by_hour = F.col("login_hour"), F.col("_by_hour")
+    is_daytime = hour.between(_DAYTIME[0], _DAYTIME[-1]) & (hour % 1 == 0)
+    kinds = F.when(is_daytime, F.lit([False])).otherwise(F.lit([True, False]))
     of_device = {name: F.when(~by_hour, F.col(name)) for name in ("device_used", "anomaly_label", *summed, _AVERAGED)}
+    hour_counts = {name: F.count_if(F.col("_hour") == value) for name, value in _HOUR_COUNTS.items()}
     return (
         events.withColumn("activity_date", F.col("activity_date").cast("date"))
-        .withColumn("_by_hour", F.explode(F.when(_has_user_day(), F.lit([True, False]))))
-        .withColumns({"login_hour": F.when(by_hour, F.col("login_hour"))} | of_device)
+        .withColumn("_by_hour", F.explode(F.when(_has_user_day(), kinds)))
+        .withColumns({"_hour": hour, "login_hour": F.when(by_hour, hour)} | of_device)
         .groupBy(*scope, *USER_DAY, "login_hour", "device_used")
-        .agg(F.count("*").alias("event_count"), *aliased(_measures(summed)))
+        .agg(F.count("*").alias("event_count"), *aliased(_measures(summed) | hour_counts))
     )
 
 
 def combine_tallies(tallies: DataFrame, summed: Sequence[str] = SUMMED) -> DataFrame:
     """Add up tallies that were made from separate parts of a log."""
     parts = tallies.groupBy(*USER_DAY, "login_hour", "device_used")
-    return parts.agg(F.sum("event_count").alias("event_count"), *_merged_measures(summed))
+    hour_counts = {name: F.sum(count) for name, count in _hour_counts(tallies).items()}
+    return parts.agg(F.sum("event_count").alias("event_count"), *_merged_measures(summed), *aliased(hour_counts))
 
 
 def summarize_tallies(tallies: DataFrame, scope: Sequence[str] = (), summed: Sequence[str] = SUMMED) -> DataFrame:
     """Turn tallies into user-days with an ``event_count``. The median hour is not rounded yet."""
-    days = tallies.groupBy(*scope, *USER_DAY).agg(
-        F.percentile("login_hour", 0.5, F.col("event_count")).alias("login_hour"),
+    hours = _row_per_hour(tallies, summed)
+    days = hours.groupBy(*scope, *USER_DAY).agg(
+        F.percentile("login_hour", 0.5, F.col("_hour_count")).alias("login_hour"),
         most_frequent("device_used", "event_count").alias("device_used"),
         F.sum(F.when(F.col("device_used").isNotNull(), F.col("event_count"))).alias("event_count"),
         *_merged_measures(summed),
@@ -112,6 +121,25 @@ def _has_user_day() -> Column:
     return F.col("user_id").isNotNull() & F.col("activity_date").isNotNull()
 
 
+def _hour_counts(tallies: DataFrame) -> dict[str, Column]:
+    """The count of each daytime hour. Older stores have none, since every hour has a tally of its own there."""
+    return {name: F.zeroifnull(name) if name in tallies.columns else F.lit(0) for name in _HOUR_COUNTS}
+
+
+def _row_per_hour(tallies: DataFrame, summed: Sequence[str]) -> DataFrame:
+    """A row for each hour of a tally, with its ``_hour_count``. Device and measures stay only on the busiest."""
+    counts = F.array(*_hour_counts(tallies).values())
+    busiest = F.array_position(counts, F.array_max(counts)) - 1
+    hours = tallies.withColumn("_busiest", busiest).select("*", F.posexplode(counts).alias("_place", "_hour_count"))
+    is_busiest, count = F.col("_place") == F.col("_busiest"), F.col("_hour_count")
+    of_hour = {
+        "login_hour": F.coalesce("login_hour", _DAYTIME[0] + F.col("_place")),
+        "_hour_count": F.when(F.col("login_hour").isNull(), count).otherwise(F.col("event_count")),
+    }
+    of_device = {name: F.when(is_busiest, F.col(name)) for name in ("device_used", *_measures(summed))}
+    return hours.where(is_busiest | (count > 0)).withColumns(of_hour | of_device)
+
+
 def _measures(summed: Sequence[str]) -> dict[str, Column]:
     return {"anomaly_label": F.max("anomaly_label")} | partial_sums(*summed) | partial_means(_AVERAGED)
 

@@ -65,6 +65,22 @@ def plan_of(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(table) -> list[int]:
+    """Compute a table, and give the number of rows that each shuffle of its plan wrote."""
+
+    def written(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return own + [rows for place in range(children.size()) for rows in written(children.apply(place))]
+
+    table.collect()
+    return written(table._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def counting_jobs(spark) -> Iterator[list[int]]:
     """A list that, after the block, holds the ids of all Spark jobs that it ran, also while building its queries."""
