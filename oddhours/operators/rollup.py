@@ -1,8 +1,9 @@
 """Rolling events up to one activity record per user and day.
 
 A median hour and a most frequent device cannot be merged from partial results, but counts can. So
-events are first reduced to *tallies*: one row per user-day and device, with a count for each daytime
-hour, and one per user-day and other hour, such as 3, 8.5 or 99.
+events are first reduced to *tallies*, each with a count for every hour of a span. There is one per
+user-day and device, whose span is the daytime. The hours before and after it have one tally each per
+user-day, and so has any odd hour, such as 8.5 or 99; their ``login_hour`` says where the span starts.
 Tallies are combined before the shuffle, which spreads them by day and device, so an account with a
 third of all events makes no large task. They can also be stored and topped up with later events.
 """
@@ -28,7 +29,7 @@ SUMMED = ("file_access_count", "email_sent_count", "failed_login_attempts")
 _AVERAGED = "session_duration_minutes"
 # Each of these hours widens every tally. With the night as well, wider rows would cost the memory that fewer rows save.
 _DAYTIME = range(6, 22)
-_HOUR_COUNTS = {f"events_at_{hour}": hour for hour in _DAYTIME}
+_HOUR_COUNTS = [f"hour_count_{place}" for place in range(len(_DAYTIME))]
 
 
 def most_frequent(value: str, rows: str) -> Column:
@@ -80,16 +81,18 @@ def round_hours(days: DataFrame) -> DataFrame:
 
 
 def tally(events: DataFrame, scope: Sequence[str] = (), summed: Sequence[str] = SUMMED) -> DataFrame:
-    """Reduce clean events to tallies. An hour tally only counts events; a device tally has measures and hours too."""
+    """Reduce clean events to tallies. An hour tally only counts events; a device tally has their measures too."""
     hour, by_hour = F.col("login_hour"), F.col("_by_hour")
-    is_daytime = hour.between(_DAYTIME[0], _DAYTIME[-1]) & (hour % 1 == 0)
+    span_start = hour - F.col("_place")
+    is_daytime = span_start == _DAYTIME.start
     kinds = F.when(is_daytime, F.lit([False])).otherwise(F.lit([True, False]))
     of_device = {name: F.when(~by_hour, F.col(name)) for name in ("device_used", "anomaly_label", *summed, _AVERAGED)}
-    hour_counts = {name: F.count_if(F.col("_hour") == value) for name, value in _HOUR_COUNTS.items()}
+    of_hour = {"login_hour": F.when(by_hour, span_start), "_place": F.when(by_hour | is_daytime, F.col("_place"))}
+    hour_counts = {name: F.count_if(F.col("_place") == place) for place, name in enumerate(_HOUR_COUNTS)}
     return (
-        events.withColumn("activity_date", F.col("activity_date").cast("date"))
+        events.withColumns({"activity_date": F.col("activity_date").cast("date"), "_place": _place_in_span(hour)})
         .withColumn("_by_hour", F.explode(F.when(_has_user_day(), kinds)))
-        .withColumns({"_hour": hour, "login_hour": F.when(by_hour, hour)} | of_device)
+        .withColumns(of_hour | of_device)
         .groupBy(*scope, *USER_DAY, "login_hour", "device_used")
         .agg(F.count("*").alias("event_count"), *aliased(_measures(summed) | hour_counts))
     )
@@ -121,9 +124,16 @@ def _has_user_day() -> Column:
     return F.col("user_id").isNotNull() & F.col("activity_date").isNotNull()
 
 
+def _place_in_span(hour: Column) -> Column:
+    """How far into its span an hour lies. An odd hour starts a span of its own."""
+    is_on_clock = hour.between(0, 23) & (hour % 1 == 0)
+    return F.when(is_on_clock, F.pmod(hour.cast("int") - _DAYTIME.start, len(_DAYTIME))).when(hour.isNotNull(), 0)
+
+
 def _hour_counts(tallies: DataFrame) -> dict[str, Column]:
-    """The count of each daytime hour. Older stores have none, since every hour has a tally of its own there."""
-    return {name: F.zeroifnull(name) if name in tallies.columns else F.lit(0) for name in _HOUR_COUNTS}
+    """The count of each hour in a tally's span. Older stores have none: there, an hour tally holds just one hour."""
+    older = dict.fromkeys(_HOUR_COUNTS, F.lit(0)) | {_HOUR_COUNTS[0]: F.nvl2("login_hour", "event_count", F.lit(0))}
+    return {name: F.coalesce(name, count) if name in tallies.columns else count for name, count in older.items()}
 
 
 def _row_per_hour(tallies: DataFrame, summed: Sequence[str]) -> DataFrame:
@@ -131,13 +141,10 @@ def _row_per_hour(tallies: DataFrame, summed: Sequence[str]) -> DataFrame:
     counts = F.array(*_hour_counts(tallies).values())
     busiest = F.array_position(counts, F.array_max(counts)) - 1
     hours = tallies.withColumn("_busiest", busiest).select("*", F.posexplode(counts).alias("_place", "_hour_count"))
-    is_busiest, count = F.col("_place") == F.col("_busiest"), F.col("_hour_count")
-    of_hour = {
-        "login_hour": F.coalesce("login_hour", _DAYTIME[0] + F.col("_place")),
-        "_hour_count": F.when(F.col("login_hour").isNull(), count).otherwise(F.col("event_count")),
-    }
+    hour = F.coalesce("login_hour", F.lit(_DAYTIME.start)) + F.col("_place")
+    is_busiest = F.col("_place") == F.col("_busiest")
     of_device = {name: F.when(is_busiest, F.col(name)) for name in ("device_used", *_measures(summed))}
-    return hours.where(is_busiest | (count > 0)).withColumns(of_hour | of_device)
+    return hours.where(is_busiest | (F.col("_hour_count") > 0)).withColumns({"login_hour": hour} | of_device)
 
 
 def _measures(summed: Sequence[str]) -> dict[str, Column]:

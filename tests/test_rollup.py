@@ -5,21 +5,23 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from oddhours import LogFormat
 from oddhours.operators.events import clean_events, standardize_log
 from oddhours.operators.rollup import SUMMED, combine_tallies, partial_user_days, summarize_tallies, tally
 from oddhours.plans.incremental import UserDayStore
+from oddhours.plans.ingest import MAIL_LOG, merge_feeds
 from oddhours.schema import CANONICAL_COLUMNS, USER_DAY
 from oddhours.sources.tables import small_table
 from tests.helpers import assert_same_table, rows_of, shuffled_rows
 
 DAY = "2025-01-06"
-ODD_HOURS = [None, -1.0, -0.0, 0.0, 5.0, 5.5, 6.0, 8.5, 9.0, 10.0, 21.0, 21.5, 22.0, 23.0, 24.0, 99.0, 1e300]
+ODD_HOURS = [None, -10.0, -1.0, -0.0, 0.0, 0.1, 5.0, 5.5, 6.0, 8.5, 9.0, 21.0, 21.5, 22.0, 23.0, 24.0, 99.0, 1e300]
 
 
-def office_log(spark, users=100):
-    """Each user works on one device, with an event in every hour from 9 to 16."""
-    cells = ("string(id DIV 8) AS user", f"'{DAY}' AS date", "9 + id % 8 AS hour", "'laptop' AS pc")
-    return spark.range(8 * users, numPartitions=2).selectExpr(*cells)
+def office_log(spark, start=9):
+    """A hundred users work on one device each, with an event in each of the eight hours from ``start``."""
+    cells = ("string(id DIV 8) AS user", f"'{DAY}' AS date", f"({start} + id % 8) % 24 AS hour", "'laptop' AS pc")
+    return spark.range(800, numPartitions=2).selectExpr(*cells)
 
 
 def odd_events(spark):
@@ -54,6 +56,12 @@ def test_a_day_on_one_device_crosses_each_shuffle_as_one_row(spark):
     assert shuffled_rows(partial_user_days(clean_events(standardize_log(office_log(spark))))) == [100, 100]
 
 
+def test_the_night_hours_of_each_feed_share_their_rows_in_the_shuffles(spark):
+    merged = merge_feeds([(office_log(spark, start=22), LogFormat()), (office_log(spark, start=0), MAIL_LOG)])
+    assert max(shuffled_rows(merged)) <= 300
+    assert rows_of(merged, "login_hour", "email_sent_count", "feeds") == [(4, 8, 2)] * 100
+
+
 @pytest.mark.parametrize("kept", ["true", "false", "login_hour IS NULL", "device_used IS NULL"])
 def test_tallies_give_the_user_days_of_a_plain_aggregate(spark, kept):
     events = odd_events(spark).where(kept)
@@ -77,9 +85,10 @@ def test_the_tallies_of_one_busy_user_day_are_spread_over_tasks(spark):
 
 
 @pytest.mark.parametrize("compacted", [False, True])
-def test_a_store_with_a_tally_for_every_hour_takes_further_loads(spark, tmp_path, compacted):
+@pytest.mark.parametrize(("later_hour", "median"), [(7, 9), (23, 22)])
+def test_a_store_with_a_tally_for_every_hour_takes_further_loads(spark, tmp_path, compacted, later_hour, median):
     store, schema = UserDayStore(spark, str(tmp_path)), "user string, date string, hour int, pc string, file_count int"
-    counts = [(9.0, None, 1), (10.0, None, 2), (None, "vpn", 3)]
+    counts = [(9.0, None, 1), (22.0, None, 2), (None, "vpn", 3)]
     tallies = small_table(spark, counts, "login_hour double, device_used string, event_count bigint")
     sums = [
         f"IF(device_used IS NULL, NULL, {value}D) AS {name}_{part}"
@@ -91,6 +100,6 @@ def test_a_store_with_a_tally_for_every_hour_takes_further_loads(spark, tmp_path
     store.tallies.write(tallies.selectExpr("*", *day, *sums, *rest), "earlier")
     if compacted:
         store.tallies.compact()
-    store.add_log(small_table(spark, [("ann", DAY, 17, "usb", 1)] * 2, schema), "later")
+    store.add_log(small_table(spark, [("ann", DAY, later_hour, "usb", 1)] * 2, schema), "later")
     details = ("login_hour", "device_used", "file_access_count", "session_duration_minutes", "event_count")
-    assert rows_of(store.read(), *details) == [(10, "vpn", 8, 2, 5)]
+    assert rows_of(store.read(), *details) == [(median, "vpn", 8, 2, 5)]
