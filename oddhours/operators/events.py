@@ -23,7 +23,7 @@ def standardize_log(log: DataFrame, log_format: LogFormat = LogFormat()) -> Data
 
 def require_rows(table: DataFrame, problem: str) -> DataFrame:
     """Pass a table on, unless it is empty."""
-    if table.isEmpty():
+    if not _has_rows(table):
         raise NoUsableRowsError(problem)
     return table
 
@@ -59,7 +59,7 @@ def count_attachments_as_files(events: DataFrame, per: str | None = None) -> Dat
         return events
     attachments = number_in(events, "attachments")
     if per is None:
-        return events.withColumn("file_access_count", attachments) if with_file_counts(events).isEmpty() else events
+        return events if _has_rows(with_file_counts(events)) else events.withColumn("file_access_count", attachments)
     counted = materialize(with_file_counts(events).select(per, F.lit(True).alias("_counted")).distinct())
     files = F.when(F.col("_counted"), number_in(events, "file_access_count")).otherwise(attachments)
     return look_up(events, counted, per).withColumn("file_access_count", files).drop("_counted")
@@ -87,3 +87,8 @@ def coerce_measures(events: DataFrame) -> DataFrame:
 def clean_events(events: DataFrame, per: str | None = None) -> DataFrame:
     """Make standardized events ready for the rollup; ``per`` names a column that separates independent logs."""
     return coerce_measures(flag_failed_logins(count_attachments_as_files(events, per)))
+
+
+def _has_rows(table: DataFrame) -> bool:
+    """Look in the first split, and in more only if need be. ``isEmpty`` would start a task for every split."""
+    return bool(table.select(F.lit(1)).take(1))

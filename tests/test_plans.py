@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from oddhours import detect
+from oddhours import NoUsableRowsError, detect
 from oddhours.operators.evaluation import contamination_sweep
 from oddhours.plans import jobs
+from oddhours.plans.ingest import roll_up_log
 from oddhours.queries import detection, features, ingestion, modelling, reports
 from oddhours.queries.inputs import RECORD_KEY, records
 from oddhours.sources.csv_files import write_csv
@@ -69,6 +70,37 @@ def test_a_detection_from_csv_with_all_reports_runs_a_bounded_number_of_jobs(spa
     assert len(started) <= 70
 
 
+def log_in_twenty_splits(spark, user="'ann'", file_count="'2'"):
+    cells = (f"{user} AS user", "'2025-01-06' AS date", f"{file_count} AS file_count", "'1' AS attachments")
+    return spark.range(100, numPartitions=20).selectExpr(*cells)
+
+
+def test_a_log_is_found_usable_from_its_first_split(spark):
+    with counting_jobs(spark) as started:
+        roll_up_log(log_in_twenty_splits(spark))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in started for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [1, 1]
+
+
+@pytest.mark.parametrize(
+    ("user", "file_count", "files"),
+    [
+        ("IF(id = 99, 'ann', NULL)", "'2'", 2),
+        ("'ann'", "IF(id = 99, '7', NULL)", 7),
+        ("'ann'", "IF(id = 99, 'NA', NULL)", 100),
+    ],
+)
+def test_a_user_or_file_count_is_looked_for_up_to_the_last_split(spark, user, file_count, files):
+    assert rows_of(roll_up_log(log_in_twenty_splits(spark, user, file_count)), "file_access_count") == [(files,)]
+
+
+@pytest.mark.parametrize("kept", ["true", "false"])
+def test_a_log_with_no_user_in_any_split_is_refused(spark, kept):
+    with pytest.raises(NoUsableRowsError):
+        roll_up_log(log_in_twenty_splits(spark, user="IF(id = 99, '', NULL)").where(kept))
+
+
 def test_uploads_are_scanned_once_for_their_rows(spark, sample_dir):
     assert plan_of(ingestion.normalize_uploads(spark, sample_dir)).count("FileScan") == 1
 
